@@ -1,0 +1,38 @@
+"""The stored current amount of every sales key, for jobs that must know what a new load replaces."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.functions.dates import quarter_label
+from tallyhouse.functions.rows import all_present
+from tallyhouse.operators.dedup import collapse_to_latest
+from tallyhouse.schemas import SALES_KEY, schema_of
+from tallyhouse.sources.tables import Table
+
+LEDGER = schema_of(*SALES_KEY, "weekly_sales", "loaded_at")
+
+
+def quarters_of(sales: DataFrame) -> list[str]:
+    """The calendar quarters in which ``sales`` have a non-null key."""
+    return [row[0] for row in sales.where(all_present(SALES_KEY)).select(quarter_label("dt")).distinct().collect()]
+
+
+class AmountLedger:
+    """Per key, the greatest amount of its latest load, partitioned by the quarter of the sales week."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, LEDGER)
+
+    def read(self, quarters: list[str]) -> DataFrame:
+        """The amounts of some quarters."""
+        return self.table.current().read(quarters)
+
+    def absorb(self, sales: DataFrame, quarters: list[str]) -> DataFrame:
+        """Fold ``sales`` into the ``quarters`` that they touch and return all amounts of these quarters.
+
+        The ledger keeps a maximum per key, so rows may come in any order and any number of times.
+        """
+        version = self.table.current()
+        amounts = collapse_to_latest(version.read(quarters).unionByName(sales.select(*LEDGER.names)), SALES_KEY)
+        return version.commit(self.table.stage(amounts, quarter_label("dt")), drop=quarters).read(quarters)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import SERIES_KEY, STORE_KEY
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 MIN_PAIRS = 26
 MIN_STORES = 2
@@ -49,7 +49,7 @@ def _shared_series(amounts: DataFrame) -> DataFrame:
     cents = F.rint(F.col("weekly_sales").cast("double") * 100)
     week = F.struct(F.unix_date("dt").alias("day"), cents.alias("cents"))
     by_series = amounts.repartition(*SERIES_KEY).groupBy(*SERIES_KEY)
-    series = checkpointed(by_series.agg(F.collect_list(week).alias("weeks")))
+    series = materialized(by_series.agg(F.collect_list(week).alias("weeks")))
     shared = series.groupBy("dept_id").count().where(F.col("count") >= MIN_STORES).select("dept_id")
     return lookup(series, shared, ["dept_id"], how="inner", salt_by=STORE_KEY)
 

@@ -13,7 +13,7 @@ from tallyhouse.functions.series import RETAIL_YEAR, WEEK, days_earlier
 from tallyhouse.operators.joins import join_calendar, lookup
 from tallyhouse.plans.current import store_weeks
 from tallyhouse.schemas import SERIES_KEY, STORE_KEY
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 # A store whose sales begin this soon after the data does was probably open before.
 OPENING_GRACE_DAYS = 28
@@ -80,7 +80,7 @@ def growth_bridge(amounts: DataFrame) -> DataFrame:
 
 def opening_ramp(amounts: DataFrame) -> DataFrame:
     """New stores by opening quarter, followed week by week through their first year."""
-    weeks = checkpointed(store_weeks(amounts))
+    weeks = materialized(store_weeks(amounts))
     opened = F.col("opened")
     is_new = F.datediff(opened, weeks.agg(F.min("dt")).scalar()) > OPENING_GRACE_DAYS
     ramp = (

@@ -11,7 +11,7 @@ from tallyhouse.functions.rows import record
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import medians, rank_values, running_totals
 from tallyhouse.schemas import SERIES_KEY, STORE_KEY
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 TOP_DEPARTMENTS = 3
 CLASS_A_PERCENT = 80
@@ -31,7 +31,7 @@ def rank_stores(amounts: DataFrame, stores: DataFrame) -> DataFrame:
         F.count_distinct("dept_id").alias("dept_count"),
         F.count_distinct("dt").alias("week_count"),
     )
-    figures = checkpointed(
+    figures = materialized(
         totals.join(stores, STORE_KEY, "left").select(
             *stores.columns,
             *totals.columns[1:],
@@ -86,7 +86,7 @@ def pareto_classes(amounts: DataFrame) -> DataFrame:
 def peer_benchmark(amounts: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store department's yearly sales against the same department and year in stores of the same type."""
     typed = lookup(yearly_totals(amounts), stores.select(*STORE_KEY, "store_type"), STORE_KEY, salt_by=["dept_id"])
-    totals = checkpointed(typed).withColumn("peers", F.struct("dept_id", "sales_year", "store_type"))
+    totals = materialized(typed).withColumn("peers", F.struct("dept_id", "sales_year", "store_type"))
     ranks = rank_values(totals, "total_sales", ["peers"])
     standings = lookup(ranks, medians(ranks, "total_sales", ["peers"]), ["peers"])
     peer_count = F.col("below") + F.col("tied") + F.col("above")

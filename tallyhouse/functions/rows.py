@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -35,6 +36,11 @@ def record(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A literal array, map or struct. It reaches Spark as one text instead of one call per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def one_row_each(records: Iterable[Column]) -> Column:
     """Generator: one row per record, with its fields as columns."""
     return F.inline(F.array(*records))

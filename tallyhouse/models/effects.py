@@ -10,7 +10,7 @@ from tallyhouse.functions.series import WEEK, days_earlier
 from tallyhouse.operators.joins import join_calendar, lookup
 from tallyhouse.operators.least_squares import fit_within_groups
 from tallyhouse.schemas import ECONOMICS_KEY, FACTORS, MARKDOWNS, SALES_KEY, SERIES_KEY, STORE_KEY
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 UPLIFT_MIN_STORES = 5
 # A week that sells more than e times, or less than 1/e of, the week before is a keying error or an opening.
@@ -46,7 +46,7 @@ def markdown_uplift(amounts: DataFrame, economics: DataFrame, stores: DataFrame)
     store. ``extra_sales`` is the part of ``sales`` that it attributes to the ``markdown_spend`` of these store weeks.
     A department compared in fewer than five stores gets no estimate.
     """
-    changes = checkpointed(_weekly_changes(amounts, economics, stores))
+    changes = materialized(_weekly_changes(amounts, economics, stores))
     department_week = ["dept_id", "dt"]
     shared = changes.groupBy(*department_week).agg(F.avg("dx").alias("shared_dx"), F.avg("dy").alias("shared_dy"))
     x, y = F.col("dx") - F.col("shared_dx"), F.col("dy") - F.col("shared_dy")

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.series import WEEK
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import SERIES_KEY
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 LEVEL_HALF_LIFE_WEEKS = 12
 # An amount counts as at most e times, and at least 1/e of, its series' median, which tames keying errors.
 MAX_LOG_DEVIATION = 1.0
 
+_STORED_TYPES = {"store_id": "bigint", "dept_id": "bigint", "week": "int", "effect": "double", "level": "double"}
+
 
 @dataclass(frozen=True)
 class Season:
@@ -51,7 +53,7 @@ class SeasonalForecast:
     def fit(cls, amounts: DataFrame, folder: str) -> SeasonalForecast:
         """Fit the model to ``amounts`` and store it in the new ``folder``; each layer explains what the last left."""
         model = cls(amounts.sparkSession, folder)
-        rows = checkpointed(_log_deviations(amounts)).withColumn("season", F.lit(0.0))
+        rows = materialized(_log_deviations(amounts)).withColumn("season", F.lit(0.0))
         residual = F.col("deviation") - F.col("season")
         for season in SEASONS:
             effect = F.sum(residual) / (F.count(residual) + season.shrinkage)
@@ -68,7 +70,7 @@ class SeasonalForecast:
 
         A series never seen takes the mean level of its department, else of the chain, else 0.
         """
-        levels = self._read("levels")
+        levels = self._read("levels", [*SERIES_KEY, "level"])
         department_levels = levels.groupBy("dept_id").agg(F.avg("level").alias("department_level"))
         rows = keys.withColumns({"week": F.weekofyear("dt"), "season": F.lit(0.0)})
         for season in SEASONS:
@@ -78,14 +80,15 @@ class SeasonalForecast:
         return rows.select(*keys.columns, (level * F.exp("season")).alias("forecast"))
 
     def _add(self, season: Season, rows: DataFrame) -> DataFrame:
-        joined = lookup(rows, self._read(season.name), season.keys)
+        joined = lookup(rows, self._read(season.name, [*season.keys, "effect"]), season.keys)
         return joined.withColumn("season", F.col("season") + F.zeroifnull("effect")).drop("effect")
 
     def _write(self, part: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.folder}/{part}")
 
-    def _read(self, part: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{part}")
+    def _read(self, part: str, columns: list[str]) -> DataFrame:
+        schema = ", ".join(f"{name} {_STORED_TYPES[name]}" for name in columns)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{part}")
 
 
 def _log_deviations(amounts: DataFrame) -> DataFrame:

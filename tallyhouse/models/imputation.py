@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rows import add_up, all_present, count_true
 from tallyhouse.functions.series import by_day
 from tallyhouse.schemas import ECONOMICS_KEY, FACTORS, MARKDOWNS, STORE_KEY
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 MAX_CARRY_DAYS = 91
 MAIN_MARKDOWN, *OTHER_MARKDOWNS = MARKDOWNS
@@ -43,7 +43,7 @@ def estimate_main_markdown(economics: DataFrame, train_through: date) -> DataFra
     store = Window.partitionBy(*STORE_KEY)
     swings = [F.log(name) - F.avg(F.log(name)).over(store) for name in OTHER_MARKDOWNS]
     swing, target = F.col("swing"), F.col("target")
-    weeks = checkpointed(
+    weeks = materialized(
         economics.dropna(how="all", subset=OTHER_MARKDOWNS)
         .select(*ECONOMICS_KEY, *MARKDOWNS, known.alias("target"), _mean_of_present(swings).alias("swing"))
         .withColumn("signals", count_true(F.col(name) > 0 for name in OTHER_MARKDOWNS))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import SERIES_KEY, STORE_KEY
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 PEERS = 5
 CELL_SIZE = 2048
@@ -36,7 +36,7 @@ def find_peers(amounts: DataFrame, peers: int = PEERS, cell_size: int = CELL_SIZ
         .groupBy("cell", "chunk")
         .applyInArrow(lambda cell: _nearest_in_cell(cell, peers), "store_id bigint, peer_store_id bigint")
     )
-    found = checkpointed(_score(nearby, weights))
+    found = materialized(_score(nearby, weights))
     served = found.groupBy(*STORE_KEY).count().where(F.col("count") >= peers)
     topped_up = _score(_strongest_sharers(weights.join(served, STORE_KEY, "left_anti"), weights, peers), weights)
 
@@ -58,7 +58,7 @@ def _unit_weights(amounts: DataFrame) -> DataFrame:
     shared = totals.groupBy("dept_id").count().where(F.col("count") > 1)
     in_shared = lookup(totals, shared, ["dept_id"], how="inner")
     scaled = lookup(in_shared, lengths, STORE_KEY, how="inner")
-    return checkpointed(scaled.select(*SERIES_KEY, (sold / F.col("length")).alias("weight")))
+    return materialized(scaled.select(*SERIES_KEY, (sold / F.col("length")).alias("weight")))
 
 
 def _cells(weights: DataFrame, cell_size: int) -> DataFrame:
@@ -72,7 +72,7 @@ def _cells(weights: DataFrame, cell_size: int) -> DataFrame:
     chunks = F.ceil(F.col("count") / cell_size)
     finished = []
     for fan_out in (*FAN_OUTS, None):
-        members = checkpointed(members)
+        members = materialized(members)
         sizes = members.groupBy("cell").count()
         sized = lookup(members, sizes, ["cell"], salt_by=STORE_KEY).withColumns(
             {"chunks": chunks, "chunk": F.pmod(F.xxhash64(*STORE_KEY), chunks)}

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import constant
 from tallyhouse.schemas import SERIES_KEY
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 SWEEPS = 10
 
@@ -20,7 +19,7 @@ def mix_adjusted_index(amounts: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     only one number per date travels between sweeps.
     """
     week = F.struct(F.unix_date("dt").alias("day"), F.log("weekly_sales").alias("y"))
-    series = checkpointed(
+    series = materialized(
         amounts.where(F.col("weekly_sales") > 0)
         .repartition(*SERIES_KEY)
         .groupBy(*SERIES_KEY)
@@ -43,8 +42,13 @@ def _sweep(series: DataFrame, date_effects: dict[int, float]) -> DataFrame:
 
 
 def _mean_date_effect(date_effects: dict[int, float]) -> Column:
-    if not date_effects:
-        return F.lit(0.0)
-    days = range(min(date_effects), max(date_effects) + 1)
-    by_day = F.from_json(F.lit(json.dumps([date_effects.get(day, 0) for day in days])), "array<double>")
-    return F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + F.get(by_day, day - days.start)) / F.size("days")
+    """Effects are looked up in an array at the day number modulo a length at which no two dates collide."""
+    length = 1
+    while len({day % length for day in date_effects}) < len(date_effects):
+        length = 2 * length + 1
+    slots = [0.0] * length
+    for day, effect in date_effects.items():
+        slots[day % length] = effect
+    effects = constant(slots, "array<double>")
+    summed = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + F.get(effects, F.pmod(day, F.lit(length))))
+    return summed / F.size("days")

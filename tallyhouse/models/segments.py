@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import mean
-from tallyhouse.functions.rows import record
+from tallyhouse.functions.rows import constant, record
 from tallyhouse.plans.current import store_weeks
 from tallyhouse.schemas import STORE_KEY
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 MONTHS = 12
 SEGMENTS = 4
@@ -42,7 +40,7 @@ def segment_stores(profiles: DataFrame) -> DataFrame:
     It starts from the quarter of each store's best month, and every step only tightens the segments, so the result
     is repeatable and never worse than that rule of thumb. A step is one aggregation that returns four means.
     """
-    profiles = checkpointed(profiles)
+    profiles = materialized(profiles)
     best_month = F.array_position("profile", F.array_max("profile")) - 1
     segment = F.floor(best_month / (MONTHS // SEGMENTS)).cast("int")
     centres, _ = _means(profiles, segment, segment)
@@ -84,7 +82,7 @@ def _with_empty_segment_seeded(profiles: DataFrame, centres: Centres) -> Centres
 
 
 def _literal(centres: Centres) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "map<string,array<double>>").cast("map<int,array<double>>")
+    return constant(centres, "map<string,array<double>>").cast("map<int,array<double>>")
 
 
 def _distances(centres: Centres) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 
 def running_totals(
@@ -21,8 +21,8 @@ def running_totals(
 
     ``order_by`` must tell all rows of a group apart.
     """
-    # Range bounds are sampled, so the checkpoint fixes them for both readers below.
-    ranged = checkpointed(
+    # Range bounds are sampled, so they are fixed here for both readers below.
+    ranged = materialized(
         rows.repartitionByRange(*partition_by, *order_by).withColumn(
             "_range", F.struct(*partition_by, F.spark_partition_id().alias("_number"))
         )

@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sales compress to about five bytes a row, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # A refresh runs the same few hundred generated classes for every upload; the default cache holds a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,17 +41,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which outlives any executor.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then works in the temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
+    if not spark.conf.get(CHECKPOINT_SETTING, None):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        return tempfile.gettempdir()
+    return spark.conf.get(CHECKPOINT_SETTING)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -57,10 +55,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).new_scratch_folder(purpose).path
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later steps and retries all see the same partitions."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder and read them from there.
+
+    That cuts the lineage in a way that survives lost executors, and tells later joins the true size of the rows.
+    """
+    path = f"{work_folder(rows.sparkSession, 'step')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

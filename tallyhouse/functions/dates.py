@@ -48,7 +48,10 @@ def quarter_label(date: Column | str) -> Column:
 
 def time_label(time: Column) -> Column:
     """A time as compact ISO text that is safe in a folder name, such as ``20240116T111209.5``."""
-    return F.translate(time.cast("string"), " :-", "T")
+    label = time.cast("string")
+    for old, new in (("-", ""), (":", ""), (" ", "T")):
+        label = F.replace(label, F.lit(old), F.lit(new))
+    return label
 
 
 def label_of(time: datetime) -> str:

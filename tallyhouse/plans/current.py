@@ -20,7 +20,7 @@ from tallyhouse.sources.loads import read_economics, read_sales, read_stores
 
 def current_sales(sales: DataFrame) -> DataFrame:
     """Per non-null key, its latest ``loaded_at`` and the greatest ``weekly_sales`` in that load, possibly null."""
-    return collapse_to_latest(sales.drop("isholiday"), SALES_KEY)
+    return collapse_to_latest(sales.select(*SALES_KEY, "weekly_sales", "loaded_at"), SALES_KEY)
 
 
 def current_amounts(sales: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -13,8 +14,8 @@ from tallyhouse.functions.rows import all_present
 from tallyhouse.operators.dedup import collapse_per_load
 from tallyhouse.operators.history import upsert
 from tallyhouse.operators.joins import lookup
-from tallyhouse.schemas import SERIES_KEY, STORE_KEY
-from tallyhouse.sources.tables import Table
+from tallyhouse.schemas import SERIES_KEY, STORE_KEY, UPSERT_TIMES
+from tallyhouse.sources.tables import Commit, Table
 
 
 class Dimension:
@@ -37,31 +38,40 @@ class Dimension:
 
     def upsert(self, batch: DataFrame, **marks: Any) -> None:
         """Insert new keys and overwrite known ones, keeping their insert date. The first batch creates the table."""
+        commit = self.prepare_upsert(batch, **marks)
+        commit()
+
+    def prepare_upsert(self, batch: DataFrame, **marks: Any) -> Commit:
+        """Write the result of :meth:`upsert` without showing it yet."""
         version = self.table.current()
-        version.replace(self.table.stage(upsert(version.read(), batch, self.keys)), **marks)
+        return partial(version.replace, self.table.stage(upsert(version.read(), batch, self.keys)), **marks)
+
 
+def date_rows(sales: DataFrame, *, per_load: bool = False) -> DataFrame:
+    """The date dimension's rows for some loads together, or for each of them.
 
-def date_rows(sales: DataFrame) -> DataFrame:
-    """The date dimension's rows for some loads. A date is a holiday if any row of its latest load says so."""
+    A date is a holiday if any row of its latest load says so.
+    """
     last_called_holiday = F.max(F.when(F.col("isholiday"), F.col("loaded_at")))
-    dates = (
-        sales.where(F.col("dt").isNotNull())
-        .groupBy(F.col("dt").alias("date"))
-        .agg(last_called_holiday.eqNullSafe(F.max("loaded_at")).alias("isholiday"), *_first_and_last("loaded_at"))
+    dates = _by_key(sales, ["dt"], per_load).agg(
+        last_called_holiday.eqNullSafe(F.max("loaded_at")).alias("isholiday"), *_first_and_last("loaded_at")
     )
-    return dates.select(date_key("date").alias("date_id"), "*")
+    return dates.select(date_key("dt").alias("date_id"), F.col("dt").alias("date"), "isholiday", *UPSERT_TIMES)
+
 
+def store_rows(sales: DataFrame, stores: DataFrame, *, per_load: bool = False) -> DataFrame:
+    """The store dimension's rows for some loads together, or for each of them.
 
-def store_rows(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """The store dimension's rows for some loads. A pair takes the store list of the last load that sold in it."""
+    A pair takes the store list of the last load that sold in it.
+    """
     attributes = collapse_per_load(stores, STORE_KEY).withColumnRenamed("loaded_at", "update_date")
-    described = lookup(store_keys(sales), attributes, [*STORE_KEY, "update_date"], salt_by=["dept_id"])
-    return described.select(*schemas.STORE_DIM.names)
+    pairs = store_keys(sales, per_load=per_load)
+    return lookup(pairs, attributes, [*STORE_KEY, "update_date"], salt_by=["dept_id"]).select(*schemas.STORE_DIM.names)
 
 
-def store_keys(sales: DataFrame) -> DataFrame:
-    """The store dimension's keys and times for some loads, without the attributes from the store list."""
-    return sales.where(all_present(SERIES_KEY)).groupBy(*SERIES_KEY).agg(*_first_and_last("loaded_at"))
+def store_keys(sales: DataFrame, *, per_load: bool = False) -> DataFrame:
+    """The keys and times of :func:`store_rows`, without the attributes from the store list."""
+    return _by_key(sales, SERIES_KEY, per_load).agg(*_first_and_last("loaded_at")).drop("loaded_at")
 
 
 def date_rows_of_joined(joined: DataFrame) -> DataFrame:
@@ -75,5 +85,9 @@ def store_rows_of_joined(joined: DataFrame) -> DataFrame:
     return joined.where(all_present(SERIES_KEY)).groupBy(*SERIES_KEY).agg(*maxima, *_first_and_last("insert_dts"))
 
 
+def _by_key(sales: DataFrame, key: list[str], per_load: bool) -> GroupedData:
+    return sales.where(all_present(key)).groupBy([*key, "loaded_at"] if per_load else key)
+
+
 def _first_and_last(time: str) -> list[Column]:
     return [F.min(time).alias("insert_date"), F.max(time).alias("update_date")]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM
 from tallyhouse.plans.versions import OPEN_END, FactBatch, view_columns
 from tallyhouse.schemas import CHECKED_MEASURES, FACT_KEY, VERSIONED_FACT
 from tallyhouse.sources.loads import Loads
-from tallyhouse.sources.tables import Staged, Table, TableVersion
+from tallyhouse.sources.tables import Commit, Staged, Table, TableVersion
 from tallyhouse.sources.views import Selection, publish_view
 
 OPEN = "open-"
@@ -65,8 +66,13 @@ class VersionedFact:
         Unchanged versions keep all their columns as first written, and absent keys stay open. ``marks`` are
         committed together with the rows.
         """
+        commit = self.prepare_merge(batch, **marks)
+        commit()
+
+    def prepare_merge(self, batch: FactBatch, **marks: Any) -> Commit:
+        """Write the result of :meth:`merge` without showing it yet."""
         if not batch.load_times:
-            return
+            return lambda: None
         version = self.table.current()
         merged = _load_times(version)
         if merged and min(batch.load_times) <= merged[-1]:
@@ -74,7 +80,8 @@ class VersionedFact:
         touched = [OPEN + quarter for quarter in batch.quarters]
         candidates = version.read(touched).unionByName(batch.keyed).repartitionByRange(*STORAGE_ORDER)
         versions = chain_versions(candidates, STORAGE_ORDER, CHECKED_MEASURES).unionByName(batch.unkeyed)
-        self._commit(version, self._stage(versions), touched, loads=_texts([*merged, *batch.load_times]), **marks)
+        loads = _texts([*merged, *batch.load_times])
+        return partial(self._commit, version, self._stage(versions), touched, loads=loads, **marks)
 
     def backfill(self, loads: Loads, late_time: datetime, source_system: str = DEFAULT_SOURCE_SYSTEM) -> None:
         """Fit the skipped load of ``late_time`` into the history as if it had come in order.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import date_key, date_of_key, moment
+from tallyhouse.functions.dates import date_key, date_of_key, moment, time_label
 from tallyhouse.functions.money import total
 from tallyhouse.functions.rows import all_present
 from tallyhouse.plans import changes, dimensions, silver, versions
@@ -29,7 +29,7 @@ from tallyhouse.schemas import FACT_KEY, SALES_KEY, SERIES_KEY
 from tallyhouse.session import concurrently, work_folder
 from tallyhouse.sources.archive import Upload, restore_uploads
 from tallyhouse.sources.landing import ECONOMICS_FILE, LAYOUTS, SALES_FILE, STORES_FILE, FileLayout
-from tallyhouse.sources.loads import Loads, loaded_at, read_landing_lines, read_sales, read_stores, run_times
+from tallyhouse.sources.loads import Loads, read_landing_lines, read_sales, read_stores, split_by_load
 from tallyhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -113,55 +113,50 @@ def silver_fact_build(
     loads = Loads.read(spark, data_dir, verify=True)
     table = Table(spark, work_folder(spark, "joined_fact"), schemas.JOINED_FACT)
 
-    def stage(time: datetime):
-        return table.stage(silver.joined_fact(loads.at(time), source_system))
-
-    # No run reads an earlier one's result, so they are written side by side and made visible in order.
-    times = loads.times()
+    # No run reads an earlier one's result, so they are all written in one pass and then made visible in order.
+    runs = table.stage(silver.joined_fact(loads, source_system), time_label(F.col("insert_dts")), clustered=True)
     states = [table.current()]
-    for time, staged in zip(times, concurrently(spark, [partial(stage, time) for time in times])):
-        states.append(states[-1].replace(staged, run_time=time.isoformat()))
+    for run in sorted(runs):
+        states.append(states[-1].replace({run: runs[run]}, run_time=run))
     return reduce(DataFrame.union, (state.read() for state in states))
 
 
 def sales_dedup_latest(spark: SparkSession, data_dir: str, reject_folder: str | None = None) -> DataFrame:
     """Keep one whole sales row per key, and store the rows with a null key field in a reject table."""
     survivors, rejects = silver.deduplicate_sales(read_sales(spark, data_dir))
-    table = Table(spark, reject_folder or work_folder(spark, "rejected_sales"), schemas.SALES_LOADS)
-    table.current().replace(table.stage(rejects))
+    Table(spark, reject_folder or work_folder(spark, "rejected_sales"), schemas.SALES_LOADS).overwrite(rejects)
     return survivors
 
 
 def silver_clean_standardize(spark: SparkSession, data_dir: str, table_folder: str | None = None) -> DataFrame:
     """Write the clean fact table: one row per key, nulls handled and store types standardised."""
     table = Table(spark, table_folder or work_folder(spark, "clean_fact"), schemas.CLEAN_FACT)
-    return table.current().replace(table.stage(silver.clean_fact(Loads.read(spark, data_dir)))).read()
+    return table.overwrite(silver.clean_fact(Loads.read(spark, data_dir))).read()
 
 
 def date_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each load into the stored date dimension."""
-    sales = read_sales(spark, data_dir)
     dimension = Dimension.of_dates(spark, work_folder(spark, "date_dim"))
-    for time in run_times(sales):
-        dimension.upsert(dimensions.date_rows(sales.where(loaded_at(time))))
+    rows = dimensions.date_rows(read_sales(spark, data_dir), per_load=True)
+    for batch in split_by_load(rows, "update_date").values():
+        dimension.upsert(batch)
     return dimension.read()
 
 
 def store_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each load into the stored store and department dimension."""
-    sales, stores = read_sales(spark, data_dir), read_stores(spark, data_dir)
     dimension = Dimension.of_stores(spark, work_folder(spark, "store_dim"))
-    for time in run_times(sales):
-        dimension.upsert(dimensions.store_rows(sales.where(loaded_at(time)), stores.where(loaded_at(time))))
+    rows = dimensions.store_rows(read_sales(spark, data_dir), read_stores(spark, data_dir), per_load=True)
+    for batch in split_by_load(rows, "update_date").values():
+        dimension.upsert(batch)
     return dimension.read()
 
 
 def fact_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each load into the stored versioned fact and return every version."""
-    loads = Loads.read(spark, data_dir)
     fact = _new_fact(spark)
-    for time in loads.times():
-        fact.merge(FactBatch.of_loads(loads.at(time)))
+    for batch in FactBatch.of_loads(Loads.read(spark, data_dir)).one_per_load():
+        fact.merge(batch)
     return fact.read().select(*FACT_KEY, *schemas.FACT_VALUES, *schemas.VALIDITY)
 
 
@@ -231,10 +226,9 @@ def store_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_mart_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each load to the stored table of monthly store totals."""
-    sales = read_sales(spark, data_dir)
     mart = MonthlyMart(spark, work_folder(spark, "monthly_mart"))
-    for time in run_times(sales):
-        mart.apply(sales.where(loaded_at(time)), time)
+    for time, sales in split_by_load(read_sales(spark, data_dir)).items():
+        mart.apply(sales, time)
     return mart.read()
 
 

@@ -1,38 +1,53 @@
-"""The stored current amount of every sales key, for jobs that must know what a new load replaces."""
+"""The stored amounts of every sales key, for jobs that must know what a new load replaces."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import quarter_label
-from tallyhouse.functions.rows import all_present
-from tallyhouse.operators.dedup import collapse_to_latest
+from tallyhouse.operators.dedup import collapse_per_load, collapse_to_latest
 from tallyhouse.schemas import SALES_KEY, schema_of
 from tallyhouse.sources.tables import Table
 
 LEDGER = schema_of(*SALES_KEY, "weekly_sales", "loaded_at")
+MAX_ENTRIES_PER_QUARTER = 8
+
 
+@dataclass(frozen=True)
+class Entry:
+    """The rows that one append stored, and the quarters that they went to."""
 
-def quarters_of(sales: DataFrame) -> list[str]:
-    """The calendar quarters in which ``sales`` have a non-null key."""
-    return [row[0] for row in sales.where(all_present(SALES_KEY)).select(quarter_label("dt")).distinct().collect()]
+    rows: DataFrame
+    quarters: list[str]
 
 
 class AmountLedger:
-    """Per key, the greatest amount of its latest load, partitioned by the quarter of the sales week."""
+    """What loads reported for each non-null key, partitioned by the quarter of the sales week.
+
+    A few corrections can touch every quarter, so loads are only appended and cost no more than their own size. A
+    key's current amount is the greatest of its latest load, so rows may come in any order and any number of times.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_entries: int = MAX_ENTRIES_PER_QUARTER):
         self.table = Table(spark, path, LEDGER)
+        self.max_entries = max_entries
 
     def read(self, quarters: list[str]) -> DataFrame:
-        """The amounts of some quarters."""
+        """The reports for some quarters, including superseded ones that are not yet compacted away."""
         return self.table.current().read(quarters)
 
-    def absorb(self, sales: DataFrame, quarters: list[str]) -> DataFrame:
-        """Fold ``sales`` into the ``quarters`` that they touch and return all amounts of these quarters.
+    def append(self, sales: DataFrame) -> Entry:
+        """Add the greatest amount of each key and load in ``sales``."""
+        staged = self.table.stage(collapse_per_load(sales.select(*LEDGER.names), SALES_KEY), quarter_label("dt"))
+        self.table.current().commit(staged)
+        return Entry(self.table.read_folders(staged.values()), list(staged))
 
-        The ledger keeps a maximum per key, so rows may come in any order and any number of times.
-        """
+    def compact(self) -> None:
+        """Rewrite the quarters that have gathered too many entries, keeping only each key's current amount."""
         version = self.table.current()
-        amounts = collapse_to_latest(version.read(quarters).unionByName(sales.select(*LEDGER.names)), SALES_KEY)
-        return version.commit(self.table.stage(amounts, quarter_label("dt")), drop=quarters).read(quarters)
+        crowded = [quarter for quarter, entries in version.partitions.items() if len(entries) > self.max_entries]
+        if crowded:
+            amounts = collapse_to_latest(version.read(crowded), SALES_KEY)
+            version.commit(self.table.stage(amounts, quarter_label("dt")), drop=crowded)

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment, quarter_label, sales_month
 from tallyhouse.functions.money import total
-from tallyhouse.plans.ledger import AmountLedger, quarters_of
+from tallyhouse.functions.rows import record
+from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.current import current_sales
+from tallyhouse.plans.ledger import AmountLedger
 from tallyhouse.schemas import UPSERT_TIMES, schema_of
 from tallyhouse.sources.tables import Table
 
@@ -28,23 +31,27 @@ class MonthlyMart:
         return self.table.read()
 
     def apply(self, sales: DataFrame, load_time: datetime) -> None:
-        """Take in the sales of one load, reading and writing only the quarters that it touches.
+        """Take in the sales of one load and add up again only the store months that it touches.
 
         A row's ``update_date`` moves only if its figures do, so running a load again changes nothing.
         """
-        quarters = quarters_of(sales)
         version = self.table.current()
-        totals = (
-            self.ledger.absorb(sales, quarters)
-            .groupBy("store_id", sales_month())
-            .agg(F.count("*").alias("key_count"), total("weekly_sales").alias("total_sales"))
+        entry = self.ledger.append(sales)
+        touched = entry.rows.select("store_id", sales_month()).distinct()
+        reports = lookup(self.ledger.read(entry.quarters).select("*", sales_month()), touched, MART_KEY, how="semi")
+        figures = record(key_count=F.count("*"), total_sales=total("weekly_sales"))
+        totals = current_sales(reports).groupBy("store_id", sales_month()).agg(figures.alias("new"))
+
+        changed = F.col("new").isNotNull() & (F.col("new") != F.struct(*FIGURES))
+        rows = (
+            version.read(entry.quarters)
+            .join(totals, MART_KEY, "full")
+            .select(
+                *MART_KEY,
+                *(F.coalesce(f"new.{name}", name).alias(name) for name in FIGURES),
+                F.coalesce("insert_date", moment(load_time)).alias("insert_date"),
+                F.when(changed, moment(load_time)).otherwise(F.col("update_date")).alias("update_date"),
+            )
         )
-        before = version.read(quarters).select(*MART_KEY, *UPSERT_TIMES, F.struct(*FIGURES).alias("old_figures"))
-        unchanged = F.col("old_figures") == F.struct(*FIGURES)
-        rows = totals.join(before, MART_KEY, "left").withColumns(
-            {
-                "insert_date": F.coalesce("insert_date", moment(load_time)),
-                "update_date": F.when(unchanged, F.col("update_date")).otherwise(moment(load_time)),
-            }
-        )
-        version.commit(self.table.stage(rows, quarter_label("sales_month")), drop=quarters)
+        version.commit(self.table.stage(rows, quarter_label("sales_month")), drop=entry.quarters)
+        self.ledger.compact()

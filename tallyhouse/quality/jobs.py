@@ -24,8 +24,7 @@ def landing_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_bad_line_quarantine(spark: SparkSession, data_dir: str, table_folder: str | None = None) -> DataFrame:
     """Write every line that would stop a load to a quarantine table, with the failing field and the reason."""
     table = Table(spark, table_folder or work_folder(spark, "quarantine"), QUARANTINE)
-    failures = landed_files.failing_fields(read_landing_lines(spark, data_dir))
-    return table.current().replace(table.stage(failures)).read()
+    return table.overwrite(landed_files.failing_fields(read_landing_lines(spark, data_dir))).read()
 
 
 def landing_silent_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,11 +43,11 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then works in the temporary folder.
     """
-    if not spark.conf.get(CHECKPOINT_SETTING, None):
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        return tempfile.gettempdir()
-    return spark.conf.get(CHECKPOINT_SETTING)
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return folder
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -55,14 +55,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).new_scratch_folder(purpose).path
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and read them from there.
 
     That cuts the lineage in a way that survives lost executors, and tells later joins the true size of the rows.
     """
     path = f"{work_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

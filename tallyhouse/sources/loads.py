@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import moment
+from tallyhouse.session import materialized
 
 INPUT_TABLES = {
     "dept_sales": schemas.SALES_LOADS,
@@ -58,6 +59,16 @@ def run_times(rows: DataFrame, column: str = "loaded_at") -> list[datetime]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def split_by_load(rows: DataFrame, column: str = "loaded_at") -> dict[datetime, DataFrame]:
+    """The rows of each load, oldest first, for the price of one pass.
+
+    Spark can't push a filter on a time without zone into a Parquet scan, so filtering once per load would read
+    everything once per load. The rows are written to a partition per load instead.
+    """
+    stored = materialized(rows, column)
+    return {time: stored.where(F.col(column) == moment(time)) for time in run_times(stored, column)}
+
+
 @dataclass(frozen=True)
 class Loads:
     """The rows that one or more loads brought to the three raw tables."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -21,6 +21,8 @@ from tallyhouse.sources.files import Folder
 
 # Written but not yet visible rows: the folder of each partition, relative to the table.
 Staged = dict[str, str]
+# The last step of a prepared write, which makes its rows visible.
+Commit = Callable[[], object]
 
 UNPARTITIONED = "all"
 
@@ -56,6 +58,33 @@ class Table:
         """The rows of the latest version."""
         return self.current().read()
 
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some folders of the table, whether committed or only staged."""
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return self.spark.sql(no_rows_query(self.schema))
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def overwrite(self, rows: DataFrame, **marks: Any) -> TableVersion:
+        """Replace the whole table with ``rows``."""
+        return self.current().replace(self.stage(rows), **marks)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the latest versions needs: superseded rows and those of failed writes.
+
+        They may be removed once no write is under way and no reader still holds an older version.
+        """
+        latest = self.current().number
+        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        used = {folder for number in kept for folder in self.version(number).folders()}
+        unused = []
+        for write in (f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()):
+            if any(folder.startswith(f"{write}/") for folder in used):
+                unused += [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names()]
+            else:
+                unused.append(write)
+        return [f"{self.path}/{folder}" for folder in unused if folder not in used]
+
     def stage(self, rows: DataFrame, partition: Column | None = None, *, clustered: bool = False) -> Staged:
         """Write ``rows`` to a new folder that no reader sees yet.
 
@@ -89,11 +118,7 @@ class TableVersion:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named partitions, or of all."""
-        table = self.table
-        paths = [f"{table.path}/{folder}" for folder in self.folders(partitions)]
-        if not paths:
-            return table.spark.sql(no_rows_query(table.schema))
-        return table.spark.read.schema(table.schema).parquet(*paths)
+        return self.table.read_folders(self.folders(partitions))
 
     def commit(self, staged: Staged, *, drop: Iterable[str] = (), **marks: Any) -> TableVersion:
         """In one step, drop some partitions, add the staged rows and update the marks."""

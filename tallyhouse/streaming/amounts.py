@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import quarter_label
 from tallyhouse.functions.money import mean, total
-from tallyhouse.operators.dedup import collapse_per_load
-from tallyhouse.plans.ledger import LEDGER, AmountLedger, quarters_of
+from tallyhouse.operators.dedup import collapse_to_latest
+from tallyhouse.operators.joins import join_calendar
+from tallyhouse.plans.ledger import AmountLedger
 from tallyhouse.schemas import SALES_KEY, schema_of
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.base import TableStream, append_once
@@ -28,10 +28,12 @@ class SalesTrendStream(TableStream):
         self.series = Table(spark, f"{folder}/series", SERIES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        quarters = quarters_of(batch)
         version = self.series.current()
+        entry = self.ledger.append(batch)
+        dates = entry.rows.select(F.col("dt").alias("sales_date")).distinct()
+        reports = join_calendar(self.ledger.read(entry.quarters), dates.toDF("dt"), how="semi")
         refreshed = (
-            self.ledger.absorb(batch, quarters)
+            collapse_to_latest(reports, SALES_KEY)
             .groupBy(F.col("dt").alias("sales_date"))
             .agg(
                 F.count("*").alias("key_count"),
@@ -39,8 +41,9 @@ class SalesTrendStream(TableStream):
                 mean("weekly_sales").alias("avg_weekly_sales"),
             )
         )
-        untouched = version.read().where(~quarter_label("sales_date").isin(quarters))
+        untouched = join_calendar(version.read(), dates, "sales_date", "anti")
         version.replace(self.series.stage(untouched.unionByName(refreshed).hint("rebalance")))
+        self.ledger.compact()
 
     def read(self) -> DataFrame:
         return self.series.read()
@@ -55,11 +58,11 @@ class RestatementAlertStream(TableStream):
         self.alerts = Table(spark, f"{folder}/alerts", ALERTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Alerts are stored first: once the ledger has moved on, the amounts they compare against are gone.
-        quarters = quarters_of(batch)
-        arrived = collapse_per_load(batch.select(*LEDGER.names), SALES_KEY)
-        append_once(self.alerts, restatement_alerts(self.ledger.read(quarters).unionByName(arrived)), batch_id)
-        self.ledger.absorb(batch, quarters)
+        entry = self.ledger.append(batch)
+        is_new = F.col("loaded_at") >= entry.rows.agg(F.min("loaded_at")).scalar()
+        append_once(self.alerts, restatement_alerts(self.ledger.read(entry.quarters)).where(is_new), batch_id)
+        # Only now may the ledger forget the amounts that the alerts compare against.
+        self.ledger.compact()
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -46,6 +46,11 @@ def quarter_label(date: Column | str) -> Column:
     return F.concat(F.year(date).cast("string"), F.lit("Q"), F.quarter(date).cast("string"))
 
 
+def quarter_label_of_key(key: str) -> Column:
+    """What :func:`quarter_label` gives for the yyyymmdd number in column ``key``, without making a date of it."""
+    return F.expr(f"concat(string({key} div 10000), 'Q', string(({key} div 100 % 100 + 2) div 3))")
+
+
 def time_label(time: Column) -> Column:
     """A time as compact ISO text that is safe in a folder name, such as ``20240116T111209.5``."""
     label = time.cast("string")

@@ -18,7 +18,7 @@ _NUMBER = rf"{_SIGN}{_DIGITS}(?:[eE][+-]?\d++)?{_END}"
 
 # Casting 1e-999999999 would compute a power of ten with a billion digits, so only exponents of up to five digits
 # are cast. Beyond them a number either overflows or, like any zero, vanishes.
-_CASTABLE_NUMBER = rf"{_SIGN}{_DIGITS}(?:[eE][+-]?0*\d{{1,5}})?{_END}"
+_CASTABLE_NUMBER = rf"{_SIGN}(?![0.]++[eE]){_DIGITS}(?:[eE][+-]?0*\d{{1,5}})?{_END}"
 _VANISHING_NUMBER = rf"{_SIGN}(?:{_DIGITS}[eE]-0*+\d{{6,}}|(?:0++\.?0*+|\.0++)[eE][+-]?\d++){_END}"
 
 _MONTH_DAY_YEAR = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
@@ -37,10 +37,8 @@ def is_number(text: Column) -> Column:
 def parse_number(text: Column, data_type: T.DataType) -> Column:
     """The number rounded half away from zero to the type's scale; null for other text and on overflow."""
     decimal = data_type if isinstance(data_type, T.DecimalType) else T.DecimalType(19, 0)
-    return F.coalesce(
-        F.when(text.rlike(_CASTABLE_NUMBER), text.try_cast(decimal).try_cast(data_type)),
-        F.when(text.rlike(_VANISHING_NUMBER), F.lit(0).cast(data_type)),
-    )
+    number, zero = text.try_cast(decimal).try_cast(data_type), F.lit(0).cast(data_type)
+    return F.when(text.rlike(_CASTABLE_NUMBER), number).when(text.rlike(_VANISHING_NUMBER), zero)
 
 
 def has_digits_beyond(number_text: Column, scale: int) -> Column:
@@ -64,11 +62,11 @@ def parse_holiday(text: Column) -> Column:
 
 
 def parse_field(text: Column, data_type: T.DataType) -> Column:
-    """The value of a field in a column of the given type."""
+    """The value of a field in a column of the given type. A null token is no number or date, so it needs no test."""
     if isinstance(data_type, T.NumericType):
         return parse_number(text, data_type)
     if isinstance(data_type, T.DateType):
         return parse_date(text)
     if isinstance(data_type, T.BooleanType):
         return parse_holiday(text)
-    return text
+    return without_null_tokens(text)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rows import all_present, one_row_each_present, record
+from tallyhouse.functions.rows import all_present, any_of, one_row_each_present, record
 from tallyhouse.operators.dedup import collapse_per_load
 from tallyhouse.operators.history import chain_versions, differs_from_previous
 from tallyhouse.operators.totals import load_times_array, sum_counters
 from tallyhouse.plans.versions import observations
-from tallyhouse.schemas import CHECKED_MEASURES, FACT_KEY, SALES_KEY, STORE_KEY, VALIDITY
+from tallyhouse.schemas import CHECKED_MEASURES, ECONOMIC_MEASURES, FACT_KEY, SALES_KEY, STORE_KEY, VALIDITY
 from tallyhouse.sources.loads import Loads
 
 # Wide enough to hold every checked measure exactly.
 LOGGED_VALUE = "decimal(28,6)"
 
+MEASURES_BY_SOURCE = {"sales": ["store_weekly_sales"], "economics": ECONOMIC_MEASURES, "stores": ["store_size"]}
+
 
 def changes_per_load(loads: Loads) -> DataFrame:
     """Per load, how many keys are new, changed, unchanged or absent, and how many rows have no full key."""
@@ -44,15 +46,40 @@ def change_log(history: DataFrame, time: str = "valid_from") -> DataFrame:
 
     ``history`` holds one row per key and ``time``: stored versions, or the observations of raw loads.
     """
-    measures = F.struct(*CHECKED_MEASURES)
-    previous = F.lag(measures).over(Window.partitionBy(*FACT_KEY).orderBy(time))
-    changed = history.where(all_present(FACT_KEY)).withColumn("old", previous).where(F.col("old") != measures)
     differences = []
     for name in CHECKED_MEASURES:
         old, new = F.col(f"old.{name}"), F.col(name)
         difference = record(column_name=name, old_value=old.cast(LOGGED_VALUE), new_value=new.cast(LOGGED_VALUE))
-        differences.append(F.when(~old.eqNullSafe(new), difference))
-    return changed.select(*FACT_KEY, F.col(time).alias("changed_at"), one_row_each_present(differences))
+        differences.append(F.when(_has_changed(name), difference))
+    return _changed_states(history, time).select(*FACT_KEY, "changed_at", one_row_each_present(differences))
+
+
+def churn_by_cause(history: DataFrame, time: str = "valid_from") -> DataFrame:
+    """Per load and ``cause``, how many versions it replaced and in how many stores; see :func:`change_log`.
+
+    The cause names the sources whose measures changed, such as ``sales+economics``. It explains the table's growth:
+    one corrected floor area, for example, replaces every version of its store.
+    """
+    causes = [F.when(any_of(map(_has_changed, measures)), source) for source, measures in MEASURES_BY_SOURCE.items()]
+    return (
+        _changed_states(history, time)
+        .groupBy("changed_at", F.concat_ws("+", *causes).alias("cause"), "store_id")
+        .count()
+        .groupBy("changed_at", "cause")
+        .agg(F.sum("count").alias("replaced_versions"), F.count("*").alias("store_count"))
+    )
+
+
+def _changed_states(history: DataFrame, time: str) -> DataFrame:
+    """The states that differ from their key's previous one, with its measures as the struct ``old``."""
+    measures = F.struct(*CHECKED_MEASURES)
+    previous = F.lag(measures).over(Window.partitionBy(*FACT_KEY).orderBy(time))
+    states = history.where(all_present(FACT_KEY)).withColumns({"old": previous, "changed_at": F.col(time)})
+    return states.where(F.col("old") != measures)
+
+
+def _has_changed(measure: str) -> Column:
+    return F.expr(f"old.{measure} IS DISTINCT FROM {measure}")
 
 
 def store_versions(stores: DataFrame) -> DataFrame:

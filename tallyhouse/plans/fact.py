@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_of_key, moment, quarter_label, time_label
+from tallyhouse.functions.dates import moment, quarter_label_of_key, time_label
 from tallyhouse.functions.rows import all_present
 from tallyhouse.operators.history import chain_versions
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM
@@ -113,7 +113,7 @@ class VersionedFact:
             candidates.repartitionByRange(*STORAGE_ORDER), STORAGE_ORDER, CHECKED_MEASURES, ["_replayed"]
         )
         # Outside the late load's quarters the open versions weren't read, so the stored ends hold there.
-        in_late_quarter = _quarter().isin(*late.quarters)
+        in_late_quarter = quarter_label_of_key("date_id").isin(*late.quarters)
         end = F.when(in_late_quarter, F.col("valid_to")).otherwise(F.col("_stored_end"))
         versions = chained.withColumn("valid_to", end).drop("_stored_end", "_replayed").unionByName(late.unkeyed)
         self._commit(version, self._stage(versions), touched, loads=_texts([*merged, late_time]))
@@ -180,14 +180,10 @@ def _point_view(view_name: str, version: TableVersion) -> None:
     publish_view(view_name, version, branches)
 
 
-def _quarter() -> Column:
-    return quarter_label(date_of_key("date_id"))
-
-
 def _partition() -> Column:
     return (
         F.when(~all_present(FACT_KEY), UNKEYED)
-        .when(F.col("valid_to").isNull(), F.concat(F.lit(OPEN), _quarter()))
+        .when(F.col("valid_to").isNull(), F.concat(F.lit(OPEN), quarter_label_of_key("date_id")))
         .otherwise(F.concat(F.lit(ENDED), time_label(F.col("valid_to"))))
     )
 

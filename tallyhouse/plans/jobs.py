@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -26,7 +27,7 @@ from tallyhouse.plans.refresh import DEFAULT_VIEW_NAME, STOPPED, Step, import_hi
 from tallyhouse.plans.versions import FactBatch
 from tallyhouse.plans.warehouse import APPLIED, Warehouse
 from tallyhouse.schemas import FACT_KEY, SALES_KEY, SERIES_KEY
-from tallyhouse.session import concurrently, work_folder
+from tallyhouse.session import concurrently, on_all_cores, work_folder
 from tallyhouse.sources.archive import Upload, restore_uploads
 from tallyhouse.sources.landing import ECONOMICS_FILE, LAYOUTS, SALES_FILE, STORES_FILE, FileLayout
 from tallyhouse.sources.loads import Loads, read_landing_lines, read_sales, read_stores, split_by_load
@@ -110,7 +111,8 @@ def silver_fact_build(
     spark: SparkSession, data_dir: str, source_system: str = silver.DEFAULT_SOURCE_SYSTEM
 ) -> DataFrame:
     """Rebuild the joined fact table once per load and return the rows of all these runs."""
-    loads = Loads.read(spark, data_dir, verify=True)
+    raw = Loads.read(spark, data_dir, verify=True)
+    loads = replace(raw, sales=on_all_cores(raw.sales))
     table = Table(spark, work_folder(spark, "joined_fact"), schemas.JOINED_FACT)
 
     # No run reads an earlier one's result, so they are all written in one pass and then made visible in order.
@@ -154,9 +156,10 @@ def store_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each load into the stored versioned fact and return every version."""
+    loads = Loads.read(spark, data_dir).partitioned()
     fact = _new_fact(spark)
-    for batch in FactBatch.of_loads(Loads.read(spark, data_dir)).one_per_load():
-        fact.merge(batch)
+    for time in loads.times():
+        fact.merge(FactBatch.of_loads(loads.at(time)))
     return fact.read().select(*FACT_KEY, *schemas.FACT_VALUES, *schemas.VALIDITY)
 
 
@@ -219,6 +222,11 @@ def fact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_log(versions.observations(Loads.read(spark, data_dir)), time="loaded_at")
 
 
+def version_churn_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each load which source's changes made the versioned fact grow."""
+    return changes.churn_by_cause(versions.observations(Loads.read(spark, data_dir)), time="loaded_at")
+
+
 def store_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of store type and size that the overwriting dimension loses."""
     return changes.store_versions(read_stores(spark, data_dir))
@@ -260,5 +268,5 @@ def _new_fact(spark: SparkSession) -> VersionedFact:
 def _keyed_history(spark: SparkSession, data_dir: str) -> VersionedFact:
     loads = Loads.read(spark, data_dir)
     fact = _new_fact(spark)
-    fact.merge(FactBatch.of_loads(Loads(loads.sales.where(all_present(SALES_KEY)), loads.economics, loads.stores)))
+    fact.merge(FactBatch.of_loads(replace(loads, sales=loads.sales.where(all_present(SALES_KEY)))))
     return fact

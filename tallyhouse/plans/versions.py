@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,7 +16,7 @@ from tallyhouse.operators.dedup import collapse_per_load
 from tallyhouse.operators.history import chain_versions
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM, join_without_fan_out, with_audit_columns
 from tallyhouse.schemas import CHECKED_MEASURES, FACT_KEY, SALES_KEY
-from tallyhouse.sources.loads import Loads, split_by_load
+from tallyhouse.sources.loads import Loads
 
 OPEN_END = f"TIMESTAMP_NTZ '{END_OF_TIME}'"
 
@@ -36,7 +36,8 @@ class FactBatch:
 
     keyed: DataFrame
     unkeyed: DataFrame
-    quarters_by_load: Mapping[datetime, Sequence[str]]
+    load_times: frozenset[datetime]
+    quarters: frozenset[str]
 
     @classmethod
     def of_loads(cls, loads: Loads, source_system: str = DEFAULT_SOURCE_SYSTEM) -> FactBatch:
@@ -55,28 +56,14 @@ class FactBatch:
     @classmethod
     def _of(cls, keyed: DataFrame, loads: Loads, source_system: str) -> FactBatch:
         unkeyed = join_without_fan_out(loads.sales.where(~all_present(SALES_KEY)), loads)
-        touched = loads.sales.select("loaded_at", F.trunc("dt", "quarter").alias("start")).distinct()
-        quarters_by_load: dict[datetime, list[str]] = {}
-        for time, quarter in touched.select("loaded_at", quarter_label("start")).collect():
-            quarters_by_load.setdefault(time, []).extend([quarter] if quarter else [])
-        return cls(_as_open_versions(keyed, source_system), _as_open_versions(unkeyed, source_system), quarters_by_load)
-
-    @property
-    def load_times(self) -> set[datetime]:
-        return set(self.quarters_by_load)
-
-    @property
-    def quarters(self) -> set[str]:
-        """The calendar quarters of the sales weeks in the batch."""
-        return set().union(*self.quarters_by_load.values())
-
-    def one_per_load(self) -> list[FactBatch]:
-        """A batch for each load, oldest first. Their rows are worked out together, in one pass."""
-        has_key = all_present(FACT_KEY)
-        return [
-            FactBatch(rows.where(has_key), rows.where(~has_key), {time: self.quarters_by_load[time]})
-            for time, rows in split_by_load(self.keyed.unionByName(self.unkeyed), "valid_from").items()
-        ]
+        starts = loads.sales.select("loaded_at", F.trunc("dt", "quarter").alias("start")).distinct()
+        quarters_by_load = starts.select("loaded_at", quarter_label("start")).collect()
+        return cls(
+            _as_open_versions(keyed, source_system),
+            _as_open_versions(unkeyed, source_system),
+            frozenset(time for time, _ in quarters_by_load),
+            frozenset(quarter for _, quarter in quarters_by_load if quarter),
+        )
 
 
 def _as_open_versions(rows: DataFrame, source_system: str) -> DataFrame:
@@ -91,11 +78,14 @@ def view_columns(end: str) -> list[str]:
     return [*FACT_KEY, *CHECKED_MEASURES, *schemas.AUDIT_TIMES, *validity]
 
 
+def versions_of_loads(loads: Loads) -> DataFrame:
+    """The versioned fact's rows with a non-null key, derived from raw loads without storing anything."""
+    return chain_versions(_as_open_versions(observations(loads), DEFAULT_SOURCE_SYSTEM), FACT_KEY, CHECKED_MEASURES)
+
+
 def fact_view_of_loads(loads: Loads) -> DataFrame:
-    """The fact view's rows with a non-null key, derived from raw loads without storing anything."""
-    opened = _as_open_versions(observations(loads), DEFAULT_SOURCE_SYSTEM)
-    versions = chain_versions(opened, FACT_KEY, CHECKED_MEASURES)
-    return versions.selectExpr(*view_columns(f"coalesce(valid_to, {OPEN_END})"))
+    """The fact view over :func:`versions_of_loads`."""
+    return versions_of_loads(loads).selectExpr(*view_columns(f"coalesce(valid_to, {OPEN_END})"))
 
 
 def measure_history(versions: DataFrame) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans import dimensions
+from tallyhouse.plans.versions import versions_of_loads
 from tallyhouse.quality import landed_files, raw_loads
+from tallyhouse.quality.drift import attribute_drift
 from tallyhouse.schemas import QUARANTINE
 from tallyhouse.session import work_folder
 from tallyhouse.sources.loads import Loads, read_economics, read_landing_lines, read_sales
@@ -32,6 +35,11 @@ def landing_silent_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return landed_files.silent_losses(read_landing_lines(spark, data_dir))
 
 
+def refused_upload_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each store's sales that are missing or outdated because the upload that carried them was refused."""
+    return landed_files.refused_backlog(read_landing_lines(spark, data_dir))
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null keys, duplicate keys, unmatched rows and implausible values in each load."""
     return raw_loads.quality_report(Loads.read(spark, data_dir))
@@ -47,6 +55,13 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_loads.reconcile_layers(Loads.read(spark, data_dir))
 
 
+def fact_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stores whose active facts carry a store type or holiday flag that the dimensions no longer hold."""
+    loads = Loads.read(spark, data_dir)
+    store_dim = dimensions.store_rows(loads.sales, loads.stores)
+    return attribute_drift(versions_of_loads(loads), dimensions.date_rows(loads.sales), store_dim)
+
+
 def holiday_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dates whose holiday flags disagree; a single true sales row makes the whole date a holiday."""
     return raw_loads.holiday_conflicts(read_sales(spark, data_dir), read_economics(spark, data_dir))

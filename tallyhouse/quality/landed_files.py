@@ -1,4 +1,4 @@
-"""Audits of the archive of landed lines. They read fields exactly as the load does."""
+"""Audits of landed files and of the archive of their lines. They read fields exactly as the load does."""
 
 from __future__ import annotations
 
@@ -8,14 +8,17 @@ from functools import reduce
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions.money import total
 from tallyhouse.functions.parsing import HOLIDAY_TEXT, REGULAR_TEXT, has_digits_beyond
-from tallyhouse.functions.rows import one_row_each, record
+from tallyhouse.functions.rows import all_present, one_row_each, record
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import sum_counters
-from tallyhouse.sources.landing import LAYOUTS, FileLayout, field_text, is_data_line
+from tallyhouse.schemas import SALES_KEY
+from tallyhouse.sources.landing import LAYOUTS, SALES_FILE, FileLayout, field_text, is_data_line
 
 FILE_KEY = ["uploaded_at", "folder", "file_name"]
 LINES_PER_BLOCK = 2048
@@ -86,6 +89,43 @@ def failing_fields(lines: DataFrame) -> DataFrame:
     return _for_each_layout(lines, failures)
 
 
+def failing_fields_in_folder(spark: SparkSession, landing_folder: str) -> DataFrame:
+    """Like :func:`failing_fields` for files that aren't archived yet; a line is shown as its ``fields``."""
+    per_layout = [
+        layout.read(spark.read, landing_folder).select(
+            "file_path", F.inline(layout.failures), F.to_json("text").alias("fields")
+        )
+        for layout in LAYOUTS
+    ]
+    return reduce(DataFrame.unionByName, per_layout)
+
+
+def refused_backlog(lines: DataFrame) -> DataFrame:
+    """Per refused upload and store, the sound sales that no later upload has brought since.
+
+    One bad line refuses a whole upload. Its other keys are ``missing`` if no accepted upload holds them, and
+    ``outdated`` if the last accepted one gave another amount. ``sales_change`` is what loading them would add.
+    """
+    verdicts = validate_uploads(lines).select("uploaded_at", "upload_accepted").distinct()
+    sales = SALES_FILE.parse_lines(lines).where(~SALES_FILE.is_bad & all_present(SALES_KEY))
+    report = F.struct("uploaded_at", "weekly_sales")
+    keys = (
+        lookup(sales, verdicts, ["uploaded_at"], how="inner", salt_by=SALES_KEY)
+        .groupBy(*SALES_KEY)
+        .agg(F.max(report).alias("sent"), F.max(F.when(F.col("upload_accepted"), report)).alias("loaded"))
+    )
+    sent, loaded, is_missing = F.col("sent.weekly_sales"), F.col("loaded.weekly_sales"), F.col("loaded").isNull()
+    return (
+        keys.where(is_missing | ~sent.eqNullSafe(loaded))
+        .groupBy("sent.uploaded_at", "store_id")
+        .agg(
+            F.count_if(is_missing).alias("missing_keys"),
+            F.count_if(~is_missing).alias("outdated_keys"),
+            total(F.zeroifnull(sent) - F.zeroifnull(loaded)).alias("sales_change"),
+        )
+    )
+
+
 def silent_losses(lines: DataFrame) -> DataFrame:
     """Per upload, file and column, how many fields are missing, null tokens, or changed by loading them."""
     separators = F.regexp_replace("line_text", '"[^"]*+"|[^,"]++', "")

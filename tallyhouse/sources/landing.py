@@ -64,7 +64,7 @@ class FileLayout:
 
     @cached_property
     def _values(self) -> list[Column]:
-        return [parse_field(field_text(field.name), field.dataType).alias(field.name) for field in self.schema]
+        return [parse_field(F.col(f"text.{field.name}"), field.dataType).alias(field.name) for field in self.schema]
 
     @property
     def _number_columns(self) -> list[str]:
@@ -88,6 +88,12 @@ ECONOMICS_FILE = FileLayout("economics", "fact.csv", schemas.RAW_ECONOMICS)
 LAYOUTS = (STORES_FILE, SALES_FILE, ECONOMICS_FILE)
 
 
+def list_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The path, size and time of every file that isn't empty below ``folder``. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("path AS file_path", "length AS size_bytes", "modificationTime AS modified_at")
+
+
 def is_data_line() -> Column:
     """Over the line archive: whether a line is neither its file's header nor empty."""
     return (F.col("line_no") != 1) & (F.col("line_text") != "")

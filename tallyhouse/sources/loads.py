@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import moment
-from tallyhouse.session import materialized
+from tallyhouse.session import concurrently, materialized, on_all_cores
 
 INPUT_TABLES = {
     "dept_sales": schemas.SALES_LOADS,
@@ -46,7 +47,7 @@ def read_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of landed files, one row per line."""
-    return read_input(spark, data_dir, "landing_lines")
+    return on_all_cores(read_input(spark, data_dir, "landing_lines"))
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +88,11 @@ class Loads:
         """When sales were loaded, in ascending order."""
         return run_times(self.sales)
 
+    def partitioned(self) -> Loads:
+        """The same loads stored in a partition each, so that :meth:`at` reads only those asked for."""
+        writes = [partial(materialized, rows, "loaded_at") for rows in (self.sales, self.economics, self.stores)]
+        return Loads(*concurrently(self.sales.sparkSession, writes))
+
     def where(self, condition: Column) -> Loads:
         """The loads whose ``loaded_at`` meets the condition."""
         return Loads(self.sales.where(condition), self.economics.where(condition), self.stores.where(condition))

@@ -36,8 +36,9 @@ def is_number(text: Column) -> Column:
 
 def parse_number(text: Column, data_type: T.DataType) -> Column:
     """The number rounded half away from zero to the type's scale; null for other text and on overflow."""
-    decimal = data_type if isinstance(data_type, T.DecimalType) else T.DecimalType(19, 0)
-    number, zero = text.try_cast(decimal).try_cast(data_type), F.lit(0).cast(data_type)
+    # A whole number goes back to text once rounded: Spark 4.1 takes a decimal-to-integer try_cast for never null.
+    rounded = text if isinstance(data_type, T.DecimalType) else text.try_cast("decimal(19,0)").cast("string")
+    number, zero = rounded.try_cast(data_type), F.lit(0).cast(data_type)
     return F.when(text.rlike(_CASTABLE_NUMBER), number).when(text.rlike(_VANISHING_NUMBER), zero)
 
 

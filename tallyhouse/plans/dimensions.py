@@ -54,7 +54,7 @@ def date_rows(sales: DataFrame, *, per_load: bool = False) -> DataFrame:
     """
     last_called_holiday = F.max(F.when(F.col("isholiday"), F.col("loaded_at")))
     dates = _by_key(sales, ["dt"], per_load).agg(
-        last_called_holiday.eqNullSafe(F.max("loaded_at")).alias("isholiday"), *_first_and_last("loaded_at")
+        last_called_holiday.eqNullSafe(F.max("loaded_at")).alias("isholiday"), *_first_and_last_load()
     )
     return dates.select(date_key("dt").alias("date_id"), F.col("dt").alias("date"), "isholiday", *UPSERT_TIMES)
 
@@ -71,23 +71,23 @@ def store_rows(sales: DataFrame, stores: DataFrame, *, per_load: bool = False) -
 
 def store_keys(sales: DataFrame, *, per_load: bool = False) -> DataFrame:
     """The keys and times of :func:`store_rows`, without the attributes from the store list."""
-    return _by_key(sales, SERIES_KEY, per_load).agg(*_first_and_last("loaded_at")).drop("loaded_at")
+    return _by_key(sales, SERIES_KEY, per_load).agg(*_first_and_last_load()).drop("loaded_at")
 
 
 def date_rows_of_joined(joined: DataFrame) -> DataFrame:
-    """The date dimension's rows for the joined fact table of one run."""
-    return date_rows(joined.withColumns({"dt": date_of_key("date_id"), "loaded_at": F.col("insert_dts")}))
+    """The date dimension's rows for the joined rows of one load."""
+    return date_rows(joined.withColumn("dt", date_of_key("date_id")))
 
 
 def store_rows_of_joined(joined: DataFrame) -> DataFrame:
-    """The store dimension's rows for the joined fact table of one run."""
+    """The store dimension's rows for the joined rows of one load."""
     maxima = [F.max(name).alias(name) for name in ("store_type", "store_size")]
-    return joined.where(all_present(SERIES_KEY)).groupBy(*SERIES_KEY).agg(*maxima, *_first_and_last("insert_dts"))
+    return joined.where(all_present(SERIES_KEY)).groupBy(*SERIES_KEY).agg(*maxima, *_first_and_last_load())
 
 
 def _by_key(sales: DataFrame, key: list[str], per_load: bool) -> GroupedData:
     return sales.where(all_present(key)).groupBy([*key, "loaded_at"] if per_load else key)
 
 
-def _first_and_last(time: str) -> list[Column]:
-    return [F.min(time).alias("insert_date"), F.max(time).alias("update_date")]
+def _first_and_last_load() -> list[Column]:
+    return [F.min("loaded_at").alias("insert_date"), F.max("loaded_at").alias("update_date")]

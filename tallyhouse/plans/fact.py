@@ -7,6 +7,9 @@ The table is partitioned so that each operation rewrites only what it can change
 * ``unkeyed``: versions with a null key field. They are only ever appended, and never shuffled by key.
 
 Every operation ends in a single commit, so readers see the table before or after it.
+
+The audit columns are the same for all versions that one load starts. They are stored once per load, in the commit
+that merges it, which keeps more than a third of each row out of every shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from tallyhouse.functions.rows import all_present
 from tallyhouse.operators.history import chain_versions
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM
 from tallyhouse.plans.versions import OPEN_END, FactBatch, view_columns
-from tallyhouse.schemas import CHECKED_MEASURES, FACT_KEY, VERSIONED_FACT
+from tallyhouse.schemas import AUDIT_LABELS, AUDIT_TIMES, CHECKED_MEASURES, FACT_KEY, VERSIONED_FACT, schema_of
 from tallyhouse.sources.loads import Loads
 from tallyhouse.sources.tables import Commit, Staged, Table, TableVersion
 from tallyhouse.sources.views import Selection, publish_view
@@ -36,12 +39,23 @@ UNKEYED = "unkeyed"
 # Files are laid out in this order: date filters skip row groups, and a task writes few partitions.
 STORAGE_ORDER = ["date_id", "store_id", "dept_id"]
 
+# The audit labels of each load that the history holds.
+AuditRecords = dict[datetime, dict[str, str]]
+
+
+class HistoryError(ValueError):
+    """A change to the history was refused, and nothing was changed."""
+
+
+class MissingLoads(HistoryError):
+    """A backfill lacks raw loads that it has to replay."""
 
-class StaleLoad(ValueError):
+
+class StaleLoad(HistoryError):
     """A load isn't later than the last one merged."""
 
 
-class ArchivedHistory(ValueError):
+class ArchivedHistory(HistoryError):
     """A repair would have to change versions that were moved to the archive."""
 
 
@@ -56,9 +70,20 @@ class VersionedFact:
         """Every version that isn't archived; ``valid_to`` is null while a version is open."""
         return self.table.read()
 
+    def read_with_audit_columns(self) -> DataFrame:
+        """:meth:`read` with the audit columns that were written with the load that started each version."""
+        version = self.table.current()
+        records = [labels | dict.fromkeys(AUDIT_TIMES, time) for time, labels in _audit_records(version).items()]
+        per_load = self.table.spark.createDataFrame(records, schema_of(*AUDIT_LABELS, *AUDIT_TIMES))
+        return version.read().join(F.broadcast(per_load), F.col("valid_from") == F.col("insert_dts"))
+
     def load_times(self) -> list[datetime]:
         """The loads that the history holds, oldest first."""
-        return _load_times(self.table.current())
+        return sorted(_audit_records(self.table.current()))
+
+    def repair_count(self) -> int:
+        """How often a backfill or rollback has changed the past; tables derived from the history go by it."""
+        return self.table.current().marks.get("repairs", 0)
 
     def merge(self, batch: FactBatch, **marks: Any) -> None:
         """End the versions whose checked measures changed and open versions for changed and new keys.
@@ -74,13 +99,13 @@ class VersionedFact:
         if not batch.load_times:
             return lambda: None
         version = self.table.current()
-        merged = _load_times(version)
-        if merged and min(batch.load_times) <= merged[-1]:
-            raise StaleLoad(f"the load of {min(batch.load_times)} isn't later than that of {merged[-1]}")
+        merged = _audit_records(version)
+        if merged and min(batch.load_times) <= max(merged):
+            raise StaleLoad(f"the load of {min(batch.load_times)} isn't later than that of {max(merged)}")
         touched = [OPEN + quarter for quarter in batch.quarters]
         candidates = version.read(touched).unionByName(batch.keyed).repartitionByRange(*STORAGE_ORDER)
-        versions = chain_versions(candidates, STORAGE_ORDER, CHECKED_MEASURES).unionByName(batch.unkeyed)
-        loads = _texts([*merged, *batch.load_times])
+        versions = chain_versions(candidates, STORAGE_ORDER, CHECKED_MEASURES).union(batch.unkeyed.hint("rebalance"))
+        loads = _as_marks(merged | batch.audit_records())
         return partial(self._commit, version, self._stage(versions), touched, loads=loads, **marks)
 
     def backfill(self, loads: Loads, late_time: datetime, source_system: str = DEFAULT_SOURCE_SYSTEM) -> None:
@@ -91,7 +116,7 @@ class VersionedFact:
         keys are repaired, and a load that the history holds already is left alone.
         """
         version = self.table.current()
-        merged = _load_times(version)
+        merged = _audit_records(version)
         if late_time in merged:
             return
         _require_live(version, late_time)
@@ -99,12 +124,12 @@ class VersionedFact:
         later_times = {time for time in merged if time > late_time}
         later = FactBatch.of_loads(loads.at(*later_times), source_system)
         if missing := ({late_time} | later_times) - late.load_times - later.load_times:
-            raise ValueError(f"the backfill needs the raw loads of {', '.join(_texts(missing))}")
+            raise MissingLoads(f"the backfill needs the raw loads of {', '.join(map(str, sorted(missing)))}")
 
         touched = [OPEN + quarter for quarter in late.quarters] + _ended(version, lambda end: end > late_time)
         late_keys = late.keyed.select(*FACT_KEY)
         replayed = late.keyed.unionByName(later.keyed.join(late_keys, FACT_KEY, "left_semi"))
-        # A stored version sorts before the replay of its own load, so it stays, with its audit columns.
+        # A stored version sorts before the replay of its own load, so it is the one that stays.
         stored = version.read(touched).withColumn("_stored_end", F.col("valid_to"))
         candidates = stored.withColumn("_replayed", F.lit(False)).unionByName(
             replayed.withColumn("_replayed", F.lit(True)), allowMissingColumns=True
@@ -115,8 +140,8 @@ class VersionedFact:
         # Outside the late load's quarters the open versions weren't read, so the stored ends hold there.
         in_late_quarter = quarter_label_of_key("date_id").isin(*late.quarters)
         end = F.when(in_late_quarter, F.col("valid_to")).otherwise(F.col("_stored_end"))
-        versions = chained.withColumn("valid_to", end).drop("_stored_end", "_replayed").unionByName(late.unkeyed)
-        self._commit(version, self._stage(versions), touched, loads=_texts([*merged, late_time]))
+        versions = chained.withColumn("valid_to", end).drop("_stored_end", "_replayed")
+        self._repair(version, versions.union(late.unkeyed.hint("rebalance")), touched, merged | late.audit_records())
 
     def roll_back(self, time: datetime) -> DataFrame:
         """Restore the history to what it was at ``time``, from the stored versions alone.
@@ -129,10 +154,10 @@ class VersionedFact:
         touched = [name for name in version.partitions if name not in settled]
         stored = version.read(touched)
         started_later = F.col("valid_from") > moment(time)
-        kept_loads = [load for load in _load_times(version) if load <= time]
-        if kept_loads != _load_times(version):
+        kept_loads = {load: labels for load, labels in _audit_records(version).items() if load <= time}
+        if kept_loads != _audit_records(version):
             restored = stored.where(~started_later).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-            self._commit(version, self._stage(restored), touched, loads=_texts(kept_loads))
+            self._repair(version, restored, touched, kept_loads)
         affected = stored.where(started_later | F.col("valid_to").isNotNull())
         return affected.withColumn("action", F.when(started_later, "removed").otherwise("reopened"))
 
@@ -166,6 +191,10 @@ class VersionedFact:
     def _stage(self, versions: DataFrame) -> Staged:
         return self.table.stage(versions, _partition(), clustered=True)
 
+    def _repair(self, version: TableVersion, versions: DataFrame, replaced: list[str], loads: AuditRecords) -> None:
+        repairs = version.marks.get("repairs", 0) + 1
+        self._commit(version, self._stage(versions), replaced, loads=_as_marks(loads), repairs=repairs)
+
     def _commit(self, version: TableVersion, staged: Staged, drop: Iterable[str], **marks: Any) -> None:
         committed = version.commit(staged, drop=drop, **marks)
         for view_name in committed.marks.get("views", []):
@@ -196,12 +225,12 @@ def _ended(version: TableVersion, wanted: Callable[[datetime], bool]) -> list[st
     return [name for name in version.partitions if name.startswith(ENDED) and wanted(_end_time(name))]
 
 
-def _load_times(version: TableVersion) -> list[datetime]:
-    return [datetime.fromisoformat(text) for text in version.marks.get("loads", [])]
+def _audit_records(version: TableVersion) -> AuditRecords:
+    return {datetime.fromisoformat(text): labels for text, labels in version.marks.get("loads", {}).items()}
 
 
-def _texts(times: Iterable[datetime]) -> list[str]:
-    return [time.isoformat() for time in sorted(times)]
+def _as_marks(records: AuditRecords) -> dict[str, dict[str, str]]:
+    return {time.isoformat(): records[time] for time in sorted(records)}
 
 
 def _require_live(version: TableVersion, time: datetime) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import date_key, date_of_key, moment, time_label
+from tallyhouse.functions.dates import date_key, date_of_key, moment
 from tallyhouse.functions.money import total
 from tallyhouse.functions.rows import all_present
 from tallyhouse.plans import changes, dimensions, silver, versions
@@ -23,11 +23,11 @@ from tallyhouse.plans.bronze import BadLines, reload_raw_tables
 from tallyhouse.plans.dimensions import Dimension
 from tallyhouse.plans.fact import VersionedFact
 from tallyhouse.plans.mart import MonthlyMart
-from tallyhouse.plans.refresh import DEFAULT_VIEW_NAME, STOPPED, Step, import_history, rebuild_joined_fact, refresh
+from tallyhouse.plans.refresh import DEFAULT_VIEW_NAME, STOPPED, Step, import_history, refresh
 from tallyhouse.plans.versions import FactBatch
 from tallyhouse.plans.warehouse import APPLIED, Warehouse
 from tallyhouse.schemas import FACT_KEY, SALES_KEY, SERIES_KEY
-from tallyhouse.session import concurrently, on_all_cores, work_folder
+from tallyhouse.session import concurrently, materialized, on_all_cores, work_folder
 from tallyhouse.sources.archive import Upload, restore_uploads
 from tallyhouse.sources.landing import ECONOMICS_FILE, LAYOUTS, SALES_FILE, STORES_FILE, FileLayout
 from tallyhouse.sources.loads import Loads, read_landing_lines, read_sales, read_stores, split_by_load
@@ -103,7 +103,7 @@ def silver_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
     for upload in _landed_uploads(spark, data_dir):
         if _reload(spark, upload, warehouse.raw):
-            rebuild_joined_fact(warehouse, upload.uploaded_at)
+            warehouse.joined.overwrite(silver.joined_fact(warehouse.raw_load(upload.uploaded_at)))
     return warehouse.joined.read()
 
 
@@ -116,10 +116,10 @@ def silver_fact_build(
     table = Table(spark, work_folder(spark, "joined_fact"), schemas.JOINED_FACT)
 
     # No run reads an earlier one's result, so they are all written in one pass and then made visible in order.
-    runs = table.stage(silver.joined_fact(loads, source_system), time_label(F.col("insert_dts")), clustered=True)
+    runs = table.stage(silver.joined_fact(loads, source_system), F.col("process_id"), clustered=True)
     states = [table.current()]
     for run in sorted(runs):
-        states.append(states[-1].replace({run: runs[run]}, run_time=run))
+        states.append(states[-1].replace({run: runs[run]}))
     return reduce(DataFrame.union, (state.read() for state in states))
 
 
@@ -156,11 +156,11 @@ def store_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each load into the stored versioned fact and return every version."""
-    loads = Loads.read(spark, data_dir).partitioned()
+    joined = materialized(silver.join_without_repeats(Loads.read(spark, data_dir)), "loaded_at")
     fact = _new_fact(spark)
-    for time in loads.times():
-        fact.merge(FactBatch.of_loads(loads.at(time)))
-    return fact.read().select(*FACT_KEY, *schemas.FACT_VALUES, *schemas.VALIDITY)
+    for load in FactBatch.of_joined(joined).split():
+        fact.merge(load)
+    return fact.read()
 
 
 def fact_view_publish(spark: SparkSession, data_dir: str, view_name: str = DEFAULT_VIEW_NAME) -> DataFrame:
@@ -235,8 +235,7 @@ def store_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_mart_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each load to the stored table of monthly store totals."""
     mart = MonthlyMart(spark, work_folder(spark, "monthly_mart"))
-    for time, sales in split_by_load(read_sales(spark, data_dir)).items():
-        mart.apply(sales, time)
+    mart.catch_up(versions.amount_versions(read_sales(spark, data_dir)))
     return mart.read()
 
 

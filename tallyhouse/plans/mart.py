@@ -1,4 +1,8 @@
-"""A stored table of monthly store totals that follows corrections."""
+"""A stored table of monthly store totals that follows corrections.
+
+The totals are never added up again. Each load contributes only the difference between the versions that it started
+and those that it ended, so the work of an update follows the number of changes and not the size of the history.
+"""
 
 from __future__ import annotations
 
@@ -7,51 +11,75 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import moment, quarter_label, sales_month
+from tallyhouse.functions.dates import moment, sales_month
 from tallyhouse.functions.money import total
-from tallyhouse.functions.rows import record
-from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.current import current_sales
-from tallyhouse.plans.ledger import AmountLedger
+from tallyhouse.functions.rows import one_row_each, record
+from tallyhouse.plans.fact import VersionedFact
+from tallyhouse.plans.versions import as_amount_versions
 from tallyhouse.schemas import UPSERT_TIMES, schema_of
-from tallyhouse.sources.tables import Table
+from tallyhouse.session import materialized
+from tallyhouse.sources.loads import loaded_at
+from tallyhouse.sources.tables import Table, TableVersion
 
 MART_KEY = ["store_id", "sales_month"]
-FIGURES = ["key_count", "total_sales"]
+MONTHLY_TOTALS = schema_of(*MART_KEY, "key_count", "total_sales", *UPSERT_TIMES)
+
+
+def monthly_changes(amount_versions: DataFrame) -> DataFrame:
+    """By how much each load moved ``key_count`` and ``total_sales`` of a store's month; no row if by nothing."""
+    amount = F.col("weekly_sales")
+    start = record(loaded_at=F.col("valid_from"), keys=1, sales=amount)
+    end = record(loaded_at=F.col("valid_to"), keys=-1, sales=-amount)
+    return (
+        amount_versions.select("store_id", sales_month(), one_row_each([start, end]))
+        .where(F.col("loaded_at").isNotNull())
+        .groupBy(*MART_KEY, "loaded_at")
+        .agg(F.sum("keys").alias("key_count"), total("sales").alias("total_sales"))
+        .where("key_count != 0 OR total_sales != 0")
+    )
 
 
 class MonthlyMart:
-    """Totals per store and month under ``path``, next to the ledger of amounts that they add up."""
+    """Totals per store and month under ``path``, in a partition per month."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ledger = AmountLedger(spark, f"{path}/amounts")
-        self.table = Table(spark, f"{path}/monthly_totals", schema_of(*MART_KEY, *FIGURES, *UPSERT_TIMES))
+        self.table = Table(spark, path, MONTHLY_TOTALS)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def apply(self, sales: DataFrame, load_time: datetime) -> None:
-        """Take in the sales of one load and add up again only the store months that it touches.
+    def catch_up(self, amount_versions: DataFrame) -> None:
+        """Apply, in order and in a commit each, the loads that are later than the last one applied.
 
-        A row's ``update_date`` moves only if its figures do, so running a load again changes nothing.
+        Only the months that a load changes are rewritten, and running it again changes nothing.
         """
         version = self.table.current()
-        entry = self.ledger.append(sales)
-        touched = entry.rows.select("store_id", sales_month()).distinct()
-        reports = lookup(self.ledger.read(entry.quarters).select("*", sales_month()), touched, MART_KEY, how="semi")
-        figures = record(key_count=F.count("*"), total_sales=total("weekly_sales"))
-        totals = current_sales(reports).groupBy("store_id", sales_month()).agg(figures.alias("new"))
+        applied_through = datetime.fromisoformat(version.marks.get("applied_through") or datetime.min.isoformat())
+        pending = monthly_changes(amount_versions).where(F.col("loaded_at") > moment(applied_through))
+        changes = materialized(pending, "loaded_at")
+        touched = changes.groupBy("loaded_at").agg(F.collect_set(F.col("sales_month").cast("string")))
+        for time, months in sorted(touched.collect()):
+            version = self._apply(version, changes.where(loaded_at(time)), time, months)
+
+    def follow(self, fact: VersionedFact) -> None:
+        """Catch up with a stored fact. If a rollback or backfill has changed its past since, start over."""
+        version, repairs = self.table.current(), fact.repair_count()
+        if version.marks.get("repairs", 0) != repairs:
+            version.replace({}, applied_through=None, repairs=repairs)
+        self.catch_up(as_amount_versions(fact.read_tiers()))
 
-        changed = F.col("new").isNotNull() & (F.col("new") != F.struct(*FIGURES))
+    def _apply(self, version: TableVersion, changes: DataFrame, time: datetime, months: list[str]) -> TableVersion:
+        dated = changes.withColumns(dict.fromkeys(UPSERT_TIMES, F.col("loaded_at"))).drop("loaded_at")
         rows = (
-            version.read(entry.quarters)
-            .join(totals, MART_KEY, "full")
-            .select(
-                *MART_KEY,
-                *(F.coalesce(f"new.{name}", name).alias(name) for name in FIGURES),
-                F.coalesce("insert_date", moment(load_time)).alias("insert_date"),
-                F.when(changed, moment(load_time)).otherwise(F.col("update_date")).alias("update_date"),
+            version.read(months)
+            .unionByName(dated)
+            .groupBy(*MART_KEY)
+            .agg(
+                F.sum("key_count").alias("key_count"),
+                total("total_sales").alias("total_sales"),
+                F.min("insert_date").alias("insert_date"),
+                F.max("update_date").alias("update_date"),
             )
         )
-        version.commit(self.table.stage(rows, quarter_label("sales_month")), drop=entry.quarters)
-        self.ledger.compact()
+        staged = self.table.stage(rows, F.col("sales_month").cast("string"))
+        return version.commit(staged, drop=months, applied_through=time.isoformat())

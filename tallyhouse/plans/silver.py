@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import date_key, time_label
+from tallyhouse.functions.dates import date_key, label_of, time_label
 from tallyhouse.functions.rows import all_present, count_true
 from tallyhouse.operators.dedup import collapse_per_load, collapse_to_latest, keep_greatest
 from tallyhouse.operators.joins import lookup
@@ -15,6 +17,7 @@ from tallyhouse.sources.loads import Loads
 
 DEFAULT_SOURCE_SYSTEM = "RETAIL"
 UNKNOWN_STORE_TYPE = "UNKNOWN"
+RUN_ID_PREFIX = "run-"
 
 # The fixed audit labels that reports expect on every fact row. The time zone is a label; nothing is converted.
 FIXED_AUDIT_LABELS = {"time_zone": "EST", "instnc_st_nm": "STANDARD", "process_name": "TRANSFORM_FACT_LOAD"}
@@ -25,8 +28,9 @@ def join_sources(loads: Loads) -> DataFrame:
 
     Unmatched sales stay, with nulls. Repeats on any side multiply rows. The holiday flag is the sales row's.
     """
-    with_economics = lookup(loads.sales, loads.economics.drop("isholiday"), [*ECONOMICS_KEY, "loaded_at"])
-    joined = lookup(with_economics, loads.stores, [*STORE_KEY, "loaded_at"], salt_by=["dept_id", "dt"])
+    # The stores come first, so that the rows are still narrow if the second join has to shuffle them.
+    with_stores = lookup(loads.sales, loads.stores, [*STORE_KEY, "loaded_at"], salt_by=["dept_id", "dt"])
+    joined = lookup(with_stores, loads.economics.drop("isholiday"), [*ECONOMICS_KEY, "loaded_at"])
     renamed = joined.withColumns({"date_id": date_key("dt"), "store_weekly_sales": F.col("weekly_sales")})
     return renamed.selectExpr(*schemas.FACT_KEY, *schemas.FACT_VALUES, "loaded_at")
 
@@ -37,16 +41,31 @@ def join_without_fan_out(sales: DataFrame, loads: Loads) -> DataFrame:
     return join_sources(Loads(sales, economics, collapse_per_load(loads.stores, STORE_KEY)))
 
 
-def with_audit_columns(rows: DataFrame, source_system: str = DEFAULT_SOURCE_SYSTEM) -> DataFrame:
-    """Stamp rows with their source and their run. The run's id comes from its time, so a resumed run keeps it."""
+def join_without_repeats(loads: Loads) -> DataFrame:
+    """One joined row per key and load, and one per sales row that has a null key field.
+
+    Repeated keys collapse to their column maxima before the join, so the result is never larger than the sales.
+    """
+    sales = collapse_per_load(loads.sales, SALES_KEY).unionByName(loads.sales.where(~all_present(SALES_KEY)))
+    return join_without_fan_out(sales, loads)
+
+
+def audit_labels(run_time: datetime, source_system: str = DEFAULT_SOURCE_SYSTEM) -> dict[str, str]:
+    """The labels of all rows of one run. The run's id comes from its time, so a resumed run keeps it."""
+    return {**FIXED_AUDIT_LABELS, "source_sys_name": source_system, "process_id": RUN_ID_PREFIX + label_of(run_time)}
+
+
+def with_audit_columns(joined: DataFrame, source_system: str = DEFAULT_SOURCE_SYSTEM) -> DataFrame:
+    """Joined rows as rows of the joined fact table, each with the :func:`audit_labels` and time of its load."""
     stamps = {name: F.lit(text) for name, text in {**FIXED_AUDIT_LABELS, "source_sys_name": source_system}.items()}
-    stamps["process_id"] = F.concat(F.lit("run-"), time_label(F.col("loaded_at")))
-    return rows.withColumns(stamps | dict.fromkeys(schemas.AUDIT_TIMES, F.col("loaded_at")))
+    stamps["process_id"] = F.concat(F.lit(RUN_ID_PREFIX), time_label(F.col("loaded_at")))
+    stamps |= dict.fromkeys(schemas.AUDIT_TIMES, F.col("loaded_at"))
+    return joined.withColumns(stamps).selectExpr(*schemas.JOINED_FACT.names)
 
 
 def joined_fact(loads: Loads, source_system: str = DEFAULT_SOURCE_SYSTEM) -> DataFrame:
-    """The rows of the joined fact table. Nothing is cleaned or deduplicated."""
-    return with_audit_columns(join_sources(loads), source_system).selectExpr(*schemas.JOINED_FACT.names)
+    """The plain join with audit columns. Nothing is cleaned or deduplicated."""
+    return with_audit_columns(join_sources(loads), source_system)
 
 
 def deduplicate_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import END_OF_TIME, moment, quarter_label
+from tallyhouse.functions.dates import END_OF_TIME, date_key, date_of_key, moment, quarter_label_of_key
 from tallyhouse.functions.rows import all_present
 from tallyhouse.operators.dedup import collapse_per_load
 from tallyhouse.operators.history import chain_versions
-from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM, join_without_fan_out, with_audit_columns
-from tallyhouse.schemas import CHECKED_MEASURES, FACT_KEY, SALES_KEY
+from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM, audit_labels, join_without_fan_out
+from tallyhouse.schemas import CHECKED_MEASURES, FACT_KEY, SALES_KEY, SERIES_KEY
 from tallyhouse.sources.loads import Loads
 
 OPEN_END = f"TIMESTAMP_NTZ '{END_OF_TIME}'"
@@ -36,51 +37,66 @@ class FactBatch:
 
     keyed: DataFrame
     unkeyed: DataFrame
-    load_times: frozenset[datetime]
-    quarters: frozenset[str]
+    quarters_by_load: dict[datetime, set[str]]
+    source_system: str
 
     @classmethod
     def of_loads(cls, loads: Loads, source_system: str = DEFAULT_SOURCE_SYSTEM) -> FactBatch:
-        """The batch for some raw loads."""
-        return cls._of(observations(loads), loads, source_system)
+        """One batch for some raw loads."""
+        unkeyed = join_without_fan_out(loads.sales.where(~all_present(SALES_KEY)), loads)
+        return cls._of(observations(loads), unkeyed, loads.sales.withColumn("date_id", date_key("dt")), source_system)
 
     @classmethod
-    def of_joined(cls, joined: DataFrame, load: Loads, source_system: str = DEFAULT_SOURCE_SYSTEM) -> FactBatch:
-        """The batch for a load whose joined fact table exists already, which saves joining it again.
-
-        Only rows with a null key field come from the raw load, since no key tells their copies from a fan-out.
-        """
-        rows = joined.selectExpr(*FACT_KEY, *schemas.FACT_VALUES, "insert_dts AS loaded_at")
-        return cls._of(collapse_per_load(rows, FACT_KEY), load, source_system)
+    def of_joined(cls, joined: DataFrame, source_system: str = DEFAULT_SOURCE_SYSTEM) -> FactBatch:
+        """One batch for loads that are joined already, without repeats, and stored."""
+        has_key = all_present(FACT_KEY)
+        return cls._of(joined.where(has_key), joined.where(~has_key), joined, source_system)
 
     @classmethod
-    def _of(cls, keyed: DataFrame, loads: Loads, source_system: str) -> FactBatch:
-        unkeyed = join_without_fan_out(loads.sales.where(~all_present(SALES_KEY)), loads)
-        starts = loads.sales.select("loaded_at", F.trunc("dt", "quarter").alias("start")).distinct()
-        quarters_by_load = starts.select("loaded_at", quarter_label("start")).collect()
-        return cls(
-            _as_open_versions(keyed, source_system),
-            _as_open_versions(unkeyed, source_system),
-            frozenset(time for time, _ in quarters_by_load),
-            frozenset(quarter for _, quarter in quarters_by_load if quarter),
-        )
+    def _of(cls, keyed: DataFrame, unkeyed: DataFrame, keys: DataFrame, source_system: str) -> FactBatch:
+        """Look which quarters the loads touch. That fetches a row per load and month, whatever the volume."""
+        month = F.when(all_present(FACT_KEY), F.expr("date_id - date_id % 100")).alias("month")
+        touched = keys.select("loaded_at", month).distinct().select("loaded_at", quarter_label_of_key("month"))
+        quarters, has_unkeyed = defaultdict(set), False
+        for time, quarter in touched.collect():
+            quarters[time] |= {quarter} - {None}
+            has_unkeyed |= quarter is None
+        unkeyed = unkeyed.where(F.lit(has_unkeyed))
+        return cls(_as_open_versions(keyed), _as_open_versions(unkeyed), dict(quarters), source_system)
+
+    @property
+    def load_times(self) -> set[datetime]:
+        return set(self.quarters_by_load)
+
+    @property
+    def quarters(self) -> set[str]:
+        return set().union(*self.quarters_by_load.values())
+
+    def audit_records(self) -> dict[datetime, dict[str, str]]:
+        """The audit labels of each load."""
+        return {time: audit_labels(time, self.source_system) for time in self.load_times}
 
+    def split(self) -> Iterator[FactBatch]:
+        """A batch for each load, oldest first."""
+        for time, quarters in sorted(self.quarters_by_load.items()):
+            keyed, unkeyed = (rows.where(F.col("valid_from") == moment(time)) for rows in (self.keyed, self.unkeyed))
+            yield FactBatch(keyed, unkeyed, {time: quarters}, self.source_system)
 
-def _as_open_versions(rows: DataFrame, source_system: str) -> DataFrame:
-    return with_audit_columns(rows, source_system).selectExpr(
-        *schemas.JOINED_FACT.names, "loaded_at AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to"
-    )
+
+def _as_open_versions(joined: DataFrame) -> DataFrame:
+    validity = ["loaded_at AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to"]
+    return joined.selectExpr(*FACT_KEY, *schemas.FACT_VALUES, *validity)
 
 
 def view_columns(end: str) -> list[str]:
     """The fact view's columns as SQL, given the expression for the end of a version."""
-    validity = ["valid_from AS vrsn_start_date", f"{end} AS vrsn_end_date"]
-    return [*FACT_KEY, *CHECKED_MEASURES, *schemas.AUDIT_TIMES, *validity]
+    starts = [f"valid_from AS {name}" for name in (*schemas.AUDIT_TIMES, "vrsn_start_date")]
+    return [*FACT_KEY, *CHECKED_MEASURES, *starts, f"{end} AS vrsn_end_date"]
 
 
 def versions_of_loads(loads: Loads) -> DataFrame:
     """The versioned fact's rows with a non-null key, derived from raw loads without storing anything."""
-    return chain_versions(_as_open_versions(observations(loads), DEFAULT_SOURCE_SYSTEM), FACT_KEY, CHECKED_MEASURES)
+    return chain_versions(_as_open_versions(observations(loads)), FACT_KEY, CHECKED_MEASURES)
 
 
 def fact_view_of_loads(loads: Loads) -> DataFrame:
@@ -93,6 +109,18 @@ def measure_history(versions: DataFrame) -> DataFrame:
     return versions.where(all_present(FACT_KEY)).selectExpr(*FACT_KEY, *CHECKED_MEASURES, *schemas.VALIDITY)
 
 
+def amount_versions(sales: DataFrame) -> DataFrame:
+    """The versions of each key's amount alone, partitioned by series so that summing a series needs no shuffle."""
+    per_load = collapse_per_load(sales.drop("isholiday"), SALES_KEY).withColumnRenamed("loaded_at", "valid_from")
+    return chain_versions(per_load.repartition(*SERIES_KEY), SALES_KEY, ["weekly_sales"])
+
+
+def as_amount_versions(versions: DataFrame) -> DataFrame:
+    """Rows of the versioned fact with the columns of :func:`amount_versions`."""
+    amounts = [date_of_key("date_id").alias("dt"), F.col("store_weekly_sales").alias("weekly_sales")]
+    return versions.where(all_present(FACT_KEY)).select(*SERIES_KEY, *amounts, *schemas.VALIDITY)
+
+
 def is_valid_at(time: Column) -> Column:
     """Over the fact view: whether a version held at ``time``. At the moment of a change only the new one does."""
     return (F.col("vrsn_start_date") <= time) & (time < F.col("vrsn_end_date"))

@@ -11,20 +11,21 @@ from tallyhouse.functions.rows import one_row_each, record
 from tallyhouse.schemas import VALIDITY
 
 
-def audit_intervals(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def audit_intervals(versions: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """One row per key and problem with its number of ``occurrences``; a sound key gives no row.
 
     * ``overlap``: versions that start before their predecessor ends, or while it is open.
     * ``gap``: versions that start after their predecessor ends.
     * ``no_open`` and ``many_open``: the key has no open version, or several.
 
-    Versions with the same interval are counted first, so the window sees a doubled version only once.
+    Versions with the same interval are counted first, so the window sees a doubled version only once. If they have
+    been counted already, ``weight`` names the column that says how many versions a row stands for.
     """
     start, end, copies = F.col("valid_from"), F.col("valid_to"), F.col("copies")
     in_order = Window.partitionBy(*keys).orderBy(start, end.asc_nulls_last())
     intervals = (
         versions.groupBy(*keys, *VALIDITY)
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sum(weight or F.lit(1)).alias("copies"))
         .withColumns({"follows": F.row_number().over(in_order) > 1, "previous_end": F.lag(end).over(in_order)})
     )
     previous_end = F.col("previous_end")

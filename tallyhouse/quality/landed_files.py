@@ -129,7 +129,6 @@ def refused_backlog(lines: DataFrame) -> DataFrame:
 def silent_losses(lines: DataFrame) -> DataFrame:
     """Per upload, file and column, how many fields are missing, null tokens, or changed by loading them."""
     separators = F.regexp_replace("line_text", '"[^"]*+"|[^,"]++', "")
-    counted = lines.withColumn("field_count", F.length(separators) + 1)
     key = ["uploaded_at", "file_name"]
 
     def profile(layout: FileLayout, parsed: DataFrame) -> DataFrame:
@@ -144,9 +143,10 @@ def silent_losses(lines: DataFrame) -> DataFrame:
                 altered=F.count_if(_is_altered(field)),
             )
             per_column.append(counts.alias(field.name))
-        return parsed.groupBy(*key).agg(*per_column).select(*key, one_row_each(map(F.col, layout.schema.names)))
+        counted = parsed.withColumn("field_count", F.length(separators) + 1)
+        return counted.groupBy(*key).agg(*per_column).select(*key, one_row_each(map(F.col, layout.schema.names)))
 
-    return _for_each_layout(counted, profile)
+    return _for_each_layout(lines, profile)
 
 
 def _is_altered(field: T.StructField) -> Column:

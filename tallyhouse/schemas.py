@@ -78,7 +78,7 @@ QUARANTINE = schema_of(
 )
 JOINED_FACT = schema_of(*FACT_KEY, *FACT_VALUES, *AUDIT_LABELS, *AUDIT_TIMES)
 CLEAN_FACT = schema_of(*FACT_KEY, *FACT_VALUES).add("zero_filled", T.IntegerType())
-VERSIONED_FACT = schema_of(*JOINED_FACT.names, *VALIDITY)
+VERSIONED_FACT = schema_of(*FACT_KEY, *FACT_VALUES, *VALIDITY)
 DATE_DIM = schema_of("date_id", "date", "isholiday", *UPSERT_TIMES)
 STORE_DIM = schema_of(*SERIES_KEY, "store_type", "store_size", *UPSERT_TIMES)
 

@@ -23,8 +23,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sales compress to about five bytes a row, so even a file of a few megabytes is worth splitting.
+    # Sales compress to about five bytes a row, so even a few megabytes are worth splitting among the cores.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A refresh runs the same few hundred generated classes for every upload; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several calls into the JVM each.

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse import schemas
 from tallyhouse.functions.parsing import is_number, parse_field, without_null_tokens
 from tallyhouse.functions.rows import any_of, record
+from tallyhouse.session import on_all_cores
 
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -56,7 +57,7 @@ class FileLayout:
 
     def parse_lines(self, lines: DataFrame) -> DataFrame:
         """Parse the data lines of this kind in the line archive, adding ``text`` and the typed columns."""
-        own_lines = lines.where((F.col("file_name") == self.file_name) & is_data_line())
+        own_lines = on_all_cores(lines.where((F.col("file_name") == self.file_name) & is_data_line()))
         return self._typed(own_lines.withColumn("text", F.from_csv("line_text", self._text_schema, CSV_DIALECT)))
 
     def _typed(self, lines: DataFrame) -> DataFrame:

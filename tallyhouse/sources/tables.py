@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,7 @@ class Table:
     path: str
     schema: T.StructType
 
-    @property
+    @cached_property
     def version_folder(self) -> Folder:
         return Folder(self.spark, f"{self.path}/versions")
 

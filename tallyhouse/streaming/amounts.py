@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import mean, total
 from tallyhouse.operators.dedup import collapse_to_latest
 from tallyhouse.operators.joins import join_calendar
-from tallyhouse.plans.ledger import AmountLedger
 from tallyhouse.schemas import SALES_KEY, schema_of
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.base import TableStream, append_once
+from tallyhouse.streaming.ledger import AmountLedger
 
 ALERT_PERCENT = 10
 

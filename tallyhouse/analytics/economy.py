@@ -27,14 +27,15 @@ LAG_WEEKS = (0, 1, 2, 4, 8, 13)
 LAGGED_MIN_PAIRS = 13
 
 
-def factor_correlations(amounts: DataFrame, economics_loads: DataFrame) -> DataFrame:
-    """Correlation of amounts with each factor, per department and, with a null department, for the chain.
-
-    As on the dashboard, an amount goes with the economics of the load that brought it.
-    """
+def with_factors_of_own_load(amounts: DataFrame, economics_loads: DataFrame) -> DataFrame:
+    """Each amount with the factors of the load that brought it, as the fact holds them."""
     key = [*ECONOMICS_KEY, "loaded_at"]
-    factors = collapse_per_load(economics_loads, ECONOMICS_KEY).select(*key, *_factors_as_doubles())
-    pairs = lookup(amounts.withColumn("sales", F.col("weekly_sales").cast("double")), factors, key)
+    return lookup(amounts, collapse_per_load(economics_loads, ECONOMICS_KEY).select(*key, *_factors_as_doubles()), key)
+
+
+def factor_correlations(amounts_with_factors: DataFrame) -> DataFrame:
+    """Correlation of amounts with each factor, per department and, with a null department, for the chain."""
+    pairs = amounts_with_factors.withColumn("sales", F.col("weekly_sales").cast("double"))
     per_factor = [_correlate(name, F.col(name)) for name in FACTORS]
     return per_key_and_overall(pairs, "dept_id", per_factor).select("dept_id", one_row_each(map(F.col, FACTORS)))
 

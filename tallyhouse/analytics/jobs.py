@@ -104,7 +104,8 @@ def department_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def economic_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate weekly sales with each economic factor, for the chain and for each department."""
-    return economy.factor_correlations(Current(spark, data_dir).amounts, read_economics(spark, data_dir))
+    amounts = economy.with_factors_of_own_load(Current(spark, data_dir).amounts, read_economics(spark, data_dir))
+    return economy.factor_correlations(amounts)
 
 
 def lagged_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

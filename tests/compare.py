@@ -1,9 +1,13 @@
-"""Compare a job's result with its SQL definition."""
+"""Ways to look at results and plans, and to compare a result with its SQL definition."""
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
+
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -18,6 +22,19 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def with_doubles(table: pa.Table) -> pd.DataFrame:
+    """The table for arithmetic in pandas, with doubles in place of decimals."""
+    fields = [field.with_type(pa.float64()) if pa.types.is_decimal(field.type) else field for field in table.schema]
+    return table.cast(pa.schema(fields)).to_pandas()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
 def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both hold the same columns and the same rows in any order. Only doubles may differ, by rounding error."""
     actual = result if isinstance(result, pa.Table) else result.toArrow()

@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import build_session
+from tallyhouse.session import CHECKPOINT_SETTING, build_session
+from tests.builders import write_data_folder
+from tests.odd_rows import ODD_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
         # Tiny inputs are over before the optimizing compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
@@ -37,5 +41,7 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def odd_dir(tmp_path_factory, sample_dir) -> str:
+    """The sample tables with the odd rows added."""
+    odd = {table: pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist() + rows for table, rows in ODD_ROWS.items()}
+    return write_data_folder(tmp_path_factory.mktemp("odd"), odd)

@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.catalog import JOBS, purpose
 from tallyhouse.dashboard import panels
 from tallyhouse.dashboard.star import ALL_WEEKS, HOLIDAYS_ONLY, NON_HOLIDAYS_ONLY, Filters, Star
-from tallyhouse.functions.dates import as_utc
+from tallyhouse.functions.dates import as_utc, moment
 from tallyhouse.plans.fact import HistoryError
 from tallyhouse.plans.refresh import DEFAULT_VIEW_NAME, backfill_load, import_history, refresh
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM
-from tallyhouse.plans.versions import measure_history
+from tallyhouse.plans.versions import as_amount_versions, measure_history
 from tallyhouse.plans.warehouse import APPLIED, Warehouse
+from tallyhouse.quality.deliveries import upload_impact
 from tallyhouse.quality.intervals import audit_intervals
 from tallyhouse.quality.landed_files import failing_fields_in_folder
 from tallyhouse.schemas import FACT_KEY
 from tallyhouse.session import build_session
-from tallyhouse.sources.landing import list_landed_files
+from tallyhouse.sources.landing import SALES_FILE, list_landed_files
 from tallyhouse.sources.loads import Loads
 
 SUCCESS, FAILURE = 0, 1
@@ -73,6 +74,14 @@ def _check(spark: SparkSession, options: Namespace) -> int:
     return _report_faults(failing_fields_in_folder(spark, options.landing), options)
 
 
+def _preview(spark: SparkSession, options: Namespace) -> None:
+    """Say what the sound lines of an upload would do to current sales, without loading them."""
+    now = moment(datetime.now(UTC))
+    sent = SALES_FILE.read(spark.read, options.landing).where(~SALES_FILE.is_bad)
+    held = as_amount_versions(Warehouse(spark, options.warehouse).fact.read()).where("valid_to IS NULL")
+    _deliver(upload_impact(sent.withColumn("loaded_at", now), held.withColumn("loaded_at", now)), options)
+
+
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Bring a history of typed loads into a warehouse."""
     loads = Loads.read(spark, options.data, verify=True)
@@ -174,6 +183,7 @@ def _parser() -> ArgumentParser:
     refreshing.add_argument("--view", default=DEFAULT_VIEW_NAME, help="name of the fact view, such as gold.fact_view")
     command("files", _files, ["landing"], output)
     command("check", _check, ["landing"], output)
+    command("preview", _preview, ["landing", "warehouse"], output)
     command("import", _import, ["data", "warehouse"], source)
     command("backfill", _backfill, ["data", "warehouse"], time, source)
     command("rollback", _rollback, ["warehouse"], time, output)

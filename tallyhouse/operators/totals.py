@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +23,17 @@ def per_key_and_overall(rows: DataFrame, key: str, aggregates: Sequence[Column])
     return rolled_up.where(F.col(key).isNotNull() | (F.col("_overall") == 1)).drop("_overall")
 
 
+def stack(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all tables with the columns of all, null where a table lacks one."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def sum_counters(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Add up every other column of several tables per key, 0 where a table lacks the key or the column.
 
     It does the work of a full outer join of counts, but hot and null keys are summed before the shuffle.
     """
-    stacked = tables[0]
-    for table in tables[1:]:
-        stacked = stacked.unionByName(table, allowMissingColumns=True)
+    stacked = stack(tables)
     counters = [name for name in stacked.columns if name not in keys]
     return stacked.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counters))
 

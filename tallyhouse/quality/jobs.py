@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.versions import versions_of_loads
-from tallyhouse.quality import landed_files, raw_loads
+from tallyhouse.quality import deliveries, landed_files, raw_loads
 from tallyhouse.quality.drift import attribute_drift
 from tallyhouse.schemas import QUARANTINE
 from tallyhouse.session import work_folder
@@ -40,6 +40,22 @@ def refused_upload_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_files.refused_backlog(read_landing_lines(spark, data_dir))
 
 
+def upload_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what the sound lines of each upload would do to current sales, before any of them is loaded."""
+    uploaded = landed_files.sound_sales(read_landing_lines(spark, data_dir))
+    return deliveries.upload_impact(uploaded.withColumnRenamed("uploaded_at", "loaded_at"), read_sales(spark, data_dir))
+
+
+def store_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the stores that each load lacks in its list, its sales or its economics, or whose data is behind."""
+    return deliveries.delivery_gaps(Loads.read(spark, data_dir))
+
+
+def off_calendar_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sales that aren't dated on a Friday, which dent the trend and may count a week twice."""
+    return deliveries.off_calendar_sales(read_sales(spark, data_dir))
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null keys, duplicate keys, unmatched rows and implausible values in each load."""
     return raw_loads.quality_report(Loads.read(spark, data_dir))

@@ -100,6 +100,11 @@ def failing_fields_in_folder(spark: SparkSession, landing_folder: str) -> DataFr
     return reduce(DataFrame.unionByName, per_layout)
 
 
+def sound_sales(lines: DataFrame) -> DataFrame:
+    """The typed sales lines that aren't bad and have a whole key."""
+    return SALES_FILE.parse_lines(lines).where(~SALES_FILE.is_bad & all_present(SALES_KEY))
+
+
 def refused_backlog(lines: DataFrame) -> DataFrame:
     """Per refused upload and store, the sound sales that no later upload has brought since.
 
@@ -107,10 +112,9 @@ def refused_backlog(lines: DataFrame) -> DataFrame:
     ``outdated`` if the last accepted one gave another amount. ``sales_change`` is what loading them would add.
     """
     verdicts = validate_uploads(lines).select("uploaded_at", "upload_accepted").distinct()
-    sales = SALES_FILE.parse_lines(lines).where(~SALES_FILE.is_bad & all_present(SALES_KEY))
     report = F.struct("uploaded_at", "weekly_sales")
     keys = (
-        lookup(sales, verdicts, ["uploaded_at"], how="inner", salt_by=SALES_KEY)
+        lookup(sound_sales(lines), verdicts, ["uploaded_at"], how="inner", salt_by=SALES_KEY)
         .groupBy(*SALES_KEY)
         .agg(F.max(report).alias("sent"), F.max(F.when(F.col("upload_accepted"), report)).alias("loaded"))
     )

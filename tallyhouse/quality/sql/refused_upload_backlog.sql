@@ -2,7 +2,8 @@
 WITH reports AS (
     SELECT store_id, dept_id, dt, uploaded_at, max(weekly_sales) AS amount
     FROM landed_rows
-    WHERE file_name = 'department.csv' AND NOT is_bad AND store_id IS NOT NULL AND dept_id IS NOT NULL AND dt IS NOT NULL
+    WHERE file_name = 'department.csv' AND NOT is_bad
+      AND store_id IS NOT NULL AND dept_id IS NOT NULL AND dt IS NOT NULL
     GROUP BY ALL
 ), sent AS (
     SELECT * FROM reports QUALIFY uploaded_at = max(uploaded_at) OVER (PARTITION BY store_id, dept_id, dt)

@@ -30,6 +30,7 @@ def test_a_warehouse_through_its_life(run, spark, tmp_path):
     assert "not_a_number" in run("check", bad, status=1)
     assert "refused" in run("refresh", bad, warehouse, "--run-time", load(4), status=1)
     assert "department.csv" in run("files", good)
+    assert "800.00" in run("preview", good, warehouse)
     run("refresh", good, warehouse, "--run-time", load(4))
     assert run("runs", warehouse) == f"{load(4).isoformat()} applied\n"
 

@@ -6,7 +6,8 @@ WITH weeks AS (
 )
 SELECT dept_id, isholiday, markdown_no,
        count(*) FILTER (promoted) AS promoted_rows, count(*) FILTER (promoted IS NOT TRUE) AS plain_rows,
-       avg(weekly_sales) FILTER (promoted) AS promoted_avg, avg(weekly_sales) FILTER (promoted IS NOT TRUE) AS plain_avg,
+       avg(weekly_sales) FILTER (promoted) AS promoted_avg,
+       avg(weekly_sales) FILTER (promoted IS NOT TRUE) AS plain_avg,
        promoted_avg / nullif(plain_avg, 0) AS lift
 FROM weeks
 GROUP BY dept_id, isholiday, markdown_no

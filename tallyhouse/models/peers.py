@@ -144,8 +144,8 @@ def _nearest_in_cell(cell: pa.Table, peers: int) -> pa.Table:
     similarity = _cosines(cell["vector"], cell["vector"])
     np.fill_diagonal(similarity, 0)
     store, peer = _best_per_row(similarity, peers)
-    alike = similarity[store, peer] > 0
-    return pa.table({"store_id": cell["store_id"].take(store[alike]), "peer_store_id": cell["store_id"].take(peer[alike])})
+    alike, ids = similarity[store, peer] > 0, cell["store_id"]
+    return pa.table({"store_id": ids.take(store[alike]), "peer_store_id": ids.take(peer[alike])})
 
 
 def _best_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

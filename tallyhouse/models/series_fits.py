@@ -18,9 +18,7 @@ TREND_GAIN = 0.1
 def trend_lines(amounts: DataFrame) -> DataFrame:
     """The least-squares line of each series' amounts on the weeks since its first date."""
     week, amount = F.col("week"), F.col("amount")
-    points = amounts.select(
-        *SERIES_KEY, "dt", (F.unix_date("dt") / WEEK).alias("week"), F.col("weekly_sales").cast("double").alias("amount")
-    )
+    points = amounts.withColumns({"week": F.unix_date("dt") / WEEK, "amount": F.col("weekly_sales").cast("double")})
     slope = F.try_divide(F.covar_pop(week, amount), F.var_pop(week))
     return (
         points.repartition(*SERIES_KEY)

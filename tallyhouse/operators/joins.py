@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` lies within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+BYTES_PER_FIELD = 8
 
 
 def lookup(
@@ -21,7 +16,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``table`` (left or inner) without letting a hot key fill one task.
 
-    A table whose size passes the check is broadcast. A larger one is joined on the keys and a salt:
+    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. A larger one is joined with a salt:
 
     * With ``salt_by``, the facts of one key spread over ``SALTS`` copies of its table row by the hash of those
       columns. Use it for a table far smaller than the facts, such as one row per store.
@@ -30,7 +25,7 @@ def lookup(
     Either way the salt gives both sides a shuffle directly below the join. Adaptive execution splits skewed
     partitions only in that shape, which a table that was just aggregated on the keys would otherwise lack.
     """
-    if fits_broadcast(table):
+    if _size_in_bytes(table) <= _broadcast_limit(table):
         return facts.join(F.broadcast(table), list(keys), how)
     if salt_by:
         fact_salt = F.pmod(F.hash(*salt_by), F.lit(SALTS))
@@ -44,3 +39,24 @@ def lookup(
 def join_calendar(facts: DataFrame, per_date: DataFrame, key: str = "dt", how: str = "inner") -> DataFrame:
     """Join to a table with one row per date. The calendar bounds its size, so it is always broadcast."""
     return facts.join(F.broadcast(per_date), key, how)
+
+
+def split_by_keys(stored: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
+    """Split a stored table into the rows that a batch may affect and those that it can't, without a shuffle.
+
+    ``keys`` holds the batch's keys, in ``key_count`` rows at most. If these are too many to broadcast, or so many
+    that few rows would be spared, the whole table counts as affected.
+    """
+    key_bytes = key_count * (1 + len(keys.columns)) * BYTES_PER_FIELD
+    if key_bytes > min(_broadcast_limit(stored), _size_in_bytes(stored)):
+        return stored, stored.where(F.lit(False))
+    return stored.join(F.broadcast(keys), keys.columns, "semi"), stored.join(F.broadcast(keys), keys.columns, "anti")
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which goes by the size of the files read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment, quarter_label_of_key, time_label
 from tallyhouse.functions.rows import all_present
 from tallyhouse.operators.history import chain_versions
+from tallyhouse.operators.joins import split_by_keys
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM
 from tallyhouse.plans.versions import OPEN_END, FactBatch, view_columns
 from tallyhouse.schemas import AUDIT_LABELS, AUDIT_TIMES, CHECKED_MEASURES, FACT_KEY, VERSIONED_FACT, schema_of
@@ -103,8 +104,10 @@ class VersionedFact:
         if merged and min(batch.load_times) <= max(merged):
             raise StaleLoad(f"the load of {min(batch.load_times)} isn't later than that of {max(merged)}")
         touched = [OPEN + quarter for quarter in batch.quarters]
-        candidates = version.read(touched).unionByName(batch.keyed).repartitionByRange(*STORAGE_ORDER)
-        versions = chain_versions(candidates, STORAGE_ORDER, CHECKED_MEASURES).union(batch.unkeyed.hint("rebalance"))
+        affected, spared = split_by_keys(version.read(touched), batch.keyed.select(*FACT_KEY), batch.row_count)
+        candidates = affected.unionByName(batch.keyed).repartitionByRange(*STORAGE_ORDER)
+        chained = chain_versions(candidates, STORAGE_ORDER, CHECKED_MEASURES)
+        versions = chained.unionByName(spared).unionByName(batch.unkeyed.hint("rebalance"))
         loads = _as_marks(merged | batch.audit_records())
         return partial(self._commit, version, self._stage(versions), touched, loads=loads, **marks)
 

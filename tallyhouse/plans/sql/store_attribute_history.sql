@@ -3,7 +3,8 @@ WITH listings AS (
     FROM store_master WHERE store_id IS NOT NULL GROUP BY ALL
 ), changes AS (
     SELECT *
-    FROM (SELECT DISTINCT store_id, unnest((SELECT list(DISTINCT loaded_at) FROM store_master)) AS loaded_at FROM listings)
+    FROM (SELECT DISTINCT store_id, unnest((SELECT list(DISTINCT loaded_at) FROM store_master)) AS loaded_at
+          FROM listings)
     LEFT JOIN listings USING (store_id, loaded_at)
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY store_id ORDER BY loaded_at)
 )

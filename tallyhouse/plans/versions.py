@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -32,12 +32,13 @@ class FactBatch:
     """One or more whole loads as open versions, ready to be merged into the versioned fact.
 
     ``keyed`` has one row per key and load. ``unkeyed`` has every sales row with a null key field: such a row can
-    match no other, so it is a version of its own that never ends.
+    match no other, so it is a version of its own that never ends. ``sizes`` counts the sales rows of each load by
+    quarter, the unkeyed ones under ``None``.
     """
 
     keyed: DataFrame
     unkeyed: DataFrame
-    quarters_by_load: dict[datetime, set[str]]
+    sizes: dict[datetime, Counter[str | None]]
     source_system: str
 
     @classmethod
@@ -54,23 +55,26 @@ class FactBatch:
 
     @classmethod
     def _of(cls, keyed: DataFrame, unkeyed: DataFrame, keys: DataFrame, source_system: str) -> FactBatch:
-        """Look which quarters the loads touch. That fetches a row per load and month, whatever the volume."""
+        """Count the rows of the loads. That fetches one number per load and month, whatever the volume."""
         month = F.when(all_present(FACT_KEY), F.expr("date_id - date_id % 100")).alias("month")
-        touched = keys.select("loaded_at", month).distinct().select("loaded_at", quarter_label_of_key("month"))
-        quarters, has_unkeyed = defaultdict(set), False
-        for time, quarter in touched.collect():
-            quarters[time] |= {quarter} - {None}
-            has_unkeyed |= quarter is None
-        unkeyed = unkeyed.where(F.lit(has_unkeyed))
-        return cls(_as_open_versions(keyed), _as_open_versions(unkeyed), dict(quarters), source_system)
+        months = keys.groupBy("loaded_at", month).count().select("loaded_at", quarter_label_of_key("month"), "count")
+        sizes = defaultdict(Counter)
+        for time, quarter, count in months.collect():
+            sizes[time][quarter] += count
+        unkeyed = unkeyed.where(F.lit(any(None in quarters for quarters in sizes.values())))
+        return cls(_as_open_versions(keyed), _as_open_versions(unkeyed), dict(sizes), source_system)
 
     @property
     def load_times(self) -> set[datetime]:
-        return set(self.quarters_by_load)
+        return set(self.sizes)
 
     @property
     def quarters(self) -> set[str]:
-        return set().union(*self.quarters_by_load.values())
+        return set().union(*self.sizes.values()) - {None}
+
+    @property
+    def row_count(self) -> int:
+        return sum(quarters.total() for quarters in self.sizes.values())
 
     def audit_records(self) -> dict[datetime, dict[str, str]]:
         """The audit labels of each load."""
@@ -78,7 +82,7 @@ class FactBatch:
 
     def split(self) -> Iterator[FactBatch]:
         """A batch for each load, oldest first."""
-        for time, quarters in sorted(self.quarters_by_load.items()):
+        for time, quarters in sorted(self.sizes.items()):
             keyed, unkeyed = (rows.where(F.col("valid_from") == moment(time)) for rows in (self.keyed, self.unkeyed))
             yield FactBatch(keyed, unkeyed, {time: quarters}, self.source_system)
 

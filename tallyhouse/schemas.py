@@ -28,7 +28,7 @@ VALIDITY = ["valid_from", "valid_to"]
 UPSERT_TIMES = ["insert_date", "update_date"]
 
 _COLUMNS_BY_TYPE = {
-    T.LongType(): [*FACT_KEY, "store_size", "line_no", "request_id", "key_count"],
+    T.LongType(): [*FACT_KEY, "store_size", "line_no", "request_id", "key_count", "amount_count"],
     T.DateType(): ["dt", "date", "date_start", "date_end", "sales_date", "sales_month"],
     T.BooleanType(): ["isholiday", "matched"],
     T.DoubleType(): ["avg_weekly_sales"],

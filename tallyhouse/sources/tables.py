@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -51,9 +52,15 @@ class Table:
         return TableVersion(self, number, **json.loads(self.version_folder.read_text(_version_file(number))))
 
     def current(self) -> TableVersion:
-        """The latest version."""
-        names = self.version_folder.names()
-        return self.version(int(names[-1].removesuffix(".json")) if names else 0)
+        """The latest version. A stream leaves very many, so it is found by bisection and not by listing them."""
+
+        def is_unused(number: int) -> bool:
+            return not self.version_folder.holds(_version_file(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return self.version(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1)
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""

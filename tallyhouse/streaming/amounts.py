@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import mean, total
-from tallyhouse.operators.dedup import collapse_to_latest
-from tallyhouse.operators.joins import join_calendar
-from tallyhouse.schemas import SALES_KEY, schema_of
+from tallyhouse.functions.money import ratio
+from tallyhouse.operators.totals import sum_counters
+from tallyhouse.schemas import SALES_KEY, TOTAL, schema_of
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.base import TableStream, append_once
+from tallyhouse.streaming.base import TableStream, append_once, lacks_batch
 from tallyhouse.streaming.ledger import AmountLedger
 
 ALERT_PERCENT = 10
 
-SERIES = schema_of("sales_date", "key_count", "total_sales", "avg_weekly_sales")
+SERIES = schema_of("sales_date", "key_count", "amount_count", "total_sales")
 ALERTS = schema_of(*SALES_KEY, "loaded_at", "old_sales", "new_sales", "kind")
 
 
@@ -29,24 +28,30 @@ class SalesTrendStream(TableStream):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = self.series.current()
-        entry = self.ledger.append(batch)
-        dates = entry.rows.select(F.col("dt").alias("sales_date")).distinct()
-        reports = join_calendar(self.ledger.read(entry.quarters), dates.toDF("dt"), how="semi")
-        refreshed = (
-            collapse_to_latest(reports, SALES_KEY)
-            .groupBy(F.col("dt").alias("sales_date"))
-            .agg(
-                F.count("*").alias("key_count"),
-                total("weekly_sales").alias("total_sales"),
-                mean("weekly_sales").alias("avg_weekly_sales"),
-            )
-        )
-        untouched = join_calendar(version.read(), dates, "sales_date", "anti")
-        version.replace(self.series.stage(untouched.unionByName(refreshed).hint("rebalance")))
-        self.ledger.compact()
+        with self.ledger.adding(batch) as reports:
+            if lacks_batch(version, batch_id):
+                series = sum_counters([version.read(), _series_changes(reports)], ["sales_date"])
+                exact = series.withColumn("total_sales", F.col("total_sales").cast(TOTAL))
+                version.replace(self.series.stage(exact), batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self.series.read()
+        average = ratio(F.col("total_sales"), F.col("amount_count"))
+        return self.series.read().withColumn("avg_weekly_sales", average).drop("amount_count")
+
+
+def _series_changes(reports: DataFrame) -> DataFrame:
+    """Per key, what the new reports add to the figures of its date."""
+    report = F.struct("loaded_at", "weekly_sales")
+    keys = reports.groupBy(*SALES_KEY).agg(
+        F.max(F.when(~F.col("is_new"), report)).alias("before"), F.max(report).alias("after")
+    )
+    before, after = F.col("before.weekly_sales"), F.col("after.weekly_sales")
+    return keys.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        F.col("dt").alias("sales_date"),
+        F.isnull("before").cast("int").alias("key_count"),
+        (before.isNull().cast("int") - after.isNull().cast("int")).alias("amount_count"),
+        (F.zeroifnull(after) - F.zeroifnull(before)).alias("total_sales"),
+    )
 
 
 class RestatementAlertStream(TableStream):
@@ -58,11 +63,8 @@ class RestatementAlertStream(TableStream):
         self.alerts = Table(spark, f"{folder}/alerts", ALERTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        entry = self.ledger.append(batch)
-        is_new = F.col("loaded_at") >= entry.rows.agg(F.min("loaded_at")).scalar()
-        append_once(self.alerts, restatement_alerts(self.ledger.read(entry.quarters)).where(is_new), batch_id)
-        # Only now may the ledger forget the amounts that the alerts compare against.
-        self.ledger.compact()
+        with self.ledger.adding(batch) as reports:
+            append_once(self.alerts, restatement_alerts(reports).where("is_new"), batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -84,5 +86,5 @@ def restatement_alerts(amounts_by_load: DataFrame, percent: int = ALERT_PERCENT)
         .withColumns({"old_sales": F.lag(new).over(in_order), "reported_at": F.lag("loaded_at").over(in_order)})
         .withColumn("kind", kind)
         .where(F.col("reported_at").isNotNull() & F.col("kind").isNotNull())
-        .select(*ALERTS.names)
+        .drop("reported_at")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, TableVersion
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: T.StructType) -> DataFrame:
@@ -30,10 +30,15 @@ def start_query(writer: DataStreamWriter, folder: str, every: str | None) -> Str
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
+def lacks_batch(version: TableVersion, batch_id: int) -> bool:
+    """Whether a table has yet to take in a micro-batch. Its id is committed with its rows, as ``batch_id``."""
+    return version.marks.get("batch_id", -1) < batch_id
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append the rows of a micro-batch, unless an attempt before a restart has done so."""
     version = table.current()
-    if version.marks.get("batch_id", -1) < batch_id:
+    if lacks_batch(version, batch_id):
         version.commit(table.stage(rows), batch_id=batch_id)
 
 

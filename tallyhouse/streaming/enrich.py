@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import ECONOMIC_MEASURES, ECONOMICS_KEY, ECONOMICS_LOADS, SALES_KEY, SALES_LOADS, schema_of
 from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.base import TableStream
+from tallyhouse.streaming.base import TableStream, lacks_batch
 
 ENRICHED = schema_of(*SALES_KEY, "loaded_at", "weekly_sales", "isholiday", *ECONOMIC_MEASURES, "matched")
 
@@ -41,11 +42,9 @@ class EnrichedSalesStream(TableStream):
         }
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.output.current().marks.get("batch_id", -1) < batch_id:
-            newest_loads = concurrently(
-                self.spark, [lambda side=side: self._hold(side, batch, batch_id) for side in self.pending]
-            )
-            both_reached = min(newest_loads)
+        if lacks_batch(self.output.current(), batch_id):
+            holds = [partial(self._hold, side, batch, batch_id) for side in self.pending]
+            both_reached = min(concurrently(self.spark, holds))
             self._emit([load for load in self._pending_loads() if load < both_reached], batch_id)
 
     def close(self) -> None:
@@ -59,7 +58,7 @@ class EnrichedSalesStream(TableStream):
     def _hold(self, side: str, batch: DataFrame, batch_id: int) -> datetime:
         """Store one side's rows in partitions named ``<load>_<batch>`` and return the newest load it has reached."""
         version = self.pending[side].current()
-        if version.marks.get("batch_id", -1) < batch_id:
+        if lacks_batch(version, batch_id):
             partition = F.concat(time_label(F.col("loaded_at")), F.lit(f"_{batch_id}"))
             staged = version.table.stage(batch.where(F.col("side") == side), partition, clustered=True)
             version = version.commit(staged, batch_id=batch_id)

@@ -11,7 +11,7 @@ from tallyhouse.plans.versions import FactBatch, measure_history
 from tallyhouse.schemas import SALES_KEY, SALES_LOADS
 from tallyhouse.sources.loads import Loads
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.base import TableStream, append_once
+from tallyhouse.streaming.base import TableStream, append_once, lacks_batch
 
 
 class FactStream(TableStream):
@@ -31,7 +31,7 @@ class FactStream(TableStream):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         has_key = all_present(SALES_KEY)
         append_once(self.rejects, batch.where(~has_key), batch_id)
-        if self.fact.table.current().marks.get("batch_id", -1) < batch_id:
+        if lacks_batch(self.fact.table.current(), batch_id):
             loads = Loads(batch.where(has_key), self.economics, self.stores)
             self.fact.merge(FactBatch.of_loads(loads), batch_id=batch_id)
 

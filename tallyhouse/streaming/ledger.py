@@ -1,32 +1,27 @@
-"""The stored amounts of every sales key, for jobs that must know what a new load replaces."""
+"""The stored amounts of every sales key, for streams that must know what a new row replaces."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import quarter_label
 from tallyhouse.operators.dedup import collapse_per_load, collapse_to_latest
+from tallyhouse.operators.joins import split_by_keys
 from tallyhouse.schemas import SALES_KEY, schema_of
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, TableVersion
 
 LEDGER = schema_of(*SALES_KEY, "weekly_sales", "loaded_at")
 MAX_ENTRIES_PER_QUARTER = 8
 
 
-@dataclass(frozen=True)
-class Entry:
-    """The rows that one append stored, and the quarters that they went to."""
-
-    rows: DataFrame
-    quarters: list[str]
-
-
 class AmountLedger:
     """What loads reported for each non-null key, partitioned by the quarter of the sales week.
 
-    A few corrections can touch every quarter, so loads are only appended and cost no more than their own size. A
+    A few corrections can touch every quarter, so batches are only appended and cost no more than their own size. A
     key's current amount is the greatest of its latest load, so rows may come in any order and any number of times.
     """
 
@@ -34,19 +29,22 @@ class AmountLedger:
         self.table = Table(spark, path, LEDGER)
         self.max_entries = max_entries
 
-    def read(self, quarters: list[str]) -> DataFrame:
-        """The reports for some quarters, including superseded ones that are not yet compacted away."""
-        return self.table.current().read(quarters)
+    @contextmanager
+    def adding(self, sales: DataFrame) -> Iterator[DataFrame]:
+        """Add the greatest amount of each key and load in ``sales``, once the ``with`` block has succeeded.
 
-    def append(self, sales: DataFrame) -> Entry:
-        """Add the greatest amount of each key and load in ``sales``."""
+        The block gets these reports, marked ``is_new``, with at least all earlier reports on the same keys. If the
+        application dies inside it, the next attempt gets the same rows again.
+        """
+        version = self.table.current()
         staged = self.table.stage(collapse_per_load(sales.select(*LEDGER.names), SALES_KEY), quarter_label("dt"))
-        self.table.current().commit(staged)
-        return Entry(self.table.read_folders(staged.values()), list(staged))
+        new = self.table.read_folders(staged.values())
+        earlier, _ = split_by_keys(version.read(staged.keys()), new.select(*SALES_KEY), new.count())
+        yield earlier.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        self._compact(version.commit(staged))
 
-    def compact(self) -> None:
+    def _compact(self, version: TableVersion) -> None:
         """Rewrite the quarters that have gathered too many entries, keeping only each key's current amount."""
-        version = self.table.current()
         crowded = [quarter for quarter, entries in version.partitions.items() if len(entries) > self.max_entries]
         if crowded:
             amounts = collapse_to_latest(version.read(crowded), SALES_KEY)

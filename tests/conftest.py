@@ -10,14 +10,19 @@ from tallyhouse.session import CHECKPOINT_SETTING, build_session
 from tests.builders import write_data_folder
 from tests.odd_rows import ODD_ROWS
 
+# Tiny inputs are over before the optimizing compiler pays off.
+QUICK_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -Xms2g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tiny inputs are over before the optimizing compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",

@@ -54,8 +54,11 @@ def sales() -> list[dict]:
 
 
 def economics() -> list[dict]:
+    freezing = [
+        economy(70, week(n), MIDDLE, temperature=-n / 2, fuel_price=0.1, cpi=n % 3, markdown1=n - 5) for n in range(60)
+    ]
     return [
-        *(economy(70, week(n), MIDDLE, temperature=-n / 2, fuel_price=0.1, cpi=n % 3, markdown1=n - 5) for n in range(60)),
+        *freezing,
         economy(71, week(0), MIDDLE, cpi=200, unemployment=5),
         economy(71, week(0), WITHOUT_SALES, cpi=190),
         economy(70, week(1), WITHOUT_KEYS, cpi=1),

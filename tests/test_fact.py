@@ -54,6 +54,13 @@ def test_merging_in_any_batches_equals_a_replay_load_by_load(fact):
     assert audit_intervals(fact.read(), FACT_KEY).isEmpty()
 
 
+def test_loads_too_large_to_broadcast_give_the_same_history(large_scale_spark, tmp_path):
+    fact = VersionedFact(large_scale_spark, str(tmp_path))
+    for times in (LOAD_TIMES[:2], LOAD_TIMES[2:]):
+        merge(fact, of_loads(SALES, times))
+    assert stored(fact) == replayed_versions(SALES)
+
+
 def test_an_unchanged_version_keeps_its_attributes_and_audit_columns(empty_fact):
     merge(empty_fact, [sale(1, 1, week(0), 5), sale(1, 2, week(0), 5)], "OLD", stores=[listing(1, "A", 9)])
     again = [sale(1, 1, week(0), 5, load(2), holiday=True), sale(1, 2, week(0), None, load(2))]

@@ -64,7 +64,7 @@ def test_a_restored_file_is_the_file_that_was_sent(spark, tmp_path):
 def test_a_long_file_is_restored_in_pieces_without_losing_a_line(spark, tmp_path):
     lines = archived_file(load(1), "web", "stores.csv", ["header", *(f"{number},A,1" for number in range(25))])
 
-    [upload] = restore_uploads(frame(spark, "landing_lines", lines), str(tmp_path), lines_per_piece=10)
+    [upload] = restore_uploads(frame(spark, "landing_lines", lines), str(tmp_path), max_lines_per_piece=10)
 
     assert len(list(Path(upload.folder).rglob("part-*"))) == 3
     assert rows_of(STORES_FILE.read(spark.read, upload.folder), "store_id") == [(number,) for number in range(25)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import collapse_to_latest
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, split_by_keys
 from tallyhouse.operators.ranking import medians, rank_values, running_totals
 from tallyhouse.quality.intervals import audit_intervals
 from tests.builders import frame, listing, load, rows_of
@@ -46,6 +46,17 @@ def test_a_salted_lookup_spreads_the_hot_key(large_scale_spark):
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_few_keys_spare_the_other_rows_without_a_shuffle_and_many_spare_none(spark):
+    stored, keys = skewed(spark), spark.range(10)
+    affected, spared = split_by_keys(stored, keys, key_count=10)
+    assert "hashpartitioning" not in plan_of(affected.union(spared))
+    assert (affected.count(), spared.count()) == (10, ROWS - 10)
+
+    affected, spared = split_by_keys(stored, keys, key_count=10**9)
+    assert "Broadcast" not in plan_of(affected.union(spared))
+    assert (affected.count(), spared.count()) == (ROWS, 0)
+
+
 @pytest.mark.parametrize("groups", [[], ["key"]])
 def test_running_totals_equal_a_window_over_each_whole_group(large_scale_spark, groups):
     rows, order = skewed(large_scale_spark), [F.desc("value"), "id"]

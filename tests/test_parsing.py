@@ -18,7 +18,8 @@ from tallyhouse.functions.dates import date_key, date_of_key, quarter_label, qua
 from tallyhouse.functions.money import money_text, number_text
 
 TEXT = "text"
-NOT_NUMBERS = ["", " ", "N/A", "NaN", "Infinity", "$5", "1,000", "1 0", "\t1", "1\n", "1d", "0x1", "e1", ".", "١", "--1"]
+NOT_NUMBERS = ["", " ", "N/A", "NaN", "Infinity", "$5", "1,000", "1 0", "\t1", "1\n"]
+OTHER_NOTATIONS = ["1d", "0x1", "e1", ".", "١", "--1"]
 AT_THE_LIMITS = ["99999999.994", "99999999.995", "9223372036854775807.4", "9223372036854775807.5", f"{-(2**63)}.4"]
 
 
@@ -50,10 +51,13 @@ def rounded(text: str, scale: int, lowest: Decimal | int, highest: Decimal | int
 
 @pytest.mark.parametrize(
     "data_type, scale, lowest, highest",
-    [(T.DecimalType(10, 2), 2, Decimal("-99999999.99"), Decimal("99999999.99")), (T.LongType(), 0, -(2**63), 2**63 - 1)],
+    [
+        (T.DecimalType(10, 2), 2, Decimal("-99999999.99"), Decimal("99999999.99")),
+        (T.LongType(), 0, -(2**63), 2**63 - 1),
+    ],
 )
 def test_numbers_round_half_away_from_zero_or_fail(spark, data_type, scale, lowest, highest):
-    texts = [*random_numbers(3000), *NOT_NUMBERS, *AT_THE_LIMITS]
+    texts = [*random_numbers(3000), *NOT_NUMBERS, *OTHER_NOTATIONS, *AT_THE_LIMITS]
     value = parsing.parse_number(F.col(TEXT), data_type)
     # The null test stands in a query of its own, where the optimizer is free to rewrite it.
     is_altered = value.isNotNull() & parsing.has_digits_beyond(F.col(TEXT), scale)

@@ -36,6 +36,12 @@ def test_readers_keep_their_version_and_never_see_a_failed_write(spark, table):
     assert rows_of(table.read()) == [(2,)]
 
 
+def test_the_latest_version_is_found_after_any_number_of_writes(table):
+    for number in range(1, 19):
+        table.current().commit({}, write=number)
+        assert table.current().marks == {"write": number}
+
+
 def test_the_second_of_two_writers_is_refused(spark, table):
     seen_by_both = table.current()
     seen_by_both.replace(table.stage(ids(spark, 1)))

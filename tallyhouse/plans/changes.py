@@ -32,6 +32,7 @@ def changes_per_load(loads: Loads) -> DataFrame:
         "int(NOT differs) AS unchanged_keys",
     )
     null_keys = loads.sales.where(~all_present(SALES_KEY)).selectExpr("loaded_at", "1 AS null_key_rows")
+    # This window runs over the summed counters, which have one row per load.
     earlier_loads = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     known_before = F.coalesce(F.sum("new_keys").over(earlier_loads), F.lit(0))
     return sum_counters([keys, null_keys], ["loaded_at"]).select(

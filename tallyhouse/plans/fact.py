@@ -31,7 +31,7 @@ from tallyhouse.plans.versions import OPEN_END, FactBatch, view_columns
 from tallyhouse.schemas import AUDIT_LABELS, AUDIT_TIMES, CHECKED_MEASURES, FACT_KEY, VERSIONED_FACT, schema_of
 from tallyhouse.sources.loads import Loads
 from tallyhouse.sources.tables import Commit, Staged, Table, TableVersion
-from tallyhouse.sources.views import Selection, publish_view
+from tallyhouse.sources.views import Selection, publish_view, read_view
 
 OPEN = "open-"
 ENDED = "ended-"
@@ -183,13 +183,18 @@ class VersionedFact:
         archived = archive.read(name for name in archive.partitions if name not in live.partitions)
         return live.read().withColumn("tier", F.lit("live")).union(archived.withColumn("tier", F.lit("archive")))
 
+    def view(self) -> DataFrame:
+        """The fact as reports read it: the checked measures, with open versions ending at the end of time."""
+        version = self.table.current()
+        return read_view(version, _view_branches(version))
+
     def publish(self, view_name: str) -> None:
-        """Publish the fact view under a name. The table remembers it and carries it along with every change."""
+        """Publish :meth:`view` under a name. The table remembers it and carries it along with every change."""
         version = self.table.current()
         views = version.marks.get("views", [])
         if view_name not in views:
             version = version.commit({}, views=[*views, view_name])
-        _point_view(view_name, version)
+        publish_view(view_name, version, _view_branches(version))
 
     def _stage(self, versions: DataFrame) -> Staged:
         return self.table.stage(versions, _partition(), clustered=True)
@@ -201,15 +206,14 @@ class VersionedFact:
     def _commit(self, version: TableVersion, staged: Staged, drop: Iterable[str], **marks: Any) -> None:
         committed = version.commit(staged, drop=drop, **marks)
         for view_name in committed.marks.get("views", []):
-            _point_view(view_name, committed)
+            publish_view(view_name, committed, _view_branches(committed))
 
 
-def _point_view(view_name: str, version: TableVersion) -> None:
+def _view_branches(version: TableVersion) -> list[Selection]:
     """Open and ended versions are separate branches, so a filter on the end date reaches the Parquet scan."""
     ended = [name for name in version.partitions if name.startswith(ENDED)]
     still_open = [name for name in version.partitions if name not in ended]
-    branches = [Selection(view_columns(OPEN_END), still_open), Selection(view_columns("valid_to"), ended)]
-    publish_view(view_name, version, branches)
+    return [Selection(view_columns(OPEN_END), still_open), Selection(view_columns("valid_to"), ended)]
 
 
 def _partition() -> Column:

@@ -109,6 +109,7 @@ def reconcile_layers(loads: Loads) -> DataFrame:
         F.count_if(has_key & F.col("is_new")).alias("new_keys"),
         total(F.when(has_key, F.col("change"))).alias("change"),
     )
+    # This window runs over one row per load.
     so_far = Window.orderBy("loaded_at")
     return per_load.withColumns(
         {"active_rows": F.sum("new_keys").over(so_far), "active_sales": F.sum("change").over(so_far).cast(TOTAL)}

@@ -13,14 +13,20 @@ from tallyhouse.sources.tables import TableVersion, no_rows_query
 
 @dataclass(frozen=True)
 class Selection:
-    """SQL expressions over some partitions of a table; by default all columns of all partitions."""
+    """SQL expressions over some partitions of a table."""
 
-    expressions: Sequence[str] = ("*",)
-    partitions: Sequence[str] | None = None
+    expressions: Sequence[str]
+    partitions: Sequence[str]
 
 
-def publish_view(name: str, version: TableVersion, selections: Sequence[Selection] = (Selection(),)) -> None:
-    """Point the view ``name`` at the files of ``version``, as the union of ``selections``. No row is copied.
+def read_view(version: TableVersion, selections: Sequence[Selection]) -> DataFrame:
+    """The union of ``selections`` over the files of ``version``."""
+    parts = [version.read(selection.partitions).selectExpr(*selection.expressions) for selection in selections]
+    return reduce(DataFrame.union, parts)
+
+
+def publish_view(name: str, version: TableVersion, selections: Sequence[Selection]) -> None:
+    """Make :func:`read_view` available to SQL as ``name``. No row is copied.
 
     A name with a database, such as ``gold.fact_view``, goes to the catalog, where other applications find it.
     A bare name makes a view of this session.
@@ -29,8 +35,7 @@ def publish_view(name: str, version: TableVersion, selections: Sequence[Selectio
         query = " UNION ALL ".join(_query(version, selection) for selection in selections)
         version.table.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(_quoted, name.split('.')))} AS {query}")
     else:
-        parts = [version.read(selection.partitions).selectExpr(*selection.expressions) for selection in selections]
-        reduce(DataFrame.union, parts).createOrReplaceTempView(name)
+        read_view(version, selections).createOrReplaceTempView(name)
 
 
 def _query(version: TableVersion, selection: Selection) -> str:

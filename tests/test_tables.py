@@ -72,7 +72,7 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert file.startswith(Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

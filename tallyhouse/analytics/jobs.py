@@ -12,146 +12,227 @@ from tallyhouse.sources.tables import Table
 
 
 def holiday_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare sales in holiday weeks with other weeks, for the chain and for each department."""
+    """Compare sales in holiday weeks with other weeks, for the chain and for each department.
+
+    The row with a null department is the chain's. ``lift`` is the holiday average over the regular one.
+    """
     now = Current(spark, data_dir)
     return holidays.holiday_lift(now.amounts, now.holidays)
 
 
 def holiday_event_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the build-up and the dip around each holiday, on the same store departments."""
+    """Trace the build-up and the dip around each holiday, on the same store departments.
+
+    One row per holiday and week from two before to two after it, indexed to the third week before.
+    """
     now = Current(spark, data_dir)
     return holidays.event_windows(now.amounts, now.holidays)
 
 
 def markdown_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each department's sales in weeks with and without each kind of markdown."""
+    """Compare each department's sales in weeks with and without each kind of markdown.
+
+    One row per department, kind of markdown and holiday flag, since holidays lift sales by themselves.
+    """
     now = Current(spark, data_dir)
     return holidays.markdown_lift(now.amounts, now.economics, now.holidays)
 
 
 def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank stores by sales in the chain and within their type, with sales per unit of floor area."""
+    """Rank stores by sales in the chain and within their type, with sales per unit of floor area.
+
+    One row per store that has sales. Stores with equal sales share a rank.
+    """
     now = Current(spark, data_dir)
     return rankings.rank_stores(now.amounts, now.stores)
 
 
 def top_departments_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's three best-selling departments per year, with their share of its sales."""
+    """Each store's three best-selling departments per year, with their share of its sales.
+
+    Up to three rows per store and year. Of two departments with equal sales, the lower id comes first.
+    """
     return rankings.top_departments(Current(spark, data_dir).amounts)
 
 
 def sales_pareto_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class all store departments as A, B or C by their cumulative share of chain sales."""
+    """Class all store departments as A, B or C by their cumulative share of chain sales.
+
+    Class A makes the first 80 percent of sales and B the next 15. Pairs without a positive total are left out.
+    """
     return rankings.pareto_classes(Current(spark, data_dir).amounts)
 
 
 def department_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each store department's yearly sales with the same department in stores of the same type."""
+    """Compare each store department's yearly sales with the same department in stores of the same type.
+
+    One row per store, department and year, with the exact median of its peers and its percentile among them.
+    """
     now = Current(spark, data_dir)
     return rankings.peer_benchmark(now.amounts, now.stores)
 
 
 def year_over_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each store's weekly sales with the week before and with the same week a year earlier."""
+    """Compare each store's weekly sales with the week before and with the same week a year earlier.
+
+    One row per store and date. A year is 52 weeks, and growth needs a positive earlier total.
+    """
     return growth.weekly_growth(Current(spark, data_dir).amounts)
 
 
 def comparable_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly same-store sales growth by store type, free of the effect of openings and closures."""
+    """Monthly same-store sales growth by store type, free of the effect of openings and closures.
+
+    One row per month and store type, over the store weeks that also had sales 52 weeks earlier.
+    """
     now = Current(spark, data_dir)
     return growth.same_store_growth(now.amounts, now.stores)
 
 
 def sales_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each store's change in yearly sales into new, dropped, growing and shrinking departments."""
+    """Split each store's change in yearly sales into new, dropped, growing and shrinking departments.
+
+    One row per store and year. The earlier year's sales and the four parts add up to the year's sales.
+    """
     return growth.growth_bridge(Current(spark, data_dir).amounts)
 
 
 def store_opening_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow new stores by opening quarter through their first year of sales."""
+    """Follow new stores by opening quarter through their first year of sales.
+
+    One row per opening quarter and week of age. Stores selling in the first four weeks of the data aren't new.
+    """
     return growth.opening_ramp(Current(spark, data_dir).amounts)
 
 
 def sales_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches of weeks in which a store's department has no sales figure."""
+    """List the stretches of weeks in which a store's department has no sales figure.
+
+    One row per gap, with the dates on either side. Zero is a figure; null is none.
+    """
     return weekly_series.gaps(Current(spark, data_dir).amounts)
 
 
 def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag weekly amounts far from what is usual for that store and department, such as keying errors."""
+    """Flag weekly amounts far from what is usual for that store and department, such as keying errors.
+
+    One row per amount more than six median deviations from the median of a series of at least 13 weeks.
+    """
     return weekly_series.outliers(Current(spark, data_dir).amounts)
 
 
 def moving_and_ytd_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moving averages and year-to-date sales for every store and department."""
+    """Moving averages and year-to-date sales for every store and department.
+
+    One row per amount. The averages span four and thirteen calendar weeks, however many of them have a figure.
+    """
     return weekly_series.moving_figures(Current(spark, data_dir).amounts)
 
 
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's seasonal profile by week of the year."""
+    """Each department's seasonal profile by week of the year.
+
+    One row per department and ISO week, where 1 is a usual week. Only series with a year of amounts count.
+    """
     return weekly_series.seasonal_profile(Current(spark, data_dir).amounts)
 
 
 def sales_decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find store departments whose sales fell for four or more weeks running."""
+    """Find store departments whose sales fell for four or more weeks running.
+
+    One row per streak, with the amounts before and after it. A missing week or an equal amount ends a streak.
+    """
     return weekly_series.decline_streaks(Current(spark, data_dir).amounts)
 
 
 def department_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which of the chain's shared departments rise and fall together within stores."""
+    """Find which of the chain's shared departments rise and fall together within stores.
+
+    One row per two departments that sold side by side in at least 26 store weeks.
+    """
     return comovement.department_correlations(Current(spark, data_dir).amounts)
 
 
 def economic_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate weekly sales with each economic factor, for the chain and for each department."""
+    """Correlate weekly sales with each economic factor, for the chain and for each department.
+
+    The rows with a null department are the chain's. A correlation is null if either side never varies.
+    """
     amounts = economy.with_factors_of_own_load(Current(spark, data_dir).amounts, read_economics(spark, data_dir))
     return economy.factor_correlations(amounts)
 
 
 def lagged_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test for each store whether its sales follow economic factors with a delay."""
+    """Test for each store whether its sales follow economic factors with a delay.
+
+    One row per store, factor and delay of up to 13 weeks, given at least 13 weeks to compare.
+    """
     now = Current(spark, data_dir)
     return economy.lagged_correlations(now.amounts, now.economics)
 
 
 def economic_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average sales by band of each economic factor, showing effects that aren't linear."""
+    """Average sales by band of each economic factor, showing effects that aren't linear.
+
+    One row per factor and band, named by its lower end.
+    """
     now = Current(spark, data_dir)
     return economy.sales_by_band(now.amounts, now.economics)
 
 
 def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each store's monthly sales moved between first report and today."""
+    """Measure how far each store's monthly sales moved between first report and today.
+
+    One row per store and month. Opposite corrections cancel in ``net_change`` but not in ``gross_change``.
+    """
     return revisions.restatements(read_sales(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which stores deliver sales after the load that should have carried them, and how much."""
+    """Show which stores deliver sales after the load that should have carried them, and how much.
+
+    One row per store and load. A date is due with the first load in which any store reports it.
+    """
     return revisions.late_arrivals(read_sales(spark, data_dir))
 
 
 def withdrawn_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sales that the source has stopped sending but that stay active, because the fact never deletes."""
+    """Find sales that the source has stopped sending but that stay active, because the fact never deletes.
+
+    One row per key that a later load skipped while carrying the weeks before and after it.
+    """
     return revisions.withdrawn_keys(read_sales(spark, data_dir))
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str, table_folder: str | None = None) -> DataFrame:
-    """Store a mergeable summary per month, and estimate distinct counts per month, year and overall from it."""
+    """Store a mergeable summary per month, and estimate distinct counts per month, year and overall from it.
+
+    One row per period. Given a ``table_folder``, the summaries are added to those of earlier runs.
+    """
     table = Table(spark, table_folder or work_folder(spark, "monthly_sketches"), summaries.MONTHLY_SKETCHES)
     stored = table.current().commit(table.stage(summaries.monthly_sketches(read_sales(spark, data_dir))))
     return summaries.distinct_counts(stored.read())
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of weekly department sales in each month, by approximate percentiles."""
+    """The distribution of weekly department sales in each month, by approximate percentiles.
+
+    One row per month and percentile. Each value is a real amount of that month.
+    """
     return summaries.monthly_percentiles(Current(spark, data_dir).amounts)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stores and departments that make up most of each load's volume."""
+    """Find the stores and departments that make up most of each load's volume.
+
+    One row per load and id on at least two percent of its rows: the keys most likely to skew a job.
+    """
     return summaries.heavy_keys(read_sales(spark, data_dir))
 
 
 def stratified_sales_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a weighted five percent sample of current sales that covers every store."""
+    """Draw a weighted five percent sample of current sales that covers every store.
+
+    Weighted sums estimate the true totals. The same sales always give the same sample.
+    """
     return summaries.stratified_sample(Current(spark, data_dir).amounts)

@@ -22,6 +22,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def description(name: str) -> str:
+    """What a job is for and what it returns."""
+    return inspect.getdoc(JOBS[name])
+
+
 def purpose(name: str) -> str:
-    """The first line of a job's docstring."""
-    return inspect.getdoc(JOBS[name]).splitlines()[0]
+    """The first line of a job's description."""
+    return description(name).splitlines()[0]

@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import JOBS, purpose
+from tallyhouse.catalog import JOBS, description, purpose
 from tallyhouse.dashboard import panels
 from tallyhouse.dashboard.star import ALL_WEEKS, HOLIDAYS_ONLY, NON_HOLIDAYS_ONLY, Filters, Star
 from tallyhouse.functions.dates import as_utc, moment
@@ -40,8 +40,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return the exit status: 1 if something was refused or a check found a fault."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name in JOBS:
-            print(f"{name:32}{purpose(name)}")
+        print(description(options.job) if options.job else "\n".join(f"{name:32}{purpose(name)}" for name in JOBS))
         return SUCCESS
     try:
         return options.action(spark or build_session(options.master), options) or SUCCESS
@@ -196,7 +195,8 @@ def _parser() -> ArgumentParser:
     showing.add_argument("--panel", choices=panels.PANELS, default="kpis")
     showing.add_argument("--by", nargs="+", choices=panels.GROUPINGS, help="give the headline figures per group")
     command("run", _run, ["data"], output).add_argument("job", choices=JOBS, metavar="job", help="see the jobs command")
-    commands.add_parser("jobs", help="List the jobs.")
+    listing = commands.add_parser("jobs", help="List the jobs, or describe one.")
+    listing.add_argument("job", nargs="?", choices=JOBS, metavar="job")
     return parser
 
 

@@ -18,24 +18,36 @@ TRAIN_THROUGH = date(2023, 9, 29)
 
 
 def series_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a straight-line sales trend to every store and department."""
+    """Fit a straight-line sales trend to every store and department.
+
+    One row per series, with the change per week and the line's value at its first date.
+    """
     return series_fits.trend_lines(Current(spark, data_dir).amounts)
 
 
 def exponential_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth every store department's sales into a level and a trend, and project four weeks ahead."""
+    """Smooth every store department's sales into a level and a trend, and project four weeks ahead.
+
+    One row per series. Each amount is one step, whatever the gaps between them.
+    """
     return series_fits.smooth(Current(spark, data_dir).amounts)
 
 
 def seasonal_naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the two simplest forecasts, last week and same week last year, for each department."""
+    """Score the two simplest forecasts, last week and same week last year, for each department.
+
+    One row per department. It sets the bar that any real forecast has to beat.
+    """
     return series_fits.naive_backtest(Current(spark, data_dir).amounts)
 
 
 def sales_forecast_model(
     spark: SparkSession, data_dir: str, train_through: date = TRAIN_THROUGH, model_folder: str | None = None
 ) -> DataFrame:
-    """Fit and store a model on the weeks through ``train_through``, and forecast every later key from it."""
+    """Fit and store a model on the weeks through ``train_through``, and forecast every later key from it.
+
+    One row per later key with its ``actual_sales``, which the model never sees.
+    """
     amounts = Current(spark, data_dir).amounts
     is_training = F.col("dt") <= train_through
     model = SeasonalForecast.fit(amounts.where(is_training), model_folder or work_folder(spark, "forecast_model"))
@@ -43,37 +55,58 @@ def sales_forecast_model(
 
 
 def mix_adjusted_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weekly sales index that isn't distorted by which stores and departments happen to report."""
+    """A weekly sales index that isn't distorted by which stores and departments happen to report.
+
+    One row per date, where about 1 is a usual week. Only positive amounts count.
+    """
     return sales_index.mix_adjusted_index(Current(spark, data_dir).amounts)
 
 
 def sales_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate jointly how weather, fuel, prices, unemployment, markdowns and holidays move sales."""
+    """Estimate jointly how weather, fuel, prices, unemployment, markdowns and holidays move sales.
+
+    One row per feature, with its effect on the logarithm of sales within a store department.
+    """
     now = Current(spark, data_dir)
     return effects.sales_regression(now.amounts, now.economics, now.holidays)
 
 
 def markdown_causal_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the extra sales that markdowns cause per department, apart from holidays, seasons and store size."""
+    """Estimate the extra sales that markdowns cause per department, apart from holidays, seasons and store size.
+
+    One row per department, with the effect, its standard error and the extra sales per unit of spend.
+    """
     now = Current(spark, data_dir)
     return effects.markdown_uplift(now.amounts, now.economics, now.stores)
 
 
 def economics_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every selling store week its economic factors, carrying the last known value over missing weeks."""
+    """Give every selling store week its economic factors, carrying the last known value over missing weeks.
+
+    One row per store and date. A value is carried for 13 weeks at most, and never backwards.
+    """
     return imputation.carry_factors_forward(read_sales(spark, data_dir), Current(spark, data_dir).economics)
 
 
 def markdown_imputation(spark: SparkSession, data_dir: str, train_through: date = TRAIN_THROUGH) -> DataFrame:
-    """Estimate the main markdown where it is missing, and in the known weeks after training to test the estimates."""
+    """Estimate the main markdown where it is missing, and in the known weeks after training to test the estimates.
+
+    One row per such store week that reports another markdown.
+    """
     return imputation.estimate_main_markdown(Current(spark, data_dir).economics, train_through)
 
 
 def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster stores into four segments by the shape of their sales year."""
+    """Cluster stores into four segments by the shape of their sales year.
+
+    One row per store with positive sales. ``distance`` says how untypical of its segment it is.
+    """
     return segments.segment_stores(segments.seasonal_profiles(Current(spark, data_dir).amounts))
 
 
 def similar_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for every store five others with a similar department mix."""
+    """Find for every store five others with a similar department mix.
+
+    One row per store and peer. In a large chain the search is approximate, but each ``similarity`` is exact.
+    """
     return peers.find_peers(Current(spark, data_dir).amounts)

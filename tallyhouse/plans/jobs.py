@@ -41,7 +41,10 @@ ARCHIVE_CUTOFF = datetime(2023, 12, 1)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
-    """Take each upload from landed CSV files through every layer and return the published fact view."""
+    """Take each upload from landed CSV files through every layer and return the published fact view.
+
+    The uploads run oldest first, each dated by its upload time. The view has a row per version of a fact.
+    """
     folder = warehouse_folder or work_folder(spark, "warehouse")
     for upload in _landed_uploads(spark, data_dir):
         refresh(spark, upload.folder, folder, upload.uploaded_at)
@@ -69,7 +72,10 @@ def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the uploads to a warehouse that holds all earlier loads; return the versions they started or ended."""
+    """Apply the uploads to a warehouse that holds all earlier loads; return the versions they started or ended.
+
+    This is the routine run. An upload with a bad line, or one no later than the history, is refused.
+    """
     folder = work_folder(spark, "warehouse")
     warehouse = Warehouse(spark, folder)
     uploads, _ = concurrently(
@@ -84,22 +90,34 @@ def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def bronze_stores_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the raw store table from each upload; a bad file leaves the old table in place."""
+    """Reload the raw store table from each upload; a bad file leaves the old table in place.
+
+    The result has a row per data line of the last upload whose store files could be loaded, repeats included.
+    """
     return _reload_each_upload(spark, data_dir, STORES_FILE)
 
 
 def bronze_sales_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the raw sales table from each upload; a bad file leaves the old table in place."""
+    """Reload the raw sales table from each upload; a bad file leaves the old table in place.
+
+    The result has a row per data line of the last upload whose sales files could be loaded, repeats included.
+    """
     return _reload_each_upload(spark, data_dir, SALES_FILE)
 
 
 def bronze_economics_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the raw economics table from each upload; a bad file leaves the old table in place."""
+    """Reload the raw economics table from each upload; a bad file leaves the old table in place.
+
+    The result has a row per data line of the last upload whose economics files could be loaded, repeats included.
+    """
     return _reload_each_upload(spark, data_dir, ECONOMICS_FILE)
 
 
 def silver_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each upload, reload the three raw tables and rebuild the joined fact table; return its last state."""
+    """For each upload, reload the three raw tables and rebuild the joined fact table; return its last state.
+
+    This is the plain join, so a repeated key in any file multiplies rows. A bad line keeps the previous table.
+    """
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
     for upload in _landed_uploads(spark, data_dir):
         if _reload(spark, upload, warehouse.raw):
@@ -110,7 +128,10 @@ def silver_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_fact_build(
     spark: SparkSession, data_dir: str, source_system: str = silver.DEFAULT_SOURCE_SYSTEM
 ) -> DataFrame:
-    """Rebuild the joined fact table once per load and return the rows of all these runs."""
+    """Rebuild the joined fact table once per load and return the rows of all these runs.
+
+    The raw tables must have their declared types. This is the plain join, so a repeated key multiplies rows.
+    """
     raw = Loads.read(spark, data_dir, verify=True)
     loads = replace(raw, sales=on_all_cores(raw.sales))
     table = Table(spark, work_folder(spark, "joined_fact"), schemas.JOINED_FACT)
@@ -124,20 +145,29 @@ def silver_fact_build(
 
 
 def sales_dedup_latest(spark: SparkSession, data_dir: str, reject_folder: str | None = None) -> DataFrame:
-    """Keep one whole sales row per key, and store the rows with a null key field in a reject table."""
+    """Keep one whole sales row per key, and store the rows with a null key field in a reject table.
+
+    The latest load wins, then the greatest amount. ``rows_removed`` accounts for the key's other rows.
+    """
     survivors, rejects = silver.deduplicate_sales(read_sales(spark, data_dir))
     Table(spark, reject_folder or work_folder(spark, "rejected_sales"), schemas.SALES_LOADS).overwrite(rejects)
     return survivors
 
 
 def silver_clean_standardize(spark: SparkSession, data_dir: str, table_folder: str | None = None) -> DataFrame:
-    """Write the clean fact table: one row per key, nulls handled and store types standardised."""
+    """Write the clean fact table: one row per key, nulls handled and store types standardised.
+
+    It suits tools that can't cope with nulls or history. Each key is taken from the latest load that holds it.
+    """
     table = Table(spark, table_folder or work_folder(spark, "clean_fact"), schemas.CLEAN_FACT)
     return table.overwrite(silver.clean_fact(Loads.read(spark, data_dir))).read()
 
 
 def date_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each load into the stored date dimension."""
+    """Upsert each load into the stored date dimension.
+
+    One row per date, with the holiday flag of its last load and the times of its first and last load.
+    """
     dimension = Dimension.of_dates(spark, work_folder(spark, "date_dim"))
     rows = dimensions.date_rows(read_sales(spark, data_dir), per_load=True)
     for batch in split_by_load(rows, "update_date").values():
@@ -146,7 +176,10 @@ def date_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each load into the stored store and department dimension."""
+    """Upsert each load into the stored store and department dimension.
+
+    One row per pair that ever had a sales row, with the store's type and size as of the pair's last load.
+    """
     dimension = Dimension.of_stores(spark, work_folder(spark, "store_dim"))
     rows = dimensions.store_rows(read_sales(spark, data_dir), read_stores(spark, data_dir), per_load=True)
     for batch in split_by_load(rows, "update_date").values():
@@ -155,7 +188,10 @@ def store_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each load into the stored versioned fact and return every version."""
+    """Merge each load into the stored versioned fact and return every version.
+
+    A version lasts from ``valid_from`` until a load changes a checked measure; ``valid_to`` is null until then.
+    """
     joined = materialized(silver.join_without_repeats(Loads.read(spark, data_dir)), "loaded_at")
     fact = _new_fact(spark)
     for load in FactBatch.of_joined(joined).split():
@@ -164,7 +200,10 @@ def fact_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_view_publish(spark: SparkSession, data_dir: str, view_name: str = DEFAULT_VIEW_NAME) -> DataFrame:
-    """Publish the fact view, merge the loads behind it, and read them through the view."""
+    """Publish the fact view, merge the loads behind it, and read them through the view.
+
+    Open versions end at the end of time there, so that reporting tools need no test for null.
+    """
     fact = _new_fact(spark)
     fact.publish(view_name)
     fact.merge(FactBatch.of_loads(Loads.read(spark, data_dir)))
@@ -172,12 +211,18 @@ def fact_view_publish(spark: SparkSession, data_dir: str, view_name: str = DEFAU
 
 
 def fact_as_of(spark: SparkSession, data_dir: str, times: Sequence[datetime] = REPORT_TIMES) -> DataFrame:
-    """The sales fact as it stood at the given moments, to reproduce an earlier report."""
+    """The sales fact as it stood at the given moments, to reproduce an earlier report.
+
+    One row per moment and key known by then. At the very moment of a change, the new version counts.
+    """
     return versions.as_of(versions.fact_view_of_loads(Loads.read(spark, data_dir)), times).drop(*schemas.AUDIT_TIMES)
 
 
 def snapshot_late_load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history without the last load but one, fit that load in, and return its keys' versions."""
+    """Store the history without the last load but one, fit that load in, and return its keys' versions.
+
+    They equal those of loads applied in order: later versions may start earlier, or appear for the first time.
+    """
     loads = Loads.read(spark, data_dir)
     fact = _new_fact(spark)
     times = loads.times()
@@ -191,13 +236,19 @@ def snapshot_late_load_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def snapshot_rollback(spark: SparkSession, data_dir: str, restore_point: datetime = RESTORE_POINT) -> DataFrame:
-    """Restore the stored versioned fact to an earlier moment and list the versions removed or reopened."""
+    """Restore the stored versioned fact to an earlier moment and list the versions removed or reopened.
+
+    It undoes bad loads without needing the raw data. A load made exactly at the restore point stays.
+    """
     undone = _keyed_history(spark, data_dir).roll_back(restore_point)
     return undone.selectExpr(*FACT_KEY, "valid_from", "valid_to AS old_valid_to", "store_weekly_sales", "action")
 
 
 def snapshot_history_archive(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
-    """Move the versions that ended by the cutoff to the archive, and sum up both tiers by sales year."""
+    """Move the versions that ended by the cutoff to the archive, and sum up both tiers by sales year.
+
+    The live table stays small, and every version is in exactly one tier.
+    """
     fact = _keyed_history(spark, data_dir)
     fact.archive(cutoff)
     return (
@@ -213,27 +264,42 @@ def snapshot_history_archive(spark: SparkSession, data_dir: str, cutoff: datetim
 
 
 def load_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each load, the fact keys that are new, changed, unchanged or absent."""
+    """Count, for each load, the fact keys that are new, changed, unchanged or absent.
+
+    Each key is compared with the last earlier load that held it. A load that was sent twice changes no key.
+    """
     return changes.changes_per_load(Loads.read(spark, data_dir))
 
 
 def fact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit trail of the fact: which measure of which key changed when, from what to what."""
+    """The audit trail of the fact: which measure of which key changed when, from what to what.
+
+    One row per key, load and changed measure. A key's first load is no change.
+    """
     return changes.change_log(versions.observations(Loads.read(spark, data_dir)), time="loaded_at")
 
 
 def version_churn_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each load which source's changes made the versioned fact grow."""
+    """Say for each load which source's changes made the versioned fact grow.
+
+    One row per load and combination of sources, with the versions replaced and the stores affected.
+    """
     return changes.churn_by_cause(versions.observations(Loads.read(spark, data_dir)), time="loaded_at")
 
 
 def store_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of store type and size that the overwriting dimension loses."""
+    """The history of store type and size that the overwriting dimension loses.
+
+    One row per version of a store. It ends when a later list changes the store or leaves it out.
+    """
     return changes.store_versions(read_stores(spark, data_dir))
 
 
 def monthly_mart_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each load to the stored table of monthly store totals."""
+    """Apply each load to the stored table of monthly store totals.
+
+    One row per store and month. ``update_date`` is the last load that moved its figures.
+    """
     mart = MonthlyMart(spark, work_folder(spark, "monthly_mart"))
     mart.catch_up(versions.amount_versions(read_sales(spark, data_dir)))
     return mart.read()
@@ -255,7 +321,7 @@ def _reload(spark: SparkSession, upload: Upload, tables: dict[FileLayout, Table]
 def _reload_each_upload(spark: SparkSession, data_dir: str, layout: FileLayout) -> DataFrame:
     table = Table(spark, work_folder(spark, f"raw_{layout.subject}"), layout.schema)
     for upload in _landed_uploads(spark, data_dir, [layout]):
-        if layout.has_landed(spark, upload.folder):
+        if upload.line_count:
             _reload(spark, upload, {layout: table})
     return table.read()
 

@@ -15,69 +15,108 @@ from tallyhouse.sources.tables import Table
 
 
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landed files with size, checksum and line counts."""
+    """List the landed files with size, checksum and line counts.
+
+    One row per file of any name, to be checked against what its sender says was sent.
+    """
     return landed_files.list_files(read_landing_lines(spark, data_dir))
 
 
 def landing_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which uploads a load would refuse, and for which kind of file, without changing any table."""
+    """Say which uploads a load would refuse, and for which kind of file, without changing any table.
+
+    One row per upload and kind of file, with zeros for a kind that the upload lacks.
+    """
     return landed_files.validate_uploads(read_landing_lines(spark, data_dir))
 
 
 def landing_bad_line_quarantine(spark: SparkSession, data_dir: str, table_folder: str | None = None) -> DataFrame:
-    """Write every line that would stop a load to a quarantine table, with the failing field and the reason."""
+    """Write every line that would stop a load to a quarantine table, with the failing field and the reason.
+
+    One row per failing field, ``not_a_number`` or ``overflow``, so that a sender can mend all of them at once.
+    """
     table = Table(spark, table_folder or work_folder(spark, "quarantine"), QUARANTINE)
     return table.overwrite(landed_files.failing_fields(read_landing_lines(spark, data_dir))).read()
 
 
 def landing_silent_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per CSV column, the values that a load silently turns to null, to false, or rounds."""
+    """Count, per CSV column, the values that a load silently turns to null, to false, or rounds.
+
+    One row per upload, kind of file and column. None of these refuses an upload, so nothing else shows them.
+    """
     return landed_files.silent_losses(read_landing_lines(spark, data_dir))
 
 
 def refused_upload_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each store's sales that are missing or outdated because the upload that carried them was refused."""
+    """Show each store's sales that are missing or outdated because the upload that carried them was refused.
+
+    One row per refused upload and store. Sales that a later upload has brought since are left out.
+    """
     return landed_files.refused_backlog(read_landing_lines(spark, data_dir))
 
 
 def upload_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what the sound lines of each upload would do to current sales, before any of them is loaded."""
+    """Say what the sound lines of each upload would do to current sales, before any of them is loaded.
+
+    One row per upload, each compared with the loaded history alone.
+    """
     uploaded = landed_files.sound_sales(read_landing_lines(spark, data_dir))
     return deliveries.upload_impact(uploaded.withColumnRenamed("uploaded_at", "loaded_at"), read_sales(spark, data_dir))
 
 
 def store_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the stores that each load lacks in its list, its sales or its economics, or whose data is behind."""
+    """Name the stores that each load lacks in its list, its sales or its economics, or whose data is behind.
+
+    One row per load, store and problem: a list of the senders to chase.
+    """
     return deliveries.delivery_gaps(Loads.read(spark, data_dir))
 
 
 def off_calendar_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sales that aren't dated on a Friday, which dent the trend and may count a week twice."""
+    """Find sales that aren't dated on a Friday, which dent the trend and may count a week twice.
+
+    One row per such key, beside the amount of the nearest Friday.
+    """
     return deliveries.off_calendar_sales(read_sales(spark, data_dir))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count null keys, duplicate keys, unmatched rows and implausible values in each load."""
+    """Count null keys, duplicate keys, unmatched rows and implausible values in each load.
+
+    One row per load and rule, also where the rule has ``passed``.
+    """
     return raw_loads.quality_report(Loads.read(spark, data_dir))
 
 
 def snapshot_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the keys that the joined fact would hold more than once, and the source that causes it."""
+    """Name the keys that the joined fact would hold more than once, and the source that causes it.
+
+    One row per load and key. ``values_differ`` tells real conflicts from harmless copies.
+    """
     return raw_loads.key_conflicts(Loads.read(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile row counts and sales from raw table to joined fact to versioned fact for each load."""
+    """Reconcile row counts and sales from raw table to joined fact to versioned fact for each load.
+
+    One row per load. The differences between its columns are the rows that joins add and merges remove.
+    """
     return raw_loads.reconcile_layers(Loads.read(spark, data_dir))
 
 
 def fact_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stores whose active facts carry a store type or holiday flag that the dimensions no longer hold."""
+    """Find the stores whose active facts carry a store type or holiday flag that the dimensions no longer hold.
+
+    One row per store, with the sales that a report would misplace by grouping on the fact's own columns.
+    """
     loads = Loads.read(spark, data_dir)
     store_dim = dimensions.store_rows(loads.sales, loads.stores)
     return attribute_drift(versions_of_loads(loads), dimensions.date_rows(loads.sales), store_dim)
 
 
 def holiday_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find dates whose holiday flags disagree; a single true sales row makes the whole date a holiday."""
+    """Find dates whose holiday flags disagree; a single true sales row makes the whole date a holiday.
+
+    One row per load and date, with the votes of the sales and the economics rows.
+    """
     return raw_loads.holiday_conflicts(read_sales(spark, data_dir), read_economics(spark, data_dir))

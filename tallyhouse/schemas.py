@@ -97,4 +97,4 @@ def conform(rows: DataFrame, declared: T.StructType) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return rows.selectExpr(*declared.names)
+    return rows if rows.columns == declared.names else rows.selectExpr(*declared.names)

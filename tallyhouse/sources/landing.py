@@ -41,11 +41,6 @@ class FileLayout:
         name = re.escape(self.file_name)
         return rf"/({name}|file_name={name}/[^/]+)$"
 
-    def has_landed(self, spark: SparkSession, folder: str) -> bool:
-        """Whether a file of this kind lies anywhere below ``folder``."""
-        files = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-        return any(re.search(self._path_pattern, path) for path in files)
-
     def read(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
         """Parse the files of this kind below ``folder``, given ``spark.read`` or ``spark.readStream``.
 

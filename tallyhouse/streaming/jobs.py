@@ -25,7 +25,10 @@ from tallyhouse.streaming.ingest import LandingIngest
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick up sales CSV files as they land and append their typed rows exactly once, setting bad lines aside."""
+    """Pick up sales CSV files as they land and append their typed rows exactly once, setting bad lines aside.
+
+    One row per sound data line. Unlike in a refresh, a bad line doesn't hold up the rest of its upload.
+    """
     lines, landing_root = read_landing_lines(spark, data_dir), work_folder(spark, "landing")
     ingest = LandingIngest(spark, landing_root, work_folder(spark, "ingest"))
     for delivery in _older_and_newer(lines, "uploaded_at"):
@@ -35,29 +38,44 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the versioned fact as sales loads arrive."""
+    """Maintain the versioned fact as sales loads arrive.
+
+    Whole loads must arrive in order. One row per version; rows with a null key field go to a reject table.
+    """
     job = FactStream(spark, work_folder(spark, "fact"), read_economics(spark, data_dir), read_stores(spark, data_dir))
     return _replay_sales(job, data_dir)
 
 
 def stream_store_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the store dimension current from a stream in which older rows arrive after newer ones."""
+    """Keep the store dimension current from a stream in which older rows arrive after newer ones.
+
+    A late row can move ``insert_date`` back, but never overwrites newer attributes.
+    """
     job = StoreDimensionStream(spark, work_folder(spark, "store_dim"), read_stores(spark, data_dir))
     return _replay_sales(job, data_dir, newest_first=True)
 
 
 def stream_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the dashboard's sales series live, with corrections replacing the amounts they supersede."""
+    """Keep the dashboard's sales series live, with corrections replacing the amounts they supersede.
+
+    One row per date. Rows may arrive in any order and more than once.
+    """
     return _replay_sales(SalesTrendStream(spark, work_folder(spark, "trend")), data_dir)
 
 
 def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert as soon as a load changes a reported amount by more than ten percent."""
+    """Raise an alert as soon as a load changes a reported amount by more than ten percent.
+
+    One row per key and load, also where an amount is filled in or cleared. Whole loads must arrive in order.
+    """
     return _replay_sales(RestatementAlertStream(spark, work_folder(spark, "alerts")), data_dir)
 
 
 def stream_sales_economics_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join a sales stream with an economics stream, dropping repeated rows and keeping unmatched sales."""
+    """Join a sales stream with an economics stream, dropping repeated rows and keeping unmatched sales.
+
+    Rows match within their load. Either stream may run ahead of the other.
+    """
     sales, economics = read_sales(spark, data_dir), read_economics(spark, data_dir)
     sales_inbox, economics_inbox = work_folder(spark, "sales_inbox"), work_folder(spark, "economics_inbox")
     stream = both_streams(

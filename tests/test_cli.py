@@ -47,4 +47,5 @@ def test_a_warehouse_through_its_life(run, spark, tmp_path):
 
 def test_jobs_are_listed_and_run_by_name(run, sample_dir):
     assert [line.split()[0] for line in run("jobs").splitlines()] == list(JOBS)
+    assert "Always one row" in run("jobs", "dashboard_kpis")
     assert "2021-01-01" in run("run", sample_dir, "dashboard_sales_trend", "--show", 1)

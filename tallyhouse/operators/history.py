@@ -32,15 +32,13 @@ def differs_from_previous(columns: Sequence[str], in_order: WindowSpec) -> Colum
     return ~values.eqNullSafe(F.lag(values).over(in_order))
 
 
-def chain_versions(
-    observations: DataFrame, keys: Sequence[str], checked: Sequence[str], tie_break: Sequence[str] = ()
-) -> DataFrame:
+def chain_versions(observations: DataFrame, keys: Sequence[str], checked: Sequence[str]) -> DataFrame:
     """Turn observations of keys, each made at its ``valid_from``, into versions with a ``valid_to``.
 
     An observation starts a version if it is the key's first or a ``checked`` column differs from the one before.
     Stored versions count as observations too, so one pass merges any number of loads into a history. A window holds
     one row per load of one key, provided that repeated keys were collapsed first.
     """
-    in_order = Window.partitionBy(*keys).orderBy("valid_from", *tie_break)
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
     starts = observations.withColumn("_starts", differs_from_previous(checked, in_order)).where("_starts")
     return starts.drop("_starts").withColumn("valid_to", F.lead("valid_from").over(in_order))

@@ -15,6 +15,7 @@ that merges it, which keeps more than a third of each row out of every shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment, quarter_label_of_key, time_label
 from tallyhouse.functions.rows import all_present
 from tallyhouse.operators.history import chain_versions
-from tallyhouse.operators.joins import split_by_keys
+from tallyhouse.operators.joins import lookup, split_by_keys
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM
-from tallyhouse.plans.versions import OPEN_END, FactBatch, view_columns
-from tallyhouse.schemas import AUDIT_LABELS, AUDIT_TIMES, CHECKED_MEASURES, FACT_KEY, VERSIONED_FACT, schema_of
+from tallyhouse.plans.versions import OPEN_END, FactBatch, as_open_versions, observations, view_columns
+from tallyhouse.schemas import AUDIT_COLUMNS, AUDIT_TIMES, CHECKED_MEASURES, FACT_KEY, SALES_KEY, VERSIONED_FACT
 from tallyhouse.sources.loads import Loads
 from tallyhouse.sources.tables import Commit, Staged, Table, TableVersion
 from tallyhouse.sources.views import Selection, publish_view, read_view
@@ -75,7 +76,7 @@ class VersionedFact:
         """:meth:`read` with the audit columns that were written with the load that started each version."""
         version = self.table.current()
         records = [labels | dict.fromkeys(AUDIT_TIMES, time) for time, labels in _audit_records(version).items()]
-        per_load = self.table.spark.createDataFrame(records, schema_of(*AUDIT_LABELS, *AUDIT_TIMES))
+        per_load = self.table.spark.createDataFrame(records, AUDIT_COLUMNS)
         return version.read().join(F.broadcast(per_load), F.col("valid_from") == F.col("insert_dts"))
 
     def load_times(self) -> list[datetime]:
@@ -104,10 +105,7 @@ class VersionedFact:
         if merged and min(batch.load_times) <= max(merged):
             raise StaleLoad(f"the load of {min(batch.load_times)} isn't later than that of {max(merged)}")
         touched = [OPEN + quarter for quarter in batch.quarters]
-        affected, spared = split_by_keys(version.read(touched), batch.keyed.select(*FACT_KEY), batch.row_count)
-        candidates = affected.unionByName(batch.keyed).repartitionByRange(*STORAGE_ORDER)
-        chained = chain_versions(candidates, STORAGE_ORDER, CHECKED_MEASURES)
-        versions = chained.unionByName(spared).unionByName(batch.unkeyed.hint("rebalance"))
+        versions = _rechained(version.read(touched), batch, batch.keyed)
         loads = _as_marks(merged | batch.audit_records())
         return partial(self._commit, version, self._stage(versions), touched, loads=loads, **marks)
 
@@ -123,28 +121,19 @@ class VersionedFact:
         if late_time in merged:
             return
         _require_live(version, late_time)
-        late = FactBatch.of_loads(loads.at(late_time), source_system)
-        later_times = {time for time in merged if time > late_time}
-        later = FactBatch.of_loads(loads.at(*later_times), source_system)
-        if missing := ({late_time} | later_times) - late.load_times - later.load_times:
+        times = {late_time} | {time for time in merged if time > late_time}
+        replay = loads.at(*times)
+        if missing := times - set(replay.times()):
             raise MissingLoads(f"the backfill needs the raw loads of {', '.join(map(str, sorted(missing)))}")
 
+        late = FactBatch.of_loads(loads.at(late_time), source_system)
+        late_keys = loads.at(late_time).sales.select(*SALES_KEY).distinct()
+        replayed = observations(replace(replay, sales=lookup(replay.sales, late_keys, SALES_KEY, how="semi")))
         touched = [OPEN + quarter for quarter in late.quarters] + _ended(version, lambda end: end > late_time)
-        late_keys = late.keyed.select(*FACT_KEY)
-        replayed = late.keyed.unionByName(later.keyed.join(late_keys, FACT_KEY, "left_semi"))
-        # A stored version sorts before the replay of its own load, so it is the one that stays.
-        stored = version.read(touched).withColumn("_stored_end", F.col("valid_to"))
-        candidates = stored.withColumn("_replayed", F.lit(False)).unionByName(
-            replayed.withColumn("_replayed", F.lit(True)), allowMissingColumns=True
-        )
-        chained = chain_versions(
-            candidates.repartitionByRange(*STORAGE_ORDER), STORAGE_ORDER, CHECKED_MEASURES, ["_replayed"]
-        )
-        # Outside the late load's quarters the open versions weren't read, so the stored ends hold there.
-        in_late_quarter = quarter_label_of_key("date_id").isin(*late.quarters)
-        end = F.when(in_late_quarter, F.col("valid_to")).otherwise(F.col("_stored_end"))
-        versions = chained.withColumn("valid_to", end).drop("_stored_end", "_replayed")
-        self._repair(version, versions.union(late.unkeyed.hint("rebalance")), touched, merged | late.audit_records())
+        # Ended versions of all quarters share their partitions, so those of other quarters are copied as they are.
+        stored, in_late_quarter = version.read(touched), quarter_label_of_key("date_id").isin(*late.quarters)
+        versions = _rechained(stored.where(in_late_quarter), late, replayed).union(stored.where(~in_late_quarter))
+        self._repair(version, versions, touched, merged | late.audit_records())
 
     def roll_back(self, time: datetime) -> DataFrame:
         """Restore the history to what it was at ``time``, from the stored versions alone.
@@ -154,15 +143,15 @@ class VersionedFact:
         version = self.table.current()
         _require_live(version, time)
         settled = _ended(version, lambda end: end <= time)
-        touched = [name for name in version.partitions if name not in settled]
-        stored = version.read(touched)
-        started_later = F.col("valid_from") > moment(time)
-        kept_loads = {load: labels for load, labels in _audit_records(version).items() if load <= time}
-        if kept_loads != _audit_records(version):
-            restored = stored.where(~started_later).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-            self._repair(version, restored, touched, kept_loads)
-        affected = stored.where(started_later | F.col("valid_to").isNotNull())
-        return affected.withColumn("action", F.when(started_later, "removed").otherwise("reopened"))
+        started_later, no_end = F.col("valid_from") > moment(time), F.lit(None).cast("timestamp_ntz")
+        undone = version.read(version.partitions.keys() - settled).where(started_later | F.col("valid_to").isNotNull())
+        merged = _audit_records(version)
+        if any(load > time for load in merged):
+            homes = undone.withColumn("valid_to", no_end).select(_partition()).distinct().collect()
+            touched = [home for (home,) in homes] + _ended(version, lambda end: end > time)
+            restored = version.read(touched).where(~started_later).withColumn("valid_to", no_end)
+            self._repair(version, restored, touched, {load: merged[load] for load in merged if load <= time})
+        return undone.withColumn("action", F.when(started_later, "removed").otherwise("reopened"))
 
     def archive(self, ended_by: datetime) -> None:
         """Move the versions that ended at or before ``ended_by`` to the archive table.
@@ -209,6 +198,14 @@ class VersionedFact:
             publish_view(view_name, committed, _view_branches(committed))
 
 
+def _rechained(stored: DataFrame, batch: FactBatch, observed: DataFrame) -> DataFrame:
+    """The stored versions with what was ``observed`` about the batch's keys worked in, and its unkeyed versions."""
+    affected, spared = split_by_keys(stored, batch.keyed.select(*FACT_KEY), batch.row_count)
+    candidates = affected.unionByName(as_open_versions(observed)).repartitionByRange(*STORAGE_ORDER)
+    unkeyed = as_open_versions(batch.unkeyed).hint("rebalance")
+    return chain_versions(candidates, STORAGE_ORDER, CHECKED_MEASURES).unionByName(spared).unionByName(unkeyed)
+
+
 def _view_branches(version: TableVersion) -> list[Selection]:
     """Open and ended versions are separate branches, so a filter on the end date reaches the Parquet scan."""
     ended = [name for name in version.partitions if name.startswith(ENDED)]

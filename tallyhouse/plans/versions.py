@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +17,13 @@ from tallyhouse.operators.dedup import collapse_per_load
 from tallyhouse.operators.history import chain_versions
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM, audit_labels, join_without_fan_out
 from tallyhouse.schemas import CHECKED_MEASURES, FACT_KEY, SALES_KEY, SERIES_KEY
-from tallyhouse.sources.loads import Loads
+from tallyhouse.sources.loads import Loads, loaded_at
 
 OPEN_END = f"TIMESTAMP_NTZ '{END_OF_TIME}'"
 
+# The sales rows of each load by quarter; those with a null key field count under ``None``.
+Sizes = dict[datetime, Counter[str | None]]
+
 
 def observations(loads: Loads) -> DataFrame:
     """What each load says about each non-null key: one joined row per key and ``loaded_at``."""
@@ -29,40 +32,31 @@ def observations(loads: Loads) -> DataFrame:
 
 @dataclass(frozen=True)
 class FactBatch:
-    """One or more whole loads as open versions, ready to be merged into the versioned fact.
+    """The joined rows of one or more whole loads, ready to be merged into the versioned fact.
 
     ``keyed`` has one row per key and load. ``unkeyed`` has every sales row with a null key field: such a row can
-    match no other, so it is a version of its own that never ends. ``sizes`` counts the sales rows of each load by
-    quarter, the unkeyed ones under ``None``.
+    match no other, so it is a version of its own that never ends.
     """
 
     keyed: DataFrame
     unkeyed: DataFrame
-    sizes: dict[datetime, Counter[str | None]]
+    sizes: Sizes
     source_system: str
 
     @classmethod
     def of_loads(cls, loads: Loads, source_system: str = DEFAULT_SOURCE_SYSTEM) -> FactBatch:
-        """One batch for some raw loads."""
-        unkeyed = join_without_fan_out(loads.sales.where(~all_present(SALES_KEY)), loads)
-        return cls._of(observations(loads), unkeyed, loads.sales.withColumn("date_id", date_key("dt")), source_system)
+        """One batch for the loads that have sales. Economics and store lists of other loads are dropped early."""
+        sizes = _sizes(loads.sales.withColumn("date_id", date_key("dt")))
+        own = replace(loads.at(*sizes), sales=loads.sales)
+        unkeyed = join_without_fan_out(own.sales.where(_is_unkeyed(SALES_KEY, sizes)), own)
+        return cls(observations(own), unkeyed, sizes, source_system)
 
     @classmethod
     def of_joined(cls, joined: DataFrame, source_system: str = DEFAULT_SOURCE_SYSTEM) -> FactBatch:
         """One batch for loads that are joined already, without repeats, and stored."""
-        has_key = all_present(FACT_KEY)
-        return cls._of(joined.where(has_key), joined.where(~has_key), joined, source_system)
-
-    @classmethod
-    def _of(cls, keyed: DataFrame, unkeyed: DataFrame, keys: DataFrame, source_system: str) -> FactBatch:
-        """Count the rows of the loads. That fetches one number per load and month, whatever the volume."""
-        month = F.when(all_present(FACT_KEY), F.expr("date_id - date_id % 100")).alias("month")
-        months = keys.groupBy("loaded_at", month).count().select("loaded_at", quarter_label_of_key("month"), "count")
-        sizes = defaultdict(Counter)
-        for time, quarter, count in months.collect():
-            sizes[time][quarter] += count
-        unkeyed = unkeyed.where(F.lit(any(None in quarters for quarters in sizes.values())))
-        return cls(_as_open_versions(keyed), _as_open_versions(unkeyed), dict(sizes), source_system)
+        sizes = _sizes(joined)
+        unkeyed = joined.where(_is_unkeyed(FACT_KEY, sizes))
+        return cls(joined.where(all_present(FACT_KEY)), unkeyed, sizes, source_system)
 
     @property
     def load_times(self) -> set[datetime]:
@@ -83,11 +77,27 @@ class FactBatch:
     def split(self) -> Iterator[FactBatch]:
         """A batch for each load, oldest first."""
         for time, quarters in sorted(self.sizes.items()):
-            keyed, unkeyed = (rows.where(F.col("valid_from") == moment(time)) for rows in (self.keyed, self.unkeyed))
+            keyed, unkeyed = (rows.where(loaded_at(time)) for rows in (self.keyed, self.unkeyed))
             yield FactBatch(keyed, unkeyed, {time: quarters}, self.source_system)
 
 
-def _as_open_versions(joined: DataFrame) -> DataFrame:
+def _sizes(rows: DataFrame) -> Sizes:
+    """Count the rows of each load by quarter. That fetches one number per load and month, whatever the volume."""
+    month = F.when(all_present(FACT_KEY), F.expr("date_id - date_id % 100")).alias("month")
+    months = rows.groupBy("loaded_at", month).count().select("loaded_at", quarter_label_of_key("month"), "count")
+    sizes = defaultdict(Counter)
+    for time, quarter, count in months.collect():
+        sizes[time][quarter] += count
+    return dict(sizes)
+
+
+def _is_unkeyed(key: Sequence[str], sizes: Sizes) -> Column:
+    """Whether a row has a null key field. If the counts show that none has, Spark needn't scan for them."""
+    return ~all_present(key) & F.lit(any(None in quarters for quarters in sizes.values()))
+
+
+def as_open_versions(joined: DataFrame) -> DataFrame:
+    """Joined rows as versions that start with their load."""
     validity = ["loaded_at AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to"]
     return joined.selectExpr(*FACT_KEY, *schemas.FACT_VALUES, *validity)
 
@@ -100,7 +110,7 @@ def view_columns(end: str) -> list[str]:
 
 def versions_of_loads(loads: Loads) -> DataFrame:
     """The versioned fact's rows with a non-null key, derived from raw loads without storing anything."""
-    return chain_versions(_as_open_versions(observations(loads)), FACT_KEY, CHECKED_MEASURES)
+    return chain_versions(as_open_versions(observations(loads)), FACT_KEY, CHECKED_MEASURES)
 
 
 def fact_view_of_loads(loads: Loads) -> DataFrame:

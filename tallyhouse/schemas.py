@@ -76,7 +76,8 @@ DASHBOARD_REQUESTS = schema_of(
 QUARANTINE = schema_of(
     "folder", "file_name", "line_no", "column_name", "uploaded_at", "raw_value", "reason", "line_text"
 )
-JOINED_FACT = schema_of(*FACT_KEY, *FACT_VALUES, *AUDIT_LABELS, *AUDIT_TIMES)
+AUDIT_COLUMNS = schema_of(*AUDIT_LABELS, *AUDIT_TIMES)
+JOINED_FACT = schema_of(*FACT_KEY, *FACT_VALUES, *AUDIT_COLUMNS.names)
 CLEAN_FACT = schema_of(*FACT_KEY, *FACT_VALUES).add("zero_filled", T.IntegerType())
 VERSIONED_FACT = schema_of(*FACT_KEY, *FACT_VALUES, *VALIDITY)
 DATE_DIM = schema_of("date_id", "date", "isholiday", *UPSERT_TIMES)

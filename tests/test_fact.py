@@ -74,12 +74,17 @@ def test_an_unchanged_version_keeps_its_attributes_and_audit_columns(empty_fact)
     ]
 
 
-def test_a_merge_rewrites_only_the_open_versions_of_the_quarters_it_touches(fact):
+def test_a_merge_and_its_rollback_rewrite_only_the_open_versions_of_the_quarters_touched(fact):
     before = fact.table.current().partitions
-    merge(fact, [sale(9, 9, week(20), 1, load(9)), sale(None, 9, week(0), 1, load(9))])
-    after = fact.table.current().partitions
 
-    assert {name for name in before | after if before.get(name) != after.get(name)} == {"open-2021Q2", "unkeyed"}
+    def rewritten() -> set[str]:
+        now = fact.table.current().partitions
+        return {name for name in before | now if before.get(name) != now.get(name)}
+
+    merge(fact, [sale(9, 9, week(20), 1, load(9)), sale(None, 9, week(0), 1, load(9))])
+    assert rewritten() == {"open-2021Q2", "unkeyed"}
+    fact.roll_back(load(8))
+    assert rewritten() == {"open-2021Q2"}
 
 
 def test_a_stale_or_failing_merge_leaves_the_history(spark, fact):

@@ -11,6 +11,7 @@ from tallyhouse.functions.money import ratio
 from tallyhouse.functions.rows import all_present, one_row_each, record
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import AMOUNT, SALES_KEY, SERIES_KEY, schema_of
+from tallyhouse.session import materialized
 
 # With 2^15 registers the standard error of a distinct count is below 0.6 percent.
 DISTINCT_SKETCH_BITS = 15
@@ -80,7 +81,8 @@ def stratified_sample(amounts: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int
     lot = F.xxhash64(F.lit(seed), *SALES_KEY)
     from_cut_off = F.col("lot") / 2.0**64 + 0.5 - 1 / one_in
     band = F.signum(from_cut_off) * F.floor(F.log2(1 + F.abs(from_cut_off) * 2.0**40))
-    lots = amounts.select(*SALES_KEY, "weekly_sales", lot.alias("lot")).withColumn("band", band.cast("int"))
+    population = materialized(amounts.select(*SALES_KEY, "weekly_sales"))
+    lots = population.withColumn("lot", lot).withColumn("band", band.cast("int"))
 
     store = Window.partitionBy("store_id")
     keys, in_band = F.sum("count").over(store), F.col("count")

@@ -49,7 +49,9 @@ def has_digits_beyond(number_text: Column, scale: int) -> Column:
     significant = F.length(F.rtrim(digits, F.lit("0")))
     whole_digits = F.length(F.substring_index(mantissa, ".", 1))
     exponent = F.coalesce(F.regexp_extract(number_text, r"[eE]([+-]?\d+)", 1).try_cast("double"), F.lit(0.0))
-    return (significant > 0) & (significant - whole_digits - exponent > scale)
+    shifted_beyond = (significant > 0) & (significant - whole_digits - exponent > scale)
+    has_exponent = number_text.contains("e") | number_text.contains("E")
+    return F.when(has_exponent, shifted_beyond).otherwise(number_text.rlike(rf"\.\d{{{scale}}}0*+[1-9]"))
 
 
 def parse_date(text: Column) -> Column:

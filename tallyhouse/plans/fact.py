@@ -180,10 +180,10 @@ class VersionedFact:
     def publish(self, view_name: str) -> None:
         """Publish :meth:`view` under a name. The table remembers it and carries it along with every change."""
         version = self.table.current()
+        publish_view(view_name, version, _view_branches(version))
         views = version.marks.get("views", [])
         if view_name not in views:
-            version = version.commit({}, views=[*views, view_name])
-        publish_view(view_name, version, _view_branches(version))
+            version.commit({}, views=[*views, view_name])
 
     def _stage(self, versions: DataFrame) -> Staged:
         return self.table.stage(versions, _partition(), clustered=True)

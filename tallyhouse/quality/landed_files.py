@@ -101,8 +101,11 @@ def failing_fields_in_folder(spark: SparkSession, landing_folder: str) -> DataFr
 
 
 def sound_sales(lines: DataFrame) -> DataFrame:
-    """The typed sales lines that aren't bad and have a whole key."""
-    return SALES_FILE.parse_lines(lines).where(~SALES_FILE.is_bad & all_present(SALES_KEY))
+    """The typed sales lines that aren't bad and have a whole key, with their ``uploaded_at``."""
+    is_sound = ~SALES_FILE.is_bad & all_present(SALES_KEY)
+    # A filter would be pushed below the parsing and repeat all of it.
+    row = F.when(is_sound, F.array(F.struct("uploaded_at", *SALES_FILE.schema.names)))
+    return SALES_FILE.parse_lines(lines).select(F.inline(row))
 
 
 def refused_backlog(lines: DataFrame) -> DataFrame:
@@ -132,7 +135,7 @@ def refused_backlog(lines: DataFrame) -> DataFrame:
 
 def silent_losses(lines: DataFrame) -> DataFrame:
     """Per upload, file and column, how many fields are missing, null tokens, or changed by loading them."""
-    separators = F.regexp_replace("line_text", '"[^"]*+"|[^,"]++', "")
+    field_count = F.size(F.split(F.regexp_replace("line_text", '"[^"]*+"', ""), ","))
     key = ["uploaded_at", "file_name"]
 
     def profile(layout: FileLayout, parsed: DataFrame) -> DataFrame:
@@ -147,7 +150,7 @@ def silent_losses(lines: DataFrame) -> DataFrame:
                 altered=F.count_if(_is_altered(field)),
             )
             per_column.append(counts.alias(field.name))
-        counted = parsed.withColumn("field_count", F.length(separators) + 1)
+        counted = parsed.withColumn("field_count", field_count)
         return counted.groupBy(*key).agg(*per_column).select(*key, one_row_each(map(F.col, layout.schema.names)))
 
     return _for_each_layout(lines, profile)

@@ -20,7 +20,8 @@ from tallyhouse.functions.parsing import is_number, parse_field, without_null_to
 from tallyhouse.functions.rows import any_of, record
 from tallyhouse.session import on_all_cores
 
-CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# The parser counts even the extra fields that it ignores, such as those of a long comment full of commas.
+CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "250000"}
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,8 @@ class FileLayout:
 
     @cached_property
     def failures(self) -> Column:
-        """Over parsed lines: an array with ``column_name``, ``raw_value`` and ``reason`` of each failing field."""
-        return F.array_compact(F.array(*(_failure(name) for name in self._number_columns)))
+        """Over parsed lines: the ``column_name``, ``raw_value`` and ``reason`` of each failing field; null if none."""
+        return F.when(self.is_bad, F.array_compact(F.array(*(_failure(name) for name in self._number_columns))))
 
 
 # The names under which the source sends its files.

@@ -109,7 +109,7 @@ def landing_lines() -> list[dict]:
         *archived_file(accepted, "", "department.csv", ["2,1,1/5/2024,1", "2,2,1/5/2024,2"], first_line_no=2),
         *archived_file(accepted, "_x", "stores.csv", ["1,B,5", '1," a,""b"" ",1e3', "1,C\\,7", '2,"NA"']),
         *archived_file(accepted, "_x", "fact.csv", [" ", "1,1/5/2024,1.235,2.0005", "1,1/5/2024,,3,,,,,,1.2345675"]),
-        *archived_file(accepted, "marked", "department.csv", ["\ufeff", "3,1,1/5/2024,1"]),
+        *archived_file(accepted, "marked", "department.csv", ["\ufeff", "3,1,1/5/2024,1" + ", and so on" * 30_000]),
         *archived_file(accepted, "_x", "Stores.csv", ["h", "not,a,number"]),
         *archived_file(partial, "few", "fact.csv", ["only a header"]),
         *archived_file(partial, "few", "stores.csv", ["h", "\t"]),

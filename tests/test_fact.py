@@ -111,6 +111,12 @@ def test_a_published_view_follows_later_merges(spark, empty_fact, view):
     ]
 
 
+def test_a_view_that_cant_be_made_is_not_remembered(empty_fact):
+    with pytest.raises(PySparkException):
+        empty_fact.publish("no_such_database.facts")
+    assert empty_fact.table.current().marks == {}
+
+
 @pytest.mark.parametrize("late_time", [LOAD_TIMES[0], LOAD_TIMES[2]])
 def test_a_backfill_gives_the_history_of_loads_in_order(spark, empty_fact, late_time):
     sales = [row for row in SALES if row["loaded_at"] != late_time or row["dt"] != week(20)]

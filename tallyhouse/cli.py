@@ -124,7 +124,8 @@ def _monthly(spark: SparkSession, options: Namespace) -> None:
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
     """List the data folders that the latest table versions no longer need. Nothing is removed."""
-    for table in Warehouse(spark, options.warehouse).tables.values():
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in [*warehouse.tables.values(), warehouse.fact.archive_table, warehouse.monthly_totals.table]:
         for folder in table.unused_folders(options.keep_versions):
             print(folder)
 

@@ -150,7 +150,8 @@ def sales_dedup_latest(spark: SparkSession, data_dir: str, reject_folder: str |
     The latest load wins, then the greatest amount. ``rows_removed`` accounts for the key's other rows.
     """
     survivors, rejects = silver.deduplicate_sales(read_sales(spark, data_dir))
-    Table(spark, reject_folder or work_folder(spark, "rejected_sales"), schemas.SALES_LOADS).overwrite(rejects)
+    reject_table = Table(spark, reject_folder or work_folder(spark, "rejected_sales"), schemas.SALES_LOADS)
+    reject_table.overwrite(rejects.hint("rebalance"))
     return survivors
 
 

@@ -36,7 +36,7 @@ def landing_bad_line_quarantine(spark: SparkSession, data_dir: str, table_folder
     One row per failing field, ``not_a_number`` or ``overflow``, so that a sender can mend all of them at once.
     """
     table = Table(spark, table_folder or work_folder(spark, "quarantine"), QUARANTINE)
-    return table.overwrite(landed_files.failing_fields(read_landing_lines(spark, data_dir))).read()
+    return table.overwrite(landed_files.failing_fields(read_landing_lines(spark, data_dir)).hint("rebalance")).read()
 
 
 def landing_silent_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ class FactStream(TableStream):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         has_key = all_present(SALES_KEY)
-        append_once(self.rejects, batch.where(~has_key), batch_id)
+        append_once(self.rejects, batch.where(~has_key).hint("rebalance"), batch_id)
         if lacks_batch(self.fact.table.current(), batch_id):
             loads = Loads(batch.where(has_key), self.economics, self.stores)
             self.fact.merge(FactBatch.of_loads(loads), batch_id=batch_id)

@@ -37,7 +37,7 @@ def lookup(
 
 
 def join_calendar(facts: DataFrame, per_date: DataFrame, key: str = "dt", how: str = "inner") -> DataFrame:
-    """Join to a table with one row per date. The calendar bounds its size, so it is always broadcast."""
+    """Join to a table with one row per date or run. Only time makes it grow, so it is always broadcast."""
     return facts.join(F.broadcast(per_date), key, how)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.functions.series import WEEK
 from tallyhouse.operators.dedup import collapse_per_load
-from tallyhouse.operators.joins import join_calendar, lookup
+from tallyhouse.operators.joins import join_calendar
 from tallyhouse.operators.totals import stack
 from tallyhouse.plans.current import current_sales
 from tallyhouse.schemas import SALES_KEY, SERIES_KEY, STORE_KEY
@@ -47,7 +47,7 @@ def delivery_gaps(loads: Loads) -> DataFrame:
         "economics_behind": sold.isNotNull() & (measured.isNull() | (F.datediff(sold, measured) >= WEEK)),
     }
     found = F.explode(F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items()))))
-    return lookup(stores, newest, ["loaded_at"], salt_by=STORE_KEY).select(*key, found.alias("problem"), sold, measured)
+    return join_calendar(stores, newest, "loaded_at").select(*key, found.alias("problem"), sold, measured)
 
 
 def off_calendar_sales(sales: DataFrame, week_ends_on: int = WEEK_ENDS_ON) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.money import total
 from tallyhouse.functions.parsing import HOLIDAY_TEXT, REGULAR_TEXT, has_digits_beyond
 from tallyhouse.functions.rows import all_present, one_row_each, record
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_calendar
 from tallyhouse.operators.totals import sum_counters
 from tallyhouse.schemas import SALES_KEY
 from tallyhouse.sources.landing import LAYOUTS, SALES_FILE, FileLayout, field_text, is_data_line
@@ -114,10 +114,10 @@ def refused_backlog(lines: DataFrame) -> DataFrame:
     One bad line refuses a whole upload. Its other keys are ``missing`` if no accepted upload holds them, and
     ``outdated`` if the last accepted one gave another amount. ``sales_change`` is what loading them would add.
     """
-    verdicts = validate_uploads(lines).select("uploaded_at", "upload_accepted").distinct()
+    verdict_per_upload = validate_uploads(lines).select("uploaded_at", "upload_accepted").distinct()
     report = F.struct("uploaded_at", "weekly_sales")
     keys = (
-        lookup(sound_sales(lines), verdicts, ["uploaded_at"], how="inner", salt_by=SALES_KEY)
+        join_calendar(sound_sales(lines), verdict_per_upload, "uploaded_at")
         .groupBy(*SALES_KEY)
         .agg(F.max(report).alias("sent"), F.max(F.when(F.col("upload_accepted"), report)).alias("loaded"))
     )

@@ -16,6 +16,7 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.schemas import conform
@@ -27,6 +28,8 @@ Staged = dict[str, str]
 Commit = Callable[[], object]
 
 UNPARTITIONED = "all"
+BUNDLED = "bundled"
+APPENDS_PER_BUNDLE = 100
 
 
 class ConcurrentWrite(RuntimeError):
@@ -141,6 +144,13 @@ class TableVersion:
             raise ConcurrentWrite(f"{self.table.path} is no longer at version {self.number}") from error
         return TableVersion(self.table, self.number + 1, **content)
 
+    def append(self, rows: DataFrame, *, appends_per_bundle: int = APPENDS_PER_BUNDLE, **marks: Any) -> TableVersion:
+        """Add rows to an unpartitioned table. Small appends are bundled now and then, which rewrites each row once."""
+        if len(self.folders([UNPARTITIONED])) + 1 < appends_per_bundle:
+            return self.commit(self.table.stage(rows), **marks)
+        recent = self.read([UNPARTITIONED]).union(conform(rows, self.table.schema))
+        return self.commit(self.table.stage(recent, F.lit(BUNDLED)), drop=[UNPARTITIONED], **marks)
+
     def replace(self, staged: Staged, **marks: Any) -> TableVersion:
         """Make the staged rows the whole table."""
         return self.commit(staged, drop=self.partitions, **marks)

@@ -39,7 +39,7 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append the rows of a micro-batch, unless an attempt before a restart has done so."""
     version = table.current()
     if lacks_batch(version, batch_id):
-        version.commit(table.stage(rows), batch_id=batch_id)
+        version.append(rows, batch_id=batch_id)
 
 
 class TableStream(ABC):

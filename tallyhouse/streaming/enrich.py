@@ -73,8 +73,8 @@ class EnrichedSalesStream(TableStream):
         matched = F.col("new_economics").isNotNull()
         is_due = F.when(matched, F.col("new_sales") | F.col("new_economics")).otherwise(_up_to(closed_through))
         version = self.output.current()
-        version.commit(
-            self.output.stage(joined.where(is_due).withColumn("matched", matched)),
+        version.append(
+            joined.where(is_due).withColumn("matched", matched),
             batch_id=version.marks.get("batch_id", -1) if batch_id is None else batch_id,
             closed_through=closed_through.isoformat(),
         )

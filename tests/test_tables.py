@@ -62,6 +62,14 @@ def test_partitions_are_replaced_singly_and_what_they_replace_is_listed_as_unuse
     assert table.unused_folders() == [f"{table.path}/{first.partitions['1'][0]}"]
 
 
+def test_appends_are_bundled_without_losing_a_row(spark, table):
+    for number in range(7):
+        table.current().append(ids(spark, number), appends_per_bundle=3)
+
+    assert rows_of(table.read()) == [(number,) for number in range(7)]
+    assert len(table.current().folders()) == 3
+
+
 def test_rows_of_another_type_are_refused_rather_than_cast(spark, table):
     with pytest.raises(SchemaMismatch, match="store_id should be bigint but is string"):
         table.overwrite(spark.sql("SELECT '1' AS store_id"))

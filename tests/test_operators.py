@@ -46,6 +46,18 @@ def test_a_salted_lookup_spreads_the_hot_key(large_scale_spark):
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_adaptive_execution_splits_identical_rows_even_against_a_table_just_aggregated(large_scale_spark):
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        large_scale_spark.conf.set(f"spark.sql.adaptive.{setting}", "1k")
+    facts = large_scale_spark.range(0, 1_000_000, numPartitions=8).selectExpr("if(id < 50, id, 0) AS key")
+    joined = lookup(facts, labels(large_scale_spark).groupBy("key").count(), ["key"])
+
+    sizes = [rows for _, rows in joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()]
+
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_few_keys_spare_the_other_rows_without_a_shuffle_and_many_spare_none(spark):
     stored, keys = skewed(spark), spark.range(10)
     affected, spared = split_by_keys(stored, keys, key_count=10)

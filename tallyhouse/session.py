@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,6 +57,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).new_scratch_folder(purpose).path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder inside the shared folder that lasts until the block ends."""
+    with Folder(spark, shared_folder(spark)).temporary_folder(purpose) as folder:
+        yield folder.path
+
+
 def materialized(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and read them from there.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,12 @@ class Folder:
         self._system.mkdirs(self._entry(name))
         self._system.deleteOnExit(self._entry(name))
         return Folder(self.spark, f"{self.path}/{name}")
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Folder]:
+        """Make a subfolder with a unique name; it, and nothing else, is removed when the block ends."""
+        made = self.new_scratch_folder(prefix)
+        try:
+            yield made
+        finally:
+            self._system.delete(made._entry(), True)

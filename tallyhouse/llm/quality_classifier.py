@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ BLOCK_BYTES = 1 << 18
 
 STEPS = 400
 LEARNING_RATE = 0.2
-PENALTY = 1e-4
+PENALTY = 1e-5
 PRIOR_RISK = 0.1
 
 FEATURES = pa.schema({"features": pa.binary()})
@@ -127,30 +128,32 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The weights that minimise the non-negative positive-unlabelled risk under the logistic loss.
+    """The weights that minimise the non-negative positive-unlabelled risk.
 
-    While the estimated risk of bad text is negative, which only overfitting can make it, the steps raise it instead.
+    The convex logistic loss finds the region. The sigmoid loss then settles the boundary: it is bounded, so a slightly
+    wrong prior can't outweigh the bad texts. While the estimated risk of bad text is negative, which only overfitting
+    can make it, the steps raise it instead.
     """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
+    def gradient(loss: Callable, slope: Callable, weights: np.ndarray) -> np.ndarray:
         trusted, mixed = positive @ weights, unlabelled @ weights
-        risk_of_bad = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, trusted).mean()
-        from_unlabelled = sigmoid(mixed) @ unlabelled / len(unlabelled)
-        if risk_of_bad < 0:
-            return prior * sigmoid(trusted) @ positive / len(positive) - from_unlabelled
-        return from_unlabelled - prior * mean_positive
+        of_bad = slope(mixed) @ unlabelled / len(unlabelled) - prior * slope(trusted) @ positive / len(positive)
+        if loss(mixed).mean() < prior * loss(trusted).mean():
+            return -of_bad
+        return of_bad - prior * slope(-trusted) @ positive / len(positive)
 
-    mean_positive = positive.mean(axis=0)
-    return _descend(gradient, positive.shape[1])
+    rough = _descend(partial(gradient, partial(np.logaddexp, 0), sigmoid), np.zeros(positive.shape[1]))
+    return _descend(partial(gradient, sigmoid, lambda logits: sigmoid(logits) * sigmoid(-logits)), rough)
 
 
 def _logistic_regression(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return _descend(lambda weights: (sigmoid(rows @ weights) - labels) @ rows / len(rows), rows.shape[1])
+    return _descend(lambda weights: (sigmoid(rows @ weights) - labels) @ rows / len(rows), np.zeros(rows.shape[1]))
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
     """Adam on the whole sample, with a ridge penalty and a step that shrinks to nothing."""
-    weights, mean, square = (np.zeros(size, np.float32) for _ in range(3))
+    weights = start.astype(np.float32)
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
         slope = gradient(weights) + PENALTY * weights
         mean += 0.1 * (slope - mean)

@@ -87,7 +87,7 @@ def test_the_classifier_learns_bad_text_from_no_bad_label(spark, mixed_rows):
 def test_the_estimated_risk_of_bad_text_does_not_go_negative():
     positive, unlabelled = np.random.default_rng(0).normal(size=(2, 30, 200)).astype(np.float32)
     weights = minimise_risk(positive, unlabelled, 0.6)
-    assert np.logaddexp(0, unlabelled @ weights).mean() - 0.6 * np.logaddexp(0, positive @ weights).mean() > -0.05
+    assert sigmoid(unlabelled @ weights).mean() - 0.6 * sigmoid(positive @ weights).mean() > -0.05
 
 
 def test_odd_rows_get_scores(spark):

@@ -40,7 +40,8 @@ def markdown_uplift(amounts: DataFrame, economics: DataFrame, stores: DataFrame)
     A series' week-on-week change in log sales is set against its store's change in spend per square foot. Taking
     changes removes whatever is lasting about a store, such as its size. Comparing stores within the same department
     and week removes whatever they share, such as holidays and seasons. The estimate is causal to the extent that
-    stores don't time markdowns to their own local demand.
+    stores don't time markdowns to their own local demand. A null markdown is unreported, not zero: only the kinds of
+    markdown that both weeks report are compared, and a pair of weeks without any is left out.
 
     ``effect`` is the change in log sales per currency unit and square foot, with a ``standard_error`` clustered by
     store. ``extra_sales`` is the part of ``sales`` that it attributes to the ``markdown_spend`` of these store weeks.
@@ -81,16 +82,23 @@ def markdown_uplift(amounts: DataFrame, economics: DataFrame, stores: DataFrame)
 
 def _weekly_changes(amounts: DataFrame, economics: DataFrame, stores: DataFrame) -> DataFrame:
     sizes = stores.where(F.col("store_size") > 0).select(*STORE_KEY, "store_size")
+    per_square_foot = F.array(*(F.col(name).cast("double") / F.col("store_size") for name in MARKDOWNS))
     spend = lookup(economics, sizes, STORE_KEY, how="inner").select(
-        *ECONOMICS_KEY, _markdown_spend().alias("spend"), (_markdown_spend() / F.col("store_size")).alias("intensity")
+        *ECONOMICS_KEY,
+        _markdown_spend().alias("spend"),
+        (_markdown_spend() / F.col("store_size")).alias("intensity"),
+        per_square_foot.alias("kinds"),
     )
     sold = amounts.select(*SALES_KEY, F.col("weekly_sales").cast("double").alias("sales")).where(F.col("sales") > 0)
     weeks = lookup(sold, spend, ECONOMICS_KEY, how="inner").withColumn(
-        "before", days_earlier(F.struct("sales", "intensity"), WEEK, SERIES_KEY)
+        "before", days_earlier(F.struct("sales", "kinds"), WEEK, SERIES_KEY)
     )
+    steps = [F.col("kinds")[kind] - F.col("before.kinds")[kind] for kind in range(len(MARKDOWNS))]
+    comparable = F.coalesce(*steps).isNotNull()
     log_change = F.log(F.col("sales") / F.col("before.sales"))
     clipped = F.when(F.abs(log_change) > MAX_LOG_CHANGE, F.signum(log_change) * MAX_LOG_CHANGE).otherwise(log_change)
-    return weeks.withColumns({"dx": F.col("intensity") - F.col("before.intensity"), "dy": clipped}).drop("before")
+    changes = {"dx": F.when(comparable, add_up(map(F.zeroifnull, steps))), "dy": F.when(comparable, clipped)}
+    return weeks.withColumns(changes).drop("before", "kinds")
 
 
 def _markdown_spend() -> Column:

@@ -107,6 +107,6 @@ def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every store five others with a similar department mix.
 
-    One row per store and peer. In a large chain the search is approximate, but each ``similarity`` is exact.
+    One row per store and peer. The search is approximate and checks itself on a sample; each ``similarity`` is exact.
     """
     return peers.find_peers(Current(spark, data_dir).amounts)

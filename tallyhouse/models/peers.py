@@ -1,17 +1,20 @@
 """For every store, the stores with the most similar mix of departments.
 
 Comparing all stores is quadratic, so the chain is carved into overlapping cells: each store joins the cells of its
-few nearest *leaders*, which are stores drawn at random, and a crowded cell is carved again. Within a cell of bounded
-size one matrix product finds the nearest stores. Those candidates are then scored exactly, by joins.
+few nearest *leaders*, which are stores drawn at random, and a crowded cell is carved again until none is. Within a cell
+one matrix product finds the nearest stores, which are then scored exactly. The carving is repeated with new leaders
+until a random sample of stores, whose true peers are known from a pass over all stores, has nearly all of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -20,34 +23,39 @@ from tallyhouse.session import materialized
 
 PEERS = 5
 CELL_SIZE = 2048
-MAX_LEADERS = 1000
-# How many cells a store joins at each depth of carving.
-FAN_OUTS = (6, 3, 1, 1, 1)
-# The search folds department ids into this many slots, which bounds a store's vector. Scoring doesn't fold.
-SEARCH_SLOTS = 65_521
-SLOTS_PER_PRODUCT = 1024
+BRANCHES = 1000
+# How many cells a store joins at the first depths of carving; further down it joins one.
+FAN_OUTS = (6, 3)
+# The search ends when this share of the sampled stores' peers is within the tolerance of the true one at its rank.
+SAMPLED_STORES = 500
+SHARE_FOUND = 0.97
+TOLERANCE = 0.001
+DEPARTMENTS_PER_PRODUCT = 1024
+
+PAIRS = "store_id bigint, peer_store_id bigint, similarity double"
 
 
 def find_peers(amounts: DataFrame, peers: int = PEERS, cell_size: int = CELL_SIZE) -> DataFrame:
     """Per store, ``peers`` others by descending cosine similarity, or all that share a department if fewer."""
     weights = _unit_weights(amounts)
-    nearby = (
-        _cells(weights, cell_size)
-        .groupBy("cell", "chunk")
-        .applyInArrow(lambda cell: _nearest_in_cell(cell, peers), "store_id bigint, peer_store_id bigint")
-    )
-    found = materialized(_score(nearby, weights))
-    served = found.groupBy(*STORE_KEY).count().where(F.col("count") >= peers)
-    topped_up = _score(_strongest_sharers(weights.join(served, STORE_KEY, "left_anti"), weights, peers), weights)
-
-    place = F.row_number().over(Window.partitionBy(*STORE_KEY).orderBy(F.desc("similarity"), "peer_store_id"))
-    return (
-        found.unionByName(topped_up)
-        .groupBy(*STORE_KEY, "peer_store_id")
-        .agg(F.max("similarity").alias("similarity"))
-        .select(*STORE_KEY, place.alias("peer_rank"), "peer_store_id", "similarity")
-        .where(F.col("peer_rank") <= peers)
-    )
+    vectors = weights.groupBy(*STORE_KEY).agg(F.collect_list(F.struct("dept_id", "weight")).alias("vector"))
+    chain_cell = _in_chunks(vectors.withColumn("cell", F.lit(0).cast("bigint")), cell_size)
+    sampled = _meet_leaders(chain_cell, F.lit(SAMPLED_STORES), partial(_nearest, peers=peers), PAIRS)
+    truth = materialized(_ranked(sampled, peers).selectExpr(*STORE_KEY, "peer_rank", "similarity AS best"))
+
+    def nearest_in_cell(cell: pa.Table) -> pa.Table:
+        return _nearest(cell, cell, peers)
+
+    earlier = []
+    for attempt in count(1):
+        cells = _cells(chain_cell.withColumn("cell", F.lit(attempt).cast("bigint")), cell_size)
+        nearby = cells.groupBy("cell").applyInArrow(nearest_in_cell, PAIRS)
+        found = _topped_up(materialized(_ranked(reduce(DataFrame.union, earlier, nearby), peers)), weights, peers)
+        is_near = F.col("similarity") >= F.col("best") - TOLERANCE
+        near, asked = truth.join(found, [*STORE_KEY, "peer_rank"], "left").agg(F.count_if(is_near), F.count("*")).first()
+        if near >= SHARE_FOUND * asked:
+            return found
+        earlier = [found.drop("peer_rank")]
 
 
 def _unit_weights(amounts: DataFrame) -> DataFrame:
@@ -61,54 +69,68 @@ def _unit_weights(amounts: DataFrame) -> DataFrame:
     return materialized(scaled.select(*SERIES_KEY, (sold / F.col("length")).alias("weight")))
 
 
-def _cells(weights: DataFrame, cell_size: int) -> DataFrame:
-    """One row per store and cell, with its ``vector``. A cell and ``chunk`` hold about ``cell_size`` stores at most."""
-    slots = weights.groupBy(*STORE_KEY, F.pmod("dept_id", F.lit(SEARCH_SLOTS)).alias("slot"))
-    members = (
-        slots.agg(F.sum("weight").alias("weight"))
-        .groupBy(*STORE_KEY)
-        .agg(F.collect_list(F.struct("slot", "weight")).alias("vector"), F.lit(0).cast("bigint").alias("cell"))
+def _ranked(pairs: DataFrame, peers: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*STORE_KEY).orderBy(F.desc("similarity"), "peer_store_id"))
+    return (
+        pairs.groupBy(*STORE_KEY, "peer_store_id")
+        .agg(F.max("similarity").alias("similarity"))
+        .select(*STORE_KEY, place.alias("peer_rank"), "peer_store_id", "similarity")
+        .where(F.col("peer_rank") <= peers)
     )
-    chunks = F.ceil(F.col("count") / cell_size)
+
+
+def _in_chunks(members: DataFrame, cell_size: int) -> DataFrame:
+    """Add the ``size`` of each store's cell, and deal the cell into ``chunks`` that a task can hold."""
+    members, chunks = materialized(members), F.ceil(F.col("size") / cell_size)
+    sized = lookup(members, members.groupBy("cell").agg(F.count("*").alias("size")), ["cell"], salt_by=STORE_KEY)
+    return sized.withColumns({"chunks": chunks, "chunk": F.pmod(F.xxhash64(*STORE_KEY), chunks)})
+
+
+def _cells(crowded: DataFrame, cell_size: int) -> DataFrame:
+    """One row per store and cell, with its ``vector``. No cell has more than ``cell_size`` stores.
+
+    A carving aims at cells of a quarter of that size. It cuts a cell into ``BRANCHES`` at most, so a very large
+    one takes several carvings to get there.
+    """
     finished = []
-    for fan_out in (*FAN_OUTS, None):
-        members = materialized(members)
-        sizes = members.groupBy("cell").count()
-        sized = lookup(members, sizes, ["cell"], salt_by=STORE_KEY).withColumns(
-            {"chunks": chunks, "chunk": F.pmod(F.xxhash64(*STORE_KEY), chunks)}
-        )
-        if fan_out is None or sizes.where(chunks > 1).isEmpty():
-            return reduce(DataFrame.unionByName, finished, sized)
-        finished.append(sized.where(chunks == 1))
-        members = _carve(sized.where(chunks > 1), fan_out)
-
-
-def _carve(crowded: DataFrame, fan_out: int) -> DataFrame:
-    """Draw enough leaders per cell for new cells a quarter of the largest size, and let each store join some."""
+    for fan_out in chain(FAN_OUTS, repeat(1)):
+        leaders = F.least(F.ceil(F.col("size") * fan_out * 4 / cell_size), F.lit(BRANCHES))
+        joining = partial(_join_leaders, fan_out=fan_out)
+        joined = _meet_leaders(crowded, leaders, joining, "cell bigint, store_id bigint, leader bigint")
+        carved = joined.join(crowded, ["cell", *STORE_KEY])
+        sized = _in_chunks(carved.select(*STORE_KEY, "vector", F.xxhash64("cell", "leader").alias("cell")), cell_size)
+        finished.append(sized.where("chunks = 1"))
+        crowded = sized.where("chunks > 1")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, finished)
+
+
+def _meet_leaders(
+    members: DataFrame, per_cell: Column, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Draw leaders from each cell and apply ``compare(leaders, stores)`` to each of its chunks."""
     draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("cell", *STORE_KEY)))
-    leaders = (
-        crowded.withColumn("draw", draw)
-        .where((F.col("draw") <= MAX_LEADERS) & (F.col("draw") <= F.col("chunks") * fan_out * 4))
-        .selectExpr(
-            "cell AS led_cell",
-            "explode(sequence(0, chunks - 1)) AS led_chunk",
-            "store_id AS leader",
-            "vector AS leader_vector",
-        )
-    )
-    members = crowded.select("cell", "chunk", *STORE_KEY, "vector")
-    joined = (
-        members.groupBy("cell", "chunk")
-        .cogroup(leaders.groupBy("led_cell", "led_chunk"))
-        .applyInArrow(
-            lambda stores, offered: _join_leaders(stores, offered, fan_out),
-            "cell bigint, store_id bigint, leader bigint",
-        )
-    )
-    return joined.join(members, ["cell", *STORE_KEY]).select(
-        *STORE_KEY, "vector", F.xxhash64("cell", "leader").alias("cell")
+    # The constant bound lets Spark drop all other stores before the window's shuffle.
+    drawn = members.withColumn("draw", draw).where((F.col("draw") <= BRANCHES) & (F.col("draw") <= per_cell))
+    leaders = drawn.selectExpr(
+        "cell AS led_cell",
+        "explode(sequence(0, chunks - 1)) AS led_chunk",
+        "store_id AS leader",
+        "vector AS leader_vector",
     )
 
+    def meet(stores: pa.Table, offered: pa.Table) -> pa.Table:
+        return compare(offered.rename_columns(stores.column_names), stores)
+
+    chunks = members.select("cell", "chunk", *STORE_KEY, "vector").groupBy("cell", "chunk")
+    return chunks.cogroup(leaders.groupBy("led_cell", "led_chunk")).applyInArrow(meet, schema)
+
+
+def _topped_up(found: DataFrame, weights: DataFrame, peers: int) -> DataFrame:
+    lacking = weights.join(found.where(F.col("peer_rank") == peers), STORE_KEY, "left_anti")
+    further = _score(_strongest_sharers(lacking, weights, peers), weights)
+    return materialized(_ranked(found.drop("peer_rank").unionByName(further), peers))
+
 
 def _strongest_sharers(lacking: DataFrame, weights: DataFrame, peers: int) -> DataFrame:
     """Pair stores with the few strongest stores of each of their departments.
@@ -130,48 +152,52 @@ def _score(candidates: DataFrame, weights: DataFrame) -> DataFrame:
     return products.groupBy(*pair).agg(F.sum(F.col("weight") * F.col("peer_weight")).alias("similarity"))
 
 
-def _join_leaders(stores: pa.Table, leaders: pa.Table, fan_out: int) -> pa.Table:
-    stores, leaders = stores.sort_by("store_id"), leaders.sort_by("leader")
-    similarity = _cosines(stores["vector"], leaders["leader_vector"])
+def _join_leaders(leaders: pa.Table, stores: pa.Table, fan_out: int) -> pa.Table:
+    stores, leaders = stores.sort_by("store_id"), leaders.sort_by("store_id")
+    similarity = _cosines(stores["vector"], leaders["vector"])
+    if fan_out == 1:
+        # A leader that is near to everyone would take the whole cell again.
+        similarity -= similarity.mean(axis=0)
     # A trace of noise spreads stores with the same mix over equally near leaders, so that their cell splits too.
     similarity += np.random.default_rng(0).random(similarity.shape) * 1e-9
     store, leader = _best_per_row(similarity, fan_out)
-    return stores.select(["cell", "store_id"]).take(store).append_column("leader", leaders["leader"].take(leader))
+    return stores.select(["cell", "store_id"]).take(store).append_column("leader", leaders["store_id"].take(leader))
 
 
-def _nearest_in_cell(cell: pa.Table, peers: int) -> pa.Table:
-    cell = cell.sort_by("store_id")
-    similarity = _cosines(cell["vector"], cell["vector"])
-    np.fill_diagonal(similarity, 0)
+def _nearest(stores: pa.Table, others: pa.Table, peers: int) -> pa.Table:
+    others = others.sort_by("store_id")
+    ids, other_ids = stores["store_id"].to_numpy(), others["store_id"].to_numpy()
+    similarity = _cosines(stores["vector"], others["vector"])
+    similarity[ids[:, None] == other_ids] = 0
     store, peer = _best_per_row(similarity, peers)
-    alike, ids = similarity[store, peer] > 0, cell["store_id"]
-    return pa.table({"store_id": ids.take(store[alike]), "peer_store_id": ids.take(peer[alike])})
+    pairs = pa.table({"store_id": ids[store], "peer_store_id": other_ids[peer], "similarity": similarity[store, peer]})
+    return pairs.filter(similarity[store, peer] > 0)
 
 
-def _best_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    count = min(count, scores.shape[1])
-    return np.repeat(np.arange(len(scores)), count), np.argpartition(-scores, count - 1, axis=1)[:, :count].ravel()
+def _best_per_row(scores: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    best = min(wanted, scores.shape[1])
+    return np.repeat(np.arange(len(scores)), best), np.argpartition(-scores, best - 1, axis=1)[:, :best].ravel()
 
 
 def _cosines(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """All dot products of two lists of sparse vectors, made dense only a band of common slots at a time."""
+    """All dot products of two lists of sparse vectors, made dense only a band of common departments at a time."""
     left_entries, right_entries = _entries(left), _entries(right)
     common = np.intersect1d(left_entries[1], right_entries[1])
     products = np.zeros((len(left), len(right)))
-    for start in range(0, len(common), SLOTS_PER_PRODUCT):
-        dense = partial(_dense, common[start : start + SLOTS_PER_PRODUCT])
+    for start in range(0, len(common), DEPARTMENTS_PER_PRODUCT):
+        dense = partial(_dense, common[start : start + DEPARTMENTS_PER_PRODUCT])
         products += dense(len(left), *left_entries) @ dense(len(right), *right_entries).T
     return products
 
 
 def _entries(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lists = vectors.combine_chunks()
-    slots, weights = lists.flatten().flatten()
-    return lists.value_parent_indices().to_numpy(), slots.to_numpy(), weights.to_numpy()
+    departments, weights = lists.flatten().flatten()
+    return lists.value_parent_indices().to_numpy(), departments.to_numpy(), weights.to_numpy()
 
 
-def _dense(band: np.ndarray, height: int, rows: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    inside = np.isin(slots, band)
+def _dense(band: np.ndarray, height: int, rows: np.ndarray, departments: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    inside = np.isin(departments, band)
     matrix = np.zeros((height, len(band)))
-    matrix[rows[inside], np.searchsorted(band, slots[inside])] = weights[inside]
+    matrix[rows[inside], np.searchsorted(band, departments[inside])] = weights[inside]
     return matrix

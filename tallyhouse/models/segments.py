@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallyhouse.session import materialized
 
 MONTHS = 12
 SEGMENTS = 4
-MAX_STEPS = 100
+MAX_STEPS = 1000
 # The search ends when no more than this share of stores has a nearer segment than its own.
 SETTLED_SHARE = 0.01
 SAME_PROFILE_WITHIN = 1e-12
@@ -21,6 +23,10 @@ SAME_PROFILE_WITHIN = 1e-12
 Centres = dict[int, list[float]]
 
 
+class Unsettled(RuntimeError):
+    """The segments were still moving after all the steps allowed."""
+
+
 def seasonal_profiles(amounts: DataFrame) -> DataFrame:
     """Per store with positive sales, each month's mean weekly total relative to its overall mean; 1 if none."""
     monthly = [mean(F.when(F.month("dt") == month + 1, F.col("total_sales"))) for month in range(MONTHS)]
@@ -34,17 +40,20 @@ def seasonal_profiles(amounts: DataFrame) -> DataFrame:
     return means.select(*STORE_KEY, profile.alias("profile"))
 
 
-def segment_stores(profiles: DataFrame) -> DataFrame:
+def segment_stores(profiles: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """Cluster profiles into four segments by k-means, with each store's distance to its segment's mean.
 
     It starts from the quarter of each store's best month, and every step only tightens the segments, so the result
     is repeatable and never worse than that rule of thumb. A step is one aggregation that returns four means.
+    Segments that haven't settled within ``max_steps`` are never returned: :class:`Unsettled` is raised.
     """
     profiles = materialized(profiles)
     best_month = F.array_position("profile", F.array_max("profile")) - 1
     segment = F.floor(best_month / (MONTHS // SEGMENTS)).cast("int")
     centres, _ = _means(profiles, segment, segment)
-    for _ in range(MAX_STEPS if centres else 0):
+    for step in count() if centres else ():
+        if step == max_steps:
+            raise Unsettled(f"the store segments haven't settled in {max_steps} steps")
         seeds = _with_empty_segment_seeded(profiles, centres)
         nearest = F.array_min(_distances(seeds)).segment
         new_centres, moved_share = _means(profiles, nearest, segment)

@@ -104,8 +104,9 @@ def test_the_sales_index_equals_alternating_means(spark, odd_dir):
     assert found.series_count.to_dict() == rows.groupby("dt").size().to_dict()
 
 
-def test_a_planted_markdown_effect_is_found_although_markdowns_follow_the_season(spark):
-    draw, effect = np.random.default_rng(3), 2.0
+@pytest.mark.parametrize("unreported", [0, 0.2])
+def test_a_planted_markdown_effect_is_found_although_markdowns_follow_the_season(spark, unreported):
+    draw, gaps, effect = np.random.default_rng(3), np.random.default_rng(5), 2.0
     sales, conditions, stores = [sale(1, 2, week(0), 5), sale(1, 2, week(1), -5), sale(99, 1, week(0), 5)], [], []
     for store in range(1, 31):
         size = 10_000 * store
@@ -113,7 +114,8 @@ def test_a_planted_markdown_effect_is_found_although_markdowns_follow_the_season
         for number in range(40):
             season = 1 + math.sin(number)
             intensity = 0.05 * season + draw.uniform(0, 0.05)
-            conditions.append(economy(store, week(number), markdown2=intensity * size))
+            reported = None if gaps.random() < unreported else intensity * size
+            conditions.append(economy(store, week(number), markdown2=reported))
             amount = size * math.exp(0.3 * season + effect * intensity + draw.normal(0, 0.02))
             sales.append(sale(store, 1, week(number), amount))
     loads = loads_of(spark, sales, conditions, stores)
@@ -148,10 +150,18 @@ def test_four_distinct_profiles_fill_four_segments_even_if_they_peak_together(sp
     assert rows_of(segments.segment_stores(profiles), "segment", "distance") == [(n // 2, 0) for n in range(8)]
 
 
-@pytest.mark.parametrize("cell_size, share_found", [(peers.CELL_SIZE, 1.0), (100, 0.95)])
-def test_peers_are_nearly_always_the_most_similar_stores(spark, cell_size, share_found):
+def test_unsettled_segments_are_never_returned(spark):
+    profiles = spark.range(8).selectExpr("id AS store_id", "array(2d + id) || array_repeat(1d, 11) AS profile")
+    with pytest.raises(segments.Unsettled):
+        segments.segment_stores(profiles, max_steps=1)
+
+
+@pytest.mark.parametrize(
+    "stores, cell_size, share_found", [(400, peers.CELL_SIZE, 1.0), (400, 100, 0.95), (5000, peers.CELL_SIZE, 0.95)]
+)
+def test_peers_are_nearly_always_the_most_similar_stores(spark, stores, cell_size, share_found):
     draw = np.random.default_rng(4)
-    mix = np.round(draw.lognormal(3, 1, (400, 12)) * (draw.random((400, 12)) < 0.5), 2)
+    mix = np.round(draw.lognormal(3, 1, (stores, 12)) * (draw.random((stores, 12)) < 0.5), 2)
     mix[:130] = mix[0]
     mix[:, 10:] = mix[-4:] = 0
     mix[-4:-2, 10], mix[-2, 11], mix[-1, 0] = 5, 5, -5

@@ -76,7 +76,7 @@ def _check(spark: SparkSession, options: Namespace) -> int:
 def _preview(spark: SparkSession, options: Namespace) -> None:
     """Say what the sound lines of an upload would do to current sales, without loading them."""
     now = moment(datetime.now(UTC))
-    sent = SALES_FILE.read(spark.read, options.landing).where(~SALES_FILE.is_bad)
+    sent = SALES_FILE.read(spark, options.landing).where(~SALES_FILE.is_bad)
     held = as_amount_versions(Warehouse(spark, options.warehouse).fact.read()).where("valid_to IS NULL")
     _deliver(upload_impact(sent.withColumn("loaded_at", now), held.withColumn("loaded_at", now)), options)
 

@@ -15,11 +15,9 @@ _SIGN = r"\A *+[+-]?"
 _DIGITS = r"(?:\d++\.?\d*+|\.\d++)"
 _END = r" *+\z"
 _NUMBER = rf"{_SIGN}{_DIGITS}(?:[eE][+-]?\d++)?{_END}"
-
-# Casting 1e-999999999 would compute a power of ten with a billion digits, so only exponents of up to five digits
-# are cast. Beyond them a number either overflows or, like any zero, vanishes.
-_CASTABLE_NUMBER = rf"{_SIGN}(?![0.]++[eE]){_DIGITS}(?:[eE][+-]?0*\d{{1,5}})?{_END}"
-_VANISHING_NUMBER = rf"{_SIGN}(?:{_DIGITS}[eE]-0*+\d{{6,}}|(?:0++\.?0*+|\.0++)[eE][+-]?\d++){_END}"
+_PLAIN_NUMBER = rf"{_SIGN}{_DIGITS}{_END}"
+_ZERO_MANTISSA = rf"{_SIGN}[0.]++[eE]"
+_MAX_PRECISION = 38
 
 _MONTH_DAY_YEAR = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 
@@ -39,7 +37,12 @@ def parse_number(text: Column, data_type: T.DataType) -> Column:
     # A whole number goes back to text once rounded: Spark 4.1 takes a decimal-to-integer try_cast for never null.
     rounded = text if isinstance(data_type, T.DecimalType) else text.try_cast("decimal(19,0)").cast("string")
     number, zero = rounded.try_cast(data_type), F.lit(0).cast(data_type)
-    return F.when(text.rlike(_CASTABLE_NUMBER), number).when(text.rlike(_VANISHING_NUMBER), zero)
+    # Casting 1e-999999999 would compute a power of ten with a billion digits. An exponent that moves every digit of the
+    # text out of any decimal's range is decided by its sign instead.
+    reach = F.length(text) + _MAX_PRECISION
+    with_exponent = F.when(text.rlike(_ZERO_MANTISSA) | (_exponent(text) < -reach), zero)
+    with_exponent = with_exponent.when(_exponent(text) <= reach, number)
+    return F.when(text.rlike(_PLAIN_NUMBER), number).when(is_number(text), with_exponent)
 
 
 def has_digits_beyond(number_text: Column, scale: int) -> Column:
@@ -48,7 +51,7 @@ def has_digits_beyond(number_text: Column, scale: int) -> Column:
     digits = F.translate(mantissa, ".", "")
     significant = F.length(F.rtrim(digits, F.lit("0")))
     whole_digits = F.length(F.substring_index(mantissa, ".", 1))
-    exponent = F.coalesce(F.regexp_extract(number_text, r"[eE]([+-]?\d+)", 1).try_cast("double"), F.lit(0.0))
+    exponent = F.coalesce(_exponent(number_text), F.lit(0.0))
     shifted_beyond = (significant > 0) & (significant - whole_digits - exponent > scale)
     has_exponent = number_text.contains("e") | number_text.contains("E")
     return F.when(has_exponent, shifted_beyond).otherwise(number_text.rlike(rf"\.\d{{{scale}}}0*+[1-9]"))
@@ -73,3 +76,7 @@ def parse_field(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.BooleanType):
         return parse_holiday(text)
     return without_null_tokens(text)
+
+
+def _exponent(number_text: Column) -> Column:
+    return F.regexp_extract(number_text, r"[eE]([+-]?\d+)", 1).try_cast("double")

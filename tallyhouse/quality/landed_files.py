@@ -92,7 +92,7 @@ def failing_fields(lines: DataFrame) -> DataFrame:
 def failing_fields_in_folder(spark: SparkSession, landing_folder: str) -> DataFrame:
     """Like :func:`failing_fields` for files that aren't archived yet; a line is shown as its ``fields``."""
     per_layout = [
-        layout.read(spark.read, landing_folder).select(
+        layout.read(spark, landing_folder).select(
             "file_path", F.inline(layout.failures), F.to_json("text").alias("fields")
         )
         for layout in LAYOUTS

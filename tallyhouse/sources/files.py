@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SKIPPED_BY_SPARK = re.compile(r"/(\.[^/]*|_(?!metadata|common_metadata)[^/=]*)$")
+_UNFINISHED = re.compile(r"/(_temporary|_spark_metadata|\.spark-staging[^/]*)(/|$)")
+
+
+def glob_literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
@@ -36,6 +45,32 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._entry()))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def qualified(self) -> str:
+        """The path with its file system, as any other application would find it."""
+        return self._system.makeQualified(self._entry()).toString()
+
+    def file_sizes(self, pattern: str) -> list[int]:
+        """The size of each file below the folder that matches a glob pattern."""
+        return [status.getLen() for status in self._matches(pattern)]
+
+    def with_hidden_folders(self) -> str:
+        """A glob pattern for the folder and for those below it that Spark would pass over for their names.
+
+        The folders in which Spark and Hadoop writers keep unfinished files stay hidden.
+        """
+        root, level, below = self.qualified(), "", [""]
+        while self._matches(f"{level}*"):
+            hidden = (status.getPath().toString() for status in self._matches(f"{level}[_.]*") if status.isDirectory())
+            below += filter(_SKIPPED_BY_SPARK.search, (path.removeprefix(root) for path in hidden))
+            level += "*/"
+        parent, _, name = root.rpartition("/")
+        # Hadoop takes off one level of escapes when it expands the braces.
+        choices = [glob_literal(glob_literal(name + path)) for path in below if not _UNFINISHED.search(path)]
+        return f"{glob_literal(parent)}/{{{','.join(choices)}}}" if choices[1:] else self.path
+
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._to_path(f"{glob_literal(self.path)}/{pattern}")) or []
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._entry(name))

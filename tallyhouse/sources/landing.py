@@ -7,21 +7,27 @@ ignored. A line is *bad* if a number column holds text that is no number or does
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse import schemas
 from tallyhouse.functions.parsing import is_number, parse_field, without_null_tokens
 from tallyhouse.functions.rows import any_of, record
 from tallyhouse.session import on_all_cores
+from tallyhouse.sources.files import Folder
 
-# The parser counts even the extra fields that it ignores, such as those of a long comment full of commas.
-CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "250000"}
+CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+FIELD = '(?:"(?:[^"]++|"")*+")?+[^,]*+'
+# By default a stream ignores a file that is a week older than the newest it has seen.
+ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -42,22 +48,29 @@ class FileLayout:
         name = re.escape(self.file_name)
         return rf"/({name}|file_name={name}/[^/]+)$"
 
-    def read(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-        """Parse the files of this kind below ``folder``, given ``spark.read`` or ``spark.readStream``.
+    def read(self, spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
+        """Parse the files of this kind below ``folder``, whatever its subfolders are called.
 
-        One row per data line: ``file_path``, the struct ``text`` of its fields and the typed columns.
+        One row per data line: ``file_path``, the struct ``text`` of its fields and the typed columns. Files are read as
+        text, because Spark's CSV reader takes the first line that isn't blank for the header and skips other blank ones.
         """
-        lines = reader.schema(self._text_schema).options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
-        own_lines = lines.csv(folder).where(F.col("_metadata.file_path").rlike(self._path_pattern))
-        return self._typed(own_lines.select("_metadata.file_path", F.struct(*self.schema.names).alias("text")))
+        reader = spark.readStream.option("maxFileAge", ANY_AGE) if streaming else spark.read
+        lines = (
+            reader.text(Folder(spark, folder).with_hidden_folders(), recursiveFileLookup=True)
+            .where(F.col("_metadata.file_path").rlike(self._path_pattern))
+            .selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
+        )
+        data_lines = lines.mapInArrow(_without_headers, lines.schema).where(F.col("line_text") != "")
+        return self._typed(data_lines).drop("file_block_start", "line_text")
 
     def parse_lines(self, lines: DataFrame) -> DataFrame:
         """Parse the data lines of this kind in the line archive, adding ``text`` and the typed columns."""
-        own_lines = on_all_cores(lines.where((F.col("file_name") == self.file_name) & is_data_line()))
-        return self._typed(own_lines.withColumn("text", F.from_csv("line_text", self._text_schema, CSV_DIALECT)))
+        return self._typed(on_all_cores(lines.where((F.col("file_name") == self.file_name) & is_data_line())))
 
     def _typed(self, lines: DataFrame) -> DataFrame:
-        return lines.select("*", *self._values)
+        """The parser has a limit on fields, even ignored ones, so a line is cut after its last declared field."""
+        declared = F.regexp_extract("line_text", rf"\A{FIELD}(?:,{FIELD}){{0,{len(self.schema) - 1}}}", 0)
+        return lines.withColumn("text", F.from_csv(declared, self._text_schema, CSV_DIALECT)).select("*", *self._values)
 
     @cached_property
     def _values(self) -> list[Column]:
@@ -87,7 +100,7 @@ LAYOUTS = (STORES_FILE, SALES_FILE, ECONOMICS_FILE)
 
 def list_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The path, size and time of every file that isn't empty below ``folder``. No file is opened."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    files = spark.read.load(Folder(spark, folder).with_hidden_folders(), "binaryFile", recursiveFileLookup=True)
     return files.selectExpr("path AS file_path", "length AS size_bytes", "modificationTime AS modified_at")
 
 
@@ -101,6 +114,19 @@ def field_text(column: str) -> Column:
     return without_null_tokens(F.col(f"text.{column}"))
 
 
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each file's first block. A task gets the lines of a block in order."""
+    opened = set()
+    for batch in batches:
+        in_first_block = np.flatnonzero(batch["file_block_start"].to_numpy() == 0)
+        files = pc.run_end_encode(batch["file_path"].take(in_first_block))
+        keep = np.ones(len(batch), bool)
+        for path, start in zip(files.values.to_pylist(), [0, *files.run_ends.to_pylist()]):
+            keep[in_first_block[start]] = path in opened
+            opened.add(path)
+        yield batch.filter(keep)
+
+
 def _fails(column: str) -> Column:
     return F.col(column).isNull() & field_text(column).isNotNull()
 

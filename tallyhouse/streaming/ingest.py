@@ -23,19 +23,14 @@ class LandingIngest:
 
     def __init__(self, spark: SparkSession, landing_root: str, folder: str, layout: FileLayout = SALES_FILE):
         self.spark = spark
+        self.landing_root = landing_root
         self.folder = folder
         self.layout = layout
-        self._lines = layout.read(spark.readStream, landing_root).select(
-            *layout.schema.names,
-            upload_time(F.col("file_path")).alias("uploaded_at"),
-            F.when(layout.is_bad, F.struct("file_path", "text", layout.failures.alias("failures"))).alias("bad_line"),
-            F.when(layout.is_bad, QUARANTINED).otherwise(LOADED).alias("outcome"),
-        )
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume loading."""
-        writer = self._lines.writeStream.format("parquet").partitionBy("outcome").option("path", f"{self.folder}/lines")
-        return start_query(writer, self.folder, every)
+        """Start or resume loading. A new folder whose name starts with ``_`` or ``.`` is found at the next start."""
+        writer = self._lines().writeStream.format("parquet").partitionBy("outcome")
+        return start_query(writer.option("path", f"{self.folder}/lines"), self.folder, every)
 
     def read(self) -> DataFrame:
         """The raw table: one typed row per data line that isn't bad."""
@@ -45,6 +40,15 @@ class LandingIngest:
         """One row per bad line with its file, the ``text`` of its fields and its ``failures``."""
         return self._stored(QUARANTINED).select("uploaded_at", "bad_line.*")
 
+    def _lines(self) -> DataFrame:
+        layout = self.layout
+        return layout.read(self.spark, self.landing_root, streaming=True).select(
+            *layout.schema.names,
+            upload_time(F.col("file_path")).alias("uploaded_at"),
+            F.when(layout.is_bad, F.struct("file_path", "text", layout.failures.alias("failures"))).alias("bad_line"),
+            F.when(layout.is_bad, QUARANTINED).otherwise(LOADED).alias("outcome"),
+        )
+
     def _stored(self, outcome: str) -> DataFrame:
-        lines = self.spark.read.schema(self._lines.schema).parquet(f"{self.folder}/lines")
+        lines = self.spark.read.schema(self._lines().schema).parquet(f"{self.folder}/lines")
         return lines.where(F.col("outcome") == outcome)

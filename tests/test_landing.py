@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.plans.bronze import BadLines, reload_raw_tables
+from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.landed_files import failing_fields_in_folder, list_files
 from tallyhouse.sources.archive import restore_uploads
 from tallyhouse.sources.landing import SALES_FILE, STORES_FILE, list_landed_files
+from tallyhouse.streaming.ingest import LandingIngest
 from tests.builders import archived_file, frame, land, load, money, rows_of
 
 
@@ -21,7 +24,7 @@ def test_fields_bind_by_position_in_a_file_from_a_spreadsheet(spark, tmp_path):
     (tmp_path / "stores.csv").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "old_stores.csv").write_text("header\nnot,loaded,at all\n")
 
-    stores = STORES_FILE.read(spark.read, str(tmp_path))
+    stores = STORES_FILE.read(spark, str(tmp_path))
 
     expected = [(1, 'A, "flagship"', 1000), (2, " b ", None), (3, None, None)]
     assert rows_of(stores, *STORES_FILE.schema.names) == expected
@@ -47,8 +50,50 @@ def test_a_bad_line_in_one_file_leaves_all_raw_tables_and_the_files_as_they_were
     ]
 
 
+@pytest.fixture
+def awkward_landing(tmp_path) -> Path:
+    files = {
+        "plain": "\n1,1,1/5/2024,1\n\n",
+        "_x": "\ufeff\n2,1,1/5/2024,2,TRUE" + "," * 300_000,
+        "a/.b,{c}/_d": "3,1,1/5/2024,3\n3,1,1/5/2024,3\n",
+        "_sender=e": "  \n4,1,1/5/2024,4\n",
+        "_temporary/0": "header\n5,1,1/5/20",
+    }
+    for sender, content in files.items():
+        (tmp_path / "landing" / sender).mkdir(parents=True)
+        (tmp_path / "landing" / sender / "department.csv").write_text(content, encoding="utf-8")
+    return tmp_path / "landing"
+
+
+def test_a_refresh_takes_every_data_line_and_refuses_a_line_of_spaces(spark, awkward_landing, tmp_path):
+    folder = str(tmp_path / "warehouse")
+    refresh(spark, str(awkward_landing), folder, load(1))
+    assert rows_of(Warehouse(spark, folder).fact.read(), "store_id") == [(1,), (2,), (3,), (4,)]
+
+    land(awkward_landing / "_late", sales=["   "])
+    assert refresh(spark, str(awkward_landing), folder, load(2)).reason == "bad lines: 1 in department.csv"
+
+
+def test_streamed_lines_are_either_loaded_or_set_aside(spark, awkward_landing, tmp_path):
+    ingest = LandingIngest(spark, str(awkward_landing), str(tmp_path / "stream"))
+    ingest.start().awaitTermination()
+    late = Path(land(awkward_landing / "_late", sales=["   ", "6,1,1/5/2024,6"]))
+    os.utime(late / "department.csv", (1e9, 1e9))
+    ingest.start().awaitTermination()
+
+    assert rows_of(ingest.read(), "store_id") == [(1,), (2,), (3,), (4,), (6,)]
+    assert rows_of(ingest.read_quarantine(), "text.store_id") == [("   ",)]
+
+
+def test_a_file_that_is_read_in_many_blocks_loses_only_its_first_line(large_scale_spark, tmp_path):
+    large_scale_spark.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    large_scale_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    folder = land(tmp_path / "upload", stores=[f"{number},A,1" for number in range(100)])
+    assert rows_of(STORES_FILE.read(large_scale_spark, folder), "store_id") == [(number,) for number in range(100)]
+
+
 def test_a_restored_file_is_the_file_that_was_sent(spark, tmp_path):
-    lines = ["header", *(f"{number},é,1" for number in range(40)), "", "7,é,1"]
+    lines = ["", *(f"{number},é,1" for number in range(40)), "", "  "]
     sent = "".join(f"{line}\n" for line in lines).encode()
     archive = frame(spark, "landing_lines", reversed(archived_file(load(1), "a/b", "stores.csv", lines)))
 
@@ -67,4 +112,4 @@ def test_a_long_file_is_restored_in_pieces_without_losing_a_line(spark, tmp_path
     [upload] = restore_uploads(frame(spark, "landing_lines", lines), str(tmp_path), max_lines_per_piece=10)
 
     assert len(list(Path(upload.folder).rglob("part-*"))) == 3
-    assert rows_of(STORES_FILE.read(spark.read, upload.folder), "store_id") == [(number,) for number in range(25)]
+    assert rows_of(STORES_FILE.read(spark, upload.folder), "store_id") == [(number,) for number in range(25)]

@@ -71,6 +71,7 @@ def test_numbers_round_half_away_from_zero_or_fail(spark, data_type, scale, lowe
 
 def test_huge_exponents_are_decided_without_being_computed(spark):
     expected = {"1e999999999": None, "1e-999999999": 0, "0e99999999999": 0, "-5e-99999999999999999999": 0}
+    expected |= {"7" + "0" * 100_000 + "e-100000": 7, "0." + "0" * 100_000 + "42e100002": 42}
     assert evaluate(spark, list(expected), parsing.parse_number(F.col(TEXT), T.LongType())) == expected
 
 

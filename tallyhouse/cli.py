@@ -9,21 +9,24 @@ from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import JOBS, description, purpose
 from tallyhouse.dashboard import panels
-from tallyhouse.dashboard.star import ALL_WEEKS, HOLIDAYS_ONLY, NON_HOLIDAYS_ONLY, Filters, Star
+from tallyhouse.dashboard.requests import serve_requests
+from tallyhouse.dashboard.star import ALL_WEEKS, HOLIDAYS_ONLY, NON_HOLIDAYS_ONLY, Filters, StoredStar
 from tallyhouse.functions.dates import as_utc, moment
 from tallyhouse.plans.fact import HistoryError
-from tallyhouse.plans.refresh import DEFAULT_VIEW_NAME, backfill_load, import_history, refresh
+from tallyhouse.plans.refresh import backfill_load, import_history, refresh
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM
 from tallyhouse.plans.versions import as_amount_versions, measure_history
 from tallyhouse.plans.warehouse import APPLIED, Warehouse
 from tallyhouse.quality.deliveries import upload_impact
 from tallyhouse.quality.intervals import audit_intervals
 from tallyhouse.quality.landed_files import failing_fields_in_folder
-from tallyhouse.schemas import FACT_KEY
+from tallyhouse.schemas import DASHBOARD_REQUESTS, FACT_KEY
 from tallyhouse.session import build_session
+from tallyhouse.sources.compaction import TARGET_FILE_BYTES
 from tallyhouse.sources.landing import SALES_FILE, list_landed_files
 from tallyhouse.sources.loads import Loads
 
@@ -33,6 +36,7 @@ FOLDERS = {
     "landing": "folder with the CSV files of one upload",
     "warehouse": "folder of the warehouse's tables",
     "data": "folder with the typed loads and the line archive as Parquet tables",
+    "requests": "Parquet table of dashboard requests",
 }
 
 
@@ -57,7 +61,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
         options.warehouse,
         options.run_time or datetime.now(UTC),
         source_system=options.source_system,
-        view_name=options.view,
+        database=options.database,
     )
     print(outcome)
     return SUCCESS if outcome.status == APPLIED else FAILURE
@@ -77,54 +81,78 @@ def _preview(spark: SparkSession, options: Namespace) -> None:
     """Say what the sound lines of an upload would do to current sales, without loading them."""
     now = moment(datetime.now(UTC))
     sent = SALES_FILE.read(spark, options.landing).where(~SALES_FILE.is_bad)
-    held = as_amount_versions(Warehouse(spark, options.warehouse).fact.read()).where("valid_to IS NULL")
-    _deliver(upload_impact(sent.withColumn("loaded_at", now), held.withColumn("loaded_at", now)), options)
+    held = as_amount_versions(_warehouse(spark, options).fact.read()).where("valid_to IS NULL")
+    accepted = F.lit(failing_fields_in_folder(spark, options.landing).isEmpty())
+    upload = spark.range(1).select(now.alias("uploaded_at"), accepted.alias("upload_accepted"))
+    _deliver(upload_impact(sent.withColumn("uploaded_at", now), upload, held.withColumn("loaded_at", now)), options)
 
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Bring a history of typed loads into a warehouse."""
     loads = Loads.read(spark, options.data, verify=True)
-    import_history(Warehouse(spark, options.warehouse), loads, options.source_system)
+    warehouse = _warehouse(spark, options)
+    import_history(warehouse, loads, options.source_system)
+    warehouse.publish()
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Fit the skipped load of the given time into the history."""
     loads = Loads.read(spark, options.data, verify=True)
-    backfill_load(Warehouse(spark, options.warehouse), loads, options.time, options.source_system)
+    backfill_load(_warehouse(spark, options), loads, options.time, options.source_system)
 
 
 def _rollback(spark: SparkSession, options: Namespace) -> None:
     """Restore the versioned fact to the given time and list what was undone."""
-    _deliver(Warehouse(spark, options.warehouse).fact.roll_back(options.time), options)
+    _deliver(_warehouse(spark, options).fact.roll_back(options.time), options)
 
 
 def _archive(spark: SparkSession, options: Namespace) -> None:
     """Move the fact versions that ended by the given time to the archive."""
-    Warehouse(spark, options.warehouse).fact.archive(options.time)
+    _warehouse(spark, options).fact.archive(options.time)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of the fact and the dimensions. The unused command lists what that frees."""
+    _warehouse(spark, options).compact(options.file_mb << 20)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Bring the names of the fact view and both dimensions up to date in the catalog, or print them as SQL."""
+    warehouse = _warehouse(spark, options)
+    if options.sql:
+        print(*warehouse.view_statements(), sep=";\n")
+    else:
+        warehouse.publish()
+
+
+def _serve(spark: SparkSession, options: Namespace) -> None:
+    """Answer a table of dashboard requests with their headline figures and sales series."""
+    asked = spark.read.schema(DASHBOARD_REQUESTS).parquet(options.requests)
+    _deliver(serve_requests(_warehouse(spark, options), asked), options)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> int:
     """Check the versioned fact for overlaps, gaps and keys without exactly one open version."""
-    versions = measure_history(Warehouse(spark, options.warehouse).fact.read_tiers())
+    versions = measure_history(_warehouse(spark, options).fact.read_tiers())
     return _report_faults(audit_intervals(versions, FACT_KEY), options)
 
 
 def _runs(spark: SparkSession, options: Namespace) -> None:
     """List how each refresh ended."""
-    for outcome in Warehouse(spark, options.warehouse).outcomes():
+    for outcome in _warehouse(spark, options).outcomes():
         print(outcome)
 
 
 def _monthly(spark: SparkSession, options: Namespace) -> None:
     """Bring the table of monthly store totals up to date with the versioned fact, and show it."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     warehouse.monthly_totals.follow(warehouse.fact)
     _deliver(warehouse.monthly_totals.read(), options)
 
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
     """List the data folders that the latest table versions no longer need. Nothing is removed."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     for table in [*warehouse.tables.values(), warehouse.fact.archive_table, warehouse.monthly_totals.table]:
         for folder in table.unused_folders(options.keep_versions):
             print(folder)
@@ -132,7 +160,7 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Answer the dashboard's questions from a warehouse."""
-    star = Star.of_warehouse(Warehouse(spark, options.warehouse))
+    star = StoredStar(_warehouse(spark, options))
     filters = Filters(**{field.name: getattr(options, field.name) for field in fields(Filters)})
     rows = panels.breakdown(star, filters, options.by) if options.by else panels.PANELS[options.panel](star, filters)
     _deliver(rows, options)
@@ -143,6 +171,10 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     _deliver(JOBS[options.job](spark, options.data), options)
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.database)
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.save(options.output, options.format, header=True, escape='"')
@@ -172,6 +204,8 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         for folder in folders:
             added.add_argument(folder, help=FOLDERS[folder])
+        if "warehouse" in folders:
+            added.add_argument("--database", help="catalog database of the published names; default: the folder's name")
         return added
 
     output, source, time = _output_options(), ArgumentParser(add_help=False), ArgumentParser(add_help=False)
@@ -180,7 +214,6 @@ def _parser() -> ArgumentParser:
 
     refreshing = command("refresh", _refresh, ["landing", "warehouse"], source)
     refreshing.add_argument("--run-time", type=_utc_time, help="ISO time that dates the run; default: now")
-    refreshing.add_argument("--view", default=DEFAULT_VIEW_NAME, help="name of the fact view, such as gold.fact_view")
     command("files", _files, ["landing"], output)
     command("check", _check, ["landing"], output)
     command("preview", _preview, ["landing", "warehouse"], output)
@@ -188,6 +221,9 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill, ["data", "warehouse"], time, source)
     command("rollback", _rollback, ["warehouse"], time, output)
     command("archive", _archive, ["warehouse"], time)
+    command("compact", _compact, ["warehouse"]).add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20)
+    command("publish", _publish, ["warehouse"]).add_argument("--sql", action="store_true")
+    command("serve", _serve, ["requests", "warehouse"], output)
     command("audit", _audit, ["warehouse"], output)
     command("runs", _runs, ["warehouse"])
     command("monthly", _monthly, ["warehouse"], output)

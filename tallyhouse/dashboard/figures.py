@@ -44,6 +44,21 @@ def sales_trend(dataset: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return dataset.groupBy(*key).agg(total("store_weekly_sales").alias("total_sales")).orderBy(*key)
 
 
+def both_panels(dataset: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None) -> DataFrame:
+    """The headline figures overall (``panel`` kpis) and per date (trend), from one read of the dataset.
+
+    With ``by``, that is per group, and every row of ``groups`` gets a kpis row even if the dataset has none for it.
+    """
+    groups = dataset.sparkSession.range(1, numPartitions=1) if groups is None else groups
+    rows = dataset.select(*by, "sales_date", *SERIES_KEY, F.col("store_weekly_sales").alias("sales"))
+    counted = rows.withColumns({"rows": F.lit(1), "amounts": F.col("sales").isNotNull().cast("int")})
+    padded, dated = counted.unionByName(groups.select(*by), allowMissingColumns=True), [*by, "sales_date"]
+    panel = F.when(F.grouping("sales_date") == 1, "kpis").otherwise("trend").alias("panel")
+    panels = padded.groupingSets([by, dated], *dated).agg(panel, *_figures())
+    shown = panels.where("panel = 'kpis' OR sales_date IS NOT NULL")
+    return shown.select(*by, "panel", "sales_date", "row_count", *HEADLINE_FIGURES)
+
+
 def sum_weeks(dataset: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per series and group. Distinct counts and cubes copy their input many times, so they start here."""
     return dataset.groupBy(*dict.fromkeys([*by, *SERIES_KEY])).agg(

@@ -25,6 +25,11 @@ def trend(star: Star, filters: Filters) -> DataFrame:
     return figures.sales_trend(star.dataset(filters, with_store_type=False))
 
 
+def overview(star: Star, filters: Filters) -> DataFrame:
+    """The headline figures and then the trend, from one filtered read."""
+    return figures.both_panels(star.dataset(filters, with_store_type=False)).orderBy("sales_date")
+
+
 def breakdown(star: Star, filters: Filters, by: Sequence[str]) -> DataFrame:
     """The headline figures per group, for any choice of the ``GROUPINGS``."""
     if unknown := [name for name in by if name not in GROUPINGS]:
@@ -50,12 +55,13 @@ def factor_correlations(star: Star, filters: Filters) -> DataFrame:
 
 def choices(star: Star, _: Filters) -> DataFrame:
     """What the filters offer, whatever is chosen now."""
-    return filter_values(star.date_dim, star.store_dim)
+    return filter_values(star.date_dim(), star.store_dim())
 
 
 PANELS: dict[str, Callable[[Star, Filters], DataFrame]] = {
     "kpis": kpis,
     "trend": trend,
+    "overview": overview,
     "rows": Star.dataset,
     "holidays": holiday_impact,
     "stores": store_performance,

@@ -8,23 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.dashboard.star import HOLIDAYS_ONLY, NON_HOLIDAYS_ONLY, Filters, Star
-from tallyhouse.functions.dates import as_utc
 from tallyhouse.functions.money import money_text, number_text
-from tallyhouse.plans.versions import OPEN_END
 
-SALES_BY_STORE_TYPE = f"""
+SALES_BY_STORE_TYPE = """
 SELECT /*+ BROADCAST(dates) */
        year(dates.date) AS sales_year,
        stores.store_type,
        count(DISTINCT facts.store_id) AS store_count,
        CAST(coalesce(sum(store_weekly_sales), 0) AS decimal(28, 2)) AS total_sales,
        try_divide(double(sum(store_weekly_sales)), count(store_weekly_sales)) AS avg_weekly_sales
-FROM {{fact_view}} facts
-JOIN {{date_dim}} dates ON facts.date_id = dates.date_id
-LEFT JOIN {{store_dim}} stores ON facts.store_id = stores.store_id AND facts.dept_id = stores.dept_id
-WHERE CASE WHEN :as_of IS NULL THEN vrsn_end_date = {OPEN_END}
-           ELSE vrsn_start_date <= CAST(:as_of AS timestamp_ntz) AND CAST(:as_of AS timestamp_ntz) < vrsn_end_date END
-  AND dates.date BETWEEN date(:date_start) AND date(:date_end)
+FROM {facts} facts
+JOIN {date_dim} dates ON facts.date_id = dates.date_id
+LEFT JOIN {store_dim} stores ON facts.store_id = stores.store_id AND facts.dept_id = stores.dept_id
+WHERE dates.date BETWEEN date(:date_start) AND date(:date_end)
   AND (:isholiday IS NULL OR dates.isholiday = :isholiday)
   AND (:store_ids = '[]' OR facts.store_id IN (SELECT explode(from_json(:store_ids, 'array<bigint>'))))
   AND (:dept_ids = '[]' OR facts.dept_id IN (SELECT explode(from_json(:dept_ids, 'array<bigint>'))))
@@ -36,7 +32,7 @@ def sales_by_store_type(star: Star, filters: Filters = Filters()) -> DataFrame:
     """Stores, total and average weekly sales per year and store type, with the texts that show the amounts."""
     report = star.sql(
         SALES_BY_STORE_TYPE,
-        as_of=filters.as_of and as_utc(filters.as_of).isoformat(),
+        Filters(filters.date_start, filters.date_end, as_of=filters.as_of),
         date_start=filters.date_start.isoformat(),
         date_end=filters.date_end.isoformat(),
         isholiday={HOLIDAYS_ONLY: True, NON_HOLIDAYS_ONLY: False}.get(filters.holiday),

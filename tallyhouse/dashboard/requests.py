@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.dashboard.figures import as_dataset, headline_figures
-from tallyhouse.dashboard.star import passes_holiday_filter
+from tallyhouse.dashboard.figures import as_dataset, both_panels, headline_figures
+from tallyhouse.dashboard.star import StoredStar, passes_holiday_filter
 from tallyhouse.functions.rows import one_row_each, record
 from tallyhouse.operators.joins import join_calendar, lookup
+from tallyhouse.plans.versions import as_amount_versions
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import SALES_KEY
 
 _SPACE = r"[ \t\n\r]*+"
@@ -48,22 +50,40 @@ def requested_rows(requests: DataFrame, versions: DataFrame, holidays: DataFrame
     )
     chosen_depts = asked.where(names_stores).selectExpr("request_id", "explode(depts) AS dept_id", "true AS chosen")
 
+    # Spark's estimates know nothing of exploded lists, so the lists are counted.
+    in_use, first_day, last_day, route_count = routes.agg(
+        F.collect_set("route"), F.unix_date(F.min("date_start")), F.unix_date(F.max("date_end")), F.count("*")
+    ).first()
     route_values = {BY_STORE: F.col("store_id"), BY_DEPARTMENT: F.col("dept_id"), BY_YEAR: F.year("dt").cast("bigint")}
-    facts = join_calendar(versions, holidays).select(
-        "*", one_row_each(record(route=route, route_value=value) for route, value in route_values.items())
+    in_any_range = F.col("dt").between(*(F.date_from_unix_date(F.lit(day)) for day in (first_day, last_day)))
+    facts = join_calendar(versions.where(in_any_range), holidays).select(
+        "*", one_row_each(record(route=route, route_value=route_values[route]) for route in in_use or [BY_YEAR])
     )
     time = F.col("requested_at")
-    candidates = lookup(facts, routes, ["route", "route_value"], how="inner", salt_by=SALES_KEY).where(
+    candidates = lookup(facts, routes, ["route", "route_value"], how="inner", row_count=route_count).where(
         F.col("dt").between(F.col("date_start"), F.col("date_end"))
         & (F.col("valid_from") <= time)
         & (F.col("valid_to").isNull() | (time < F.col("valid_to")))
         & passes_holiday_filter(F.col("holiday_filter"))
     )
-    checked = lookup(candidates, chosen_depts, ["request_id", "dept_id"], salt_by=SALES_KEY)
+    checked = lookup(candidates, chosen_depts, ["request_id", "dept_id"], row_count=chosen_depts.count())
     kept = checked.where(~F.col("check_dept") | F.col("chosen"))
     return as_dataset(kept.select("request_id", *SALES_KEY, "weekly_sales"))
 
 
+def stored_rows(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """:func:`requested_rows` from the stored tables alone, reading the archive as far as a request goes back."""
+    scope = requests.agg(F.min("requested_at"), F.min("date_start"), F.max("date_end")).first()
+    view = warehouse.fact.view_since(*scope) if all(scope) else warehouse.fact.view_since(None)
+    versions = view.withColumnsRenamed({"vrsn_start_date": "valid_from", "vrsn_end_date": "valid_to"})
+    return requested_rows(requests, as_amount_versions(versions), StoredStar(warehouse).holidays())
+
+
+def serve_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """The headline figures and the sales series of every request, from one filtered read. No table changes."""
+    return both_panels(stored_rows(warehouse, requests), ["request_id"], requests)
+
+
 def request_kpis(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """The headline figures of every request, given its :func:`requested_rows`; zeros if it keeps nothing."""
     figures = requests.select("request_id").join(headline_figures(rows, ["request_id"]), "request_id", "left")

@@ -51,6 +51,11 @@ def quarter_label_of_key(key: str) -> Column:
     return F.expr(f"concat(string({key} div 10000), 'Q', string(({key} div 100 % 100 + 2) div 3))")
 
 
+def quarter_number(key: Column) -> Column:
+    """The quarters since the year 0 for a yyyymmdd number."""
+    return F.floor(key / 10000) * 4 + F.floor((key % 10000 - 100) / 300)
+
+
 def time_label(time: Column) -> Column:
     """A time as compact ISO text that is safe in a folder name, such as ``20240116T111209.5``."""
     label = time.cast("string")

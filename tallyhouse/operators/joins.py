@@ -4,19 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALTS = 16
 BYTES_PER_FIELD = 8
+FILTERS = 16
+WORDS_PER_FILTER = 1 << 16
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], *, how: str = "left", salt_by: Sequence[str] = ()
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    how: str = "left",
+    salt_by: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to ``table`` (left or inner) without letting a hot key fill one task.
+    """Join ``facts`` to ``table`` (left, inner, semi or anti) without letting a hot key fill one task.
 
-    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. A larger one is joined with a salt:
+    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Its size is taken from its ``row_count``, or
+    else from Spark's estimate, which knows nothing of exploded lists: give the count for those. A larger table is
+    joined with a salt:
 
     * With ``salt_by``, the facts of one key spread over ``SALTS`` copies of its table row by the hash of those
       columns. Use it for a table far smaller than the facts, such as one row per store.
@@ -25,7 +35,12 @@ def lookup(
     Either way the salt gives both sides a shuffle directly below the join. Adaptive execution splits skewed
     partitions only in that shape, which a table that was just aggregated on the keys would otherwise lack.
     """
-    if _size_in_bytes(table) <= _broadcast_limit(table):
+    if row_count is None:
+        is_small = _estimated_bytes(table) <= _broadcast_limit(table.sparkSession)
+    else:
+        is_small = fits_broadcast(table.sparkSession, row_count, len(table.columns))
+        table = table if is_small else table.hint("merge")
+    if is_small:
         return facts.join(F.broadcast(table), list(keys), how)
     if salt_by:
         fact_salt = F.pmod(F.hash(*salt_by), F.lit(SALTS))
@@ -41,22 +56,30 @@ def join_calendar(facts: DataFrame, per_date: DataFrame, key: str = "dt", how: s
     return facts.join(F.broadcast(per_date), key, how)
 
 
-def split_by_keys(stored: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
-    """Split a stored table into the rows that a batch may affect and those that it can't, without a shuffle.
+def possibly_among(rows: DataFrame, keys: DataFrame, group: Column | None = None) -> DataFrame:
+    """The rows whose key is among ``keys``, and some others, without shuffling any of them.
 
-    ``keys`` holds the batch's keys, in ``key_count`` rows at most. If these are too many to broadcast, or so many
-    that few rows would be spared, the whole table counts as affected.
+    The keys set bits in a Bloom filter of fixed size, so what is broadcast is bounded however many they are. Up to
+    ``FILTERS`` consecutive values of ``group``, a number that follows from the key, get a filter each. Millions of keys
+    in the latest quarter then don't blur the few corrections to older ones.
     """
-    key_bytes = key_count * (1 + len(keys.columns)) * BYTES_PER_FIELD
-    if key_bytes > min(_broadcast_limit(stored), _size_in_bytes(stored)):
-        return stored, stored.where(F.lit(False))
-    return stored.join(F.broadcast(keys), keys.columns, "semi"), stored.join(F.broadcast(keys), keys.columns, "anti")
+    position = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(position, 6), F.lit(WORDS_PER_FILTER))
+    if group is not None:
+        word += F.pmod(group, F.lit(FILTERS)) * WORDS_PER_FILTER
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int"))
+    bits = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bits), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+
+
+def fits_broadcast(spark: SparkSession, row_count: int, field_count: int) -> bool:
+    """Whether so many rows of fixed-width fields stay within the session's limit for a broadcast."""
+    return row_count * (1 + field_count) * BYTES_PER_FIELD <= _broadcast_limit(spark)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """Spark's estimate, which goes by the size of the files read."""
+def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()

@@ -15,15 +15,22 @@ from tallyhouse.operators.dedup import collapse_per_load
 from tallyhouse.operators.history import upsert
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import SERIES_KEY, STORE_KEY, UPSERT_TIMES
-from tallyhouse.sources.tables import Commit, Table
+from tallyhouse.sources.compaction import TARGET_FILE_BYTES, compact_table
+from tallyhouse.sources.tables import UNPARTITIONED, Commit, Table, TableVersion
+from tallyhouse.sources.views import PublishedTable, Selection
 
+# Neighbouring stores share a partition of the store dimension, and there are never more than so many partitions.
+STORES_PER_RANGE = 1024
+STORE_PARTITIONS = 256
 
-class Dimension:
-    """A stored dimension with one row per key."""
 
-    def __init__(self, table: Table, keys: list[str]):
+class Dimension(PublishedTable):
+    """A stored dimension with one row per key. With a ``partition``, an upsert rewrites only the parts it touches."""
+
+    def __init__(self, table: Table, keys: list[str], partition: Column | None = None):
         self.table = table
         self.keys = keys
+        self.partition = partition
 
     @classmethod
     def of_dates(cls, spark: SparkSession, path: str) -> Dimension:
@@ -31,7 +38,11 @@ class Dimension:
 
     @classmethod
     def of_stores(cls, spark: SparkSession, path: str) -> Dimension:
-        return cls(Table(spark, path, schemas.STORE_DIM), SERIES_KEY)
+        partition = F.expr(f"concat('stores-', pmod(store_id div {STORES_PER_RANGE}, {STORE_PARTITIONS}))")
+        return cls(Table(spark, path, schemas.STORE_DIM), SERIES_KEY, partition)
+
+    def selections(self, version: TableVersion) -> list[Selection]:
+        return [Selection(self.table, version.folders(), self.table.schema.names)]
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -44,7 +55,15 @@ class Dimension:
     def prepare_upsert(self, batch: DataFrame, **marks: Any) -> Commit:
         """Write the result of :meth:`upsert` without showing it yet."""
         version = self.table.current()
-        return partial(version.replace, self.table.stage(upsert(version.read(), batch, self.keys)), **marks)
+        touched = [UNPARTITIONED]
+        if self.partition is not None and version.partitions:
+            touched += [name for (name,) in batch.select(self.partition).distinct().collect()]
+        staged = self.table.stage(upsert(version.read(touched), batch, self.keys), self.partition, order=self.keys)
+        return partial(self.commit, version, staged, drop=touched, **marks)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge small files. No row changes."""
+        compact_table(self, self.table.current(), target_bytes, self.keys)
 
 
 def date_rows(sales: DataFrame, *, per_load: bool = False) -> DataFrame:

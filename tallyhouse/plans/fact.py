@@ -1,10 +1,14 @@
 """The stored sales fact with every version, and its upkeep.
 
-The table is partitioned so that each operation rewrites only what it can change:
+Corrections come for weeks of any age, so no change rewrites open versions. It appends, and the table is read as:
 
-* ``open-<quarter>``: open versions by the quarter of their sales week. A merge rewrites the quarters it touches.
-* ``ended-<time>``: the versions that the load at that time ended. A merge adds these and never reads them.
-* ``unkeyed``: versions with a null key field. They are only ever appended, and never shuffled by key.
+* ``open-<quarter>``: the versions that were open when they were written, by the quarter of their sales week,
+* less ``tombstones-<quarter>``: the keys of those that have ended since, or that a repair took back,
+* and ``ended-<time>``: the versions that the load at that time ended,
+* and ``unkeyed``: versions with a null key field, which are never shuffled by key.
+
+A merge thus writes a row for each version that it starts and two for each that it ends. Compaction, run now and then,
+folds the tombstones in and spares readers their anti-join.
 
 Every operation ends in a single commit, so readers see the table before or after it.
 
@@ -14,31 +18,48 @@ that merges it, which keeps more than a third of each row out of every shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import moment, quarter_label_of_key, time_label
+from tallyhouse.functions.dates import as_utc, moment, quarter_label_of_key, quarter_number, time_label
 from tallyhouse.functions.rows import all_present
 from tallyhouse.operators.history import chain_versions
-from tallyhouse.operators.joins import lookup, split_by_keys
+from tallyhouse.operators.joins import fits_broadcast, lookup, possibly_among
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM
 from tallyhouse.plans.versions import OPEN_END, FactBatch, as_open_versions, observations, view_columns
-from tallyhouse.schemas import AUDIT_COLUMNS, AUDIT_TIMES, CHECKED_MEASURES, FACT_KEY, SALES_KEY, VERSIONED_FACT
+from tallyhouse.schemas import (
+    AUDIT_COLUMNS,
+    AUDIT_TIMES,
+    CHECKED_MEASURES,
+    FACT_KEY,
+    FACT_VALUES,
+    SALES_KEY,
+    STORED_FACT,
+    VALIDITY,
+    VERSIONED_FACT,
+)
+from tallyhouse.sources.compaction import TARGET_FILE_BYTES, compact_table
 from tallyhouse.sources.loads import Loads
-from tallyhouse.sources.tables import Commit, Staged, Table, TableVersion
-from tallyhouse.sources.views import Selection, publish_view, read_view
+from tallyhouse.sources.tables import Commit, Table, TableVersion
+from tallyhouse.sources.views import PublishedTable, Selection, Tombstones, read_view
 
 OPEN = "open-"
+TOMBSTONES = "tombstones-"
 ENDED = "ended-"
 UNKEYED = "unkeyed"
 
-# Files are laid out in this order: date filters skip row groups, and a task writes few partitions.
+# A commit writes at most one open version of a key, so its number tells that version from all others.
+TOMBSTONE_MATCH = " AND ".join(
+    [*(f"stored.{name} = tombstone.{name}" for name in FACT_KEY), "stored.written_in <=> tombstone.written_in"]
+)
+
+# Files are laid out in this order, so that date filters skip row groups.
 STORAGE_ORDER = ["date_id", "store_id", "dept_id"]
 
 # The audit labels of each load that the history holds.
@@ -61,32 +82,64 @@ class ArchivedHistory(HistoryError):
     """A repair would have to change versions that were moved to the archive."""
 
 
-class VersionedFact:
+class VersionedFact(PublishedTable):
     """The versioned fact stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/live", VERSIONED_FACT)
-        self.archive_table = Table(spark, f"{path}/archive", VERSIONED_FACT)
+        self.table = Table(spark, f"{path}/live", STORED_FACT)
+        self.archive_table = Table(spark, f"{path}/archive", STORED_FACT)
 
-    def read(self) -> DataFrame:
+    def read(self, version: TableVersion | None = None) -> DataFrame:
         """Every version that isn't archived; ``valid_to`` is null while a version is open."""
-        return self.table.read()
+        version, columns = version or self.table.current(), VERSIONED_FACT.names
+        others = Selection(self.table, version.folders([UNKEYED, *_ended(version)]), columns)
+        return read_view([others, *_open(version, columns)])
 
     def read_with_audit_columns(self) -> DataFrame:
         """:meth:`read` with the audit columns that were written with the load that started each version."""
         version = self.table.current()
         records = [labels | dict.fromkeys(AUDIT_TIMES, time) for time, labels in _audit_records(version).items()]
         per_load = self.table.spark.createDataFrame(records, AUDIT_COLUMNS)
-        return version.read().join(F.broadcast(per_load), F.col("valid_from") == F.col("insert_dts"))
+        return self.read(version).join(F.broadcast(per_load), F.col("valid_from") == F.col("insert_dts"))
+
+    def read_tiers(self) -> DataFrame:
+        """Every version exactly once, even during a move, with its ``tier``: ``live`` or ``archive``."""
+        live = self.table.current()
+        archived = self._archived(live, VERSIONED_FACT.names).read()
+        return self.read(live).withColumn("tier", F.lit("live")).union(archived.withColumn("tier", F.lit("archive")))
+
+    def read_changes(self, earlier: TableVersion, later: TableVersion) -> DataFrame:
+        """At least the keyed versions that the merges between two table versions started or ended.
+
+        Only the folders written in between are read.
+        """
+        known, columns = set(earlier.folders()), VERSIONED_FACT.names
+        started = [replace(part, folders=sorted(set(part.folders) - known)) for part in _open(later, columns)]
+        return read_view(started + self._ended_after(later, max(_audit_records(earlier), default=datetime.min), columns))
+
+    def view(self) -> DataFrame:
+        """The fact as reports read it, archive included: the checked measures, with a far end on open versions."""
+        return read_view(self.selections(self.table.current()))
+
+    def view_since(self, time: datetime | None, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+        """The keyed versions of :meth:`view` that hadn't ended by ``time``, or without one by now.
+
+        Partitions that can't hold such a version from ``first_day`` to ``last_day`` aren't even listed.
+        """
+        version = self.table.current()
+        quarters = [name for name in _quarters(version) if _quarter_of(first_day) <= _parsed(name) <= _quarter_of(last_day)]
+        ended = self._ended_after(version, as_utc(time), view_columns("valid_to")) if time else []
+        return read_view(_open(version, view_columns(OPEN_END), quarters) + ended)
+
+    def selections(self, version: TableVersion) -> list[Selection]:
+        plain, with_tombstones = _open(version, view_columns(OPEN_END))
+        never_ended = replace(plain, folders=[*plain.folders, *version.folders([UNKEYED])])
+        return [never_ended, with_tombstones, *self._ended_after(version, datetime.min, view_columns("valid_to"))]
 
     def load_times(self) -> list[datetime]:
         """The loads that the history holds, oldest first."""
         return sorted(_audit_records(self.table.current()))
 
-    def repair_count(self) -> int:
-        """How often a backfill or rollback has changed the past; tables derived from the history go by it."""
-        return self.table.current().marks.get("repairs", 0)
-
     def merge(self, batch: FactBatch, **marks: Any) -> None:
         """End the versions whose checked measures changed and open versions for changed and new keys.
 
@@ -104,10 +157,16 @@ class VersionedFact:
         merged = _audit_records(version)
         if merged and min(batch.load_times) <= max(merged):
             raise StaleLoad(f"the load of {min(batch.load_times)} isn't later than that of {max(merged)}")
-        touched = [OPEN + quarter for quarter in batch.quarters]
-        versions = _rechained(version.read(touched), batch, batch.keyed)
+        first_load = moment(min(batch.load_times))
+        changed = as_open_versions(batch.keyed).withColumn("written_in", F.lit(None).cast("bigint"))
+        if len(batch.load_times) > 1 or batch.quarters & set(_quarters(version)):
+            candidates = _open_among(version, batch).union(changed)
+            chained = chain_versions(candidates, STORAGE_ORDER, CHECKED_MEASURES)
+            changed = chained.where(F.coalesce("valid_to", "valid_from") >= first_load)
+        rows = changed.unionByName(as_open_versions(batch.unkeyed), allowMissingColumns=True)
+        roles = F.when(F.col("valid_from") < first_load, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
         loads = _as_marks(merged | batch.audit_records())
-        return partial(self._commit, version, self._stage(versions), touched, loads=loads, **marks)
+        return self._prepare(version, rows.withColumn("is_tombstone", F.explode(roles)), loads=loads, **marks)
 
     def backfill(self, loads: Loads, late_time: datetime, source_system: str = DEFAULT_SOURCE_SYSTEM) -> None:
         """Fit the skipped load of ``late_time`` into the history as if it had come in order.
@@ -129,11 +188,13 @@ class VersionedFact:
         late = FactBatch.of_loads(loads.at(late_time), source_system)
         late_keys = loads.at(late_time).sales.select(*SALES_KEY).distinct()
         replayed = observations(replace(replay, sales=lookup(replay.sales, late_keys, SALES_KEY, how="semi")))
-        touched = [OPEN + quarter for quarter in late.quarters] + _ended(version, lambda end: end > late_time)
-        # Ended versions of all quarters share their partitions, so those of other quarters are copied as they are.
-        stored, in_late_quarter = version.read(touched), quarter_label_of_key("date_id").isin(*late.quarters)
-        versions = _rechained(stored.where(in_late_quarter), late, replayed).union(stored.where(~in_late_quarter))
-        self._repair(version, versions, touched, merged | late.audit_records())
+        open_now = lookup(_open_among(version, late), late.keyed.select(*FACT_KEY), FACT_KEY, how="semi")
+        ended_later = _ended(version, lambda end: end > late_time)
+        ended = lookup(version.read(ended_later), late.keyed.selectExpr(*FACT_KEY, "true AS is_late"), FACT_KEY)
+        stored = ended.where("is_late").drop("is_late").union(open_now).drop("written_in")
+        rechained = chain_versions(stored.union(as_open_versions(replayed)), STORAGE_ORDER, CHECKED_MEASURES)
+        written = rechained.union(ended.where("is_late IS NULL").select(*VERSIONED_FACT.names))
+        self._repair(version, written, open_now, ended_later, merged | late.audit_records())
 
     def roll_back(self, time: datetime) -> DataFrame:
         """Restore the history to what it was at ``time``, from the stored versions alone.
@@ -142,15 +203,14 @@ class VersionedFact:
         """
         version = self.table.current()
         _require_live(version, time)
-        settled = _ended(version, lambda end: end <= time)
-        started_later, no_end = F.col("valid_from") > moment(time), F.lit(None).cast("timestamp_ntz")
-        undone = version.read(version.partitions.keys() - settled).where(started_later | F.col("valid_to").isNotNull())
+        replaced = [UNKEYED, *_ended(version, lambda end: end > time)]
+        started_later, others = F.col("valid_from") > moment(time), version.read(replaced)
+        opened_later = read_view(_open(version, STORED_FACT.names)).where(started_later)
         merged = _audit_records(version)
         if any(load > time for load in merged):
-            homes = undone.withColumn("valid_to", no_end).select(_partition()).distinct().collect()
-            touched = [home for (home,) in homes] + _ended(version, lambda end: end > time)
-            restored = version.read(touched).where(~started_later).withColumn("valid_to", no_end)
-            self._repair(version, restored, touched, {load: merged[load] for load in merged if load <= time})
+            restored = others.where(~started_later).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+            self._repair(version, restored, opened_later, replaced, {at: merged[at] for at in merged if at <= time})
+        undone = opened_later.union(others.where(started_later | F.col("valid_to").isNotNull())).drop("written_in")
         return undone.withColumn("action", F.when(started_later, "removed").otherwise("reopened"))
 
     def archive(self, ended_by: datetime) -> None:
@@ -163,69 +223,107 @@ class VersionedFact:
         expired = _ended(live, lambda end: end <= ended_by)
         if expired:
             archive = self.archive_table.current()
-            archive.commit(self.archive_table.stage(live.read(expired), _partition(), clustered=True), drop=expired)
-            self._commit(live, {}, expired, archived_through=max(map(_end_time, expired)).isoformat())
+            archive.commit(self.archive_table.stage(live.read(expired), _end_partition(), clustered=True), drop=expired)
+            self.commit(live, {}, drop=expired, archived_through=max(map(_end_time, expired)).isoformat())
 
-    def read_tiers(self) -> DataFrame:
-        """Every version exactly once, even during a move, with its ``tier``: ``live`` or ``archive``."""
-        live, archive = self.table.current(), self.archive_table.current()
-        archived = archive.read(name for name in archive.partitions if name not in live.partitions)
-        return live.read().withColumn("tier", F.lit("live")).union(archived.withColumn("tier", F.lit("archive")))
-
-    def view(self) -> DataFrame:
-        """The fact as reports read it: the checked measures, with open versions ending at the end of time."""
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Fold the tombstones into their quarters and merge small files. No version changes."""
         version = self.table.current()
-        return read_view(version, _view_branches(version))
+        marked = [quarter for quarter in _quarters(version) if TOMBSTONES + quarter in version.partitions]
+        folded = {OPEN + quarter: _less_tombstones(version, STORED_FACT.names, [quarter]) for quarter in marked}
+        compact_table(self, version, target_bytes, STORAGE_ORDER, folded)
+
+    def _archived(self, live: TableVersion, columns: Sequence[str], after: datetime = datetime.min) -> Selection:
+        archive = self.archive_table.current()
+        moved = [name for name in _ended(archive, lambda end: end > after) if name not in live.partitions]
+        return Selection(self.archive_table, archive.folders(moved), columns)
+
+    def _ended_after(self, live: TableVersion, time: datetime, columns: Sequence[str]) -> list[Selection]:
+        not_archived = Selection(self.table, live.folders(_ended(live, lambda end: end > time)), columns)
+        return [not_archived, self._archived(live, columns, time)]
+
+    def _repair(
+        self, version: TableVersion, written: DataFrame, taken_back: DataFrame, replaced: list[str], loads: AuditRecords
+    ) -> None:
+        """Add versions, take back stored open ones, and drop the ``replaced`` partitions."""
+        rows = taken_back.withColumn("is_tombstone", F.lit(True)).unionByName(
+            written.withColumn("is_tombstone", F.lit(False)), allowMissingColumns=True
+        )
+        commit = self._prepare(version, rows, drop=replaced, loads=_as_marks(loads), repairs=repair_count(version) + 1)
+        commit()
+
+    def _prepare(self, version: TableVersion, rows: DataFrame, **changes: Any) -> Commit:
+        """Stage versions, and just the keys of those rows that are marked ``is_tombstone``."""
+        is_version = ~F.col("is_tombstone")
+        columns = {name: F.when(is_version, F.col(name)) for name in (*FACT_VALUES, *VALIDITY)}
+        columns["written_in"] = F.when(is_version, version.number + 1).otherwise(F.col("written_in"))
+        staged = self.table.stage(rows.withColumns(columns), _partition(), order=STORAGE_ORDER)
+        if added := [folder for name, folder in staged.items() if name.startswith(TOMBSTONES)]:
+            changes["tombstones"] = _tombstone_count(version) + self.table.read_folders(added).count()
+        return partial(self.commit, version, staged, **changes)
+
+
+def repair_count(version: TableVersion) -> int:
+    """How often a backfill or rollback has changed the past; tables derived from the history go by it."""
+    return version.marks.get("repairs", 0)
 
-    def publish(self, view_name: str) -> None:
-        """Publish :meth:`view` under a name. The table remembers it and carries it along with every change."""
-        version = self.table.current()
-        publish_view(view_name, version, _view_branches(version))
-        views = version.marks.get("views", [])
-        if view_name not in views:
-            version.commit({}, views=[*views, view_name])
 
-    def _stage(self, versions: DataFrame) -> Staged:
-        return self.table.stage(versions, _partition(), clustered=True)
+def _open(version: TableVersion, columns: Sequence[str], quarters: Iterable[str] | None = None) -> list[Selection]:
+    """The open keyed versions of the quarters without tombstones, which need no join, and of those with."""
+    quarters = sorted(_quarters(version) if quarters is None else quarters)
+    marked = [quarter for quarter in quarters if TOMBSTONES + quarter in version.partitions]
+    plain = version.folders(OPEN + quarter for quarter in quarters if quarter not in marked)
+    return [Selection(version.table, plain, columns), _less_tombstones(version, columns, marked)]
 
-    def _repair(self, version: TableVersion, versions: DataFrame, replaced: list[str], loads: AuditRecords) -> None:
-        repairs = version.marks.get("repairs", 0) + 1
-        self._commit(version, self._stage(versions), replaced, loads=_as_marks(loads), repairs=repairs)
 
-    def _commit(self, version: TableVersion, staged: Staged, drop: Iterable[str], **marks: Any) -> None:
-        committed = version.commit(staged, drop=drop, **marks)
-        for view_name in committed.marks.get("views", []):
-            publish_view(view_name, committed, _view_branches(committed))
+def _less_tombstones(version: TableVersion, columns: Sequence[str], quarters: Sequence[str]) -> Selection:
+    are_few = fits_broadcast(version.table.spark, _tombstone_count(version), len(FACT_KEY) + 1)
+    folders = version.folders(TOMBSTONES + quarter for quarter in quarters)
+    tombstones = Tombstones(folders, TOMBSTONE_MATCH, "broadcast" if are_few else "merge")
+    return Selection(version.table, version.folders(OPEN + quarter for quarter in quarters), columns, tombstones)
 
 
-def _rechained(stored: DataFrame, batch: FactBatch, observed: DataFrame) -> DataFrame:
-    """The stored versions with what was ``observed`` about the batch's keys worked in, and its unkeyed versions."""
-    affected, spared = split_by_keys(stored, batch.keyed.select(*FACT_KEY), batch.row_count)
-    candidates = affected.unionByName(as_open_versions(observed)).repartitionByRange(*STORAGE_ORDER)
-    unkeyed = as_open_versions(batch.unkeyed).hint("rebalance")
-    return chain_versions(candidates, STORAGE_ORDER, CHECKED_MEASURES).unionByName(spared).unionByName(unkeyed)
+def _open_among(version: TableVersion, batch: FactBatch) -> DataFrame:
+    """The stored open versions of the batch's keys, and a few others. The rest never reach a shuffle."""
+    among = partial(possibly_among, keys=batch.keyed.select(*FACT_KEY), group=quarter_number(F.col("date_id")))
+    return read_view(_open(version, STORED_FACT.names, batch.quarters), among)
 
 
-def _view_branches(version: TableVersion) -> list[Selection]:
-    """Open and ended versions are separate branches, so a filter on the end date reaches the Parquet scan."""
-    ended = [name for name in version.partitions if name.startswith(ENDED)]
-    still_open = [name for name in version.partitions if name not in ended]
-    return [Selection(view_columns(OPEN_END), still_open), Selection(view_columns("valid_to"), ended)]
+def _tombstone_count(version: TableVersion) -> int:
+    return version.marks["tombstones"] if any(name.startswith(TOMBSTONES) for name in version.partitions) else 0
 
 
 def _partition() -> Column:
+    quarter = quarter_label_of_key("date_id")
     return (
         F.when(~all_present(FACT_KEY), UNKEYED)
-        .when(F.col("valid_to").isNull(), F.concat(F.lit(OPEN), quarter_label_of_key("date_id")))
-        .otherwise(F.concat(F.lit(ENDED), time_label(F.col("valid_to"))))
+        .when(F.col("is_tombstone"), F.concat(F.lit(TOMBSTONES), quarter))
+        .when(F.col("valid_to").isNull(), F.concat(F.lit(OPEN), quarter))
+        .otherwise(_end_partition())
     )
 
 
+def _end_partition() -> Column:
+    return F.concat(F.lit(ENDED), time_label(F.col("valid_to")))
+
+
+def _quarters(version: TableVersion) -> list[str]:
+    return [name.removeprefix(OPEN) for name in version.partitions if name.startswith(OPEN)]
+
+
+def _quarter_of(day: date) -> tuple[int, ...]:
+    return day.year, (day.month + 2) // 3
+
+
+def _parsed(quarter: str) -> tuple[int, ...]:
+    return tuple(map(int, quarter.split("Q")))
+
+
 def _end_time(partition: str) -> datetime:
     return datetime.fromisoformat(partition.removeprefix(ENDED))
 
 
-def _ended(version: TableVersion, wanted: Callable[[datetime], bool]) -> list[str]:
+def _ended(version: TableVersion, wanted: Callable[[datetime], bool] = lambda _: True) -> list[str]:
     return [name for name in version.partitions if name.startswith(ENDED) and wanted(_end_time(name))]
 
 

@@ -23,12 +23,13 @@ from tallyhouse.plans.bronze import BadLines, reload_raw_tables
 from tallyhouse.plans.dimensions import Dimension
 from tallyhouse.plans.fact import VersionedFact
 from tallyhouse.plans.mart import MonthlyMart
-from tallyhouse.plans.refresh import DEFAULT_VIEW_NAME, STOPPED, Step, import_history, refresh
+from tallyhouse.plans.refresh import STOPPED, Step, apply_in_turn, import_history, refresh
 from tallyhouse.plans.versions import FactBatch
 from tallyhouse.plans.warehouse import APPLIED, Warehouse
 from tallyhouse.schemas import FACT_KEY, SALES_KEY, SERIES_KEY
 from tallyhouse.session import concurrently, materialized, on_all_cores, work_folder
 from tallyhouse.sources.archive import Upload, restore_uploads
+from tallyhouse.sources.compaction import TARGET_FILE_BYTES, data_file_count
 from tallyhouse.sources.landing import ECONOMICS_FILE, LAYOUTS, SALES_FILE, STORES_FILE, FileLayout
 from tallyhouse.sources.loads import Loads, read_landing_lines, read_sales, read_stores, split_by_load
 from tallyhouse.sources.tables import Table
@@ -39,6 +40,19 @@ REPORT_TIMES = (datetime(2023, 10, 15), datetime(2023, 11, 6, 6))
 RESTORE_POINT = datetime(2023, 11, 6, 6)
 ARCHIVE_CUTOFF = datetime(2023, 12, 1)
 
+READER_REPORT = f"""
+SELECT CAST(:loaded_at AS timestamp_ntz) AS loaded_at, store_type, isholiday,
+       count(*) AS versions,
+       count_if(is_active) AS active_versions,
+       CAST(coalesce(sum(if(is_active, store_weekly_sales, NULL)), 0) AS decimal(28, 2)) AS total_sales,
+       count(DISTINCT if(is_active, store_id, NULL)) AS store_count,
+       avg(if(is_active, store_dim.store_size, NULL)) AS avg_store_size
+FROM (SELECT *, vrsn_end_date = {versions.OPEN_END} AS is_active FROM fact_view)
+JOIN date_dim USING (date_id)
+JOIN store_dim USING (store_id, dept_id)
+GROUP BY store_type, isholiday
+"""
+
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, warehouse_folder: str | None = None) -> DataFrame:
     """Take each upload from landed CSV files through every layer and return the published fact view.
@@ -48,8 +62,9 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, warehouse_folder: str
     folder = warehouse_folder or work_folder(spark, "warehouse")
     for upload in _landed_uploads(spark, data_dir):
         refresh(spark, upload.folder, folder, upload.uploaded_at)
-    Warehouse(spark, folder).fact.publish(DEFAULT_VIEW_NAME)
-    return spark.table(DEFAULT_VIEW_NAME)
+    warehouse = Warehouse(spark, folder)
+    warehouse.publish()
+    return warehouse.published()
 
 
 def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,23 +215,76 @@ def fact_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
-def fact_view_publish(spark: SparkSession, data_dir: str, view_name: str = DEFAULT_VIEW_NAME) -> DataFrame:
+def fact_view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact view, merge the loads behind it, and read them through the view.
 
     Open versions end at the end of time there, so that reporting tools need no test for null.
     """
-    fact = _new_fact(spark)
-    fact.publish(view_name)
-    fact.merge(FactBatch.of_loads(Loads.read(spark, data_dir)))
-    return spark.table(view_name)
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    warehouse.publish()
+    warehouse.fact.merge(FactBatch.of_loads(Loads.read(spark, data_dir)))
+    return warehouse.published()
+
+
+def gold_catalog_publish(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the fact view and both dimensions by name, and report what another session sees after each load.
+
+    One row per load, store type and holiday flag. The reader shares no temporary state and uses plain SQL.
+    """
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"), database)
+    warehouse.publish()
+    reader, reports = spark.newSession(), work_folder(spark, "reports")
+    reader.catalog.setCurrentDatabase(warehouse.database)
 
+    def report(time: datetime) -> DataFrame:
+        return reader.sql(READER_REPORT, args={"loaded_at": time.isoformat()})
 
-def fact_as_of(spark: SparkSession, data_dir: str, times: Sequence[datetime] = REPORT_TIMES) -> DataFrame:
+    schema = report(datetime.min).schema
+    for time in apply_in_turn(warehouse, Loads.read(spark, data_dir)):
+        report(time).write.mode("append").parquet(reports)
+    return spark.read.schema(schema).parquet(reports)
+
+
+def warehouse_compaction(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Apply the loads one by one, then reclaim the storage that they leave behind, changing no row.
+
+    One row per table, read from the compacted files, with its data files before and after.
+    """
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    for time in apply_in_turn(warehouse, Loads.read(spark, data_dir)):
+        log.info("applied the load of %s", time)
+    tables = {"fact": warehouse.fact, "date_dim": warehouse.date_dim, "store_dim": warehouse.store_dim}
+    files_before = {name: data_file_count(stored.table) for name, stored in tables.items()}
+    warehouse.compact(target_bytes)
+
+    of_fact = [F.count_if(F.isnull("valid_to")), total("store_weekly_sales"), F.max("valid_from")]
+    of_dimension = [F.lit(None), F.lit(None), F.max("update_date")]
+    summaries = [
+        stored.read().select(
+            F.lit(name),
+            F.count("*"),
+            *(of_fact if stored is warehouse.fact else of_dimension),
+            *(F.lit(files).cast("bigint") for files in (files_before[name], data_file_count(stored.table))),
+        )
+        for name, stored in tables.items()
+    ]
+    columns = ["table_name", "row_count", "open_rows", "total_sales", "last_written_at", "files_before", "files_after"]
+    return reduce(DataFrame.union, summaries).toDF(*columns)
+
+
+def fact_as_of(
+    spark: SparkSession, data_dir: str, times: Sequence[datetime] = REPORT_TIMES, warehouse_folder: str | None = None
+) -> DataFrame:
     """The sales fact as it stood at the given moments, to reproduce an earlier report.
 
-    One row per moment and key known by then. At the very moment of a change, the new version counts.
+    One row per moment and key known by then. At the very moment of a change, the new version counts. The versions are
+    those stored in ``warehouse_folder``, archive included, or else those that the raw loads give.
     """
-    return versions.as_of(versions.fact_view_of_loads(Loads.read(spark, data_dir)), times).drop(*schemas.AUDIT_TIMES)
+    if warehouse_folder:
+        view = Warehouse(spark, warehouse_folder).fact.view_since(min(times))
+    else:
+        view = versions.fact_view_of_loads(Loads.read(spark, data_dir))
+    return versions.as_of(view, times).drop(*schemas.AUDIT_TIMES)
 
 
 def snapshot_late_load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment, sales_month
 from tallyhouse.functions.money import total
 from tallyhouse.functions.rows import one_row_each, record
-from tallyhouse.plans.fact import VersionedFact
+from tallyhouse.plans.fact import VersionedFact, repair_count
 from tallyhouse.plans.versions import as_amount_versions
 from tallyhouse.schemas import UPSERT_TIMES, schema_of
 from tallyhouse.session import materialized
@@ -62,11 +62,18 @@ class MonthlyMart:
             version = self._apply(version, changes.where(loaded_at(time)), time, months)
 
     def follow(self, fact: VersionedFact) -> None:
-        """Catch up with a stored fact. If a rollback or backfill has changed its past since, start over."""
-        version, repairs = self.table.current(), fact.repair_count()
-        if version.marks.get("repairs", 0) != repairs:
-            version.replace({}, applied_through=None, repairs=repairs)
-        self.catch_up(as_amount_versions(fact.read_tiers()))
+        """Catch up with a stored fact, reading only what was written to it since the last time.
+
+        If a rollback or backfill has changed its past in between, start over.
+        """
+        marks, now = self.table.current().marks, fact.table.current()
+        followed = fact.table.version(marks.get("fact_version", 0))
+        if marks.get("repairs", 0) != repair_count(now):
+            self.table.current().replace({}, applied_through=None, fact_version=0, repairs=repair_count(now))
+            followed = fact.table.version(0)
+        if followed.number != now.number:
+            self.catch_up(as_amount_versions(fact.read_changes(followed, now)))
+            self.table.current().commit({}, fact_version=now.number)
 
     def _apply(self, version: TableVersion, changes: DataFrame, time: datetime, months: list[str]) -> TableVersion:
         dated = changes.withColumns(dict.fromkeys(UPSERT_TIMES, F.col("loaded_at"))).drop("loaded_at")

@@ -66,10 +66,6 @@ class FactBatch:
     def quarters(self) -> set[str]:
         return set().union(*self.sizes.values()) - {None}
 
-    @property
-    def row_count(self) -> int:
-        return sum(quarters.total() for quarters in self.sizes.values())
-
     def audit_records(self) -> dict[datetime, dict[str, str]]:
         """The audit labels of each load."""
         return {time: audit_labels(time, self.source_system) for time in self.load_times}

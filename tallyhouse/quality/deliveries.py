@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from calendar import FRIDAY
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
@@ -20,13 +20,16 @@ from tallyhouse.sources.loads import Loads
 WEEK_ENDS_ON = int(FRIDAY)
 
 
-def delivery_gaps(loads: Loads) -> DataFrame:
+def delivery_gaps(loads: Loads, periods: DataFrame) -> DataFrame:
     """One row per load, store and ``problem`` with what the store sent in that load.
 
     * ``unlisted``: it sent sales or economics, but the store list lacks it.
     * ``no_sales``: it is listed or sent economics, but has no sales dated by the time of the load.
     * ``sales_behind``: its sales end a week or more before the newest sales of the load.
     * ``economics_behind``: its economics are missing, or end a week or more before its sales.
+
+    No sales are due from a store whose trading ``periods`` all lie apart from the load's newest week. A store without a
+    period is taken to trade.
     """
     key = ["loaded_at", *STORE_KEY]
     sent = stack(
@@ -40,14 +43,19 @@ def delivery_gaps(loads: Loads) -> DataFrame:
     stores = materialized(sent.where(F.col("store_id").isNotNull()).groupBy(*key).agg(*maxima))
     sold, measured = F.col("last_sales_dt"), F.col("last_economics_dt")
     newest = stores.groupBy("loaded_at").agg(F.max(sold).alias("newest_dt"))
+    dated = join_calendar(stores, newest, "loaded_at")
+    trades = F.greatest("opened_on", F.date_sub("newest_dt", WEEK - 1)) <= F.least("closed_on", "newest_dt")
+    known = dated.where(F.col("newest_dt").isNotNull()).join(periods.distinct(), STORE_KEY)
+    trading = known.groupBy(*key).agg(F.max(trades).alias("trades"))
+    is_due = F.coalesce("trades", F.lit(True))
     problems = {
         "unlisted": F.col("listed").isNull(),
-        "no_sales": sold.isNull(),
-        "sales_behind": F.datediff("newest_dt", sold) >= WEEK,
+        "no_sales": is_due & sold.isNull(),
+        "sales_behind": is_due & (F.datediff("newest_dt", sold) >= WEEK),
         "economics_behind": sold.isNotNull() & (measured.isNull() | (F.datediff(sold, measured) >= WEEK)),
     }
     found = F.explode(F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items()))))
-    return join_calendar(stores, newest, "loaded_at").select(*key, found.alias("problem"), sold, measured)
+    return dated.join(trading, key, "left").select(*key, found.alias("problem"), sold, measured)
 
 
 def off_calendar_sales(sales: DataFrame, week_ends_on: int = WEEK_ENDS_ON) -> DataFrame:
@@ -64,19 +72,26 @@ def off_calendar_sales(sales: DataFrame, week_ends_on: int = WEEK_ENDS_ON) -> Da
     return compared.select(*SALES_KEY, "weekly_sales", "week_end", "week_end_sales", "is_doubled")
 
 
-def upload_impact(uploaded_sales: DataFrame, sales: DataFrame) -> DataFrame:
-    """What each upload by itself would do to current sales, without changing any table.
+def upload_impact(uploaded_sales: DataFrame, uploads: DataFrame, sales: DataFrame) -> DataFrame:
+    """What the sales of each upload would do to current sales, without changing any table.
 
-    Both arguments are loads of sales; those in ``uploaded_sales`` are dated by their upload. A ``largest_change``
-    far above the usual amounts points to a keying error that is cheaper to stop than to roll back.
+    ``uploads`` says for each ``uploaded_at`` whether ``upload_accepted``. An upload is compared with the loads in
+    ``sales`` and the accepted uploads before it. A refused one changes nothing; its figures are what it would do if it
+    were mended. A ``largest_change`` far above the usual amounts points to a keying error that is cheaper to stop than
+    to roll back.
     """
-    sent = materialized(collapse_per_load(uploaded_sales.select(*SALES_KEY, "weekly_sales", "loaded_at"), SALES_KEY))
-    held = _current_sales_on(sales, sent).selectExpr(*SALES_KEY, "weekly_sales AS held_sales", "true AS is_held")
-    is_new, is_same = F.col("is_held").isNull(), F.col("weekly_sales").eqNullSafe(F.col("held_sales"))
-    change = F.when(~is_new, F.zeroifnull("weekly_sales") - F.zeroifnull("held_sales"))
+    as_loads = uploaded_sales.selectExpr(*SALES_KEY, "weekly_sales", "uploaded_at AS loaded_at")
+    sent = materialized(collapse_per_load(as_loads, SALES_KEY).withColumnRenamed("loaded_at", "uploaded_at"))
+    loaded = _current_sales_on(sales, sent).drop("loaded_at").withColumn("upload_accepted", F.lit(True))
+    reports = join_calendar(sent, uploads, "uploaded_at").unionByName(loaded, allowMissingColumns=True)
+    earlier = Window.partitionBy(*SALES_KEY).orderBy("uploaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    held = F.last(F.when(F.col("upload_accepted"), F.struct("weekly_sales")), ignorenulls=True).over(earlier)
+    is_new, is_same = F.col("held").isNull(), F.col("weekly_sales").eqNullSafe(F.col("held.weekly_sales"))
+    change = F.when(~is_new, F.zeroifnull("weekly_sales") - F.zeroifnull("held.weekly_sales"))
     return (
-        sent.join(held, SALES_KEY, "left")
-        .groupBy(F.col("loaded_at").alias("uploaded_at"))
+        reports.withColumn("held", held)
+        .where(F.col("uploaded_at").isNotNull())
+        .groupBy("uploaded_at", "upload_accepted")
         .agg(
             F.count_if(is_new).alias("new_keys"),
             F.count_if(~is_new & ~is_same).alias("changed_keys"),

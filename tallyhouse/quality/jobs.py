@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import moment
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.versions import versions_of_loads
 from tallyhouse.quality import deliveries, landed_files, raw_loads
 from tallyhouse.quality.drift import attribute_drift
 from tallyhouse.schemas import QUARANTINE
 from tallyhouse.session import work_folder
-from tallyhouse.sources.loads import Loads, read_economics, read_landing_lines, read_sales
+from tallyhouse.sources.loads import Loads, read_economics, read_input, read_landing_lines, read_sales, run_times
 from tallyhouse.sources.tables import Table
 
 
@@ -58,18 +62,22 @@ def refused_upload_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what the sound lines of each upload would do to current sales, before any of them is loaded.
 
-    One row per upload, each compared with the loaded history alone.
+    One row per upload with sales, compared with the history and the accepted uploads before it. One with a bad line, or
+    no later than the history, is not ``upload_accepted``.
     """
-    uploaded = landed_files.sound_sales(read_landing_lines(spark, data_dir))
-    return deliveries.upload_impact(uploaded.withColumnRenamed("uploaded_at", "loaded_at"), read_sales(spark, data_dir))
+    lines, sales = read_landing_lines(spark, data_dir), read_sales(spark, data_dir)
+    is_later = F.col("uploaded_at") > moment(max(run_times(sales), default=datetime.min))
+    accepted = (F.col("upload_accepted") & is_later).alias("upload_accepted")
+    uploads = landed_files.validate_uploads(lines).select("uploaded_at", accepted).distinct()
+    return deliveries.upload_impact(landed_files.sound_sales(lines), uploads, sales)
 
 
 def store_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the stores that each load lacks in its list, its sales or its economics, or whose data is behind.
 
-    One row per load, store and problem: a list of the senders to chase.
+    One row per load, store and problem: a list of the senders to chase. Stores known to be closed owe no sales.
     """
-    return deliveries.delivery_gaps(Loads.read(spark, data_dir))
+    return deliveries.delivery_gaps(Loads.read(spark, data_dir), read_input(spark, data_dir, "store_periods"))
 
 
 def off_calendar_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ VALIDITY = ["valid_from", "valid_to"]
 UPSERT_TIMES = ["insert_date", "update_date"]
 
 _COLUMNS_BY_TYPE = {
-    T.LongType(): [*FACT_KEY, "store_size", "line_no", "request_id", "key_count", "amount_count"],
-    T.DateType(): ["dt", "date", "date_start", "date_end", "sales_date", "sales_month"],
+    T.LongType(): [*FACT_KEY, "store_size", "line_no", "request_id", "key_count", "amount_count", "written_in"],
+    T.DateType(): ["dt", "date", "date_start", "date_end", "sales_date", "sales_month", "opened_on", "closed_on"],
     T.BooleanType(): ["isholiday", "matched"],
     T.DoubleType(): ["avg_weekly_sales"],
     AMOUNT: ["weekly_sales", "store_weekly_sales", "old_sales", "new_sales"],
@@ -68,6 +68,7 @@ RAW_ECONOMICS = schema_of(*ECONOMICS_KEY, "temperature", "fuel_price", *MARKDOWN
 STORE_LOADS = schema_of(*RAW_STORES.names, "loaded_at")
 SALES_LOADS = schema_of(*RAW_SALES.names, "loaded_at")
 ECONOMICS_LOADS = schema_of(*RAW_ECONOMICS.names, "loaded_at")
+STORE_PERIODS = schema_of(*STORE_KEY, "opened_on", "closed_on")
 LANDING_LINES = schema_of("folder", "file_name", "line_no", "line_text", "uploaded_at")
 DASHBOARD_REQUESTS = schema_of(
     "request_id", "requested_at", "date_start", "date_end", "store_ids_json", "dept_ids_json", "holiday_filter"
@@ -80,6 +81,7 @@ AUDIT_COLUMNS = schema_of(*AUDIT_LABELS, *AUDIT_TIMES)
 JOINED_FACT = schema_of(*FACT_KEY, *FACT_VALUES, *AUDIT_COLUMNS.names)
 CLEAN_FACT = schema_of(*FACT_KEY, *FACT_VALUES).add("zero_filled", T.IntegerType())
 VERSIONED_FACT = schema_of(*FACT_KEY, *FACT_VALUES, *VALIDITY)
+STORED_FACT = schema_of(*VERSIONED_FACT.names, "written_in")
 DATE_DIM = schema_of("date_id", "date", "isholiday", *UPSERT_TIMES)
 STORE_DIM = schema_of(*SERIES_KEY, "store_type", "store_size", *UPSERT_TIMES)
 

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     # Sales compress to about five bytes a row, so even a few megabytes are worth splitting among the cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A table gains a few folders with each load. Listing those takes less time than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A refresh runs the same few hundred generated classes for every upload; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several calls into the JVM each.

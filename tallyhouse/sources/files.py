@@ -34,6 +34,10 @@ class Folder:
         """Make the folder and its parents where they are missing."""
         self._system.mkdirs(self._entry())
 
+    def remove(self) -> None:
+        """Remove the folder with all that is in it. Only for a folder that this run has made."""
+        self._system.delete(self._entry(), True)
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._system.exists(self._entry(name))
@@ -105,4 +109,4 @@ class Folder:
         try:
             yield made
         finally:
-            self._system.delete(made._entry(), True)
+            made.remove()

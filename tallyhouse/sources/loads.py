@@ -18,6 +18,7 @@ INPUT_TABLES = {
     "store_master": schemas.STORE_LOADS,
     "landing_lines": schemas.LANDING_LINES,
     "dashboard_requests": schemas.DASHBOARD_REQUESTS,
+    "store_periods": schemas.STORE_PERIODS,
 }
 
 

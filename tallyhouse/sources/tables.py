@@ -1,7 +1,7 @@
 """Parquet tables that readers see either before or after a write, never in between.
 
 Spark writes rows to a new folder under ``data/``; a numbered JSON file under ``versions/`` then names the
-folders that make up the table. Nothing is overwritten or deleted, so a failed write leaves the table as it
+folders that make up the table. No write overwrites or deletes anything, so a failed one leaves the table as it
 was, and a DataFrame keeps reading the version it was made from.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
@@ -43,6 +43,7 @@ class Table:
     spark: SparkSession
     path: str
     schema: T.StructType
+    _own_writes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @cached_property
     def version_folder(self) -> Folder:
@@ -96,20 +97,31 @@ class Table:
                 unused.append(write)
         return [f"{self.path}/{folder}" for folder in unused if folder not in used]
 
-    def stage(self, rows: DataFrame, partition: Column | None = None, *, clustered: bool = False) -> Staged:
+    def remove_own_unused_folders(self) -> None:
+        """Remove the :meth:`unused_folders` that this very object wrote. Those of any other run are left alone."""
+        for path in self.unused_folders():
+            if path.partition("/part=")[0] in self._own_writes:
+                Folder(self.spark, path).remove()
+
+    def stage(
+        self, rows: DataFrame, partition: Column | None = None, *, clustered: bool = False, order: Sequence[str] = ()
+    ) -> Staged:
         """Write ``rows`` to a new folder that no reader sees yet.
 
         ``partition`` gives each row the name of a part that can be read and replaced by itself. The rows are
-        rebalanced into well-sized files per part, unless the caller has them ``clustered`` already.
+        rebalanced into well-sized files per part, unless the caller has them ``clustered`` already, and each such file
+        is sorted by ``order``.
         """
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
-        rows = conform(rows, self.schema)
+        self._own_writes.add(target)
+        conformed = conform(rows, self.schema)
         if partition is None:
-            rows.write.parquet(target)
+            conformed.write.parquet(target)
             return {UNPARTITIONED: folder}
-        labelled = rows.withColumn("part", partition)
-        (labelled if clustered else labelled.hint("rebalance", "part")).write.partitionBy("part").parquet(target)
+        labelled = rows.withColumn("part", partition).selectExpr(*self.schema.names, "part")
+        placed = labelled if clustered else labelled.hint("rebalance", "part")
+        placed.sortWithinPartitions("part", *order).write.partitionBy("part").parquet(target)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in Folder(self.spark, target).names()}
 
 
@@ -131,10 +143,13 @@ class TableVersion:
         """The rows of the named partitions, or of all."""
         return self.table.read_folders(self.folders(partitions))
 
-    def commit(self, staged: Staged, *, drop: Iterable[str] = (), **marks: Any) -> TableVersion:
-        """In one step, drop some partitions, add the staged rows and update the marks."""
-        dropped = set(drop)
-        partitions = {name: folders for name, folders in self.partitions.items() if name not in dropped}
+    def commit(
+        self, staged: Staged, *, drop: Iterable[str] = (), drop_folders: Iterable[str] = (), **marks: Any
+    ) -> TableVersion:
+        """In one step, drop some partitions or single folders, add the staged rows and update the marks."""
+        dropped = {*self.folders(drop), *drop_folders}
+        left = {name: [folder for folder in held if folder not in dropped] for name, held in self.partitions.items()}
+        partitions = {name: folders for name, folders in left.items() if folders}
         for name, folder in staged.items():
             partitions[name] = [*partitions.get(name, []), folder]
         content = {"partitions": partitions, "marks": {**self.marks, **marks}}

@@ -2,50 +2,128 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.sources.tables import TableVersion, no_rows_query
+from tallyhouse.sources.files import Folder, glob_literal
+from tallyhouse.sources.tables import Staged, Table, TableVersion, no_rows_query
 
 
 @dataclass(frozen=True)
-class Selection:
-    """SQL expressions over some partitions of a table."""
-
-    expressions: Sequence[str]
-    partitions: Sequence[str]
+class Tombstones:
+    """Folders of rows that take back stored rows: a ``tombstone`` hides each ``stored`` row that it ``matches``."""
 
+    folders: Sequence[str]
+    matches: str
+    join_hint: str
 
-def read_view(version: TableVersion, selections: Sequence[Selection]) -> DataFrame:
-    """The union of ``selections`` over the files of ``version``."""
-    parts = [version.read(selection.partitions).selectExpr(*selection.expressions) for selection in selections]
-    return reduce(DataFrame.union, parts)
 
+@dataclass(frozen=True)
+class Selection:
+    """SQL expressions over the rows in some folders of a table."""
 
-def publish_view(name: str, version: TableVersion, selections: Sequence[Selection]) -> None:
+    table: Table
+    folders: Sequence[str]
+    expressions: Sequence[str]
+    tombstones: Tombstones | None = None
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The selected rows. ``narrow`` may drop stored rows before they meet the tombstones."""
+        rows = self.table.read_folders(self.folders)
+        rows = narrow(rows) if narrow and self.folders else rows
+        if self.tombstones:
+            hidden = self.table.read_folders(self.tombstones.folders).hint(self.tombstones.join_hint)
+            rows = rows.alias("stored").join(hidden.alias("tombstone"), F.expr(self.tombstones.matches), "anti")
+        return rows.selectExpr(*self.expressions)
+
+    def query(self) -> str:
+        """SQL for what :meth:`read` gives."""
+        selection = f"{', '.join(self.expressions)} FROM {self._source(self.folders)} stored"
+        if not self.tombstones:
+            return f"SELECT {selection}"
+        hidden = f"ANTI JOIN {self._source(self.tombstones.folders)} tombstone ON {self.tombstones.matches}"
+        return f"SELECT /*+ {self.tombstones.join_hint}(tombstone) */ {selection} {hidden}"
+
+    def _source(self, folders: Sequence[str]) -> str:
+        if not folders:
+            return f"({no_rows_query(self.table.schema)})"
+        root = glob_literal(Folder(self.table.spark, self.table.path).qualified())
+        return "parquet." + quoted(f"{root}/{{{','.join(folders)}}}")
+
+
+class PublishedTable(ABC):
+    """A table that can be published under names, and that brings them up to date with each of its commits."""
+
+    table: Table
+
+    @abstractmethod
+    def selections(self, version: TableVersion) -> list[Selection]:
+        """What the names show of a version."""
+
+    def publish(self, view_name: str) -> None:
+        """Publish the table's view; see :func:`publish_view`. A name that is up to date is left as it is."""
+        version = self.table.current()
+        publish_view(view_name, self.selections(version))
+        views = version.marks.get("views", [])
+        if view_name not in views:
+            version.commit({}, views=[*views, view_name])
+
+    def commit(self, version: TableVersion, staged: Staged, **changes: Any) -> None:
+        """:meth:`TableVersion.commit`, followed by the table's names in the databases that this catalog has."""
+        committed = version.commit(staged, **changes)
+        for view_name in committed.marks.get("views", []):
+            database = view_name.rpartition(".")[0]
+            if not database or self.table.spark.catalog.databaseExists(quoted_name(database)):
+                publish_view(view_name, self.selections(committed))
+
+
+def read_view(selections: Sequence[Selection], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The union of ``selections``."""
+    return reduce(DataFrame.union, (selection.read(narrow) for selection in _with_rows(selections)))
+
+
+def publish_view(name: str, selections: Sequence[Selection]) -> None:
     """Make :func:`read_view` available to SQL as ``name``. No row is copied.
 
-    A name with a database, such as ``gold.fact_view``, goes to the catalog, where other applications find it.
-    A bare name makes a view of this session.
+    A name with a database, such as ``gold.fact_view``, goes to the catalog, where other sessions and every application
+    with the same metastore find it. A bare name makes a view of this session.
     """
-    if "." in name:
-        query = " UNION ALL ".join(_query(version, selection) for selection in selections)
-        version.table.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(_quoted, name.split('.')))} AS {query}")
-    else:
-        read_view(version, selections).createOrReplaceTempView(name)
+    if "." not in name:
+        read_view(selections).createOrReplaceTempView(name)
+        return
+    spark, query = selections[0].table.spark, view_query(selections)
+    digest = hashlib.sha256(query.encode()).hexdigest()
+    if _published_digest(spark, quoted_name(name)) != digest:
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted_name(name)} TBLPROPERTIES (query_digest = '{digest}') AS {query}")
 
 
-def _query(version: TableVersion, selection: Selection) -> str:
-    folders = ",".join(version.folders(selection.partitions))
-    if folders:
-        source = "parquet." + _quoted(f"{version.table.path}/{{{folders}}}")
-    else:
-        source = f"({no_rows_query(version.table.schema)})"
-    return f"SELECT {', '.join(selection.expressions)} FROM {source}"
+def view_query(selections: Sequence[Selection]) -> str:
+    """SQL for :func:`read_view` that needs nothing but the table's files."""
+    return " UNION ALL ".join(selection.query() for selection in _with_rows(selections))
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
+    """Any text as one SQL identifier."""
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def quoted_name(name: str) -> str:
+    """A name with dots between its parts, safe to put into SQL."""
+    return ".".join(map(quoted, name.split(".")))
+
+
+def _with_rows(selections: Sequence[Selection]) -> Sequence[Selection]:
+    return [selection for selection in selections if selection.folders] or selections[:1]
+
+
+def _published_digest(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get("query_digest")

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment, time_label
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, possibly_among
 from tallyhouse.schemas import ECONOMIC_MEASURES, ECONOMICS_KEY, ECONOMICS_LOADS, SALES_KEY, SALES_LOADS, schema_of
 from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.base import TableStream, lacks_batch
+from tallyhouse.streaming.base import TableStream, append_once, lacks_batch
 
+JOIN_KEY = [*ECONOMICS_KEY, "loaded_at"]
+SIDES = {"sales": SALES_LOADS, "economics": ECONOMICS_LOADS}
 ENRICHED = schema_of(*SALES_KEY, "loaded_at", "weekly_sales", "isholiday", *ECONOMIC_MEASURES, "matched")
 
 
@@ -30,68 +34,73 @@ class EnrichedSalesStream(TableStream):
     Each stream must come in load order, but either may run ahead and a load may come in pieces. A pair is appended
     as soon as both its rows are there. Rows wait in ``pending`` tables until both streams have moved past their
     load; the load is then *closed*, its unmatched sales are appended and its rows are let go. The newest load has
-    no successor to close it, so call :meth:`close` once its delivery is complete.
+    no successor to close it, so call :meth:`close` once its delivery is complete. A row that comes for a closed load
+    can no longer be joined, and is stored in its side's ``rejects``.
+
+    A batch meets only the waiting rows that may share a key with it, so its cost doesn't grow with the pieces before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.output = Table(spark, f"{folder}/enriched_sales", ENRICHED)
-        self.pending = {
-            "sales": Table(spark, f"{folder}/pending_sales", SALES_LOADS),
-            "economics": Table(spark, f"{folder}/pending_economics", ECONOMICS_LOADS),
-        }
+        self.pending = {side: Table(spark, f"{folder}/pending_{side}", schema) for side, schema in SIDES.items()}
+        self.rejects = {side: Table(spark, f"{folder}/late_{side}", schema) for side, schema in SIDES.items()}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.output.current(), batch_id):
-            holds = [partial(self._hold, side, batch, batch_id) for side in self.pending]
-            both_reached = min(concurrently(self.spark, holds))
-            self._emit([load for load in self._pending_loads() if load < both_reached], batch_id)
+            both_reached = min(concurrently(self.spark, [partial(self._hold, side, batch, batch_id) for side in SIDES]))
+            self._emit([load for load in self._pending_loads() if load < both_reached], batch_id=batch_id)
 
     def close(self) -> None:
         """Declare every load seen so far complete. Call it while the query is stopped."""
         if loads := self._pending_loads():
-            self._emit(loads, None)
+            self._emit(loads)
 
     def read(self) -> DataFrame:
         return self.output.read()
 
     def _hold(self, side: str, batch: DataFrame, batch_id: int) -> datetime:
-        """Store one side's rows in partitions named ``<load>_<batch>`` and return the newest load it has reached."""
-        version = self.pending[side].current()
+        """Store one side's unseen rows in partitions named ``<load>_<batch>``; return the newest load it has reached."""
+        version, columns = self.pending[side].current(), SIDES[side].names
         if lacks_batch(version, batch_id):
+            rows = batch.where(F.col("side") == side).select(*columns)
+            is_late = F.col("loaded_at") <= moment(self._closed_through())
+            if not rows.where(is_late).isEmpty():
+                append_once(self.rejects[side], rows.where(is_late).hint("rebalance"), batch_id)
+            arrived, held = rows.where(~is_late).distinct(), possibly_among(version.read(), rows)
+            same_row = reduce(operator.and_, (arrived[name].eqNullSafe(held[name]) for name in columns))
             partition = F.concat(time_label(F.col("loaded_at")), F.lit(f"_{batch_id}"))
-            staged = version.table.stage(batch.where(F.col("side") == side), partition, clustered=True)
+            staged = version.table.stage(arrived.join(held, same_row, "anti"), partition, clustered=True)
             version = version.commit(staged, batch_id=batch_id)
         return max(map(_load_of, version.partitions), default=datetime.min)
 
-    def _emit(self, closing: list[datetime], batch_id: int | None) -> None:
-        """Append the pairs that the batch completes and the unmatched sales of the closing loads, in one commit."""
-        closed_through = max([self._closed_through(), *closing])
-        sales = self._distinct_rows("sales", batch_id)
-        economics = self._distinct_rows("economics", batch_id).drop("isholiday")
-        joined = lookup(sales, economics, [*ECONOMICS_KEY, "loaded_at"])
-        matched = F.col("new_economics").isNotNull()
-        is_due = F.when(matched, F.col("new_sales") | F.col("new_economics")).otherwise(_up_to(closed_through))
-        version = self.output.current()
-        version.append(
-            joined.where(is_due).withColumn("matched", matched),
-            batch_id=version.marks.get("batch_id", -1) if batch_id is None else batch_id,
-            closed_through=closed_through.isoformat(),
-        )
+    def _emit(self, closing: list[datetime], **marks: int) -> None:
+        """Append the pairs that new rows complete and the unmatched sales of the closing loads, in one commit."""
+        version, closed_before = self.output.current(), self._closed_through()
+        closed_through = max([closed_before, *closing])
+
+        def waiting(wanted: Callable[[str], bool]) -> list[DataFrame]:
+            sides = [self.pending[side].current() for side in SIDES]
+            return [
+                side.read(name for name in side.partitions if _load_of(name) > closed_before and wanted(name))
+                for side in sides
+            ]
+
+        new_sales, new_economics = waiting(lambda name: lacks_batch(version, _batch_of(name)))
+        old_sales, old_economics = waiting(lambda name: not lacks_batch(version, _batch_of(name)))
+        partners = new_economics.union(possibly_among(old_economics, new_sales.select(*JOIN_KEY)))
+        awaiting = possibly_among(old_sales, new_economics.select(*JOIN_KEY))
+        pairs = _pairs(new_sales, partners).union(_pairs(awaiting, new_economics))
+
+        sales, economics = waiting(lambda name: _load_of(name) <= closed_through)
+        unmatched = lookup(sales, economics.select(*JOIN_KEY), JOIN_KEY, how="anti").withColumn("matched", F.lit(False))
+        due = pairs.unionByName(unmatched, allowMissingColumns=True)
+        version.append(due, closed_through=closed_through.isoformat(), **marks)
         for table in self.pending.values():
             held = table.current()
             if closed := [name for name in held.partitions if _load_of(name) <= closed_through]:
                 held.commit({}, drop=closed)
 
-    def _distinct_rows(self, side: str, batch_id: int | None) -> DataFrame:
-        """One side's rows of the open loads, with ``new_<side>`` true for those first seen in this batch."""
-        version, closed_through = self.pending[side].current(), self._closed_through()
-        open_parts = [name for name in version.partitions if _load_of(name) > closed_through]
-        new_parts = [name for name in open_parts if name.endswith(f"_{batch_id}")]
-        old = version.read(name for name in open_parts if name not in new_parts).withColumn("is_new", F.lit(False))
-        rows = old.union(version.read(new_parts).withColumn("is_new", F.lit(True)))
-        return rows.groupBy(*version.table.schema.names).agg(F.min("is_new").alias(f"new_{side}"))
-
     def _pending_loads(self) -> list[datetime]:
         return [_load_of(name) for table in self.pending.values() for name in table.current().partitions]
 
@@ -99,9 +108,13 @@ class EnrichedSalesStream(TableStream):
         return datetime.fromisoformat(self.output.current().marks.get("closed_through", datetime.min.isoformat()))
 
 
+def _pairs(sales: DataFrame, economics: DataFrame) -> DataFrame:
+    return lookup(sales, economics.drop("isholiday"), JOIN_KEY, how="inner").withColumn("matched", F.lit(True))
+
+
 def _load_of(partition: str) -> datetime:
     return datetime.fromisoformat(partition.partition("_")[0])
 
 
-def _up_to(time: datetime) -> Column:
-    return F.col("loaded_at") <= moment(time)
+def _batch_of(partition: str) -> int:
+    return int(partition.partition("_")[2])

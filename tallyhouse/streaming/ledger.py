@@ -8,9 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import quarter_label
+from tallyhouse.functions.dates import date_key, quarter_label, quarter_number
 from tallyhouse.operators.dedup import collapse_per_load, collapse_to_latest
-from tallyhouse.operators.joins import split_by_keys
+from tallyhouse.operators.joins import possibly_among
 from tallyhouse.schemas import SALES_KEY, schema_of
 from tallyhouse.sources.tables import Table, TableVersion
 
@@ -39,7 +39,7 @@ class AmountLedger:
         version = self.table.current()
         staged = self.table.stage(collapse_per_load(sales.select(*LEDGER.names), SALES_KEY), quarter_label("dt"))
         new = self.table.read_folders(staged.values())
-        earlier, _ = split_by_keys(version.read(staged.keys()), new.select(*SALES_KEY), new.count())
+        earlier = possibly_among(version.read(staged.keys()), new.select(*SALES_KEY), quarter_number(date_key("dt")))
         yield earlier.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
         self._compact(version.commit(staged))
 

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallyhouse.sources.loads import INPUT_TABLES, Loads
 
 FIRST_FRIDAY = date(2021, 1, 1)
+MANY = 100_000
 
 
 def week(number: int) -> date:
@@ -61,6 +62,18 @@ def sales_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, "dept_sales", rows)
 
 
+def many_sales(spark: SparkSession, loaded_at: datetime, amount: int = 1, step: int = 1) -> DataFrame:
+    """Every ``step``-th key of 50 stores far apart, 20 departments and 100 weeks."""
+    return spark.range(0, MANY, step, 2).selectExpr(
+        "id div 2000 * 5000 AS store_id",
+        "id div 100 % 20 AS dept_id",
+        f"date_add(DATE '{FIRST_FRIDAY}', int(id % 100 * 7)) AS dt",
+        f"CAST({amount} AS decimal(18, 2)) AS weekly_sales",
+        "false AS isholiday",
+        f"TIMESTAMP_NTZ '{loaded_at}' AS loaded_at",
+    )
+
+
 def loads_of(spark: SparkSession, sales=(), economics=(), stores=()) -> Loads:
     tables = {"dept_sales": sales, "store_economics": economics, "store_master": stores}
     return Loads(*(frame(spark, table, rows) for table, rows in tables.items()))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import io
-from contextlib import redirect_stdout
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.loads import INPUT_TABLES
 
@@ -35,10 +38,29 @@ def plan_of(rows: DataFrame) -> str:
     return output.getvalue()
 
 
+@contextmanager
+def row_counts(spark: SparkSession) -> Iterator[Counter]:
+    """The rows ``read``, ``shuffled`` and ``written`` by all jobs of the block, filled in when it ends."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    yield counts
+    context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    # Stages that were skipped may be forgotten already.
+    stage_ids = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(inner.statusStore().lastStageAttempt, stage_ids):
+        counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
-    """Both hold the same columns and the same rows in any order. Only doubles may differ, by rounding error."""
+    """Both hold the same columns, of the same kinds, and the same rows in any order. Doubles may differ by rounding."""
     actual = result if isinstance(result, pa.Table) else result.toArrow()
     assert actual.column_names == expected.column_names
+    assert {field.name: _kind(field.type) for field in actual.schema} == {
+        field.name: _kind(field.type) for field in expected.schema
+    }
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
@@ -53,3 +75,10 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert actual[name].is_null().equals(expected[name].is_null()), f"{name} is null in other rows"
         got, wanted = (table[name].drop_null().to_numpy() for table in (actual, expected))
         np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-8, equal_nan=False, err_msg=name)
+
+
+def _kind(data_type: pa.DataType) -> str:
+    """The type apart from its width, in which the two engines differ."""
+    if pa.types.is_decimal(data_type):
+        return f"{data_type.scale} decimals"
+    return "0 decimals" if pa.types.is_integer(data_type) else str(data_type).removeprefix("large_")

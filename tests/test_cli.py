@@ -39,6 +39,12 @@ def test_a_warehouse_through_its_life(run, spark, tmp_path):
     assert "reopened" in run("rollback", warehouse, "--time", load(3))
     run("archive", warehouse, "--time", load(3))
     assert "no faults" in run("audit", warehouse)
+    run("compact", warehouse)
+    assert "$100" in run("dashboard", warehouse, "--as-of", load(1))
+    assert "VIEW store_dim AS" in run("publish", warehouse, "--sql")
+    run("publish", warehouse, "--database", "shop")
+    assert spark.table("shop.fact_view").count() == 3
+    assert "panel" in run("serve", f"{data}/dashboard_requests.parquet", warehouse)
     assert "gold/fact/live/data" in run("unused", warehouse)
     run("monthly", warehouse, "--output", tmp_path / "monthly")
     monthly = spark.read.parquet(str(tmp_path / "monthly"))

@@ -6,9 +6,11 @@ import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import END_OF_TIME
@@ -17,7 +19,9 @@ from tallyhouse.plans.mart import MonthlyMart
 from tallyhouse.plans.versions import FactBatch, as_of
 from tallyhouse.quality.intervals import audit_intervals
 from tallyhouse.schemas import FACT_KEY
-from tests.builders import listing, load, loads_of, money, rows_of, sale, week
+from tallyhouse.sources.loads import Loads
+from tests.builders import MANY, listing, load, loads_of, many_sales, money, rows_of, sale, week
+from tests.compare import row_counts
 from tests.random_loads import LOAD_TIMES, VERSION_COLUMNS, of_loads, random_sales, replayed_versions
 
 SALES = random_sales()
@@ -74,17 +78,42 @@ def test_an_unchanged_version_keeps_its_attributes_and_audit_columns(empty_fact)
     ]
 
 
-def test_a_merge_and_its_rollback_rewrite_only_the_open_versions_of_the_quarters_touched(fact):
-    before = fact.table.current().partitions
+@pytest.mark.parametrize("session", ["spark", "large_scale_spark"])
+def test_the_work_of_merges_repairs_and_totals_follows_the_change(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+    fact, mart = VersionedFact(spark, str(tmp_path / "fact")), MonthlyMart(spark, str(tmp_path / "mart"))
 
-    def rewritten() -> set[str]:
-        now = fact.table.current().partitions
-        return {name for name in before | now if before.get(name) != now.get(name)}
+    def loads(*parts) -> Loads:
+        return replace(loads_of(spark), sales=reduce(DataFrame.union, parts))
 
-    merge(fact, [sale(9, 9, week(20), 1, load(9)), sale(None, 9, week(0), 1, load(9))])
-    assert rewritten() == {"open-2021Q2", "unkeyed"}
-    fact.roll_back(load(8))
-    assert rewritten() == {"open-2021Q2"}
+    fact.merge(FactBatch.of_loads(loads(many_sales(spark, load(1)))))
+    mart.follow(fact)
+    corrections = {time: many_sales(spark, time, amount=2, step=1001) for time in (load(3), load(4))}
+    changed = corrections[load(3)].count()
+
+    with row_counts(spark) as correcting:
+        fact.merge(FactBatch.of_loads(loads(corrections[load(3)])))
+    with row_counts(spark) as repeating:
+        fact.merge(FactBatch.of_loads(loads(corrections[load(4)])))
+    with row_counts(spark) as following:
+        mart.follow(fact)
+    with row_counts(spark) as backfilling:
+        fact.backfill(loads(many_sales(spark, load(2), amount=3, step=1001), *corrections.values()), load(2))
+    with row_counts(spark) as rolling_back:
+        fact.roll_back(load(1))
+
+    steps = [correcting, repeating, backfilling, rolling_back]
+    assert [step["written"] for step in steps] == [3 * changed, 0, 4 * changed, 2 * changed]
+    assert max(step["shuffled"] for step in steps) < MANY / 20 and following["read"] < MANY / 20
+    assert fact.read().agg(F.count("*"), F.sum("store_weekly_sales")).first() == (MANY, MANY)
+
+
+def test_a_version_that_repairs_take_back_and_bring_back_is_there_once(spark, empty_fact):
+    sales = [sale(1, 1, week(0), amount, load(day)) for day, amount in {1: 1, 2: 5, 3: 7, 4: 5}.items()]
+    merge(empty_fact, of_loads(sales, [load(1), load(4)]))
+    for late_time in (load(2), load(3)):
+        empty_fact.backfill(loads_of(spark, sales), late_time)
+    assert stored(empty_fact) == replayed_versions(sales)
 
 
 def test_a_stale_or_failing_merge_leaves_the_history(spark, fact):

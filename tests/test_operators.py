@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import collapse_to_latest
-from tallyhouse.operators.joins import lookup, split_by_keys
+from tallyhouse.operators.joins import lookup, possibly_among
 from tallyhouse.operators.ranking import medians, rank_values, running_totals
 from tallyhouse.quality.intervals import audit_intervals
 from tests.builders import frame, listing, load, rows_of
@@ -58,15 +58,12 @@ def test_adaptive_execution_splits_identical_rows_even_against_a_table_just_aggr
     assert max(sizes) < sum(sizes) / 3
 
 
-def test_few_keys_spare_the_other_rows_without_a_shuffle_and_many_spare_none(spark):
-    stored, keys = skewed(spark), spark.range(10)
-    affected, spared = split_by_keys(stored, keys, key_count=10)
-    assert "hashpartitioning" not in plan_of(affected.union(spared))
-    assert (affected.count(), spared.count()) == (10, ROWS - 10)
-
-    affected, spared = split_by_keys(stored, keys, key_count=10**9)
-    assert "Broadcast" not in plan_of(affected.union(spared))
-    assert (affected.count(), spared.count()) == (ROWS, 0)
+def test_the_key_filter_keeps_every_match_and_a_crowded_group_does_not_blur_the_others(spark):
+    rows, is_even = spark.range(2_000_000), F.col("id") % 2 == 0
+    keys = spark.range(-6_000_000, 1000, 2).union(spark.range(1, 1000, 2))
+    kept = possibly_among(rows, keys, group=F.pmod("id", F.lit(2)))
+    matches, other_odd = kept.agg(F.count_if(F.col("id") < 1000), F.count_if((F.col("id") > 1000) & ~is_even)).first()
+    assert matches == 1000 and other_odd < 300
 
 
 @pytest.mark.parametrize("groups", [[], ["key"]])
@@ -107,3 +104,10 @@ def test_the_interval_audit_names_each_kind_of_fault(spark):
         ("overlap", "no_open", 1),
         ("overlap", "overlap", 1),
     ]
+
+
+def test_the_interval_audit_takes_counted_rows_like_repeated_ones(spark):
+    rows = [("a", 1, 2, 2), ("a", 2, None, 1), ("b", 1, None, 3)]
+    versions = spark.createDataFrame(rows, "key string, valid_from int, valid_to int, times int")
+    found = rows_of(audit_intervals(versions, ["key"], weight="times"))
+    assert found == [("a", "overlap", 1), ("b", "many_open", 3), ("b", "overlap", 2)]

@@ -19,8 +19,20 @@ from tallyhouse.streaming.base import TableStream, read_inbox
 from tallyhouse.streaming.enrich import EnrichedSalesStream, both_streams
 from tallyhouse.streaming.gold import FactStream, StoreDimensionStream
 from tallyhouse.streaming.ingest import LandingIngest
-from tests.builders import arrow_table, economy, frame, land, listing, load, rows_of, sale, week, write_data_folder
-from tests.compare import assert_same_rows, run_sql
+from tests.builders import (
+    arrow_table,
+    economy,
+    frame,
+    land,
+    listing,
+    load,
+    many_sales,
+    rows_of,
+    sale,
+    week,
+    write_data_folder,
+)
+from tests.compare import assert_same_rows, row_counts, run_sql
 from tests.random_loads import LOAD_TIMES, of_loads, random_sales
 
 UNKEYED = [sale(None, 1, week(0), 5, LOAD_TIMES[0]), sale(1, 9, None, 6, LOAD_TIMES[-1])]
@@ -144,6 +156,36 @@ def test_the_join_waits_for_whichever_stream_is_behind(spark, inboxes, folder, e
     assert_same_rows(job.read(), expected("stream_sales_economics_join"))
     assert all(not table.current().partitions for table in job.pending.values())
 
+    inboxes.deliver([sale(7, 7, week(0), 1, LOAD_TIMES[-1])])
+    run_and_die_before_the_checkpoint(job, stream)
+    job.start(stream).awaitTermination()
+    assert rows_of(job.rejects["sales"].read(), "store_id") == [(7,)]
+
+
+@pytest.mark.parametrize("job_class", [SalesTrendStream, RestatementAlertStream, StoreDimensionStream])
+def test_a_small_batch_moves_little_of_a_large_state(large_scale_spark, folder, job_class):
+    spark = large_scale_spark
+    at_rest = [frame(spark, "store_master", STORES)] if job_class is StoreDimensionStream else []
+    job = job_class(spark, folder, *at_rest)
+    job.process(many_sales(spark, load(1)), 0)
+
+    with row_counts(spark) as moved:
+        job.process(many_sales(spark, load(2), amount=2, step=111).where("store_id = 0"), 1)
+
+    assert 0 < moved["written"] < 200 and moved["shuffled"] < 400
+
+
+def test_a_piece_of_a_load_is_not_joined_with_all_pieces_before_it(large_scale_spark, folder):
+    spark, job = large_scale_spark, EnrichedSalesStream(large_scale_spark, folder)
+    job.process(both_streams(many_sales(spark, load(1)), frame(spark, "store_economics", [economy(0, week(0))])), 0)
+    sales, economics = [sale(0, 99, week(0), 1), sale(0, 1, week(0), 1)], [economy(0, week(1))]
+
+    with row_counts(spark) as moved:
+        job.process(both_streams(frame(spark, "dept_sales", sales), frame(spark, "store_economics", economics)), 1)
+
+    assert moved["written"] == 2 + 21 and moved["shuffled"] < 100
+    assert job.read().count() == 20 + 21
+
 
 def test_each_landed_file_is_loaded_once_and_its_bad_lines_are_set_aside(spark, tmp_path, folder):
     landing = tmp_path / "landing"

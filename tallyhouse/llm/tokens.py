@@ -12,7 +12,7 @@ from tallyhouse.llm.arrays import offsets_of, ranges
 from tallyhouse.llm.texts import Texts
 
 MEMO_TOKENS = 1 << 24
-TEXTS_PER_CALL = 4096
+WORDS_PER_CALL = 32
 SPACING_PROBE = " It's  12\tsmall,\nodd \r\n\nwords\v- of\fa   text. "
 
 
@@ -63,15 +63,20 @@ class Encoder:
         self._fingerprints, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def _append(self, words: list[bytes]) -> np.ndarray:
-        ids, offsets = self._encode(words)
+        """Enter new words. A call has a high fixed cost, so several go in one and are told apart by position."""
+        decoded, tokens, positions = [word.decode(errors="replace") for word in words], [], []
+        starts = offsets_of([len(word) + 1 for word in decoded])
+        for first, start in zip(range(0, len(words), WORDS_PER_CALL), starts[::WORDS_PER_CALL].tolist()):
+            encoded = self._tokenizer.encode(" ".join(decoded[first : first + WORDS_PER_CALL]), add_special_tokens=False)
+            tokens += encoded.ids
+            positions += [start + end for _, end in encoded.offsets]
+        ids, offsets = np.array(tokens, np.uint32), np.searchsorted(positions, starts)
         entries = len(self._offsets) - 1 + np.arange(len(words))
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)], dtype=np.int32)
         self._ids = np.concatenate([self._ids, ids])
         return entries
 
     def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = []
-        for first in range(0, len(texts), TEXTS_PER_CALL):
-            decoded = [text.decode(errors="replace") for text in texts[first : first + TEXTS_PER_CALL]]
-            encoded += [one.ids for one in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        decoded = (text.decode(errors="replace") for text in texts)
+        encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
         return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of(list(map(len, encoded)))

@@ -47,6 +47,14 @@ def test_the_memo_gives_the_same_ids_when_it_fills_up(monkeypatch):
         assert encoder.encode(Texts.of(pa.array([text])))[0].tolist() == tokenizer.encode(text).ids
 
 
+def test_words_that_normalisation_lengthens_shortens_or_drops_keep_their_ids():
+    rng, encoder, tokenizer = random.Random(0), tokens.Encoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    pieces = [*"aeJ1'.İΣ漢😀   \u0301\u0323\u030c\u0344\u0958\u0f73\u1100\u1161\u11a8\u212b\u2000\u00a0", "<|endoftext|>"]
+    texts = ["".join(rng.choices(pieces, k=40)) for _ in range(2000)]
+    ids, offsets = encoder.encode(Texts.of(pa.array(texts)))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_each_document_goes_to_the_cheapest_sequence_with_room():
     # After 6 and then 4 + 3, the second sequence holds more tokens but costs less: 25 against 36.
     pieces = balance([3, 6, 2, 4, 2], 10, AttentionCost(linear=0, quadratic=1))

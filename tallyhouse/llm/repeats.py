@@ -40,8 +40,10 @@ from tallyhouse.llm.texts import Texts
 
 WINDOWS_PER_BUCKET = 1 << 20
 LEAST_CROWD = 64
+LANE_BITS = 24
 
-# A segment without ``packed`` text stands for windows that its own shard has found to be repeats.
+# A segment without ``packed`` text stands for windows that its own shard has found to be repeats. A ``lane`` is some
+# more bits of the route, and ``ranks`` place each window in its shard's sort order of that bucket and lane.
 SEGMENT = pa.schema(
     {
         "bucket": pa.int32(),
@@ -50,6 +52,7 @@ SEGMENT = pa.schema(
         "start": pa.int32(),
         "n_windows": pa.int32(),
         "packed": pa.binary(),
+        "lane": pa.int32(),
         "ranks": pa.binary(),
     }
 )
@@ -152,19 +155,21 @@ def _segments(windows: Windows, width: int, doc_ids: np.ndarray, totals_of: Tota
     heads, n_windows = cuts[:-1], np.diff(cuts)
     starts, bucket = positions[heads], (routes[heads] % buckets).astype(np.int32)
     packed = windows.packed(starts, starts + travels[heads] * (n_windows + width - 1))
-    ranks = pa.nulls(len(heads))
+    lane = ranks = pa.nulls(len(heads))
     if windows.SENDS_RANKS:
-        data, offsets = encode_varints(_ranks_by_bucket(firsts, np.repeat(bucket, n_windows))[travels])
+        lane = (routes[heads] // buckets % (1 << LANE_BITS)).astype(np.int64)
+        groups = np.repeat(bucket.astype(np.int64) << LANE_BITS | lane, n_windows)
+        data, offsets = encode_varints(_ranks_in_groups(firsts, groups)[travels])
         ranks = Texts(data, offsets[offsets_of(n_windows * travels[heads])]).to_arrow()
     in_text = starts - windows.offsets[text[heads]]
-    return [bucket, np.full(len(heads), doc_ids[0]), doc_ids[text[heads]], in_text, n_windows, packed, ranks]
+    return [bucket, np.full(len(heads), doc_ids[0]), doc_ids[text[heads]], in_text, n_windows, packed, lane, ranks]
 
 
-def _ranks_by_bucket(firsts: np.ndarray, bucket: np.ndarray) -> np.ndarray:
-    """The place of each first occurrence in the sort order of those that go to the same bucket."""
-    grouped, order = sort_with_order(bucket[firsts])
+def _ranks_in_groups(firsts: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The place of each first occurrence in the sort order of those in its group."""
+    grouped, order = sort_with_order(groups[firsts])
     sizes = np.diff(run_offsets(grouped))
-    ranks = np.zeros(len(bucket), np.int32)
+    ranks = np.zeros(len(groups), np.int32)
     ranks[firsts[order]] = ranges(np.zeros_like(sizes), sizes)
     return ranks
 

@@ -15,7 +15,6 @@ from tallyhouse.llm.arrays import (
     ranges,
     run_heads,
     run_offsets,
-    sort_with_order,
     window_hashes,
     window_strings,
 )
@@ -57,7 +56,7 @@ class Suffixes(Windows):
         self.texts, self.offsets, self.width = texts, texts.offsets, width
 
     def runs(self) -> Runs:
-        gram = min(32, -(-self.width // 3))
+        gram = min(32, -(-self.width // 4))
         loaded, parts = min(gram, 8), []
         for rows, block in self.texts.blocks(HASH_BLOCK_BYTES):
             grams = window_hashes(mix(eight_bytes_at(block.data)[:-1] & LOW_BYTES[loaded]), gram, loaded)
@@ -87,24 +86,28 @@ class Suffixes(Windows):
         # The suffixes of a segment that came before, byte for byte, would all tie in the merge and lose.
         is_new = run_heads(np.maximum.accumulate(packed.to_arrow().dictionary_encode().indices.to_numpy()))
         repeated = np.repeat(~is_new, n_windows)
-        merging, lengths = np.flatnonzero(~repeated), n_windows * is_new
-
-        shard = np.repeat(np.unique(segments["shard"].to_numpy(), return_inverse=True)[1], lengths)
-        ranks = decode_varints(Texts.of(segments["ranks"]).data)[merging]
-        _, order = sort_with_order(shard * (ranks.max(initial=0) + 1) + ranks)
+        # Equal suffixes share a lane, so a segment that is alone in its lane has nothing to be merged with.
+        lane = np.unique(segments["lane"].to_numpy(), return_inverse=True)[1]
+        meets_another = is_new & (np.bincount(lane, is_new)[lane] > 1)
+        merging, lengths = np.flatnonzero(np.repeat(meets_another, n_windows)), n_windows * meets_another
+
+        keys = np.empty(len(merging), [("lane", ">u4"), ("suffix", f"S{width}")])
+        keys["lane"] = np.repeat(lane, lengths)
+        keys["suffix"] = window_strings(packed.data, width)[ranges(packed.offsets[:-1], lengths)]
+        shard = np.repeat(segments["shard"].to_numpy(), lengths)
+        order = np.lexsort([decode_varints(Texts.of(segments["ranks"]).data)[merging], keys["lane"], shard])
         arrays = deque(np.split(order, run_offsets(shard[order])[1:-1]))
-        strings, positions = window_strings(packed.data, width), ranges(packed.offsets[:-1], lengths)
         while len(arrays) > 1:
-            arrays.append(_merge(arrays.popleft(), arrays.popleft(), strings, positions))
+            arrays.append(_merge(arrays.popleft(), arrays.popleft(), keys.view(f"S{keys.itemsize}")))
         repeated[merging] = True
         repeated[merging[arrays[0]]] = False
         return repeated
 
 
-def _merge(one: np.ndarray, other: np.ndarray, strings: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Merge two sorted arrays of distinct suffixes by searching the shorter in the longer. The earlier of a tie stays."""
+def _merge(one: np.ndarray, other: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Merge two sorted arrays of distinct suffixes by searching the shorter in the longer. Of a tie the earlier stays."""
     short, long = sorted((one, other), key=len)
-    sought, known = strings[positions[short]], strings[positions[long]]
+    sought, known = keys[short], keys[long]
     at = np.searchsorted(known, sought)
     tied = known.take(at, mode="clip") == sought
     long[at[tied]] = np.minimum(long[at[tied]], short[tied])

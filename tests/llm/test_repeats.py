@@ -76,6 +76,6 @@ def test_a_line_in_every_document_is_spread_over_the_buckets(method, width):
     line = prose(rng, 12)
     windows = method(Texts.of(pa.array([f"{prose(rng, 25)} {line} {prose(rng, 25)}" for _ in range(500)])), width)
     totals = np.unique(windows.runs().occurrences, return_counts=True)[1]
-    bucket, _, _, _, n_windows, _, _ = _segments(windows, width, np.arange(500), lambda _: totals, 16, 32)
+    bucket, _, _, _, n_windows, *_ = _segments(windows, width, np.arange(500), lambda _: totals, 16, 32)
     load = Counter(np.repeat(bucket, n_windows).tolist())
     assert len(load) == 16 and max(load.values()) < 2 * load.total() / 16

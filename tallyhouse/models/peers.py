@@ -52,7 +52,8 @@ def find_peers(amounts: DataFrame, peers: int = PEERS, cell_size: int = CELL_SIZ
         nearby = cells.groupBy("cell").applyInArrow(nearest_in_cell, PAIRS)
         found = _topped_up(materialized(_ranked(reduce(DataFrame.union, earlier, nearby), peers)), weights, peers)
         is_near = F.col("similarity") >= F.col("best") - TOLERANCE
-        near, asked = truth.join(found, [*STORE_KEY, "peer_rank"], "left").agg(F.count_if(is_near), F.count("*")).first()
+        compared = truth.join(found, [*STORE_KEY, "peer_rank"], "left")
+        near, asked = compared.agg(F.count_if(is_near), F.count("*")).first()
         if near >= SHARE_FOUND * asked:
             return found
         earlier = [found.drop("peer_rank")]

@@ -115,7 +115,8 @@ class VersionedFact(PublishedTable):
         """
         known, columns = set(earlier.folders()), VERSIONED_FACT.names
         started = [replace(part, folders=sorted(set(part.folders) - known)) for part in _open(later, columns)]
-        return read_view(started + self._ended_after(later, max(_audit_records(earlier), default=datetime.min), columns))
+        last_known_load = max(_audit_records(earlier), default=datetime.min)
+        return read_view(started + self._ended_after(later, last_known_load, columns))
 
     def view(self) -> DataFrame:
         """The fact as reports read it, archive included: the checked measures, with a far end on open versions."""
@@ -126,8 +127,8 @@ class VersionedFact(PublishedTable):
 
         Partitions that can't hold such a version from ``first_day`` to ``last_day`` aren't even listed.
         """
-        version = self.table.current()
-        quarters = [name for name in _quarters(version) if _quarter_of(first_day) <= _parsed(name) <= _quarter_of(last_day)]
+        version, first, last = self.table.current(), _quarter_of(first_day), _quarter_of(last_day)
+        quarters = [name for name in _quarters(version) if first <= _parsed(name) <= last]
         ended = self._ended_after(version, as_utc(time), view_columns("valid_to")) if time else []
         return read_view(_open(version, view_columns(OPEN_END), quarters) + ended)
 
@@ -164,7 +165,7 @@ class VersionedFact(PublishedTable):
             chained = chain_versions(candidates, STORAGE_ORDER, CHECKED_MEASURES)
             changed = chained.where(F.coalesce("valid_to", "valid_from") >= first_load)
         rows = changed.unionByName(as_open_versions(batch.unkeyed), allowMissingColumns=True)
-        roles = F.when(F.col("valid_from") < first_load, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+        roles = F.when(F.col("valid_from") < first_load, F.lit([False, True])).otherwise(F.lit([False]))
         loads = _as_marks(merged | batch.audit_records())
         return self._prepare(version, rows.withColumn("is_tombstone", F.explode(roles)), loads=loads, **marks)
 

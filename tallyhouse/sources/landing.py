@@ -52,7 +52,8 @@ class FileLayout:
         """Parse the files of this kind below ``folder``, whatever its subfolders are called.
 
         One row per data line: ``file_path``, the struct ``text`` of its fields and the typed columns. Files are read as
-        text, because Spark's CSV reader takes the first line that isn't blank for the header and skips other blank ones.
+        text, because Spark's CSV reader takes the first line that isn't blank for the header and skips other blank
+        ones.
         """
         reader = spark.readStream.option("maxFileAge", ANY_AGE) if streaming else spark.read
         lines = (

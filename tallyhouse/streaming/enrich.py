@@ -60,7 +60,7 @@ class EnrichedSalesStream(TableStream):
         return self.output.read()
 
     def _hold(self, side: str, batch: DataFrame, batch_id: int) -> datetime:
-        """Store one side's unseen rows in partitions named ``<load>_<batch>``; return the newest load it has reached."""
+        """Store one side's unseen rows in partitions named ``<load>_<batch>``; return its newest load."""
         version, columns = self.pending[side].current(), SIDES[side].names
         if lacks_batch(version, batch_id):
             rows = batch.where(F.col("side") == side).select(*columns)

@@ -62,7 +62,7 @@ def test_a_faulty_rewrite_is_not_used_and_the_files_of_other_runs_are_not_remove
     before, files, later_run = contents(warehouse), data_files(warehouse.folder), Warehouse(spark, warehouse.folder)
     stage = Table.stage
     with monkeypatch.context() as patch, pytest.raises(RowsChanged):
-        patch.setattr(Table, "stage", lambda table, rows, *args, **options: stage(table, rows.distinct(), *args, **options))
+        patch.setattr(Table, "stage", lambda table, rows, *args, **more: stage(table, rows.distinct(), *args, **more))
         later_run.compact()
     assert contents(later_run) == before
 

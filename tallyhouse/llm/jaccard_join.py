@@ -33,7 +33,7 @@ from tallyhouse.llm.texts import Texts
 from tallyhouse.operators.joins import lookup
 
 BYTES_PER_WORD = 6
-BLOCK_SETS = 256
+BLOCK_SETS = 96
 # A larger set takes the place of several in its block.
 SET_SHINGLES = 2048
 

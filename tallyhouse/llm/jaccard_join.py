@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -69,33 +70,62 @@ def jaccard_components(
     exactly the threshold links. Rows without an id are left out, and of rows that share one the greatest text stands.
     An empty table gives an empty result.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    spark, least = docs.sparkSession, Fraction(threshold).limit_denominator(10**6)
+    spark, least = docs.sparkSession, _as_fraction(threshold)
     with scratch_tables(spark) as store:
         profiles = _profiles(identified(docs.select("doc_id", "text")), shingle_words, least, shard_bytes, store)
-        unsettled = profiles.where(F.col("digest").isNotNull())
-        classes = store(unsettled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-        cells = store(_cells(unsettled.select("doc_id", "n_shingles", "prefix").join(classes.drop("digest"), "doc_id")))
-        links = store(_search_tiles(cells, unsettled.select("doc_id", "shared"), least, block_sets))
-
-        roots = connected_components(links.select("doc_id", "linked_to"), store).withColumnRenamed("node", "doc_id")
+        classes, cells = _classes_and_cells(profiles, store)
+        links = store(Tiles(profiles, least, block_sets).search(_members(cells).withColumn("is_open", F.lit(True))))
         degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-        outcomes = classes.join(roots, "doc_id", "left").join(degrees, "doc_id", "left").selectExpr(
-            "digest", "coalesce(root, doc_id) AS root", "coalesce(n_links, 0) + copies - 1 AS n_links"
-        )
-        linked = lookup(unsettled.select("doc_id", "n_shingles", "digest"), outcomes, ["digest"])
+        outcomes = _with_roots(classes, links, store).join(degrees, "doc_id", "left")
+        outcomes = outcomes.selectExpr("digest", "root", "coalesce(n_links, 0) + copies - 1 AS n_links")
+        linked = lookup(profiles.select("doc_id", "n_shingles", "digest"), outcomes, ["digest"], how="inner")
         alone = profiles.where(F.col("digest").isNull()).selectExpr("doc_id", "n_shingles", "doc_id", "0L")
         return stored(linked.selectExpr("doc_id", "n_shingles", "root AS component_id", "n_links").union(alone))
 
 
-def drop_near_copies(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows, with all their columns, that have the smallest id of their group by :func:`jaccard_components`."""
-    groups = jaccard_components(docs, shingle_words=shingle_words, threshold=threshold)
-    return identified(docs).join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "anti")
+def drop_near_copies(
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """The rows, with all their columns, that have the smallest id of their component in :func:`jaccard_components`.
+
+    No links are counted, so pairs that are known to be connected needn't be compared. First all members of a cell meet
+    one block of it. Then only those outside the cell's largest component meet all others. The components are the same,
+    but a group in which all texts are alike costs work in proportion to its size.
+    """
+    docs, least = identified(docs), _as_fraction(threshold)
+    with scratch_tables(docs.sparkSession) as store:
+        profiles = _profiles(docs, shingle_words, least, SHARD_BYTES, store)
+        classes, cells = _classes_and_cells(profiles, store)
+        tiles, members = Tiles(profiles, least, block_sets), _members(cells)
+        sized = lookup(members, store(members.groupBy("cell").agg(tiles.blocks(F.lit(True)).alias("size"))), ["cell"])
+        sampled = sized.withColumn("is_open", F.pmod(F.hash("doc_id"), F.col("size")) == 0)
+        first_links = store(tiles.search(sampled))
+
+        in_large_cells = store(_with_roots(sized.where("size > 1"), first_links, store))
+        counted = in_large_cells.groupBy("cell", "root").count().groupBy("cell")
+        largest = counted.agg(F.max(F.struct("count", "root")).root.alias("largest"))
+        apart = lookup(in_large_cells, largest, ["cell"]).withColumn("is_open", F.col("root") != F.col("largest"))
+        roots = _with_roots(classes, first_links.union(store(tiles.search(apart))), store).select("digest", "root")
+        linked = lookup(profiles.select("doc_id", "digest"), roots, ["digest"], how="inner")
+        return docs.join(stored(linked.where("doc_id <> root").select("doc_id")), "doc_id", "anti")
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _with_roots(rows: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """Add the ``root`` of each ``doc_id``: the smallest id that the links reach from it."""
+    roots = connected_components(links.select("doc_id", "linked_to"), store).withColumnRenamed("node", "doc_id")
+    return rows.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
 
 def _profiles(docs: DataFrame, width: int, least: Fraction, shard_bytes: int, store: Store) -> DataFrame:
+    if width < 1:
+        raise ValueError("a shingle needs at least one word")
+
     def document_counts(arrays: Arrays) -> tuple[np.ndarray, np.ndarray]:
         fingerprints, members, _ = _shingle_sets(read_texts(arrays)[1], width)
         return fingerprints, np.bincount(members)
@@ -151,44 +181,67 @@ def _profile_shard(width: int, least: Fraction, arrays: Arrays, totals_of: Total
     return [doc_ids, sizes, digests, prefixes, shared]
 
 
-def _cells(representatives: DataFrame) -> DataFrame:
-    """The ``cells`` of each representative that has a shingle of its prefix in another's."""
+def _classes_and_cells(profiles: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each class with its representative, and the ``cells`` of those that have a prefix shingle in another's prefix."""
+    unsettled = profiles.where(F.col("digest").isNotNull())
+    classes = store(unsettled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    representatives = unsettled.select("doc_id", "n_shingles", "prefix").join(classes.drop("digest"), "doc_id")
     postings = representatives.select("doc_id", "n_shingles", "copies", F.explode("prefix").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.count("*").alias("holders"))
     placed = lookup(postings, holders.where("holders > 1"), ["shingle"], how="inner")
-    return placed.groupBy("doc_id", "n_shingles", "copies").agg(F.collect_set("cell").alias("cells"))
+    return classes, store(placed.groupBy("doc_id", "n_shingles", "copies").agg(F.collect_set("cell").alias("cells")))
+
+
+def _members(cells: DataFrame) -> DataFrame:
+    """One row per representative and ``cell``, with its ``earlier_cells``."""
+    earlier = F.filter("cells", lambda other: other < F.col("cell"))
+    return cells.withColumn("cell", F.explode("cells")).withColumn("earlier_cells", earlier).drop("cells")
 
 
-def _search_tiles(cells: DataFrame, sets: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
-    places = F.greatest(F.col("n_shingles"), F.lit(SET_SHINGLES))
-    sizes = cells.select(F.explode("cells").alias("cell"), places.alias("places")).groupBy("cell")
-    blocks = sizes.agg(F.least(F.count("*"), F.ceil(F.sum("places") / (SET_SHINGLES * block_sets))).alias("blocks"))
-    members = lookup(cells.withColumn("cell", F.explode("cells")), blocks, ["cell"], how="inner").withColumns(
-        {
-            "cells": F.filter("cells", lambda other: other < F.col("cell")),
-            "block": F.pmod(F.xxhash64("doc_id"), F.col("blocks")),
-        }
-    )
-    paired = members.join(sets, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    # The tiles of a cell go to consecutive tasks. They hold few bytes for their work, so tasks must not be merged.
-    tasks = shuffle_partitions(cells.sparkSession)
-    task = F.pmod(F.expr("hash(cell) + high * (high + 1) DIV 2 + low"), F.lit(tasks)).cast("int")
+@dataclass
+class Tiles:
+    """Deals the members of cells, with their sets from the ``profiles``, into bounded pieces of work."""
+
+    profiles: DataFrame
+    least: Fraction
+    block_sets: int
+
+    def blocks(self, chosen: Column) -> Column:
+        """Aggregate: the number of blocks that the chosen members of a cell fill."""
+        places = F.sum(F.when(chosen, F.greatest("n_shingles", F.lit(SET_SHINGLES))).otherwise(0))
+        return F.least(F.count_if(chosen), F.ceil(places / (SET_SHINGLES * self.block_sets)))
+
+    def search(self, members: DataFrame) -> DataFrame:
+        """The links among the pairs of a cell of which at least one member ``is_open``."""
+        is_open, draw, least = F.col("is_open"), F.xxhash64("doc_id"), self.least
+        sizes = members.groupBy("cell").agg(self.blocks(is_open).alias("open"), self.blocks(~is_open).alias("rest"))
+        n_open, n_rest = F.col("open"), F.col("rest")
+        placed = lookup(members, sizes.where(n_open > 0), ["cell"], how="inner").withColumn(
+            "block", F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_rest))
+        )
+        partners = F.sequence(F.lit(0), n_open + F.when(is_open, n_rest).otherwise(0) - 1)
+        sets = self.profiles.where(F.col("digest").isNotNull()).select("doc_id", "shared")
+        paired = placed.join(sets, "doc_id").withColumn("other", F.explode(partners))
+        tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        # The tiles of a cell go to consecutive tasks. They hold few bytes for their work, so tasks must not be merged.
+        tasks = shuffle_partitions(members.sparkSession)
+        number = F.expr("low * (open + rest) - low * (low + 1) DIV 2 + high")
 
-    def search(tile: pa.Table) -> pa.Table:
-        return pa.table(columns_to_batch(_tile_links(tile, least), LINKS))
+        def search_tile(tile: pa.Table) -> pa.Table:
+            return pa.table(columns_to_batch(_tile_links(tile, least), LINKS))
 
-    dealt = tiles.withColumn("task", task).repartitionById(tasks, "task")
-    return dealt.groupBy("task", "cell", "low", "high").applyInArrow(search, from_arrow_schema(LINKS))
+        dealt = tiles.withColumn("task", F.pmod(F.hash("cell") + number, F.lit(tasks)).cast("int"))
+        grouped = dealt.repartitionById(tasks, "task").groupBy("task", "cell", "low", "high")
+        return grouped.applyInArrow(search_tile, from_arrow_schema(LINKS))
 
 
 def _tile_links(tile: pa.Table, least: Fraction) -> list:
-    """Search the sets of the low block in an index of the high one. ``cells`` holds each member's earlier cells."""
+    """Search the sets of the low block in an index of the high one."""
     tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
     doc_ids, sizes, copies, block = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "copies", "block"))
     n_queries = np.searchsorted(block, tile["low"][0].as_py(), "right")
     first = max(1, np.searchsorted(block, tile["high"][0].as_py()))
-    sets, earlier_cells = Texts.of(tile["shared"]), tile["cells"].to_pylist()
+    sets, earlier_cells = Texts.of(tile["shared"]), tile["earlier_cells"].to_pylist()
     tokens, offsets = sets.data.view(np.uint64), sets.offsets // 8
     index = InvertedIndex(tokens[offsets[first] :], offsets[first:] - offsets[first])
     indexed, met_in = np.arange(first, len(tile)), defaultdict(list)
@@ -203,7 +256,8 @@ def _tile_links(tile: pa.Table, least: Fraction) -> list:
             eligible[met_in[cell]] = False
         if not eligible.any():
             continue
-        found, overlap = index.search(tokens[offsets[query] : offsets[query + 1]], _least_overlap(size, least), eligible)
+        shingles = tokens[offsets[query] : offsets[query + 1]]
+        found, overlap = index.search(shingles, _least_overlap(size, least), eligible)
         partners = indexed[found[_is_similar(overlap, size, sizes[first + found], least)]]
         n_links[query] += copies[partners].sum()
         n_links[partners] += copies[query]

@@ -4,14 +4,26 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, islice
 
 import pytest
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.frames import scratch_tables
 from tallyhouse.llm.jaccard_join import drop_near_copies, jaccard_components
-from tests.llm.corpus import by_id, edited, frame, lowered, odd_rows, prose, repetitive_rows, standing, with_clashes, words_of
+from tests.compare import row_counts
+from tests.llm.corpus import (
+    by_id,
+    edited,
+    frame,
+    lowered,
+    odd_rows,
+    prose,
+    repetitive_rows,
+    standing,
+    with_clashes,
+    words_of,
+)
 
 
 def all_pairs(rows, width: int, threshold: str) -> dict[int, tuple]:
@@ -37,7 +49,7 @@ def grouped_rows():
     for _ in range(30):
         chain.append(edited(rng, chain[-1], 1))
     texts = [edited(rng, base, rng.randint(0, 3)) for _ in range(60)] + chain + [base] * 40
-    texts += [f"{template} no{serial} " + f"x{serial} y{serial} z{serial} w{serial}" * (serial % 2) for serial in range(20)]
+    texts += [f"{template} no{at} " + f"x{at} y{at} z{at} w{at}" * (at % 2) for at in range(20)]
     return list(zip(rng.sample(range(1000, 2000), len(texts)), texts))
 
 
@@ -45,8 +57,24 @@ def grouped_rows():
 def test_components_and_links_match_all_pairs(large_scale_spark, width, threshold, block_sets):
     rows = repetitive_rows() + grouped_rows() + odd_rows()
     docs = with_clashes(frame(large_scale_spark, rows))
-    result = jaccard_components(docs, shingle_words=width, threshold=float(threshold), shard_bytes=20_000, block_sets=block_sets)
-    assert by_id(result, "n_shingles", "component_id", "n_links") == all_pairs(rows, width, threshold)
+    settings = dict(shingle_words=width, threshold=float(threshold), block_sets=block_sets)
+    expected = all_pairs(rows, width, threshold)
+    result = jaccard_components(docs, shard_bytes=20_000, **settings)
+    assert by_id(result, "n_shingles", "component_id", "n_links") == expected
+    assert by_id(drop_near_copies(docs, **settings)).keys() == {root for _, root, _ in expected.values()}
+
+
+def test_dropping_a_large_group_of_near_copies_does_not_compare_all_its_pairs(large_scale_spark):
+    spark, words = large_scale_spark, prose(random.Random(0), 300).split()
+
+    def rows_shuffled(size: int) -> int:
+        changes = islice(combinations(range(len(words)), 2), 0, None, 25)
+        texts = [" ".join(word + "!" * (at in pair) for at, word in enumerate(words)) for pair in islice(changes, size)]
+        with row_counts(spark) as counts:
+            assert by_id(drop_near_copies(frame(spark, list(enumerate(texts))), block_sets=4)) == {0: ()}
+        return counts["shuffled"]
+
+    assert rows_shuffled(1600) < 6 * rows_shuffled(400)
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):

@@ -8,16 +8,19 @@ documents give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import find_contamination
-from tallyhouse.llm.frames import stored
+from tallyhouse.llm.frames import scratch_tables, stored
 from tallyhouse.llm.jaccard_join import drop_near_copies
 from tallyhouse.llm.jobs import END_ID, read_table, tokenizer_file
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality_rules import fit_ngram_model, judge_quality
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
+from tallyhouse.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -54,7 +57,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more lies in 13-word passages of the benchmark.
 
-    Each row is judged alone, so repeated rows and rows without an id stay if they are clean, as null and empty texts are.
+    Each row is judged alone, so repeated rows and rows without an id stay if they are clean, as null and empty texts
+    are.
     """
     found = find_contamination(_as_documents(docs), read_table(spark, sf_dir, "benchmark"), window=13, min_percent=5)
     return _as_documents(found.where("NOT contaminated"))
@@ -63,7 +67,8 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: st
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 4096 tokens, and return the pieces with their ids.
 
-    A null or empty text is the end id alone. Rows without an id go, and of rows that share one the greatest text stands.
+    A null or empty text is the end id alone. Rows without an id go, and of rows that share one the greatest text
+    stands.
     """
     pieces = pack_documents(docs, tokenizer_file(), end_id=END_ID, capacity=4096)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
@@ -81,10 +86,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. Each result is written to the shared folder and read again by the next."""
     rows = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = stored(stage(spark, rows, sf_dir))
-    return rows
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch_tables(spark) as store:
+        for stage in earlier:
+            rows = store(stage(spark, rows, sf_dir))
+        return stored(last(spark, rows, sf_dir))
 
 
 def _as_documents(rows: DataFrame) -> DataFrame:
     return rows.select(*(name for name in DOCUMENT_COLUMNS if name in rows.columns))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)

@@ -42,9 +42,9 @@ def format_conversations(
     """Render the maximal conversations of ``turns`` (conv_id, turn, role, text), with DataFrame functions only.
 
     Conversations are compared by the roles and texts of their turns in order, not by turn numbers. Of equal ones the
-    smallest ``conv_id`` stays. Returns ``conv_id``, its ``n_turns``, the ``n_copies`` that were logged, and the ``text``
-    with its ``trained_spans``: the half-open character ranges of what the trained role says, end marker included. A
-    marker inside a role or text becomes a space, so that no turn can be forged.
+    smallest ``conv_id`` stays. Returns ``conv_id``, its ``n_turns``, the ``n_copies`` that were logged, and the
+    ``text`` with its ``trained_spans``: the half-open character ranges of what the trained role says, end marker
+    included. A marker inside a role or text becomes a space, so that no turn can be forged.
 
     Texts of any length are rendered whole. A conversation gives a row for each ``turns_per_part`` turn numbers, or more
     where they hold more rows than that; ``first_turn`` counts the turns before a row, and orders them.
@@ -75,8 +75,8 @@ def _normalised(turns: DataFrame) -> DataFrame:
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Place turns in parts of bounded size that follow the turns' order.
 
-    A part is a ``section`` of turn numbers. Where ties overfill a section, each number is a section of its own, cut into
-    ``slice``s by the leading bits of the hash.
+    A part is a ``section`` of turn numbers. Where ties overfill a section, each number is a section of its own, cut
+    into ``slice``s by the leading bits of the hash.
     """
     turns = turns.withColumn("section", F.col("turn") - F.col("turn") % turns_per_part)
     sizes = turns.groupBy("conv_id", "section").agg(F.count_distinct("turn", "low").alias("size"))

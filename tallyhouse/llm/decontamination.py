@@ -51,10 +51,11 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text <> ''").distinct()
+    items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").where("text <> ''").distinct()
     volume = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     blocks = -(-volume // benchmark_block_bytes)
-    found = docs.withColumns({name: F.array().cast(from_arrow_type(HITS.field(name).type)) for name in ("spans", "item_ids")})
+    lists = map(HITS.field, ["spans", "item_ids"])
+    found = docs.withColumns({field.name: F.array().cast(from_arrow_type(field.type)) for field in lists})
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         phrases = docs.sparkSession.sparkContext.broadcast(Phrases(chosen.toArrow(), window))
@@ -75,7 +76,8 @@ def remove_hits(found: DataFrame) -> DataFrame:
 class Phrases:
     """The distinct phrases of a block of benchmark items, as numbers in its vocabulary.
 
-    ``by_length`` holds for each length where a phrase starts in ``words``, and a ragged array of the items that have it.
+    ``by_length`` holds for each length where a phrase starts in ``words``, and a ragged array of the items that have
+    it.
     """
 
     def __init__(self, items: pa.Table, window: int):

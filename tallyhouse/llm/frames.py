@@ -43,9 +43,13 @@ def columns_to_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def with_text_columns(
-    docs: DataFrame, compute: Callable[..., Sequence], schema: pa.Schema, *inputs: Column, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    compute: Callable[..., Sequence],
+    schema: pa.Schema,
+    *inputs: Column,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Add the columns that ``compute(texts, *inputs)`` gives for blocks of whole texts, replacing any of their names."""
+    """Add or replace the columns that ``compute(texts, *inputs)`` gives for blocks of whole texts."""
 
     def apply(text: pa.Array, *others: pa.Array) -> pa.Array:
         batches = [

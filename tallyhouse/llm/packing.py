@@ -75,8 +75,8 @@ def pack_documents(
         doc, start, length, sequence, offset = np.array(list(balance(doc_tokens.tolist(), capacity, cost))).T
         first = offsets_of(doc_tokens)[doc] + start
         pieces = [ids[begin:end].tobytes() for begin, end in zip(first, first + length)]
-        sequence_id = sequence * pools + pool["bucket"][0].as_py()
-        return [pool["doc_id"].to_numpy()[doc], start, length, doc_tokens[doc], sequence_id, offset, cost(length), pieces]
+        doc_id, sequence_id = pool["doc_id"].to_numpy()[doc], sequence * pools + pool["bucket"][0].as_py()
+        return [doc_id, start, length, doc_tokens[doc], sequence_id, offset, cost(length), pieces]
 
     pooled = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(pools)).cast("int"))
     return map_buckets(pooled, pools, pack, PIECE)
@@ -110,7 +110,7 @@ def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> Itera
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 4096) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` padded to ``capacity``, its ``piece_lengths`` in order and its ``cost``."""
+    """One row per ``sequence_id``: its ``ids`` padded to ``capacity``, its ``piece_lengths`` and its ``cost``."""
     grouped = pieces.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces"), F.sum("cost").alias("cost")
     )

@@ -25,7 +25,8 @@ from tallyhouse.llm.training import sample_texts, sigmoid
 # The kinds of byte whose shares are features; all other bytes form one more kind.
 BYTE_KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]
 KIND_OF_BYTE = bytes(
-    next((kind for kind, members in enumerate(BYTE_KINDS) if chr(code) in members), len(BYTE_KINDS)) for code in range(256)
+    next((kind for kind, members in enumerate(BYTE_KINDS) if chr(code) in members), len(BYTE_KINDS))
+    for code in range(256)
 )
 WORD_SLOTS = 128
 N_SHAPES = 6
@@ -52,7 +53,7 @@ class QualityClassifier:
 def fit_quality_classifier(
     docs: DataFrame, trusted: DataFrame, *, prior: float | None = None, max_rows: int = 10_000, seed: int = 0
 ) -> QualityClassifier:
-    """Learn from the ``docs`` whose ``doc_id`` is in ``trusted`` as positives, and from all ``docs`` as unlabelled text.
+    """Learn from the ``docs`` whose ``doc_id`` is in ``trusted`` as positives, and from all as unlabelled text.
 
     Each side is a random sample of at most ``max_rows`` whole texts, turned into a fixed number of features where it is
     read. Unless it is given, the ``prior`` is estimated from them. Rows without an id are not drawn, a repeated id is

@@ -45,7 +45,7 @@ class Thresholds:
 
 @dataclass
 class NgramModel:
-    """A fixed number of ``weights`` for each family of n-grams. A text's logit adds up the mean weight of each family."""
+    """A fixed number of ``weights`` for each family of n-grams. A text's logit adds up each family's mean weight."""
 
     weights: np.ndarray
     bias: float
@@ -103,8 +103,8 @@ def judge_quality(docs: DataFrame, model: NgramModel, thresholds: Thresholds = T
         hashes = words.hashes()
         return [*text_stats(words, hashes), shared.value.probabilities(words, hashes)]
 
-    n_words = F.col("n_words")
-    failed = (n_words < thresholds.min_words) | (100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * n_words)
+    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (n_words < thresholds.min_words) | (100 * n_repeated > thresholds.max_repeat_percent * n_words)
     return with_text_columns(docs, measure, MEASURES, block_bytes=BLOCK_BYTES).withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("probability") >= thresholds.min_probability)}
     )
@@ -121,8 +121,8 @@ def _ngram_slots(words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray,
 
     texts = words.texts
     decoded = [text.decode(errors="replace") for text in texts.slices(texts.offsets[:-1], texts.offsets[1:])]
-    characters, offsets = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, decoded)))
-    rolling = characters * GOLDEN_32
+    characters = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")
+    rolling, offsets = characters * GOLDEN_32, offsets_of(list(map(len, decoded)))
     for length in range(2, max(CHARACTER_NGRAMS) + 1):
         rolling[: 1 - length] ^= characters[length - 1 :]
         rolling *= GOLDEN_32
@@ -159,7 +159,7 @@ def _train(rows: list[SparseRow], good: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def platt_scaling(logits: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn held-back logits into calibrated ones. One kind of label leaves them as they are.
+    """The slope and intercept that calibrate held-back logits. One kind of label leaves them as they are.
 
     Targets are smoothed by the class sizes, so separable classes give a finite slope. Each step minimises a quadratic
     upper bound of the loss, and so can't overshoot.

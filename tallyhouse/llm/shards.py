@@ -35,12 +35,14 @@ KEYS_PER_BUCKET = 1 << 20
 SHARD = pa.schema({"shard": pa.int64(), "size": pa.int64(), "arrays": pa.list_(pa.binary())})
 QUESTION = pa.schema({"shard": pa.int64(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
 SUMMARY = ["distinct", "total", "repeated"]
-ANSWER = pa.schema({"shard": pa.int64(), "bucket": pa.int32(), "totals": pa.binary()} | dict.fromkeys(SUMMARY, pa.int64()))
+ANSWER = pa.schema(
+    {"shard": pa.int64(), "bucket": pa.int32(), "totals": pa.binary()} | dict.fromkeys(SUMMARY, pa.int64())
+)
 
 
 @dataclass
 class Counts:
-    """The answers of one exchange, with the ``distinct`` keys counted, their ``total`` and that of ``repeated`` keys."""
+    """An exchange's answers, the ``distinct`` keys counted, their ``total`` and that of the ``repeated`` ones."""
 
     answers: DataFrame
     buckets: int

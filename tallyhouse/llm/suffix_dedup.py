@@ -105,7 +105,7 @@ class Suffixes(Windows):
 
 
 def _merge(one: np.ndarray, other: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Merge two sorted arrays of distinct suffixes by searching the shorter in the longer. Of a tie the earlier stays."""
+    """Merge two sorted arrays of distinct suffixes by binary search. Of two that tie, the earlier stays."""
     short, long = sorted((one, other), key=len)
     sought, known = keys[short], keys[long]
     at = np.searchsorted(known, sought)

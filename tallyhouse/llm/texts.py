@@ -76,7 +76,7 @@ class Texts:
 
 @dataclass
 class Words:
-    """The words of a block: which bytes lie ``inside`` one, where each lies, and the ``offsets`` of each text's words."""
+    """A block's words: which bytes lie ``inside`` one, where each lies, and the ``offsets`` of each text's words."""
 
     texts: Texts
     inside: np.ndarray

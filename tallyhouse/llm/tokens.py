@@ -67,7 +67,8 @@ class Encoder:
         decoded, tokens, positions = [word.decode(errors="replace") for word in words], [], []
         starts = offsets_of([len(word) + 1 for word in decoded])
         for first, start in zip(range(0, len(words), WORDS_PER_CALL), starts[::WORDS_PER_CALL].tolist()):
-            encoded = self._tokenizer.encode(" ".join(decoded[first : first + WORDS_PER_CALL]), add_special_tokens=False)
+            joined = " ".join(decoded[first : first + WORDS_PER_CALL])
+            encoded = self._tokenizer.encode(joined, add_special_tokens=False)
             tokens += encoded.ids
             positions += [start + end for _, end in encoded.offsets]
         ids, offsets = np.array(tokens, np.uint32), np.searchsorted(positions, starts)

@@ -22,7 +22,7 @@ def sample_texts(docs: DataFrame, max_rows: int, seed: int, among: DataFrame | N
 
 
 def quality_labels(labels: DataFrame) -> DataFrame:
-    """Whether each labelled ``doc_id`` is ``good``. A null ``quality`` is no label, and of several the lowest counts."""
+    """Whether each labelled ``doc_id`` is ``good``. A null ``quality`` is no label; of several the lowest counts."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
     return known.groupBy("doc_id").agg((F.min(F.col("quality").cast("int")) > 0).alias("good"))
 

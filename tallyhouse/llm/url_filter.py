@@ -58,9 +58,9 @@ def filter_urls(
     Returns ``page_id``, ``host``, ``path``, ``rule`` (or null), ``verdict``, and the host's ``n_labelled`` pages,
     posterior ``bad_share`` and ``lower_bound``. Other columns are ignored.
 
-    A null URL, or one without ``://``, has an empty host and path and is judged as that host. URLs may be of any length.
-    Pages are judged one by one, whatever their ids, so repeated rows stay repeated; each outcome counts, unless it is
-    null. No pages give an empty result, and with no outcomes only rules block.
+    A null URL, or one without ``://``, has an empty host and path and is judged as that host. URLs may be of any
+    length. Pages are judged one by one, whatever their ids, so repeated rows stay repeated; each outcome counts, unless
+    it is null. No pages give an empty result, and with no outcomes only rules block.
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     reputation = host_reputation(located, outcomes, confidence_z=confidence_z, public_suffixes=public_suffixes)
@@ -71,7 +71,11 @@ def filter_urls(
 
 
 def host_reputation(
-    hosts: DataFrame, outcomes: DataFrame, *, confidence_z: float = 1.645, public_suffixes: Sequence[str] = PUBLIC_SUFFIXES
+    hosts: DataFrame,
+    outcomes: DataFrame,
+    *,
+    confidence_z: float = 1.645,
+    public_suffixes: Sequence[str] = PUBLIC_SUFFIXES,
 ) -> DataFrame:
     """The posterior of each ``host`` that is in ``hosts`` or has ``outcomes``, with its ``domain`` and ``suffix``."""
     labelled = outcomes.select(url_host("url").alias("host"), F.col("bad").cast("boolean"))
@@ -134,7 +138,7 @@ def url_path(url: str) -> Column:
 
 
 def _ancestors(host: Column, public_suffixes: Sequence[str]) -> dict[str, Column]:
-    """The registered domain and the suffix, apart from user and port. An IP address is its own domain, with no suffix."""
+    """The registered domain and the suffix, apart from user and port. An IP address is its own domain."""
     name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
     is_address = name.rlike(r"\A(\[.*|[\d.]*)\z")
     labels = F.lit(1)

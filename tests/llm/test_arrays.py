@@ -60,7 +60,8 @@ def test_common_prefixes_of_a_partly_sorted_array(text, depth):
     order = suffix_array(data, depth)
     heads = [text[at : at + depth] for at in order]
     assert heads == sorted(heads)
-    assert common_prefixes(data, order, depth).tolist() == [len(commonprefix(pair)) for pair in zip([b"", *heads], heads)]
+    expected = [len(commonprefix(pair)) for pair in zip([b"", *heads], heads)]
+    assert common_prefixes(data, order, depth).tolist() == expected
 
 
 @thorough
@@ -85,5 +86,6 @@ def test_the_heap_merge_skips_nothing_that_counts(lists, needed):
 def test_the_search_finds_the_eligible_sets_with_enough_overlap(sets, query, needed):
     index = InvertedIndex(np.array([token for tokens in sets for token in tokens]), offsets_of(list(map(len, sets))))
     found, overlap = index.search(np.array(sorted(query)), needed, np.arange(len(sets)) != 1)
-    expected = [(at, len(tokens & query)) for at, tokens in enumerate(sets) if at != 1 and len(tokens & query) >= needed]
+    shared = (len(tokens & query) for tokens in sets)
+    expected = [(at, count) for at, count in enumerate(shared) if at != 1 and count >= needed]
     assert list(zip(found.tolist(), overlap.tolist())) == expected

@@ -30,13 +30,13 @@ def whole_texts(rows) -> dict[int, str]:
 def test_only_maximal_conversations_stay(large_scale_spark, turns_per_part):
     rng, logs, rows = random.Random(0), {}, []
     for conv_id in rng.sample(range(1000), 200):
-        logs[conv_id] = [(["user", "assistant"][at % 2], rng.choice(["hi", "hi", "é😀"])) for at in range(rng.randint(1, 8))]
+        logs[conv_id] = list(zip(["user", "assistant"] * 4, rng.choices(["hi", "hi", "é😀"], k=rng.randint(1, 8))))
         numbers = sorted(rng.sample(range(-10, 20), len(logs[conv_id])))
         rows += [(conv_id, number, *turn) for number, turn in zip(numbers, logs[conv_id])]
     kept = {
         conv_id: log
         for conv_id, log in logs.items()
-        if not any(other[: len(log)] == log and (other != log or other_id < conv_id) for other_id, other in logs.items())
+        if not any(other[: len(log)] == log and (other != log or rival < conv_id) for rival, other in logs.items())
     }
     turns = with_clashes(large_scale_spark.createDataFrame(rng.sample(rows * 2, 2 * len(rows)), TURNS))
     result = format_conversations(turns, turns_per_part=turns_per_part)

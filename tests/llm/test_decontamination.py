@@ -47,7 +47,9 @@ def test_hits_match_the_look_up(spark, sizes):
     items += [items[0], (100, items[0][1]), (3, "one"), (21, None), (22, "?!"), (23, "la " * 20), (None, "not listed")]
     benchmark = with_clashes(spark.createDataFrame(items, ITEMS))
     result = find_contamination(with_clashes(frame(spark, rows)), benchmark, **sizes).collect()
-    found = ((row.doc_id, row.n_words, row.n_hit, tuple(row.spans), tuple(row.item_ids), row.contaminated) for row in result)
+    found = [
+        (row.doc_id, row.n_words, row.n_hit, tuple(row.spans), tuple(row.item_ids), row.contaminated) for row in result
+    ]
     assert Counter(found) == looked_up(rows, items)
 
 

@@ -31,7 +31,8 @@ def test_the_pieces_give_back_every_document(spark, name):
         assert piece.start == len(documents[piece.doc_id]) and 4 * piece.length == len(piece.ids) > 0
         documents[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert documents == {
-        doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc_id, text in standing(rows).items()
+        doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        for doc_id, text in standing(rows).items()
     }
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id] and piece.doc_tokens == len(documents[piece.doc_id])

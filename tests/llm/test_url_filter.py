@@ -76,7 +76,7 @@ def test_the_strength_of_a_planted_prior_is_recovered(spark):
         share, size = rng.betavariate(4, 16), rng.randint(1, 60)
         children.append((size, sum(rng.random() < share for _ in range(size))))
     totals = tuple(map(sum, zip(*children)))
-    table = spark.createDataFrame([child + totals for child in children], "n long, n_bad long, parent_n long, parent_bad long")
+    table = spark.createDataFrame([child + totals for child in children], ["n", "n_bad", "parent_n", "parent_bad"])
     assert prior_strength(table) == pytest.approx(20, rel=0.15)
 
 

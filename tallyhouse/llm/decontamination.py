@@ -7,14 +7,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.arrays import ranges, run_offsets, window_strings
 from tallyhouse.llm.fm_index import FMIndex
-from tallyhouse.llm.frames import stored, with_text_columns
+from tallyhouse.llm.frames import Shared, stored, with_text_columns
 from tallyhouse.llm.spans import SPANS, Spans, block_positions, cut_words
 from tallyhouse.llm.texts import Texts
 
@@ -58,12 +57,12 @@ def find_contamination(
     found = docs.withColumns({field.name: F.array().cast(from_arrow_type(field.type)) for field in lists})
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        phrases = docs.sparkSession.sparkContext.broadcast(Phrases(chosen.toArrow(), window))
+        phrases = Shared(docs.sparkSession, Phrases(chosen.toArrow(), window))
         earlier = F.col("spans"), F.col("item_ids")
         found = with_text_columns(found, partial(_search, phrases), HITS, *earlier, block_bytes=index_bytes)
         if block + 1 < blocks:
             found = stored(found)
-            phrases.unpersist()
+            phrases.broadcast.unpersist()
     n_hit = F.col("n_hit")
     return found.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
 
@@ -96,8 +95,8 @@ class Phrases:
             self.by_length[length] = starts[order[offsets[:-1]]], np.repeat(chosen, n_phrases)[order], offsets
 
 
-def _search(broadcast: Broadcast, texts: Texts, earlier_spans: pa.Array, earlier_items: pa.Array) -> list:
-    phrases, words = broadcast.value, texts.lowered().words(SEPARATORS)
+def _search(shared: Shared, texts: Texts, earlier_spans: pa.Array, earlier_items: pa.Array) -> list:
+    phrases, words = shared.value, texts.lowered().words(SEPARATORS)
     numbers, vocabulary = words.numbered()
     index = FMIndex(numbers + 1)
     symbols = (pc.index_in(phrases.vocabulary, vocabulary).fill_null(-1).to_numpy() + 1)[phrases.words]

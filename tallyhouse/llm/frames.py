@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,6 +22,23 @@ BUCKETS_PER_TASK = 8
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class Shared:
+    """An object of bounded size that each Python worker unpickles once and keeps from task to task.
+
+    Unlike in a plain broadcast its class travels with it, so executors don't need this package.
+    """
+
+    def __init__(self, spark: SparkSession, value: object):
+        self.broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    @property
+    def value(self):
+        held = self.broadcast.value
+        if "pickled" in held:
+            held["value"] = cloudpickle.loads(held.pop("pickled"))
+        return held["value"]
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``: rows without an id are left out, and of rows that share one the greatest text stays.
 

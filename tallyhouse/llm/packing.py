@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of
-from tallyhouse.llm.frames import identified, map_buckets
+from tallyhouse.llm.frames import Shared, identified, map_buckets
 from tallyhouse.llm.texts import Texts
 from tallyhouse.llm.tokens import Encoder
 
@@ -66,7 +66,7 @@ def pack_documents(
     docs = identified(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     volume = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ID_TYPE.itemsize)).first()[0] or 1
     pools = -(-volume // pool_bytes)
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
+    encoder = Shared(docs.sparkSession, Encoder(tokenizer_file))
 
     def pack(pool: pa.Table) -> list:
         pool = pool.sort_by("doc_id")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import fits, offsets_of, owners, part_sums, run_offsets, window_hashes
-from tallyhouse.llm.frames import with_text_columns
+from tallyhouse.llm.frames import Shared, with_text_columns
 from tallyhouse.llm.text_stats import TextStats, text_stats
 from tallyhouse.llm.texts import Texts, Words
 from tallyhouse.llm.training import quality_labels, sample_texts, sigmoid
@@ -96,7 +96,7 @@ def judge_quality(docs: DataFrame, model: NgramModel, thresholds: Thresholds = T
     passes. Rows are judged one by one, whatever their ids, so repeated rows stay repeated. An empty table gives an
     empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def measure(texts: Texts) -> list:
         words = texts.words()

@@ -20,7 +20,7 @@ class Encoder:
     """A tokenizer that remembers words.
 
     Many tokenizers drop white space and encode each word on its own. With those, a word is encoded once and then
-    looked up by its 64-bit fingerprint, which is several times faster. Other tokenizers get whole texts. Broadcast an
+    looked up by its 64-bit fingerprint, which is several times faster. Other tokenizers get whole texts. Share an
     encoder, and each Python worker keeps its memo from task to task; it starts afresh at ``MEMO_TOKENS``.
     """
 

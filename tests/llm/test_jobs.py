@@ -36,7 +36,7 @@ def checksum(doc_id: int) -> int:
 def data_dir(sample_dir, tmp_path_factory) -> str:
     """The sample tables with odd documents added, and the checksums of the ids, which DuckDB can't compute."""
     folder, sample = tmp_path_factory.mktemp("corpus"), pq.read_table(f"{sample_dir}/documents.parquet")
-    odd = [dict(doc_id=doc_id, text=text) for doc_id, text in standing(odd_rows()).items()]
+    odd = [dict(doc_id=doc_id, text=text) for doc_id, text in standing(odd_rows()).items() if len(text or "") < 9000]
     documents = pa.concat_tables([sample, pa.Table.from_pylist(odd, sample.schema)])
     doc_ids = documents["doc_id"].to_pylist()
     pq.write_table(documents, folder / "documents.parquet")

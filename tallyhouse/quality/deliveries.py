@@ -96,7 +96,7 @@ def upload_impact(uploaded_sales: DataFrame, uploads: DataFrame, sales: DataFram
             F.count_if(is_new).alias("new_keys"),
             F.count_if(~is_new & ~is_same).alias("changed_keys"),
             F.count_if(~is_new & is_same).alias("unchanged_keys"),
-            total(F.when(is_new, F.col("weekly_sales"))).alias("new_sales"),
+            total(F.when(is_new, F.col("weekly_sales"))).alias("added_sales"),
             total(change).alias("net_change"),
             F.max(F.abs(change)).alias("largest_change"),
         )

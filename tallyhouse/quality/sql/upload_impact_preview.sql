@@ -25,7 +25,7 @@ WITH uploads AS (
 SELECT uploaded_at, upload_accepted, count(*) FILTER (effect = 'new') AS new_keys,
        count(*) FILTER (effect = 'changed') AS changed_keys,
        count(*) FILTER (effect = 'unchanged') AS unchanged_keys,
-       coalesce(sum(change) FILTER (effect = 'new'), 0) AS new_sales,
+       coalesce(sum(change) FILTER (effect = 'new'), 0) AS added_sales,
        coalesce(sum(change) FILTER (effect <> 'new'), 0) AS net_change,
        max(abs(change)) FILTER (effect <> 'new') AS largest_change
 FROM compared

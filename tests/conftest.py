@@ -25,6 +25,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+        # Keeps the checkout out of the workers' reach, as on a cluster where the package isn't installed.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

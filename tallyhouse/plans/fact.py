@@ -217,14 +217,15 @@ class VersionedFact(PublishedTable):
     def archive(self, ended_by: datetime) -> None:
         """Move the versions that ended at or before ``ended_by`` to the archive table.
 
-        The archive is written first and replaces partitions of the same name, so a run that stopped halfway can
-        be repeated. The live table only drops partitions; none of its rows is rewritten.
+        The archive is written first, but counts only as far as the live table says it has been moved, so a run that
+        stopped halfway can be repeated. The live table only drops partitions; none of its rows is rewritten.
         """
         live = self.table.current()
         expired = _ended(live, lambda end: end <= ended_by)
         if expired:
             archive = self.archive_table.current()
-            archive.commit(self.archive_table.stage(live.read(expired), _end_partition(), clustered=True), drop=expired)
+            staged = self.archive_table.stage(live.read(expired), _end_partition(), clustered=True)
+            archive.commit(staged, drop=_ended(archive, lambda end: end > _archived_through(live)))
             self.commit(live, {}, drop=expired, archived_through=max(map(_end_time, expired)).isoformat())
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -236,7 +237,7 @@ class VersionedFact(PublishedTable):
 
     def _archived(self, live: TableVersion, columns: Sequence[str], after: datetime = datetime.min) -> Selection:
         archive = self.archive_table.current()
-        moved = [name for name in _ended(archive, lambda end: end > after) if name not in live.partitions]
+        moved = _ended(archive, lambda end: after < end <= _archived_through(live))
         return Selection(self.archive_table, archive.folders(moved), columns)
 
     def _ended_after(self, live: TableVersion, time: datetime, columns: Sequence[str]) -> list[Selection]:
@@ -336,7 +337,10 @@ def _as_marks(records: AuditRecords) -> dict[str, dict[str, str]]:
     return {time.isoformat(): records[time] for time in sorted(records)}
 
 
+def _archived_through(version: TableVersion) -> datetime:
+    return datetime.fromisoformat(version.marks.get("archived_through", datetime.min.isoformat()))
+
+
 def _require_live(version: TableVersion, time: datetime) -> None:
-    archived_through = version.marks.get("archived_through")
-    if archived_through and time < datetime.fromisoformat(archived_through):
-        raise ArchivedHistory(f"versions that ended through {archived_through} are archived")
+    if time < _archived_through(version):
+        raise ArchivedHistory(f"versions that ended through {_archived_through(version)} are archived")

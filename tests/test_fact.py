@@ -189,6 +189,14 @@ def test_archiving_loses_and_doubles_nothing_even_if_it_stops_halfway(fact, monk
         fact.roll_back(LOAD_TIMES[1])
 
 
+def test_a_rollback_after_half_an_archive_run_leaves_no_ghosts(fact, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(fact, "commit", lambda *_, **__: None)
+        fact.archive(LOAD_TIMES[3])
+    fact.roll_back(LOAD_TIMES[1])
+    assert rows_of(fact.read_tiers(), *VERSION_COLUMNS) == replayed_versions(of_loads(SALES, LOAD_TIMES[:2]))
+
+
 def monthly_totals(sales: list[dict]) -> list[tuple]:
     keys, totals = Counter(), Counter()
     for store, _, date_id, _, end, amount in replayed_versions(sales):

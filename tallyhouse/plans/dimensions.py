@@ -16,7 +16,7 @@ from tallyhouse.operators.history import upsert
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import SERIES_KEY, STORE_KEY, UPSERT_TIMES
 from tallyhouse.sources.compaction import TARGET_FILE_BYTES, compact_table
-from tallyhouse.sources.tables import UNPARTITIONED, Commit, Table, TableVersion
+from tallyhouse.sources.tables import Commit, Table, TableVersion
 from tallyhouse.sources.views import PublishedTable, Selection
 
 # Neighbouring stores share a partition of the store dimension, and there are never more than so many partitions.
@@ -55,9 +55,9 @@ class Dimension(PublishedTable):
     def prepare_upsert(self, batch: DataFrame, **marks: Any) -> Commit:
         """Write the result of :meth:`upsert` without showing it yet."""
         version = self.table.current()
-        touched = [UNPARTITIONED]
-        if self.partition is not None and version.partitions:
-            touched += [name for (name,) in batch.select(self.partition).distinct().collect()]
+        touched = list(version.partitions)
+        if len(touched) > 1:
+            touched = [name for (name,) in batch.select(self.partition).distinct().collect()]
         staged = self.table.stage(upsert(version.read(touched), batch, self.keys), self.partition, order=self.keys)
         return partial(self.commit, version, staged, drop=touched, **marks)
 

@@ -98,6 +98,8 @@ def map_buckets(rows: DataFrame, buckets: int, compute: Callable[[pa.Table], Seq
     """Apply ``compute`` to the rows of each ``bucket``, a number below ``buckets``. Tasks take the buckets in turn."""
 
     def apply(table: pa.Table) -> pa.Table:
+        # Workers are reused, and numpy can't draw on what Arrow's allocator has kept from earlier steps.
+        pa.default_memory_pool().release_unused()
         return pa.table(columns_to_batch(compute(table), schema))
 
     tasks = min(buckets, max(shuffle_partitions(rows.sparkSession), buckets // BUCKETS_PER_TASK))

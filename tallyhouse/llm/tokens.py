@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import offsets_of, ranges
 from tallyhouse.llm.texts import Texts
 
-MEMO_TOKENS = 1 << 24
+BLOCK_BYTES = 3 << 19
+MEMO_TOKENS = 1 << 23
 WORDS_PER_CALL = 32
 SPACING_PROBE = " It's  12\tsmall,\nodd \r\n\nwords\v- of\fa   text. "
 
@@ -34,6 +35,11 @@ class Encoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with no special tokens added, and the offsets of each text's ids."""
+        parts = [self._encode_block(block) for _, block in texts.blocks(BLOCK_BYTES)]
+        lengths = np.concatenate([np.diff(offsets) for _, offsets in parts])
+        return np.concatenate([ids for ids, _ in parts], dtype=np.uint32), offsets_of(lengths)
+
+    def _encode_block(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_word:
             return self._encode(texts.slices(texts.offsets[:-1], texts.offsets[1:]))
         if len(self._ids) > MEMO_TOKENS:
@@ -59,7 +65,8 @@ class Encoder:
 
     def _forget(self) -> None:
         """The memo is a ragged array of ids, and the sorted fingerprints of the words with their entries in it."""
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int32)
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._ids, self._offsets = np.empty(0, id_type), np.zeros(1, np.int32)
         self._fingerprints, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def _append(self, words: list[bytes]) -> np.ndarray:
@@ -71,7 +78,7 @@ class Encoder:
             encoded = self._tokenizer.encode(joined, add_special_tokens=False)
             tokens += encoded.ids
             positions += [start + end for _, end in encoded.offsets]
-        ids, offsets = np.array(tokens, np.uint32), np.searchsorted(positions, starts)
+        ids, offsets = np.array(tokens, self._ids.dtype), np.searchsorted(positions, starts)
         entries = len(self._offsets) - 1 + np.arange(len(words))
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)], dtype=np.int32)
         self._ids = np.concatenate([self._ids, ids])

@@ -42,22 +42,25 @@ def requested_rows(requests: DataFrame, versions: DataFrame, holidays: DataFrame
     ).where(F.col("date_start") <= F.col("date_end"))
     names_stores, names_depts = F.col("stores").isNotNull(), F.col("depts").isNotNull()
     years = F.sequence(F.year("date_start"), F.year("date_end"))
+    route = F.when(names_stores, BY_STORE).when(names_depts, BY_DEPARTMENT).otherwise(BY_YEAR)
+    named_values = F.coalesce("stores", "depts", years)
     routes = asked.select(
-        F.when(names_stores, BY_STORE).when(names_depts, BY_DEPARTMENT).otherwise(BY_YEAR).alias("route"),
-        F.explode(F.coalesce("stores", "depts", years)).alias("route_value"),
+        route.alias("route"),
+        F.explode(named_values).alias("route_value"),
         (names_stores & names_depts).alias("check_dept"),
         *("request_id", "requested_at", "date_start", "date_end", "holiday_filter"),
     )
     chosen_depts = asked.where(names_stores).selectExpr("request_id", "explode(depts) AS dept_id", "true AS chosen")
 
     # Spark's estimates know nothing of exploded lists, so the lists are counted.
-    in_use, first_day, last_day, route_count = routes.agg(
-        F.collect_set("route"), F.unix_date(F.min("date_start")), F.unix_date(F.max("date_end")), F.count("*")
+    sizes = (F.sum(F.coalesce(F.array_size(values), F.lit(0))) for values in (named_values, F.col("depts")))
+    in_use, first_day, last_day, route_count, dept_count = asked.agg(
+        F.collect_set(route), F.unix_date(F.min("date_start")), F.unix_date(F.max("date_end")), *sizes
     ).first()
     route_values = {BY_STORE: F.col("store_id"), BY_DEPARTMENT: F.col("dept_id"), BY_YEAR: F.year("dt").cast("bigint")}
     in_any_range = F.col("dt").between(*(F.date_from_unix_date(F.lit(day)) for day in (first_day, last_day)))
     facts = join_calendar(versions.where(in_any_range), holidays).select(
-        "*", one_row_each(record(route=route, route_value=route_values[route]) for route in in_use or [BY_YEAR])
+        "*", one_row_each(record(route=used, route_value=route_values[used]) for used in in_use or [BY_YEAR])
     )
     time = F.col("requested_at")
     candidates = lookup(facts, routes, ["route", "route_value"], how="inner", row_count=route_count).where(
@@ -66,7 +69,7 @@ def requested_rows(requests: DataFrame, versions: DataFrame, holidays: DataFrame
         & (F.col("valid_to").isNull() | (time < F.col("valid_to")))
         & passes_holiday_filter(F.col("holiday_filter"))
     )
-    checked = lookup(candidates, chosen_depts, ["request_id", "dept_id"], row_count=chosen_depts.count())
+    checked = lookup(candidates, chosen_depts, ["request_id", "dept_id"], row_count=dept_count)
     kept = checked.where(~F.col("check_dept") | F.col("chosen"))
     return as_dataset(kept.select("request_id", *SALES_KEY, "weekly_sales"))
 

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,10 +58,11 @@ class FileLayout:
         lines = (
             reader.text(Folder(spark, folder).with_hidden_folders(), recursiveFileLookup=True)
             .where(F.col("_metadata.file_path").rlike(self._path_pattern))
-            .selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
+            .withColumn("opens", F.expr("if(_metadata.file_block_start = 0, _metadata.file_path, NULL)"))
+            .selectExpr("_metadata.file_path", "value AS line_text", "opens")
         )
-        data_lines = lines.mapInArrow(_without_headers, lines.schema).where(F.col("line_text") != "")
-        return self._typed(data_lines).drop("file_block_start", "line_text")
+        data_lines = lines.mapInArrow(_without_headers, lines.schema[:2]).where(F.col("line_text") != "")
+        return self._typed(data_lines).drop("line_text")
 
     def parse_lines(self, lines: DataFrame) -> DataFrame:
         """Parse the data lines of this kind in the line archive, adding ``text`` and the typed columns."""
@@ -116,16 +116,14 @@ def field_text(column: str) -> Column:
 
 
 def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the first line of each file's first block. A task gets the lines of a block in order."""
-    opened = set()
+    """Drop each file's first line. A task gets a block's lines in order; only a first block ``opens`` a file."""
+    opened = {None}
     for batch in batches:
-        in_first_block = np.flatnonzero(batch["file_block_start"].to_numpy() == 0)
-        files = pc.run_end_encode(batch["file_path"].take(in_first_block))
-        keep = np.ones(len(batch), bool)
-        for path, start in zip(files.values.to_pylist(), [0, *files.run_ends.to_pylist()]):
-            keep[in_first_block[start]] = path in opened
+        blocks = pc.run_end_encode(batch["opens"])
+        ends = blocks.run_ends.to_pylist()
+        for path, start, end in zip(blocks.values.to_pylist(), [0, *ends], ends):
+            yield batch.drop_columns("opens")[start + (path not in opened) : end]
             opened.add(path)
-        yield batch.filter(keep)
 
 
 def _fails(column: str) -> Column:

@@ -31,6 +31,7 @@ Totals = Callable[[np.ndarray], np.ndarray]
 
 SHARD_BYTES = 4 << 20
 KEYS_PER_BUCKET = 1 << 20
+COMPRESSION_LEVEL = 2
 
 SHARD = pa.schema({"shard": pa.int64(), "size": pa.int64(), "arrays": pa.list_(pa.binary())})
 QUESTION = pa.schema({"shard": pa.int64(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
@@ -153,7 +154,7 @@ def _reader(answers: pa.Table, buckets: int) -> Totals:
 def _freeze(values: np.ndarray) -> bytes:
     """The type's letter, then the compressed bytes grouped by significance, so that unused high bytes cost nothing."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return values.dtype.char.encode() + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+    return values.dtype.char.encode() + zstandard.compress(np.ascontiguousarray(planes).tobytes(), COMPRESSION_LEVEL)
 
 
 def _thaw(frozen: pa.ListScalar) -> Arrays:

@@ -15,6 +15,7 @@ from tallyhouse.llm.arrays import (
     ranges,
     run_heads,
     run_offsets,
+    sort_with_order,
     window_hashes,
     window_strings,
 )
@@ -94,8 +95,9 @@ class Suffixes(Windows):
         keys = np.empty(len(merging), [("lane", ">u4"), ("suffix", f"S{width}")])
         keys["lane"] = np.repeat(lane, lengths)
         keys["suffix"] = window_strings(packed.data, width)[ranges(packed.offsets[:-1], lengths)]
-        shard = np.repeat(segments["shard"].to_numpy(), lengths)
-        order = np.lexsort([decode_varints(Texts.of(segments["ranks"]).data)[merging], keys["lane"], shard])
+        shard = np.repeat(np.unique(segments["shard"].to_numpy(), return_inverse=True)[1], lengths)
+        ranks = decode_varints(Texts.of(segments["ranks"].filter(meets_another)).data)
+        _, order = sort_with_order((shard * len(lane) + keys["lane"]) * (ranks.max(initial=0) + 1) + ranks)
         arrays = deque(np.split(order, run_offsets(shard[order])[1:-1]))
         while len(arrays) > 1:
             arrays.append(_merge(arrays.popleft(), arrays.popleft(), keys.view(f"S{keys.itemsize}")))
@@ -107,7 +109,7 @@ class Suffixes(Windows):
 def _merge(one: np.ndarray, other: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Merge two sorted arrays of distinct suffixes by binary search. Of two that tie, the earlier stays."""
     short, long = sorted((one, other), key=len)
-    sought, known = keys[short], keys[long]
+    sought, known = keys.take(short), keys.take(long)
     at = np.searchsorted(known, sought)
     tied = known.take(at, mode="clip") == sought
     long[at[tied]] = np.minimum(long[at[tied]], short[tied])

@@ -6,7 +6,8 @@ neighbouring windows mostly share theirs, so they move together as one string, a
 1. The shards count their minimisers over the corpus. A window whose minimiser occurs once has no equal anywhere.
 2. Each shard settles the repeats among its other windows, so that it sends on no window twice.
 3. The first occurrences travel to the bucket of their minimiser, where the shards meet. The windows of a minimiser
-   that would crowd its bucket are spread over all buckets by their own content.
+   that would crowd its bucket are spread over all buckets by their own content. Where the shards need several relays,
+   each relay first settles equal segments, so a passage that is in every shard arrives once per relay.
 
 Hashes only choose the way. Windows are equal when their bytes are, so the result is exact.
 """
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
@@ -130,11 +131,23 @@ def with_repeated_spans(docs: DataFrame, method: type[Windows], width: int, shar
             doc_ids, texts = read_texts(arrays)
             return _segments(method(texts, width), width, doc_ids, totals_of, buckets, crowd)
 
-        found = map_buckets(shards.map(send, SEGMENT, counts), buckets, lambda rows: _spans(rows, method, width), SPAN)
+        segments = shards.map(send, SEGMENT, counts)
+        if shards.n_relays > 1:
+            segments = settle_equal_segments(segments, shards.relay(), buckets)
+        found = map_buckets(segments, buckets, lambda rows: _spans(rows, method, width), SPAN)
         spans = stored(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return docs.drop("spans").join(spans, "doc_id", "left")
 
 
+def settle_equal_segments(segments: DataFrame, relay: Column, buckets: int) -> DataFrame:
+    """Of a relay's equal segments only the earliest travels on. The others are repeats, and spread by document."""
+    has_text = F.octet_length("packed") > 0
+    equals = Window.partitionBy(relay, "bucket", "packed").orderBy("doc_id", "start")
+    marked, settled = segments.withColumn("settled", has_text & (F.row_number().over(equals) > 1)), F.col("settled")
+    bucket = F.when(settled, F.pmod(F.hash("doc_id"), F.lit(buckets))).otherwise(F.col("bucket"))
+    return marked.withColumns({"bucket": bucket, "packed": F.when(~settled, F.col("packed"))}).drop("settled")
+
+
 def _segments(windows: Windows, width: int, doc_ids: np.ndarray, totals_of: Totals, buckets: int, crowd: int) -> list:
     runs = windows.runs()
     minimisers = np.unique(runs.occurrences, return_counts=True)[0]

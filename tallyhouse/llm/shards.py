@@ -4,7 +4,9 @@ A shard is a few megabytes of whole documents, kept as compressed arrays in one
 used, so every pass, and every retry after a lost executor, sees the same shards.
 
 To count, a shard sends each of its distinct 64-bit keys once, with its own count, to the bucket that owns the key, and
-the bucket answers with totals in the order asked. However hot a key is, its bucket gets one entry per shard.
+the bucket answers with totals in the order asked. A hot key is in every shard, and a large corpus has millions of
+those. So shards are dealt to *relays*, each of which pools the questions of a bounded number of them and hands the
+answers back. With a single relay there is nothing to pool, and the shards ask the buckets themselves.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,15 +32,15 @@ Arrays = Sequence[np.ndarray]
 Totals = Callable[[np.ndarray], np.ndarray]
 
 SHARD_BYTES = 4 << 20
+SHARDS_PER_RELAY = 1 << 15
 KEYS_PER_BUCKET = 1 << 20
 COMPRESSION_LEVEL = 2
 
 SHARD = pa.schema({"shard": pa.int64(), "size": pa.int64(), "arrays": pa.list_(pa.binary())})
 QUESTION = pa.schema({"shard": pa.int64(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
+ANSWER = pa.schema({"shard": pa.int64(), "bucket": pa.int32(), "totals": pa.binary()})
 SUMMARY = ["distinct", "total", "repeated"]
-ANSWER = pa.schema(
-    {"shard": pa.int64(), "bucket": pa.int32(), "totals": pa.binary()} | dict.fromkeys(SUMMARY, pa.int64())
-)
+ANSWER_WITH_SUMMARY = pa.schema([*ANSWER, *((name, pa.int64()) for name in SUMMARY)])
 
 
 @dataclass
@@ -63,7 +65,7 @@ class Shards:
         self, docs: DataFrame, encode: Callable[[Texts, pa.RecordBatch], Arrays], store: Store, shard_bytes: int
     ):
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _gathered(batches, shard_bytes):
                 for part, _ in Texts.of(batch["text"]).blocks(shard_bytes):
                     rows = batch[part].sort_by("doc_id")
                     arrays = encode(Texts.of(rows["text"]), rows)
@@ -72,7 +74,12 @@ class Shards:
         typed = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
         self._store = store
         self._rows = store(typed.mapInArrow(cut, from_arrow_schema(SHARD)))
-        self.size = self._rows.agg(F.sum("size")).first()[0] or 0
+        self.size, self.n_shards = self._rows.agg(F.zeroifnull(F.sum("size")), F.count("*")).first()
+        self.n_relays = max(1, -(-self.n_shards // SHARDS_PER_RELAY))
+
+    def relay(self) -> Column:
+        """Over rows that name their ``shard``: its relay."""
+        return F.pmod(F.xxhash64("shard"), F.lit(self.n_relays))
 
     def count(self, keys_of: Callable[[Arrays], tuple[np.ndarray, np.ndarray]], expected_keys: int) -> Counts:
         """Add up over the corpus the distinct keys and counts that ``keys_of`` gives for each shard."""
@@ -84,8 +91,14 @@ class Shards:
                     yield _questions(shard.as_py(), *keys_of(_thaw(arrays)), buckets)
 
         questions = self._rows.mapInArrow(ask, from_arrow_schema(QUESTION))
-        answers = self._store(map_buckets(questions, buckets, _answers, ANSWER))
+        relayed = questions.withColumn("relay", self.relay()).groupBy("bucket", "relay")
+        if self.n_relays > 1:
+            questions = relayed.applyInArrow(_pooled_question, from_arrow_schema(QUESTION))
+        answers = self._store(map_buckets(questions, buckets, _answers, ANSWER_WITH_SUMMARY))
         summary = answers.agg(*map(F.sum, SUMMARY)).first()
+        if self.n_relays > 1:
+            answered = relayed.cogroup(answers.groupBy("bucket", "shard"))
+            answers = answered.applyInArrow(_relayed_answers, from_arrow_schema(ANSWER))
         return Counts(answers.drop(*SUMMARY), buckets, *(value or 0 for value in summary))
 
     def map(self, compute: Callable[..., Sequence], schema: pa.Schema, *counts: Counts) -> DataFrame:
@@ -122,6 +135,22 @@ def read_texts(arrays: Arrays) -> tuple[np.ndarray, Texts]:
     return doc_ids, Texts(data, offsets)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches that fit one shard, so that Arrow's limit on rows doesn't decide the size of shards."""
+    held, size = [], 0
+    for batch in batches:
+        if held and size + batch.nbytes > shard_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        if batch.nbytes >= shard_bytes:
+            yield batch
+        else:
+            held.append(batch)
+            size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _questions(shard: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
     bucket, order = sort_with_order(keys % buckets)
     cuts = run_offsets(bucket)
@@ -135,11 +164,29 @@ def _answers(questions: pa.Table) -> list:
     keys = Texts.of(questions["keys"])
     codes, _ = pd.factorize(keys.data.view(np.uint64))
     totals = np.bincount(codes, decode_varints(Texts.of(questions["counts"]).data)).astype(np.int64)
-    data, offsets = encode_varints(totals[codes])
     summary = np.zeros((len(SUMMARY), len(questions)), np.int64)
     summary[:, 0] = np.count_nonzero(totals), totals.sum(), totals[totals > 1].sum()
+    return [*_replies(questions, keys, totals[codes]), *summary]
+
+
+def _pooled_question(questions: pa.Table) -> pa.Table:
+    """What a relay asks one bucket in its shards' stead: their keys in ascending order, with the counts added up."""
+    keys, codes = np.unique(Texts.of(questions["keys"]).data.view(np.uint64), return_inverse=True)
+    counts, _ = encode_varints(np.bincount(codes, decode_varints(Texts.of(questions["counts"]).data)))
+    sender = ([questions[name][0].as_py()] for name in ("relay", "bucket"))
+    return pa.table(columns_to_batch([*sender, [keys.tobytes()], [counts.tobytes()]], QUESTION))
+
+
+def _relayed_answers(questions: pa.Table, pooled_answer: pa.Table) -> pa.Table:
+    keys, totals = Texts.of(questions["keys"]), decode_varints(Texts.of(pooled_answer["totals"]).data)
+    _, codes = np.unique(keys.data.view(np.uint64), return_inverse=True)
+    return pa.table(columns_to_batch(_replies(questions, keys, totals[codes]), ANSWER))
+
+
+def _replies(questions: pa.Table, keys: Texts, totals: np.ndarray) -> list:
+    data, offsets = encode_varints(totals)
     packed = Texts(data, offsets[keys.offsets // 8]).to_arrow()
-    return [questions["shard"].to_numpy(), questions["bucket"].to_numpy(), packed, *summary]
+    return [questions["shard"].to_numpy(), questions["bucket"].to_numpy(), packed]
 
 
 def _reader(answers: pa.Table, buckets: int) -> Totals:

@@ -8,8 +8,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.repeats import _segments
+from tallyhouse.llm.repeats import _segments, settle_equal_segments
 from tallyhouse.llm.substring_dedup import SuperKmers, remove_repeated_passages
 from tallyhouse.llm.suffix_dedup import Suffixes, remove_repeated_bytes
 from tallyhouse.llm.texts import Texts
@@ -52,6 +53,25 @@ def test_repeated_passages_match_the_scan(spark, width, shard_bytes):
         assert gone or kept == text
 
 
+@pytest.mark.parametrize(
+    ("remove", "width", "units_of"),
+    [(remove_repeated_bytes, 100, str.encode), (remove_repeated_passages, 20, words_of)],
+)
+def test_relays_change_no_span(spark, monkeypatch, remove, width, units_of):
+    monkeypatch.setattr("tallyhouse.llm.shards.SHARDS_PER_RELAY", 8)
+    rows = repetitive_rows() + odd_rows()
+    texts = {doc_id: tuple(units_of(text or "")) for doc_id, text in standing(rows).items()}
+    found = by_id(remove(frame(spark, rows), width, shard_bytes=3000), "spans")
+    assert found == {doc_id: (runs(gone),) for doc_id, gone in removed_units(texts, width).items()}
+
+
+def test_a_passage_in_every_shard_reaches_its_bucket_once_per_relay(spark):
+    segments = spark.sql("SELECT id AS shard, id AS doc_id, 0 AS start, 5 AS bucket, X'61' AS packed FROM range(800)")
+    rows = settle_equal_segments(segments, F.col("shard") % 4, 8).collect()
+    assert sorted((row.doc_id, row.bucket) for row in rows if row.packed) == [(doc_id, 5) for doc_id in range(4)]
+    assert len(rows) == 800 and max(Counter(row.bucket for row in rows).values()) < 2 * 800 / 8
+
+
 def test_kept_words_keep_their_spacing(spark):
     docs = frame(spark, [(1, "a b c"), (2, " x\n\na  b\tc y\n z "), (3, "q a b c\n")])
     assert by_id(remove_repeated_passages(docs, 3), "kept") == {1: ("a b c",), 2: (" x\n\ny\n z ",), 3: ("q ",)}

@@ -20,18 +20,19 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import decode_varints, encode_varints, run_offsets, sort_with_order
-from tallyhouse.llm.frames import Store, bucket_count, columns_to_batch, map_buckets
+from tallyhouse.llm.frames import Store, bucket_count, columns_to_batch, map_buckets, shuffle_partitions
 from tallyhouse.llm.texts import Texts
 
 Arrays = Sequence[np.ndarray]
 Totals = Callable[[np.ndarray], np.ndarray]
 
 SHARD_BYTES = 4 << 20
+SHARDS_PER_TASK = 32
 SHARDS_PER_RELAY = 1 << 15
 KEYS_PER_BUCKET = 1 << 20
 COMPRESSION_LEVEL = 2
@@ -91,13 +92,13 @@ class Shards:
                     yield _questions(shard.as_py(), *keys_of(_thaw(arrays)), buckets)
 
         questions = self._rows.mapInArrow(ask, from_arrow_schema(QUESTION))
-        relayed = questions.withColumn("relay", self.relay()).groupBy("bucket", "relay")
+        relayed = self._grouped(questions.withColumn("relay", self.relay()), "bucket", "relay")
         if self.n_relays > 1:
             questions = relayed.applyInArrow(_pooled_question, from_arrow_schema(QUESTION))
         answers = self._store(map_buckets(questions, buckets, _answers, ANSWER_WITH_SUMMARY))
         summary = answers.agg(*map(F.sum, SUMMARY)).first()
         if self.n_relays > 1:
-            answered = relayed.cogroup(answers.groupBy("bucket", "shard"))
+            answered = relayed.cogroup(self._grouped(answers, "bucket", "shard"))
             answers = answered.applyInArrow(_relayed_answers, from_arrow_schema(ANSWER))
         return Counts(answers.drop(*SUMMARY), buckets, *(value or 0 for value in summary))
 
@@ -116,9 +117,15 @@ class Shards:
             return pa.table(columns_to_batch(compute(_thaw(shard["arrays"][0]), *totals), schema))
 
         numbered = (exchange.answers.withColumn("exchange", F.lit(number)) for number, exchange in enumerate(counts))
-        together = self._rows.groupBy("shard").cogroup(reduce(DataFrame.union, numbered).groupBy("shard"))
+        together = self._grouped(self._rows, "shard").cogroup(self._grouped(reduce(DataFrame.union, numbered), "shard"))
         return together.applyInArrow(apply, from_arrow_schema(schema))
 
+    def _grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
+        """Group over enough tasks for the number of shards, even where the session's shuffles are narrower."""
+        tasks = self.n_shards // SHARDS_PER_TASK
+        spread = rows.repartition(tasks, *keys) if tasks > shuffle_partitions(rows.sparkSession) else rows
+        return spread.groupBy(*keys)
+
 
 def text_shards(docs: DataFrame, store: Store, shard_bytes: int) -> Shards:
     """Shards of unchanged texts, whose arrays :func:`read_texts` reads."""

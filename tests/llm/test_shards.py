@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.arrays import decode_varints
-from tallyhouse.llm.frames import scratch_tables
+from tallyhouse.llm.frames import scratch_tables, shuffle_partitions
 from tallyhouse.llm.shards import _pooled_question, _questions, text_shards
 from tallyhouse.llm.texts import Texts
 from tests.llm.corpus import frame, repetitive_rows
@@ -25,8 +25,9 @@ def test_the_size_of_shards_does_not_follow_that_of_arrow_batches(spark, shard_b
         assert (shards.n_shards, shards.size) == (n_shards, 100 * 100)
 
 
-@pytest.mark.parametrize("shards_per_relay", [1, 5, 1000])
-def test_every_shard_learns_the_totals_of_the_corpus(spark, monkeypatch, shards_per_relay):
+@pytest.mark.parametrize(("shards_per_relay", "shards_per_task"), [(1, 32), (5, 1), (1000, 1)])
+def test_every_shard_learns_the_totals_of_the_corpus(spark, monkeypatch, shards_per_relay, shards_per_task):
+    monkeypatch.setattr("tallyhouse.llm.shards.SHARDS_PER_TASK", shards_per_task)
     monkeypatch.setattr("tallyhouse.llm.shards.SHARDS_PER_RELAY", shards_per_relay)
     rows = repetitive_rows()
 
@@ -40,10 +41,12 @@ def test_every_shard_learns_the_totals_of_the_corpus(spark, monkeypatch, shards_
     with scratch_tables(spark) as store:
         shards = text_shards(frame(spark, rows), store, 3000)
         counts = shards.count(byte_counts, shards.size)
-        found = shards.map(learned, pa.schema({"key": pa.int64(), "total": pa.int64()}), counts).collect()
+        totals = shards.map(learned, pa.schema({"key": pa.int64(), "total": pa.int64()}), counts)
+        found = totals.selectExpr("*", "spark_partition_id() AS task").collect()
     expected = Counter(byte for _, text in rows for byte in text.encode())
     assert (shards.n_relays > 1) == (shards_per_relay < 1000)
-    assert set(map(tuple, found)) == set(expected.items())
+    assert (len({row.task for row in found}) > shuffle_partitions(spark)) == (shards_per_task == 1)
+    assert {(row.key, row.total) for row in found} == set(expected.items())
     assert (counts.distinct, counts.total) == (len(expected), expected.total())
 
 

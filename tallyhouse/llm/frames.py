@@ -42,13 +42,14 @@ class Shared:
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``: rows without an id are left out, and of rows that share one the greatest text stays.
 
-    The ids are checked first, so the texts of a table with sound ids are not shuffled.
+    Between equal texts the other columns decide, as they print, so a retried task chooses the same row. The ids are
+    checked first, so the texts of a table with sound ids are not shuffled.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
-    greatest = docs.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
-    return greatest.select("row.*")
+    precedence = F.struct("text", F.struct("*").dropFields("text").cast("string"))
+    return docs.groupBy("doc_id").agg(F.max_by(F.struct("*"), precedence).alias("row")).select("row.*")
 
 
 def columns_to_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:

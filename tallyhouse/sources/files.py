@@ -70,7 +70,7 @@ class Folder:
         parent, _, name = root.rpartition("/")
         # Hadoop takes off one level of escapes when it expands the braces.
         choices = [glob_literal(glob_literal(name + path)) for path in below if not _UNFINISHED.search(path)]
-        return f"{glob_literal(parent)}/{{{','.join(choices)}}}" if choices[1:] else self.path
+        return f"{glob_literal(parent)}/{{{','.join(choices)}}}" if choices[1:] else glob_literal(self.path)
 
     def _matches(self, pattern: str):
         return self._system.globStatus(self._to_path(f"{glob_literal(self.path)}/{pattern}")) or []

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.schemas import conform
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, glob_literal
 
 # Written but not yet visible rows: the folder of each partition, relative to the table.
 Staged = dict[str, str]
@@ -72,7 +72,7 @@ class Table:
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some folders of the table, whether committed or only staged."""
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [glob_literal(f"{self.path}/{folder}") for folder in folders]
         if not paths:
             return self.spark.sql(no_rows_query(self.schema))
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.texts import Texts
 from tallyhouse.session import temporary_folder, work_folder
+from tallyhouse.sources.files import glob_literal
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -129,4 +130,4 @@ def _write(rows: DataFrame, folder: str) -> DataFrame:
         rows.write.option("parquet.page.size.row.check.min", 1).parquet(path, compression="zstd")
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(glob_literal(path))

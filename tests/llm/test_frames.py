@@ -1,10 +1,10 @@
-"""Which row stands when several share an id."""
+"""Which row stands when several share an id, and the tables that keep results between steps."""
 
 from __future__ import annotations
 
 import pytest
 
-from tallyhouse.llm.frames import identified
+from tallyhouse.llm.frames import identified, stored
 
 SCHEMA = "doc_id long, text string, source string, `tags.v1` map<string, int>"
 ROWS = [
@@ -22,3 +22,8 @@ ROWS = [
 def test_the_row_that_stands_does_not_depend_on_the_order_of_the_input(spark, rows):
     standing = identified(spark.createDataFrame(rows, SCHEMA).coalesce(1)).orderBy("doc_id")
     assert list(map(tuple, standing.collect())) == [(1, "same", "web", {"year": 2}), (2, None, "web", None)]
+
+
+def test_the_shared_folder_may_have_brackets_in_its_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.session.shared_folder", lambda _: str(tmp_path / "shared[1]"))
+    assert stored(spark.range(4)).count() == 4

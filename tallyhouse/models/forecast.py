@@ -18,6 +18,7 @@ from tallyhouse.functions.series import WEEK
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import SERIES_KEY
 from tallyhouse.session import materialized
+from tallyhouse.sources.files import glob_literal
 
 LEVEL_HALF_LIFE_WEEKS = 12
 # An amount counts as at most e times, and at least 1/e of, its series' median, which tames keying errors.
@@ -88,7 +89,7 @@ class SeasonalForecast:
 
     def _read(self, part: str, columns: list[str]) -> DataFrame:
         schema = ", ".join(f"{name} {_STORED_TYPES[name]}" for name in columns)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{part}")
+        return self.spark.read.schema(schema).parquet(glob_literal(f"{self.folder}/{part}"))
 
 
 def _log_deviations(amounts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, glob_literal
 
 Result = TypeVar("Result")
 
@@ -73,7 +73,7 @@ def materialized(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     path = f"{work_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(glob_literal(path)).selectExpr(*rows.columns)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources.files import glob_literal
 from tallyhouse.sources.tables import Table, TableVersion
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: T.StructType) -> DataFrame:
     """The stream of the Parquet files that appear anywhere below ``inbox``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(glob_literal(inbox))
 
 
 def start_query(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

@@ -8,7 +8,9 @@ from pathlib import Path
 
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.warehouse import APPLIED, Warehouse
+from tallyhouse.session import materialized
 from tallyhouse.sources.landing import SALES_FILE, list_landed_files
+from tallyhouse.streaming.base import read_inbox, start_query
 from tallyhouse.streaming.ingest import LandingIngest
 
 
@@ -41,3 +43,17 @@ def test_a_warehouse_may_have_brackets_in_its_name(spark, tmp_path):
     warehouse = Warehouse(spark, folder)
     for fact in (warehouse.fact.read(), warehouse.published()):
         assert [row.store_weekly_sales for row in fact.collect()] == [Decimal(10)]
+
+
+def test_an_inbox_is_not_mistaken_for_its_neighbour(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "inbox[1]" / "first"))
+    spark.range(5).write.parquet(str(tmp_path / "inbox1" / "first"))
+    counts, stream = [], read_inbox(spark, str(tmp_path / "inbox[1]"), spark.range(0).schema)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: counts.append(batch.count()))
+    start_query(writer, str(tmp_path / "stream"), None).awaitTermination()
+    assert counts == [1]
+
+
+def test_the_shared_folder_may_have_brackets_in_its_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.session.shared_folder", lambda _: str(tmp_path / "shared[1]"))
+    assert materialized(spark.range(4).selectExpr("id", "id % 2 AS half"), "half").where("half = 1").count() == 2

@@ -40,7 +40,10 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def row_counts(spark: SparkSession) -> Iterator[Counter]:
-    """The rows ``read``, ``shuffled`` and ``written`` by all jobs of the block, filled in when it ends."""
+    """The rows ``read``, ``shuffled`` and ``written`` by all jobs of the block, filled in when it ends.
+
+    So are the ``shuffled_bytes`` and the ``most_tasks`` of a stage.
+    """
     context, tag, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     yield counts
@@ -52,6 +55,8 @@ def row_counts(spark: SparkSession) -> Iterator[Counter]:
     stage_ids = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
     for stage in map(inner.statusStore().lastStageAttempt, stage_ids):
         counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        counts.update(shuffled_bytes=stage.shuffleWriteBytes())
+        counts["most_tasks"] = max(counts["most_tasks"], stage.numTasks())
 
 
 def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:

@@ -8,15 +8,17 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.bronze import BadLines, reload_raw_tables
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.landed_files import failing_fields_in_folder, list_files
 from tallyhouse.sources.archive import restore_uploads
-from tallyhouse.sources.landing import SALES_FILE, STORES_FILE, list_landed_files
+from tallyhouse.sources.landing import CSV_DIALECT, SALES_FILE, STORES_FILE, list_landed_files
 from tallyhouse.streaming.ingest import LandingIngest
 from tests.builders import archived_file, frame, land, load, money, rows_of
+from tests.compare import row_counts
 
 
 def test_fields_bind_by_position_in_a_file_from_a_spreadsheet(spark, tmp_path):
@@ -113,3 +115,24 @@ def test_a_long_file_is_restored_in_pieces_without_losing_a_line(spark, tmp_path
 
     assert len(list(Path(upload.folder).rglob("part-*"))) == 3
     assert rows_of(STORES_FILE.read(spark, upload.folder), "store_id") == [(number,) for number in range(25)]
+
+
+def test_a_stream_does_not_start_a_task_for_each_sender(spark, tmp_path):
+    session, senders = spark.newSession(), 2 * spark.sparkContext.defaultParallelism + 2
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 1)
+    for sender in range(senders):
+        land(tmp_path / "landing" / str(sender), sales=[f"{sender},1,1/5/2024,1"])
+    ingest = LandingIngest(session, str(tmp_path / "landing"), str(tmp_path / "stream"))
+
+    with row_counts(session) as moved:
+        ingest.start().awaitTermination()
+        assert ingest.read().count() == senders
+
+    assert moved["most_tasks"] < senders
+
+
+def test_a_plain_line_has_the_fields_that_the_csv_parser_gives_it(spark):
+    texts = [" ", ",", ",,,,,", "#1,A", " 1 , ,2 ", "1,\\,NULL,4,5", "1,'A,B'", "1,A,"]
+    lines = STORES_FILE.parse_lines(frame(spark, "landing_lines", archived_file(load(1), "a", "stores.csv", texts, 2)))
+    parsed = F.from_csv("line_text", "store_id string, store_type string, store_size string", CSV_DIALECT)
+    assert [split == whole for split, whole in lines.select("text", parsed).collect()] == [True] * len(texts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import collapse_to_latest
 from tallyhouse.operators.joins import lookup, possibly_among
+from tallyhouse.operators.placement import Placement
 from tallyhouse.operators.ranking import medians, rank_values, running_totals
 from tallyhouse.quality.intervals import audit_intervals
 from tests.builders import frame, listing, load, rows_of
@@ -111,3 +112,9 @@ def test_the_interval_audit_takes_counted_rows_like_repeated_ones(spark):
     versions = spark.createDataFrame(rows, "key string, valid_from int, valid_to int, times int")
     found = rows_of(audit_intervals(versions, ["key"], weight="times"))
     assert found == [("a", "overlap", 1), ("b", "many_open", 3), ("b", "overlap", 2)]
+
+
+def test_a_placement_bounds_its_tasks_and_leaves_a_hot_key_to_spark(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.placement.ROWS_PER_TASK", 100)
+    assert Placement.of(["id"], skewed(spark)).tasks == ROWS / 100
+    assert Placement.of(["key"], skewed(spark)).tasks is None

@@ -9,6 +9,7 @@ from tallyhouse.plans.versions import FactBatch
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import COLUMN_TYPES, ECONOMIC_MEASURES
 from tallyhouse.sources.loads import Loads
+from tallyhouse.sources.views import view_query
 from tests.builders import write_data_folder
 from tests.compare import row_counts
 
@@ -48,3 +49,9 @@ def test_compaction_moves_few_bytes_per_version(warehouse):
     with row_counts(warehouse.spark) as moved:
         warehouse.fact.compact()
     assert moved["shuffled_bytes"] < 70 * ROWS / 2
+
+
+def test_a_reader_of_the_views_sql_moves_few_bytes_per_version(warehouse):
+    with row_counts(warehouse.spark) as moved:
+        seen = warehouse.spark.sql(view_query(warehouse.fact.selections(warehouse.fact.table.current()))).toArrow()
+    assert seen.num_rows == ROWS / 2 + ROWS / 40 and moved["shuffled_bytes"] < 35 * ROWS / 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.catalog import JOBS
 from tallyhouse.plans.versions import FactBatch
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import COLUMN_TYPES, ECONOMIC_MEASURES
@@ -55,3 +56,13 @@ def test_a_reader_of_the_views_sql_moves_few_bytes_per_version(warehouse):
     with row_counts(warehouse.spark) as moved:
         seen = warehouse.spark.sql(view_query(warehouse.fact.selections(warehouse.fact.table.current()))).toArrow()
     assert seen.num_rows == ROWS / 2 + ROWS / 40 and moved["shuffled_bytes"] < 35 * ROWS / 2
+
+
+def moved_by(job: str, spark, data_dir: str):
+    with row_counts(spark) as moved:
+        JOBS[job](spark, data_dir).write.format("noop").mode("overwrite").save()
+    return moved
+
+
+def test_merging_load_by_load_shuffles_each_sale_and_stored_version_once(large_scale_spark, chain_dir):
+    assert moved_by("fact_snapshot_merge", large_scale_spark, chain_dir)["shuffled"] < 3.5 * ROWS

@@ -11,6 +11,7 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import COLUMN_TYPES, ECONOMIC_MEASURES
 from tallyhouse.sources.loads import Loads
 from tallyhouse.sources.views import view_query
+from tallyhouse.streaming.gold import FactStream
 from tests.builders import write_data_folder
 from tests.compare import row_counts
 
@@ -66,3 +67,10 @@ def moved_by(job: str, spark, data_dir: str):
 
 def test_merging_load_by_load_shuffles_each_sale_and_stored_version_once(large_scale_spark, chain_dir):
     assert moved_by("fact_snapshot_merge", large_scale_spark, chain_dir)["shuffled"] < 3.5 * ROWS
+
+
+def test_a_micro_batch_is_joined_and_chained_in_one_shuffle(large_scale_spark, chain_dir, tmp_path):
+    loads = Loads.read(large_scale_spark, chain_dir)
+    with row_counts(large_scale_spark) as moved:
+        FactStream(large_scale_spark, str(tmp_path), loads.economics, loads.stores).process(loads.sales, 0)
+    assert moved["shuffled"] < 2.5 * ROWS

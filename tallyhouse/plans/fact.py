@@ -103,6 +103,15 @@ class VersionedFact(PublishedTable):
         others = Selection(self.table, version.folders([UNKEYED, *_ended(version)]), columns)
         return read_view([others, *_open(version, columns)])
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The versions in :meth:`read` of the given fact keys. Most other versions never reach a shuffle."""
+        version, columns, keys = self.table.current(), VERSIONED_FACT.names, keys.select(*FACT_KEY)
+        ended = Selection(self.table, version.folders(_ended(version)), columns)
+        candidates = read_view([ended, *_open(version, columns)], _among(keys))
+        by_block = Placement.of(["block"], _with_block(keys))
+        sides = (by_block.place(_with_block(rows)) for rows in (candidates, keys.distinct()))
+        return by_block.lookup(*sides, ["block", *FACT_KEY], "semi").select(*columns)
+
     def read_with_audit_columns(self) -> DataFrame:
         """:meth:`read` with the audit columns that were written with the load that started each version."""
         version = self.table.current()

@@ -300,7 +300,7 @@ def snapshot_late_load_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     fact.merge(FactBatch.of_loads(loads.at(*times)))
     fact.backfill(loads, late_time)
     late_keys = loads.at(late_time).sales.select(*SERIES_KEY, date_key("dt").alias("date_id"))
-    return versions.measure_history(fact.read()).join(late_keys, FACT_KEY, "left_semi")
+    return versions.measure_history(fact.read_keys(late_keys))
 
 
 def snapshot_rollback(spark: SparkSession, data_dir: str, restore_point: datetime = RESTORE_POINT) -> DataFrame:

@@ -74,3 +74,10 @@ def test_a_micro_batch_is_joined_and_chained_in_one_shuffle(large_scale_spark, c
     with row_counts(large_scale_spark) as moved:
         FactStream(large_scale_spark, str(tmp_path), loads.economics, loads.stores).process(loads.sales, 0)
     assert moved["shuffled"] < 2.5 * ROWS
+
+
+def test_reading_a_few_keys_leaves_the_other_versions_out_of_the_shuffle(warehouse):
+    keys = warehouse.spark.range(4).selectExpr("id % 2 AS store_id", "0L AS dept_id", "20230106L AS date_id")
+    with row_counts(warehouse.spark) as moved:
+        amounts = sorted(row.store_weekly_sales for row in warehouse.fact.read_keys(keys).collect())
+    assert amounts == [1, 201, 10001, 10201] and moved["shuffled"] < ROWS / 20

@@ -81,3 +81,7 @@ def test_reading_a_few_keys_leaves_the_other_versions_out_of_the_shuffle(warehou
     with row_counts(warehouse.spark) as moved:
         amounts = sorted(row.store_weekly_sales for row in warehouse.fact.read_keys(keys).collect())
     assert amounts == [1, 201, 10001, 10201] and moved["shuffled"] < ROWS / 20
+
+
+def test_importing_the_history_for_a_refresh_shuffles_each_sale_once(large_scale_spark, chain_dir):
+    assert moved_by("warehouse_incremental_refresh", large_scale_spark, chain_dir)["shuffled"] < 2.5 * ROWS

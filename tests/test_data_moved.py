@@ -85,3 +85,7 @@ def test_reading_a_few_keys_leaves_the_other_versions_out_of_the_shuffle(warehou
 
 def test_importing_the_history_for_a_refresh_shuffles_each_sale_once(large_scale_spark, chain_dir):
     assert moved_by("warehouse_incremental_refresh", large_scale_spark, chain_dir)["shuffled"] < 2.5 * ROWS
+
+
+def test_the_merge_behind_a_view_shuffles_each_sale_once(large_scale_spark, chain_dir):
+    assert moved_by("fact_view_publish", large_scale_spark, chain_dir)["shuffled"] < 2.5 * ROWS

@@ -18,6 +18,7 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import date_key, date_of_key, moment
 from tallyhouse.functions.money import total
 from tallyhouse.functions.rows import all_present
+from tallyhouse.operators.placement import placed
 from tallyhouse.plans import changes, dimensions, silver, versions
 from tallyhouse.plans.bronze import BadLines, reload_raw_tables
 from tallyhouse.plans.dimensions import Dimension
@@ -26,7 +27,7 @@ from tallyhouse.plans.mart import MonthlyMart
 from tallyhouse.plans.refresh import STOPPED, Step, apply_in_turn, import_history, refresh
 from tallyhouse.plans.versions import FactBatch
 from tallyhouse.plans.warehouse import APPLIED, Warehouse
-from tallyhouse.schemas import FACT_KEY, SALES_KEY, SERIES_KEY
+from tallyhouse.schemas import FACT_KEY, SALES_KEY, SERIES_KEY, STORE_WEEK
 from tallyhouse.session import concurrently, on_all_cores, work_folder
 from tallyhouse.sources.archive import Upload, restore_uploads
 from tallyhouse.sources.compaction import TARGET_FILE_BYTES, data_file_count
@@ -320,7 +321,7 @@ def snapshot_history_archive(spark: SparkSession, data_dir: str, cutoff: datetim
     fact = _keyed_history(spark, data_dir)
     fact.archive(cutoff)
     return (
-        fact.read_tiers()
+        placed(fact.read_tiers(), STORE_WEEK)
         .groupBy("tier", F.year(date_of_key("date_id")).alias("sales_year"))
         .agg(
             F.count("*").alias("versions"),

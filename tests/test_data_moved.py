@@ -89,3 +89,7 @@ def test_importing_the_history_for_a_refresh_shuffles_each_sale_once(large_scale
 
 def test_the_merge_behind_a_view_shuffles_each_sale_once(large_scale_spark, chain_dir):
     assert moved_by("fact_view_publish", large_scale_spark, chain_dir)["shuffled"] < 2.5 * ROWS
+
+
+def test_archiving_and_counting_keys_shuffles_each_version_once_more(large_scale_spark, chain_dir):
+    assert moved_by("snapshot_history_archive", large_scale_spark, chain_dir)["shuffled"] < 3 * ROWS

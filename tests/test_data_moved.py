@@ -93,3 +93,7 @@ def test_the_merge_behind_a_view_shuffles_each_sale_once(large_scale_spark, chai
 
 def test_archiving_and_counting_keys_shuffles_each_version_once_more(large_scale_spark, chain_dir):
     assert moved_by("snapshot_history_archive", large_scale_spark, chain_dir)["shuffled"] < 3 * ROWS
+
+
+def test_building_the_dashboards_warehouse_shuffles_each_sale_once(large_scale_spark, chain_dir):
+    assert moved_by("warehouse_dashboard_serving", large_scale_spark, chain_dir)["shuffled"] < 2.5 * ROWS

@@ -20,6 +20,8 @@ def audit_intervals(versions: DataFrame, keys: Sequence[str], weight: str | None
 
     Versions with the same interval are counted first, so the window sees a doubled version only once. If they have
     been counted already, ``weight`` names the column that says how many versions a row stands for.
+
+    Versions that are :func:`placed` by some of the keys are audited in their tasks, with no further shuffle.
     """
     start, end, copies = F.col("valid_from"), F.col("valid_to"), F.col("copies")
     in_order = Window.partitionBy(*keys).orderBy(start, end.asc_nulls_last())

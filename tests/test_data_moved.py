@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import JOBS
+from tallyhouse.operators.placement import placed
 from tallyhouse.plans.versions import FactBatch
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality.intervals import audit_intervals
 from tallyhouse.schemas import COLUMN_TYPES, ECONOMIC_MEASURES
 from tallyhouse.sources.loads import Loads
 from tallyhouse.sources.views import view_query
@@ -101,3 +103,11 @@ def test_building_the_dashboards_warehouse_shuffles_each_sale_once(large_scale_s
 
 def test_a_rollback_adds_little_to_the_shuffles_of_its_history(large_scale_spark, chain_dir):
     assert moved_by("snapshot_rollback", large_scale_spark, chain_dir)["shuffled"] < 2.5 * ROWS
+
+
+def test_the_audit_of_placed_versions_runs_in_tasks_of_bounded_size(spark, chain_dir, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.placement.ROWS_PER_TASK", ROWS // 20)
+    versions = Loads.read(spark, chain_dir).sales.selectExpr("*", "loaded_at AS valid_from", "loaded_at AS valid_to")
+    with row_counts(spark) as moved:
+        audit_intervals(placed(versions, ["store_id", "dept_id"]), ["store_id", "dept_id", "dt"]).toArrow()
+    assert moved["most_tasks"] >= 20 and moved["shuffled"] < 1.5 * ROWS

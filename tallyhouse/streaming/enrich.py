@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment, time_label
-from tallyhouse.operators.joins import lookup, possibly_among
+from tallyhouse.operators.joins import possibly_among
+from tallyhouse.operators.placement import Placement, placed
 from tallyhouse.schemas import ECONOMIC_MEASURES, ECONOMICS_KEY, ECONOMICS_LOADS, SALES_KEY, SALES_LOADS, schema_of
 from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import Table
@@ -67,10 +67,13 @@ class EnrichedSalesStream(TableStream):
             is_late = F.col("loaded_at") <= moment(self._closed_through())
             if not rows.where(is_late).isEmpty():
                 append_once(self.rejects[side], rows.where(is_late).hint("rebalance"), batch_id)
-            arrived, held = rows.where(~is_late).distinct(), possibly_among(version.read(), rows)
-            same_row = reduce(operator.and_, (arrived[name].eqNullSafe(held[name]) for name in columns))
+            arrived, held = rows.where(~is_late), possibly_among(version.read(), rows)
+            both = arrived.withColumn("is_new", F.lit(True)).union(held.withColumn("is_new", F.lit(False)))
+            copies = placed(both, ECONOMICS_KEY).groupBy(*columns)
+            unseen = copies.agg(F.min("is_new").alias("is_new")).where("is_new")
             partition = F.concat(time_label(F.col("loaded_at")), F.lit(f"_{batch_id}"))
-            staged = version.table.stage(arrived.join(held, same_row, "anti"), partition, clustered=True)
+            order = [*ECONOMICS_KEY, *(name for name in columns if name not in ECONOMICS_KEY)]
+            staged = version.table.stage(unseen, partition, clustered=True, order=order)
             version = version.commit(staged, batch_id=batch_id)
         return max(map(_load_of, version.partitions), default=datetime.min)
 
@@ -90,11 +93,14 @@ class EnrichedSalesStream(TableStream):
         old_sales, old_economics = waiting(lambda name: not lacks_batch(version, _batch_of(name)))
         partners = new_economics.union(possibly_among(old_economics, new_sales.select(*JOIN_KEY)))
         awaiting = possibly_among(old_sales, new_economics.select(*JOIN_KEY))
-        pairs = _pairs(new_sales, partners).union(_pairs(awaiting, new_economics))
-
-        sales, economics = waiting(lambda name: _load_of(name) <= closed_through)
-        unmatched = lookup(sales, economics.select(*JOIN_KEY), JOIN_KEY, how="anti").withColumn("matched", F.lit(False))
-        due = pairs.unionByName(unmatched, allowMissingColumns=True)
+        is_due = F.col("matched") | (F.col("loaded_at") <= moment(closed_through))
+        joined = _joined(new_sales, partners, "left").fillna(False, ["matched"]).where(is_due)
+        completed = _joined(awaiting, new_economics, "inner")
+
+        sales, _ = waiting(lambda name: _load_of(name) <= closed_through and not lacks_batch(version, _batch_of(name)))
+        _, economics = waiting(lambda name: _load_of(name) <= closed_through)
+        unmatched = _joined(sales, economics.select(*JOIN_KEY), "anti").withColumn("matched", F.lit(False))
+        due = joined.unionByName(completed).unionByName(unmatched, allowMissingColumns=True)
         version.append(due, closed_through=closed_through.isoformat(), **marks)
         for table in self.pending.values():
             held = table.current()
@@ -108,8 +114,10 @@ class EnrichedSalesStream(TableStream):
         return datetime.fromisoformat(self.output.current().marks.get("closed_through", datetime.min.isoformat()))
 
 
-def _pairs(sales: DataFrame, economics: DataFrame) -> DataFrame:
-    return lookup(sales, economics.drop("isholiday"), JOIN_KEY, how="inner").withColumn("matched", F.lit(True))
+def _joined(sales: DataFrame, economics: DataFrame, how: str) -> DataFrame:
+    by_week = Placement.of(ECONOMICS_KEY, sales, economics)
+    partners = by_week.place(economics.drop("isholiday")).withColumn("matched", F.lit(True))
+    return by_week.lookup(by_week.place(sales), partners, JOIN_KEY, how)
 
 
 def _load_of(partition: str) -> datetime:

@@ -13,6 +13,7 @@ from tallyhouse.quality.intervals import audit_intervals
 from tallyhouse.schemas import COLUMN_TYPES, ECONOMIC_MEASURES
 from tallyhouse.sources.loads import Loads
 from tallyhouse.sources.views import view_query
+from tallyhouse.streaming.enrich import EnrichedSalesStream, both_streams
 from tallyhouse.streaming.gold import FactStream
 from tests.builders import write_data_folder
 from tests.compare import row_counts
@@ -111,3 +112,10 @@ def test_the_audit_of_placed_versions_runs_in_tasks_of_bounded_size(spark, chain
     with row_counts(spark) as moved:
         audit_intervals(placed(versions, ["store_id", "dept_id"]), ["store_id", "dept_id", "dt"]).toArrow()
     assert moved["most_tasks"] >= 20 and moved["shuffled"] < 1.5 * ROWS
+
+
+def test_sales_that_close_with_their_batch_meet_the_economics_once(large_scale_spark, chain_dir, tmp_path):
+    loads, job = Loads.read(large_scale_spark, chain_dir), EnrichedSalesStream(large_scale_spark, str(tmp_path))
+    with row_counts(large_scale_spark) as moved:
+        job.process(both_streams(loads.sales, loads.economics), 0)
+    assert job.read().count() == ROWS and moved["shuffled"] < 2.4 * ROWS

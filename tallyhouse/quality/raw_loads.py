@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import total
 from tallyhouse.functions.rows import all_present, any_of, one_row_each, record
 from tallyhouse.functions.stats import disagree
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.placement import Placement
 from tallyhouse.operators.totals import sum_counters
 from tallyhouse.schemas import ECONOMIC_MEASURES, ECONOMICS_KEY, SALES_KEY, STORE_KEY, TOTAL
 from tallyhouse.sources.loads import Loads
@@ -27,7 +27,7 @@ def quality_report(loads: Loads) -> DataFrame:
     """Per load and rule, the rows checked and the rows that break the rule.
 
     Counters are summed from sales keys to store weeks to stores, and each table enters at its own grain. So every
-    table is read once, and the rules that span two tables need no join.
+    table is shuffled once, and the rules that span two tables need no join.
     """
     sales = loads.sales.selectExpr(
         "loaded_at",
@@ -72,9 +72,10 @@ def key_conflicts(loads: Loads) -> DataFrame:
 
     The fan-out is multiplied out from counts; the repeated rows themselves are never joined.
     """
-    sales = _rows_per_key(loads.sales, "sales", SALES_KEY, ["weekly_sales"])
+    by_week = _by_week(loads)
+    sales = _rows_per_key(by_week.place(loads.sales), "sales", SALES_KEY, ["weekly_sales"])
     differs = any_of(F.col(f"{source}_differ").eqNullSafe(True) for source in ("sales", "economics", "store"))
-    conflicts = _with_match_counts(sales, loads).select(
+    conflicts = _with_match_counts(sales, loads, by_week).select(
         "loaded_at",
         F.concat_ws("-", "store_id", "dept_id", date_key("dt")).alias("snapshot_key"),
         "sales_rows",
@@ -88,12 +89,13 @@ def key_conflicts(loads: Loads) -> DataFrame:
 
 def reconcile_layers(loads: Loads) -> DataFrame:
     """Per load, the rows and sales that are raw, joined, without a full key, merged, and active afterwards."""
-    sales = loads.sales.groupBy(*SALES_KEY, "loaded_at").agg(
+    by_week = _by_week(loads)
+    sales = by_week.place(loads.sales).groupBy(*SALES_KEY, "loaded_at").agg(
         F.count("*").alias("rows"), F.sum("weekly_sales").alias("sales"), F.max("weekly_sales").alias("amount")
     )
     in_order = Window.partitionBy(*SALES_KEY).orderBy("loaded_at")
     amount = F.coalesce("amount", F.lit(0))
-    keys = _with_match_counts(sales, loads).withColumns(
+    keys = _with_match_counts(sales, loads, by_week).withColumns(
         {"is_new": F.row_number().over(in_order) == 1, "change": amount - F.lag(amount, 1, 0).over(in_order)}
     )
     has_key, rows, sold = all_present(SALES_KEY), F.col("rows"), F.col("sales")
@@ -121,11 +123,15 @@ def _rows_per_key(rows: DataFrame, source: str, key: Sequence[str], measures: Se
     return groups.agg(F.count("*").alias(f"{source}_rows"), any_of(map(disagree, measures)).alias(f"{source}_differ"))
 
 
-def _with_match_counts(sales_keys: DataFrame, loads: Loads) -> DataFrame:
-    economics = _rows_per_key(loads.economics, "economics", ECONOMICS_KEY, ECONOMIC_MEASURES)
+def _by_week(loads: Loads) -> Placement:
+    return Placement.of(ECONOMICS_KEY, loads.sales, loads.economics)
+
+
+def _with_match_counts(sales_keys: DataFrame, loads: Loads, by_week: Placement) -> DataFrame:
+    economics = _rows_per_key(by_week.place(loads.economics), "economics", ECONOMICS_KEY, ECONOMIC_MEASURES)
     stores = _rows_per_key(loads.stores, "store", STORE_KEY, ["store_size"])
-    with_economics = lookup(sales_keys, economics, [*ECONOMICS_KEY, "loaded_at"])
-    matched = lookup(with_economics, stores, [*STORE_KEY, "loaded_at"], salt_by=["dept_id", "dt"])
+    with_economics = by_week.lookup(sales_keys, economics, [*ECONOMICS_KEY, "loaded_at"])
+    matched = by_week.lookup_coarser(with_economics, stores, [*STORE_KEY, "loaded_at"], loads.sales)
     return matched.fillna(0, ["economics_rows", "store_rows"])
 
 

@@ -119,3 +119,7 @@ def test_sales_that_close_with_their_batch_meet_the_economics_once(large_scale_s
     with row_counts(large_scale_spark) as moved:
         job.process(both_streams(loads.sales, loads.economics), 0)
     assert job.read().count() == ROWS and moved["shuffled"] < 2.4 * ROWS
+
+
+def test_reconciling_the_layers_shuffles_each_sale_once(large_scale_spark, chain_dir):
+    assert moved_by("layer_reconciliation", large_scale_spark, chain_dir)["shuffled"] < 2 * ROWS

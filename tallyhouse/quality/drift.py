@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import join_calendar, lookup
+from tallyhouse.operators.joins import join_calendar
+from tallyhouse.operators.placement import Placement
 from tallyhouse.schemas import SERIES_KEY
 
 
-def attribute_drift(versions: DataFrame, date_dim: DataFrame, store_dim: DataFrame) -> DataFrame:
+def attribute_drift(
+    versions: DataFrame, date_dim: DataFrame, store_dim: DataFrame, by_series: Placement = Placement(SERIES_KEY)
+) -> DataFrame:
     """The stores with open versions whose own store type or holiday flag differs from the dimension's.
 
     Neither column opens a new version when it changes, so the fact keeps the value that it was written with.
     ``stale_sales`` is what a report would misplace by grouping on the fact's columns instead of the dimensions'.
+    The versions meet the store dimension in the tasks of ``by_series``.
     """
     holidays = date_dim.selectExpr("date_id", "isholiday AS current_holiday")
     store_types = store_dim.selectExpr(*SERIES_KEY, "store_type AS current_type")
@@ -22,7 +26,7 @@ def attribute_drift(versions: DataFrame, date_dim: DataFrame, store_dim: DataFra
     stale_type = ~F.col("store_type").eqNullSafe(F.col("current_type"))
     stale_holiday = F.col("isholiday") != F.col("current_holiday")
     return (
-        lookup(active, store_types, SERIES_KEY, how="inner")
+        by_series.lookup(by_series.place(active), by_series.place(store_types), SERIES_KEY, how="inner")
         .groupBy("store_id")
         .agg(
             F.count("*").alias("open_versions"),

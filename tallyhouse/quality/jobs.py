@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
+from tallyhouse.operators.placement import Placement
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.versions import versions_of_loads
 from tallyhouse.quality import deliveries, landed_files, raw_loads
 from tallyhouse.quality.drift import attribute_drift
-from tallyhouse.schemas import QUARANTINE
+from tallyhouse.schemas import QUARANTINE, SERIES_KEY
 from tallyhouse.session import work_folder
 from tallyhouse.sources.loads import Loads, read_economics, read_input, read_landing_lines, read_sales, run_times
 from tallyhouse.sources.tables import Table
@@ -119,7 +120,8 @@ def fact_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loads = Loads.read(spark, data_dir)
     store_dim = dimensions.store_rows(loads.sales, loads.stores)
-    return attribute_drift(versions_of_loads(loads), dimensions.date_rows(loads.sales), store_dim)
+    by_series = Placement.of(SERIES_KEY, loads.sales)
+    return attribute_drift(versions_of_loads(loads), dimensions.date_rows(loads.sales), store_dim, by_series)
 
 
 def holiday_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

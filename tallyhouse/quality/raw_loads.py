@@ -29,14 +29,15 @@ def quality_report(loads: Loads) -> DataFrame:
     Counters are summed from sales keys to store weeks to stores, and each table enters at its own grain. So every
     table is shuffled once, and the rules that span two tables need no join.
     """
-    sales = loads.sales.selectExpr(
+    by_week = _by_week(loads)
+    sales = by_week.place(loads.sales).selectExpr(
         "loaded_at",
         *SALES_KEY,
         "1 AS sales_rows",
         "int(weekly_sales IS NULL) AS sales_null_amount",
         "int(weekly_sales < 0) AS sales_negative_amount",
     )
-    economics = loads.economics.selectExpr("loaded_at", *ECONOMICS_KEY, "1 AS economics_rows")
+    economics = by_week.place(loads.economics).selectExpr("loaded_at", *ECONOMICS_KEY, "1 AS economics_rows")
     stores = loads.stores.selectExpr(
         "loaded_at", *STORE_KEY, "1 AS stores_rows", "int(store_size IS NULL OR store_size < 1) AS stores_bad_size"
     )

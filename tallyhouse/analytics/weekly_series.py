@@ -85,8 +85,7 @@ def decline_streaks(amounts: DataFrame, min_declines: int = STREAK_MIN_DECLINES)
     """Unbroken runs of weeks that each sold less than the week before. Each weekday forms its own chain."""
     chain = by_day([*SERIES_KEY, "weekday"])
     declines = (
-        amounts.repartition(*SERIES_KEY)
-        .withColumn("weekday", F.weekday("dt"))
+        amounts.withColumn("weekday", F.weekday("dt"))
         .withColumns({"previous_dt": F.lag("dt").over(chain), "previous_sales": F.lag("weekly_sales").over(chain)})
         .where((F.datediff("dt", "previous_dt") == WEEK) & (F.col("weekly_sales") < F.col("previous_sales")))
     )
@@ -94,7 +93,7 @@ def decline_streaks(amounts: DataFrame, min_declines: int = STREAK_MIN_DECLINES)
     streak = F.date_sub("dt", F.row_number().over(chain) * WEEK)
     streaks = (
         declines.withColumn("streak", streak)
-        .groupBy(*SERIES_KEY, "streak")
+        .groupBy(*SERIES_KEY, "weekday", "streak")
         .agg(
             F.min("dt").alias("first_dt"),
             F.max("dt").alias("last_dt"),
@@ -103,4 +102,4 @@ def decline_streaks(amounts: DataFrame, min_declines: int = STREAK_MIN_DECLINES)
             F.min("weekly_sales").alias("sales_after"),
         )
     )
-    return streaks.where(F.col("weeks") >= min_declines).drop("streak")
+    return streaks.where(F.col("weeks") >= min_declines).drop("weekday", "streak")

@@ -12,15 +12,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import all_present
 from tallyhouse.operators.dedup import collapse_to_latest
+from tallyhouse.operators.placement import placed
 from tallyhouse.plans.dimensions import date_rows
-from tallyhouse.schemas import ECONOMICS_KEY, SALES_KEY, STORE_KEY
+from tallyhouse.schemas import ECONOMICS_KEY, SALES_KEY, SERIES_KEY, STORE_KEY
 from tallyhouse.sources.loads import read_economics, read_sales, read_stores
 
 
 def current_sales(sales: DataFrame) -> DataFrame:
-    """Per non-null key, its latest ``loaded_at`` and the greatest ``weekly_sales`` in that load, possibly null."""
-    return collapse_to_latest(sales.select(*SALES_KEY, "weekly_sales", "loaded_at"), SALES_KEY)
+    """Per non-null key, its latest ``loaded_at`` and the greatest ``weekly_sales`` in that load, possibly null.
+
+    The rows are placed by series, so windows and sums over a series need no further shuffle.
+    """
+    keyed = sales.where(all_present(SALES_KEY)).select(*SALES_KEY, "weekly_sales", "loaded_at")
+    return collapse_to_latest(placed(keyed, SERIES_KEY), SALES_KEY)
 
 
 def current_amounts(sales: DataFrame) -> DataFrame:

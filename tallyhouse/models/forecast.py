@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.series import WEEK
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.placement import Placement
 from tallyhouse.schemas import SERIES_KEY
 from tallyhouse.session import materialized
 from tallyhouse.sources.files import glob_literal
@@ -54,15 +55,16 @@ class SeasonalForecast:
     def fit(cls, amounts: DataFrame, folder: str) -> SeasonalForecast:
         """Fit the model to ``amounts`` and store it in the new ``folder``; each layer explains what the last left."""
         model = cls(amounts.sparkSession, folder)
-        rows = materialized(_log_deviations(amounts)).withColumn("season", F.lit(0.0))
-        residual = F.col("deviation") - F.col("season")
+        sums = materialized(_sums_by_week(_log_deviations(amounts)))
+        rows, explained = sums.withColumn("season", F.lit(0.0)), F.col("season")
         for season in SEASONS:
-            effect = F.sum(residual) / (F.count(residual) + season.shrinkage)
+            effect = F.sum(F.col("deviation") - F.col("weeks") * explained) / (F.sum("weeks") + season.shrinkage)
             model._write(season.name, rows.groupBy(*season.keys).agg(effect.alias("effect")))
-            rows = model._add(season, rows)
+            grows_with_chain = season.keys != ["week"]
+            rows = model._add(season, rows, Placement.of(season.keys, sums) if grows_with_chain else None)
 
-        weight = F.when(residual.isNotNull(), 0.5 ** (F.col("weeks_ago") / LEVEL_HALF_LIFE_WEEKS))
-        drift = F.coalesce(F.try_divide(F.sum(weight * residual), F.sum(weight)), F.lit(0.0))
+        residual = F.col("weighted_deviation") - F.col("weight") * explained
+        drift = F.coalesce(F.try_divide(F.sum(residual), F.sum("weight")), F.lit(0.0))
         model._write("levels", rows.groupBy(*SERIES_KEY).agg((F.max("median") * F.exp(drift)).alias("level")))
         return model
 
@@ -80,8 +82,9 @@ class SeasonalForecast:
         level = F.coalesce("level", "department_level", levels.agg(F.avg("level")).scalar(), F.lit(0.0))
         return rows.select(*keys.columns, (level * F.exp("season")).alias("forecast"))
 
-    def _add(self, season: Season, rows: DataFrame) -> DataFrame:
-        joined = lookup(rows, self._read(season.name, [*season.keys, "effect"]), season.keys)
+    def _add(self, season: Season, rows: DataFrame, placement: Placement | None = None) -> DataFrame:
+        placement, effects = placement or Placement(season.keys), self._read(season.name, [*season.keys, "effect"])
+        joined = placement.lookup(placement.place(rows), placement.place(effects), season.keys)
         return joined.withColumn("season", F.col("season") + F.zeroifnull("effect")).drop("effect")
 
     def _write(self, part: str, rows: DataFrame) -> None:
@@ -92,6 +95,19 @@ class SeasonalForecast:
         return self.spark.read.schema(schema).parquet(glob_literal(f"{self.folder}/{part}"))
 
 
+def _sums_by_week(deviations: DataFrame) -> DataFrame:
+    """All that the fit needs of a series, in one row per week of the year however many years it has."""
+    deviation = F.col("deviation")
+    weight = F.when(deviation.isNotNull(), 0.5 ** (F.col("weeks_ago") / LEVEL_HALF_LIFE_WEEKS))
+    return deviations.groupBy(*SERIES_KEY, "week").agg(
+        F.max("median").alias("median"),
+        F.count(deviation).alias("weeks"),
+        F.sum(deviation).alias("deviation"),
+        F.sum(weight).alias("weight"),
+        F.sum(weight * deviation).alias("weighted_deviation"),
+    )
+
+
 def _log_deviations(amounts: DataFrame) -> DataFrame:
     series = Window.partitionBy(*SERIES_KEY)
     amount, median = F.col("weekly_sales").cast("double"), F.col("median")

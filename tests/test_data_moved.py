@@ -154,3 +154,7 @@ def test_the_forecast_is_fitted_on_one_row_per_series_and_week_of_the_year(large
     with row_counts(large_scale_spark) as moved:
         SeasonalForecast.fit(twenty_years, str(tmp_path))
     assert moved["written"] < ROWS / 5 and moved["shuffled"] < 2 * ROWS
+
+
+def test_the_change_log_shuffles_each_sale_once(large_scale_spark, chain_dir):
+    assert moved_by("fact_change_log", large_scale_spark, chain_dir)["shuffled"] < 2 * ROWS

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # The end that reporting tools see on a version that is still open.
 END_OF_TIME = datetime(9999, 12, 31)
 
+# SQL for the number that ``quarter_number`` gives.
+QUARTER_OF_DATE_ID = "date_id div 10000 * 4 + (date_id % 10000 - 100) div 300"
+
 
 def as_utc(time: datetime) -> datetime:
     """A time without zone, read as UTC; a time that has a zone is converted first."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,20 +57,51 @@ def join_calendar(facts: DataFrame, per_date: DataFrame, key: str = "dt", how: s
     return facts.join(F.broadcast(per_date), key, how)
 
 
-def possibly_among(rows: DataFrame, keys: DataFrame, group: Column | None = None) -> DataFrame:
-    """The rows whose key is among ``keys``, and some others, without shuffling any of them.
+@dataclass(frozen=True)
+class BloomFilter:
+    """Tells rows whose ``keys`` may be in another table from those whose keys are not, without shuffling any of them.
 
-    The keys set bits in a Bloom filter of fixed size, so what is broadcast is bounded however many they are. Up to
-    ``FILTERS`` consecutive values of ``group``, a number that follows from the key, get a filter each. Millions of keys
+    The filter has a fixed size, so what is broadcast is bounded however many keys set bits in it. Up to ``FILTERS``
+    consecutive values of ``group``, SQL for a number that follows from the key, get a filter each. Millions of keys
     in the latest quarter then don't blur the few corrections to older ones.
     """
-    position = F.xxhash64(*keys.columns)
-    word = F.pmod(F.shiftright(position, 6), F.lit(WORDS_PER_FILTER))
-    if group is not None:
-        word += F.pmod(group, F.lit(FILTERS)) * WORDS_PER_FILTER
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int"))
-    bits = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bits), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+
+    keys: Sequence[str]
+    group: str
+    bits_per_key: int = 1
+
+    def sift(self, rows: DataFrame, members: DataFrame, how: str = "semi") -> DataFrame:
+        """The rows that may be among the ``members`` (semi), or all the others (anti)."""
+        words = members.groupBy(F.expr(self._word).alias("_word")).agg(F.bit_or(F.expr(self._bits)).alias("_bits"))
+        return rows.join(F.broadcast(words), F.expr(self._is_set), how)
+
+    def sift_query(self, rows: str, members: str, how: str = "semi") -> str:
+        """SQL for what :meth:`sift` gives."""
+        words = f"(SELECT {self._word} AS _word, bit_or({self._bits}) AS _bits FROM {members} GROUP BY {self._word})"
+        join = f"{rows} sifted {how.upper()} JOIN {words} words ON {self._is_set}"
+        return f"(SELECT /*+ broadcast(words) */ * FROM {join})"
+
+    @property
+    def _word(self) -> str:
+        first_word = f"pmod({self.group}, {FILTERS}) * {WORDS_PER_FILTER}"
+        return f"pmod({self._hash(self.bits_per_key)}, {WORDS_PER_FILTER}) + {first_word}"
+
+    @property
+    def _bits(self) -> str:
+        return " | ".join(f"shiftleft(1L, int({self._hash(used)} & 63))" for used in range(self.bits_per_key))
+
+    @property
+    def _is_set(self) -> str:
+        return f"{self._word} = _word AND (({self._bits}) & ~_bits) = 0"
+
+    def _hash(self, bits_chosen: int) -> str:
+        return f"shiftright(xxhash64({', '.join(self.keys)}), {6 * bits_chosen})"
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame, group: Column | None = None) -> DataFrame:
+    """The rows whose key is among ``keys``, and some others; see :class:`BloomFilter`."""
+    sides = (side.withColumn("_group", F.lit(0) if group is None else group) for side in (rows, keys))
+    return BloomFilter(keys.columns, "_group").sift(*sides).drop("_group")
 
 
 def is_small(table: DataFrame) -> bool:

@@ -28,10 +28,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import as_utc, label_of, moment, quarter_label_of_key, quarter_number, time_label
+from tallyhouse.functions.dates import QUARTER_OF_DATE_ID, as_utc, label_of, moment, quarter_label_of_key, time_label
 from tallyhouse.functions.rows import all_present
 from tallyhouse.operators.history import chain_versions
-from tallyhouse.operators.joins import fits_broadcast, lookup, possibly_among
+from tallyhouse.operators.joins import BloomFilter, fits_broadcast, lookup, possibly_among
 from tallyhouse.operators.placement import ROWS_PER_TASK, Placement, session_width, task_count
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM
 from tallyhouse.plans.versions import OPEN_END, FactBatch, Sizes, as_open_versions, observations, view_columns
@@ -61,6 +61,7 @@ UNKEYED = "unkeyed"
 TOMBSTONE_MATCH = " AND ".join(
     [*(f"stored.{name} = tombstone.{name}" for name in FACT_KEY), "stored.written_in <=> tombstone.written_in"]
 )
+TOMBSTONE_FILTER = BloomFilter([*FACT_KEY, "written_in"], QUARTER_OF_DATE_ID, bits_per_key=2)
 
 # Up to 64 departments of a store and week. They share most of their values, so they are shuffled together.
 BLOCK = "xxhash64(store_id, date_id, shiftright(dept_id, 6))"
@@ -322,7 +323,7 @@ def _less_tombstones(version: TableVersion, columns: Sequence[str], quarters: Se
     are_few = fits_broadcast(spark, count, len(FACT_KEY) + 1)
     tasks = None if are_few else max(task_count(spark, count), session_width(spark))
     folders = version.folders(TOMBSTONES + quarter for quarter in quarters)
-    tombstones = Tombstones(folders, TOMBSTONE_MATCH, NEIGHBOURS, tasks)
+    tombstones = Tombstones(folders, TOMBSTONE_MATCH, TOMBSTONE_FILTER, NEIGHBOURS, tasks)
     return Selection(version.table, version.folders(OPEN + quarter for quarter in quarters), columns, tombstones)
 
 
@@ -332,7 +333,7 @@ def _open_among(version: TableVersion, batch: FactBatch) -> DataFrame:
 
 
 def _among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    return partial(possibly_among, keys=keys, group=quarter_number(F.col("date_id")))
+    return partial(possibly_among, keys=keys, group=F.expr(QUARTER_OF_DATE_ID))
 
 
 def _with_block(rows: DataFrame) -> DataFrame:

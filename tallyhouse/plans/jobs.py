@@ -41,15 +41,24 @@ REPORT_TIMES = (datetime(2023, 10, 15), datetime(2023, 11, 6, 6))
 RESTORE_POINT = datetime(2023, 11, 6, 6)
 ARCHIVE_CUTOFF = datetime(2023, 12, 1)
 
+# The weeks of a series are summed before they meet the store dimension, which may be too large to broadcast.
 READER_REPORT = f"""
+WITH series AS (
+    SELECT /*+ broadcast(date_dim) */ store_id, dept_id, isholiday,
+           count(*) AS versions,
+           count_if(is_active) AS active,
+           sum(if(is_active, store_weekly_sales, NULL)) AS sales
+    FROM (SELECT *, vrsn_end_date = {versions.OPEN_END} AS is_active FROM fact_view)
+    JOIN date_dim USING (date_id)
+    GROUP BY store_id, dept_id, isholiday
+)
 SELECT CAST(:loaded_at AS timestamp_ntz) AS loaded_at, store_type, isholiday,
-       count(*) AS versions,
-       count_if(is_active) AS active_versions,
-       CAST(coalesce(sum(if(is_active, store_weekly_sales, NULL)), 0) AS decimal(28, 2)) AS total_sales,
-       count(DISTINCT if(is_active, store_id, NULL)) AS store_count,
-       avg(if(is_active, store_dim.store_size, NULL)) AS avg_store_size
-FROM (SELECT *, vrsn_end_date = {versions.OPEN_END} AS is_active FROM fact_view)
-JOIN date_dim USING (date_id)
+       sum(versions) AS versions,
+       sum(active) AS active_versions,
+       CAST(coalesce(sum(sales), 0) AS decimal(28, 2)) AS total_sales,
+       count(DISTINCT if(active > 0, store_id, NULL)) AS store_count,
+       try_divide(sum(double(store_size) * active), sum(if(store_size IS NULL, 0, active))) AS avg_store_size
+FROM series
 JOIN store_dim USING (store_id, dept_id)
 GROUP BY store_type, isholiday
 """

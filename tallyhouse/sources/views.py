@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import BloomFilter
 from tallyhouse.sources.files import Folder, glob_literal
 from tallyhouse.sources.tables import Staged, Table, TableVersion, no_rows_query
 
@@ -20,32 +21,46 @@ from tallyhouse.sources.tables import Staged, Table, TableVersion, no_rows_query
 class Tombstones:
     """Folders of rows that take back stored rows: a ``tombstone`` hides each ``stored`` row that it ``matches``.
 
-    They are broadcast, or else meet the stored rows in so many ``tasks``. Rows travel there by ``block``, a hash that
-    a few neighbours in storage share: together they compress to a fraction of what they take when scattered.
+    They are broadcast, or else meet the stored rows in so many ``tasks``. Only the rows that the filter of ``suspects``
+    can't clear go there. They travel by ``block``, a hash that a few neighbours in storage share: together they
+    compress to a fraction of what they take when scattered.
     """
 
     folders: Sequence[str]
     matches: str
+    suspects: BloomFilter
     block: str
     tasks: int | None
 
-    @property
-    def join_hint(self) -> str:
-        return "shuffle_hash" if self.tasks else "broadcast"
+    def hide(self, stored: DataFrame, tombstones: DataFrame) -> DataFrame:
+        """The stored rows that no tombstone matches."""
+        if not self.tasks:
+            return stored.alias("stored").join(F.broadcast(tombstones).alias("tombstone"), F.expr(self.matches), "anti")
+        cleared, suspects = (self.suspects.sift(stored, tombstones, how) for how in ("anti", "semi"))
+        hidden = self._place(tombstones).hint("shuffle_hash").alias("tombstone")
+        spared = self._place(suspects).alias("stored").join(hidden, F.expr(self._in_block), "anti")
+        return cleared.union(spared.drop("_block"))
+
+    def hide_query(self, stored: str, tombstones: str, columns: str) -> str:
+        """SQL for the ``columns`` of what :meth:`hide` gives."""
+        if not self.tasks:
+            join = f"{stored} stored ANTI JOIN {tombstones} tombstone ON {self.matches}"
+            return f"SELECT /*+ broadcast(tombstone) */ {columns} FROM {join}"
+        cleared, suspects = (self.suspects.sift_query(stored, tombstones, how) for how in ("anti", "semi"))
+        join = f"{self._place_query(suspects)} stored ANTI JOIN {self._place_query(tombstones)} tombstone"
+        spared = f"SELECT /*+ shuffle_hash(tombstone) */ {columns} FROM {join} ON {self._in_block}"
+        return f"SELECT {columns} FROM {cleared} stored UNION ALL {spared}"
 
     @property
-    def condition(self) -> str:
+    def _in_block(self) -> str:
         """``IS TRUE`` keeps Spark from shuffling by the equalities within a block."""
-        return f"stored._block = tombstone._block AND ({self.matches}) IS TRUE" if self.tasks else self.matches
+        return f"stored._block = tombstone._block AND ({self.matches}) IS TRUE"
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        """One side of the join in the tasks where it meets the other."""
-        return rows.selectExpr("*", f"{self.block} AS _block").repartition(self.tasks, "_block") if self.tasks else rows
+    def _place(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.block} AS _block").repartition(self.tasks, "_block")
 
-    def place_query(self, source: str) -> str:
-        """SQL for what :meth:`place` gives."""
-        placed = f"(SELECT /*+ repartition({self.tasks}, _block) */ *, {self.block} AS _block FROM {source})"
-        return placed if self.tasks else source
+    def _place_query(self, source: str) -> str:
+        return f"(SELECT /*+ repartition({self.tasks}, _block) */ *, {self.block} AS _block FROM {source})"
 
 
 @dataclass(frozen=True)
@@ -58,13 +73,15 @@ class Selection:
     tombstones: Tombstones | None = None
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The selected rows. ``narrow`` may drop stored rows before they meet the tombstones."""
-        rows = self.table.read_folders(self.folders)
-        rows = narrow(rows) if narrow and self.folders else rows
+        """The selected rows. ``narrow`` may drop stored rows and tombstones, by their keys, before they meet."""
+
+        def rows_in(folders: Sequence[str]) -> DataFrame:
+            found = self.table.read_folders(folders)
+            return narrow(found) if narrow and folders else found
+
+        rows = rows_in(self.folders)
         if tombstones := self.tombstones:
-            hidden = tombstones.place(self.table.read_folders(tombstones.folders)).hint(tombstones.join_hint)
-            stored = tombstones.place(rows).alias("stored")
-            rows = stored.join(hidden.alias("tombstone"), F.expr(tombstones.condition), "anti")
+            rows = tombstones.hide(rows, rows_in(tombstones.folders))
         return rows.selectExpr(*self.expressions)
 
     def query(self) -> str:
@@ -72,9 +89,7 @@ class Selection:
         columns, tombstones = ", ".join(self.expressions), self.tombstones
         if not tombstones:
             return f"SELECT {columns} FROM {self._source(self.folders)} stored"
-        stored, hidden = (tombstones.place_query(self._source(side.folders)) for side in (self, tombstones))
-        join = f"{stored} stored ANTI JOIN {hidden} tombstone ON {tombstones.condition}"
-        return f"SELECT /*+ {tombstones.join_hint}(tombstone) */ {columns} FROM {join}"
+        return tombstones.hide_query(self._source(self.folders), self._source(tombstones.folders), columns)
 
     def _source(self, folders: Sequence[str]) -> str:
         if not folders:

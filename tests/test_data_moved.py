@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import JOBS
 from tallyhouse.models.forecast import SeasonalForecast
 from tallyhouse.operators.placement import placed
-from tallyhouse.plans.versions import FactBatch
+from tallyhouse.plans.versions import FactBatch, fact_view_of_loads
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.intervals import audit_intervals
 from tallyhouse.schemas import COLUMN_TYPES, ECONOMIC_MEASURES
@@ -17,7 +17,7 @@ from tallyhouse.sources.views import view_query
 from tallyhouse.streaming.enrich import EnrichedSalesStream, both_streams
 from tallyhouse.streaming.gold import FactStream
 from tests.builders import write_data_folder
-from tests.compare import row_counts
+from tests.compare import assert_same_rows, row_counts
 
 ROWS = 20_000
 
@@ -158,3 +158,12 @@ def test_the_forecast_is_fitted_on_one_row_per_series_and_week_of_the_year(large
 
 def test_the_change_log_shuffles_each_sale_once(large_scale_spark, chain_dir):
     assert moved_by("fact_change_log", large_scale_spark, chain_dir)["shuffled"] < 2 * ROWS
+
+
+@pytest.mark.parametrize("through", ["sql", "dataframe"])
+def test_versions_without_a_tombstone_are_read_without_a_shuffle(warehouse, chain_dir, through):
+    warehouse.publish()
+    with row_counts(warehouse.spark) as moved:
+        seen = (warehouse.published() if through == "sql" else warehouse.fact.view()).toArrow()
+    assert_same_rows(seen, fact_view_of_loads(Loads.read(warehouse.spark, chain_dir)).toArrow())
+    assert moved["shuffled"] < ROWS / 8

@@ -25,6 +25,11 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(2, -(-row_count // ROWS_PER_TASK), min(session_width(spark), row_count // MIN_ROWS_PER_TASK))
 
 
+def is_hot(spark: SparkSession, row_count: int, all_rows: int) -> bool:
+    """Whether so many rows overfill a task and are more than a core's share of all."""
+    return row_count > max(ROWS_PER_TASK, all_rows / max(spark.sparkContext.defaultParallelism, 2))
+
+
 def session_width(spark: SparkSession) -> int:
     """The tasks that the session would give a shuffle, at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -48,7 +53,7 @@ class Placement:
         cores = spark.sparkContext.defaultParallelism
         counters = rows.groupBy(F.pmod(F.hash(*keys), F.lit(COUNTERS_PER_CORE * cores))).count()
         counts = [count for _, count in counters.collect()]
-        has_hot_key = max(counts, default=0) > max(ROWS_PER_TASK, sum(counts) / max(cores, 2))
+        has_hot_key = is_hot(spark, max(counts, default=0), sum(counts))
         return cls(keys, None if has_hot_key else task_count(spark, sum(counts)))
 
     def place(self, rows: DataFrame) -> DataFrame:

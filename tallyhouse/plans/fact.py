@@ -29,10 +29,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import QUARTER_OF_DATE_ID, as_utc, label_of, moment, quarter_label_of_key, time_label
-from tallyhouse.functions.rows import all_present
+from tallyhouse.functions.rows import all_present, one_row_each
 from tallyhouse.operators.history import chain_versions
 from tallyhouse.operators.joins import BloomFilter, fits_broadcast, lookup, possibly_among
 from tallyhouse.operators.placement import ROWS_PER_TASK, Placement, session_width, task_count
+from tallyhouse.plans.lots import LOT, in_lot
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM
 from tallyhouse.plans.versions import OPEN_END, FactBatch, Sizes, as_open_versions, observations, view_columns
 from tallyhouse.schemas import (
@@ -178,18 +179,15 @@ class VersionedFact(PublishedTable):
             raise StaleLoad(f"the load of {min(batch.load_times)} isn't later than that of {max(merged)}")
         first_load = moment(min(batch.load_times))
         meets_history = bool(batch.quarters & set(_quarters(version)))
-        observed = as_open_versions(batch.keyed).withColumn("written_in", F.lit(None).cast("bigint"))
+        observed = as_open_versions(batch.keyed, LOT).withColumn("written_in", F.lit(None).cast("bigint"))
         candidates = _with_open_versions(observed, version, batch) if meets_history else observed
-        chained = chain_versions(candidates, FACT_KEY_BY_WEEK, CHECKED_MEASURES)
+        chained = chain_versions(candidates, in_lot(FACT_KEY_BY_WEEK), CHECKED_MEASURES).drop(LOT)
         changed = chained.where(F.coalesce("valid_to", "valid_from") >= first_load)
         rows = changed.unionByName(as_open_versions(batch.unkeyed), allowMissingColumns=True)
         roles = F.when(F.col("valid_from") < first_load, F.lit([False, True])).otherwise(F.lit([False]))
         loads, room = _as_marks(merged | batch.audit_records()), _room(version, batch.sizes)
         rows = rows.withColumn("is_tombstone", F.explode(roles))
-        # A load that is new throughout is written whole, so a large one fills files where its rows are.
-        tasks, is_all_new = batch.by_week.tasks, len(batch.load_times) == 1 and not meets_history
-        fills_files = is_all_new and tasks and room.total() >= tasks * len(room) * MIN_ROWS_PER_FILE
-        return self._prepare(version, rows, None if fills_files else room, loads=loads, **marks)
+        return self._prepare(version, rows, None if _fills_files(batch) else room, loads=loads, **marks)
 
     def backfill(self, loads: Loads, late_time: datetime, source_system: str = DEFAULT_SOURCE_SYSTEM) -> None:
         """Fit the skipped load of ``late_time`` into the history as if it had come in order.
@@ -341,17 +339,28 @@ def _with_block(rows: DataFrame) -> DataFrame:
 
 
 def _with_open_versions(observed: DataFrame, version: TableVersion, batch: FactBatch) -> DataFrame:
-    """The placed ``observed`` rows with those of :func:`_open_among`, which meet their tombstones in the same tasks.
+    """Each placed ``observed`` row and, in the same task, the stored open version of its key if there is one.
 
-    A key has one open version at a time, so a stored one counts if it was written after all that have a tombstone.
+    Where the batch's first load only repeats that version, both are left out: they would start and end nothing.
     """
-    partitions = [kind + quarter for kind in (OPEN, TOMBSTONES) for quarter in sorted(batch.quarters)]
-    stored = batch.by_week.place(_among(batch.keys)(version.read(partitions)))
-    start, commit = F.col("valid_from"), F.zeroifnull("written_in")
-    tombstones_first = Window.partitionBy(*FACT_KEY_BY_WEEK).orderBy(start).rowsBetween(Window.unboundedPreceding, 0)
-    last_hidden = F.max(F.when(start.isNull(), commit).otherwise(-1)).over(tombstones_first)
-    counts = (start >= moment(min(batch.load_times))) | (commit > last_hidden)
-    return observed.union(stored).withColumn("_counts", counts).where("_counts").drop("_counts")
+    lots, state = batch.by_week, [*FACT_VALUES, *VALIDITY, "written_in"]
+    among, commit = _among(batch.keys), F.zeroifnull("written_in")
+    sides = [version.read(kind + quarter for quarter in sorted(batch.quarters)) for kind in (OPEN, TOMBSTONES)]
+    written, tombstones = (lots.place(among(rows)) for rows in sides)
+    stored = written.select(*in_lot(FACT_KEY), commit.alias("_commit"), F.struct(*state).alias("_stored"))
+    hidden = tombstones.select(*in_lot(FACT_KEY), commit.alias("_commit"), F.lit(True).alias("_hidden"))
+    still_open = lots.lookup(stored, hidden, [*FACT_KEY_BY_WEEK, "_commit"], hint="merge").where("_hidden IS NULL")
+    met = lots.lookup(observed, still_open, FACT_KEY_BY_WEEK, hint="merge")
+    is_same = F.isnotnull("_stored") & F.expr(" AND ".join(f"{name} <=> _stored.{name}" for name in CHECKED_MEASURES))
+    telling = met.where(~is_same | (F.col("valid_from") > moment(min(batch.load_times))))
+    both = telling.select(*in_lot(FACT_KEY), one_row_each([F.col("_stored"), F.struct(*state)]))
+    return both.where(F.col("valid_from").isNotNull())
+
+
+def _fills_files(batch: FactBatch) -> bool:
+    """Whether the batch's lots are worth files of their own: each writes one for every load that ends versions."""
+    tasks, row_count = batch.by_week.tasks, sum(quarters.total() for quarters in batch.sizes.values())
+    return bool(tasks) and row_count >= tasks * len(batch.load_times) * MIN_ROWS_PER_FILE
 
 
 def _counts(rows: DataFrame, partition: Column) -> Counter[str]:

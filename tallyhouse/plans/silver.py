@@ -14,6 +14,7 @@ from tallyhouse.functions.rows import all_present, count_true
 from tallyhouse.operators.dedup import collapse_per_load, collapse_to_latest, keep_greatest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.placement import Placement
+from tallyhouse.plans.lots import Lots
 from tallyhouse.schemas import ECONOMICS_KEY, FACT_KEY, SALES_KEY, STORE_KEY, STORE_WEEK
 from tallyhouse.sources.loads import Loads
 
@@ -21,6 +22,9 @@ DEFAULT_SOURCE_SYSTEM = "RETAIL"
 UNKNOWN_STORE_TYPE = "UNKNOWN"
 RUN_ID_PREFIX = "run-"
 
+# Within a lot, neighbouring rows repeat the first of these columns, which then compress as one run.
+SHUFFLED_SALES = ["loaded_at", "store_id", "dept_id", "isholiday", "date_id", "weekly_sales"]
+
 # The fixed audit labels that reports expect on every fact row. The time zone is a label; nothing is converted.
 FIXED_AUDIT_LABELS = {"time_zone": "EST", "instnc_st_nm": "STANDARD", "process_name": "TRANSFORM_FACT_LOAD"}
 
@@ -64,24 +68,37 @@ class WeeklyJoin:
 
     @classmethod
     def of(cls, loads: Loads) -> WeeklyJoin:
-        both = [rows.withColumn("date_id", date_key("dt")).drop("dt") for rows in (loads.sales, loads.economics)]
-        return cls(Loads(*both, loads.stores), Placement.of(STORE_WEEK, *both))
+        dated = _dated(loads)
+        return cls(dated, Placement.of(STORE_WEEK, dated.sales, dated.economics))
+
+    @classmethod
+    def in_lots(cls, loads: Loads) -> WeeklyJoin:
+        dated = _dated(loads)
+        return cls(dated, Lots.sized_for(dated.sales, dated.economics))
 
     def keyed(self) -> DataFrame:
         """One joined row per non-null key and load."""
-        return self._joined(collapse_per_load(self.by_week.place(self.dated.sales), FACT_KEY))
+        return self._joined(self._collapsed(self.dated.sales.select(*SHUFFLED_SALES), FACT_KEY))
 
     def unkeyed(self) -> DataFrame:
         """One joined row per sales row that has a null key field."""
         return self._joined(self.by_week.place(self.dated.sales.where(~all_present(FACT_KEY))))
 
+    def _collapsed(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        return collapse_per_load(self.by_week.place(rows), list(dict.fromkeys([*keys, *self.by_week.keys])))
+
     def _joined(self, sales: DataFrame) -> DataFrame:
         by_week, stores = self.by_week, collapse_per_load(self.dated.stores, STORE_KEY)
-        economics = collapse_per_load(by_week.place(self.dated.economics.drop("isholiday")), STORE_WEEK)
+        economics = self._collapsed(self.dated.economics.drop("isholiday"), STORE_WEEK)
         with_stores = by_week.lookup_coarser(sales, stores, [*STORE_KEY, "loaded_at"], self.dated.sales)
         joined = by_week.lookup(with_stores, economics, [*STORE_WEEK, "loaded_at"])
         renamed = joined.withColumnRenamed("weekly_sales", "store_weekly_sales")
-        return renamed.selectExpr(*FACT_KEY, *schemas.FACT_VALUES, "loaded_at")
+        return renamed.selectExpr(*dict.fromkeys([*FACT_KEY, *schemas.FACT_VALUES, "loaded_at", *by_week.keys]))
+
+
+def _dated(loads: Loads) -> Loads:
+    both = (rows.withColumn("date_id", date_key("dt")).drop("dt") for rows in (loads.sales, loads.economics))
+    return Loads(*both, loads.stores)
 
 
 def audit_labels(run_time: datetime, source_system: str = DEFAULT_SOURCE_SYSTEM) -> dict[str, str]:

@@ -15,9 +15,9 @@ from tallyhouse.functions.dates import END_OF_TIME, date_key, date_of_key, momen
 from tallyhouse.functions.rows import all_present
 from tallyhouse.operators.dedup import collapse_per_load
 from tallyhouse.operators.history import chain_versions
-from tallyhouse.operators.placement import Placement
+from tallyhouse.plans.lots import Lots
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM, WeeklyJoin, audit_labels
-from tallyhouse.schemas import CHECKED_MEASURES, FACT_KEY, FACT_KEY_BY_WEEK, SALES_KEY, SERIES_KEY, STORE_WEEK
+from tallyhouse.schemas import CHECKED_MEASURES, FACT_KEY, FACT_KEY_BY_WEEK, SALES_KEY, SERIES_KEY
 from tallyhouse.sources.loads import Loads
 
 OPEN_END = f"TIMESTAMP_NTZ '{END_OF_TIME}'"
@@ -43,7 +43,7 @@ class FactBatch:
     keyed: DataFrame
     unkeyed: DataFrame
     keys: DataFrame
-    by_week: Placement
+    by_week: Lots
     sizes: Sizes
     source_system: str
 
@@ -51,14 +51,14 @@ class FactBatch:
     def of_loads(cls, loads: Loads, source_system: str = DEFAULT_SOURCE_SYSTEM) -> FactBatch:
         """One batch for the loads that have sales. Economics and store lists of other loads are dropped early."""
         sizes = _sizes(loads.sales.withColumn("date_id", date_key("dt")))
-        join = WeeklyJoin.of(replace(loads.at(*sizes), sales=loads.sales))
+        join = WeeklyJoin.in_lots(replace(loads.at(*sizes), sales=loads.sales))
         unkeyed = join.unkeyed().where(_any_unkeyed(sizes))
         return cls(join.keyed(), unkeyed, _keys(join.dated.sales), join.by_week, sizes, source_system)
 
     @classmethod
     def of_joined(cls, joined: DataFrame, source_system: str = DEFAULT_SOURCE_SYSTEM) -> FactBatch:
         """One batch for loads that are joined already, without repeats, and stored."""
-        sizes, has_key, by_week = _sizes(joined), all_present(FACT_KEY), Placement.of(STORE_WEEK, _keys(joined))
+        sizes, has_key, by_week = _sizes(joined), all_present(FACT_KEY), Lots.sized_for(_keys(joined))
         unkeyed = joined.where(~has_key & _any_unkeyed(sizes))
         return cls(by_week.place(joined.where(has_key)), unkeyed, _keys(joined), by_week, sizes, source_system)
 
@@ -94,10 +94,10 @@ def _keys(rows: DataFrame) -> DataFrame:
     return rows.where(all_present(FACT_KEY)).select(*FACT_KEY)
 
 
-def as_open_versions(joined: DataFrame) -> DataFrame:
-    """Joined rows as versions that start with their load."""
+def as_open_versions(joined: DataFrame, *carried: str) -> DataFrame:
+    """Joined rows as versions that start with their load, followed by the ``carried`` columns."""
     validity = ["loaded_at AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to"]
-    return joined.selectExpr(*FACT_KEY, *schemas.FACT_VALUES, *validity)
+    return joined.selectExpr(*FACT_KEY, *schemas.FACT_VALUES, *validity, *carried)
 
 
 def view_columns(end: str) -> list[str]:

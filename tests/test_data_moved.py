@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,3 +169,14 @@ def test_versions_without_a_tombstone_are_read_without_a_shuffle(warehouse, chai
         seen = (warehouse.published() if through == "sql" else warehouse.fact.view()).toArrow()
     assert_same_rows(seen, fact_view_of_loads(Loads.read(warehouse.spark, chain_dir)).toArrow())
     assert moved["shuffled"] < ROWS / 8
+
+
+def test_a_large_merge_is_written_by_the_tasks_that_compare_it(large_scale_spark, chain_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.plans.fact.MIN_ROWS_PER_FILE", ROWS // 20)
+    fact, loads = Warehouse(large_scale_spark, str(tmp_path)).fact, Loads.read(large_scale_spark, chain_dir)
+    first, second = map(loads.at, loads.times())
+    fact.merge(FactBatch.of_loads(first))
+    all_changed = replace(second, sales=second.sales.withColumn("weekly_sales", -F.col("weekly_sales")))
+    with row_counts(large_scale_spark) as moved:
+        fact.merge(FactBatch.of_loads(all_changed))
+    assert moved["written"] == 3 * ROWS / 2 and moved["shuffled"] < 2 * ROWS

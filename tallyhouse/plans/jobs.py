@@ -107,11 +107,13 @@ def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
         spark,
         [partial(_landed_uploads, spark, data_dir), partial(import_history, warehouse, Loads.read(spark, data_dir))],
     )
+    imported = warehouse.fact.table.current()
     history_end = moment(max(warehouse.fact.load_times(), default=datetime.min))
     for upload in uploads:
         refresh(spark, upload.folder, folder, upload.uploaded_at)
     by_upload = (F.col("valid_from") > history_end) | (F.col("valid_to") > history_end)
-    return versions.measure_history(warehouse.fact.read().where(by_upload))
+    written_since = warehouse.fact.read_changes(imported, warehouse.fact.table.current())
+    return versions.measure_history(written_since.where(by_upload))
 
 
 def bronze_stores_reload(spark: SparkSession, data_dir: str) -> DataFrame:

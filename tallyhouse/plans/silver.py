@@ -14,7 +14,7 @@ from tallyhouse.functions.rows import all_present, count_true
 from tallyhouse.operators.dedup import collapse_per_load, collapse_to_latest, keep_greatest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.placement import Placement
-from tallyhouse.plans.lots import Lots
+from tallyhouse.plans.lots import LOT, Lots
 from tallyhouse.schemas import ECONOMICS_KEY, FACT_KEY, SALES_KEY, STORE_KEY, STORE_WEEK
 from tallyhouse.sources.loads import Loads
 
@@ -52,8 +52,8 @@ def join_without_repeats(loads: Loads) -> DataFrame:
 
     Repeated keys collapse to their column maxima before the join, so the result is never larger than the sales.
     """
-    sales = collapse_per_load(loads.sales, SALES_KEY).unionByName(loads.sales.where(~all_present(SALES_KEY)))
-    return join_without_fan_out(sales, loads)
+    join = WeeklyJoin.in_lots(loads)
+    return join.keyed().drop(LOT).union(join.unkeyed().drop(LOT))
 
 
 @dataclass(frozen=True)

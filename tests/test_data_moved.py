@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import JOBS
 from tallyhouse.models.forecast import SeasonalForecast
 from tallyhouse.operators.placement import placed
+from tallyhouse.plans.silver import join_without_repeats
 from tallyhouse.plans.versions import FactBatch, fact_view_of_loads
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.intervals import audit_intervals
@@ -191,3 +192,9 @@ def test_a_resent_week_doesnt_drag_its_quarter_into_the_shuffle(large_scale_spar
     with row_counts(large_scale_spark) as moved:
         job.process(second.where("dt = DATE '2023-03-10' OR (store_id = 0 AND dept_id = 0)"), 1)
     assert job.read().where("valid_to IS NOT NULL").count() == 50 + 9 and moved["shuffled"] < ROWS / 5
+
+
+def test_the_joined_fact_of_a_refresh_shuffles_each_sale_once(large_scale_spark, chain_dir):
+    with row_counts(large_scale_spark) as moved:
+        joined = join_without_repeats(Loads.read(large_scale_spark, chain_dir)).toArrow()
+    assert joined.num_rows == ROWS and moved["shuffled"] < 1.5 * ROWS

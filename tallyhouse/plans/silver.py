@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import date_key, label_of, time_label
+from tallyhouse.functions.dates import QUARTER_OF_DATE_ID, date_key, label_of, time_label
 from tallyhouse.functions.rows import all_present, count_true
 from tallyhouse.operators.dedup import collapse_per_load, collapse_to_latest, keep_greatest
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import BloomFilter, lookup
 from tallyhouse.operators.placement import Placement
 from tallyhouse.plans.lots import LOT, Lots
 from tallyhouse.schemas import ECONOMICS_KEY, FACT_KEY, SALES_KEY, STORE_KEY, STORE_WEEK
@@ -21,6 +21,7 @@ from tallyhouse.sources.loads import Loads
 DEFAULT_SOURCE_SYSTEM = "RETAIL"
 UNKNOWN_STORE_TYPE = "UNKNOWN"
 RUN_ID_PREFIX = "run-"
+WEEK_FILTER = BloomFilter([*STORE_WEEK, "loaded_at"], QUARTER_OF_DATE_ID, bits_per_key=2)
 
 # Within a lot, neighbouring rows repeat the first of these columns, which then compress as one run.
 SHUFFLED_SALES = ["loaded_at", "store_id", "dept_id", "isholiday", "date_id", "weekly_sales"]
@@ -53,7 +54,7 @@ def join_without_repeats(loads: Loads) -> DataFrame:
     Repeated keys collapse to their column maxima before the join, so the result is never larger than the sales.
     """
     join = WeeklyJoin.in_lots(loads)
-    return join.keyed().drop(LOT).union(join.unkeyed().drop(LOT))
+    return join.keyed().drop(LOT).union(join.unkeyed())
 
 
 @dataclass(frozen=True)
@@ -81,8 +82,15 @@ class WeeklyJoin:
         return self._joined(self._collapsed(self.dated.sales.select(*SHUFFLED_SALES), FACT_KEY))
 
     def unkeyed(self) -> DataFrame:
-        """One joined row per sales row that has a null key field."""
-        return self._joined(self.by_week.place(self.dated.sales.where(~all_present(FACT_KEY))))
+        """One joined row per sales row that has a null key field.
+
+        These are joined apart, to just the economics that they may match. In the tasks of the keyed rows they would
+        have all economics read a second time, and leave a tiny file behind each task.
+        """
+        sales, stores = self.dated.sales.where(~all_present(FACT_KEY)), collapse_per_load(self.dated.stores, STORE_KEY)
+        wanted = WEEK_FILTER.sift(self.dated.economics.drop("isholiday"), sales.where(all_present(STORE_WEEK)))
+        with_stores = lookup(sales, stores, [*STORE_KEY, "loaded_at"])
+        return _as_joined(lookup(with_stores, collapse_per_load(wanted, STORE_WEEK), [*STORE_WEEK, "loaded_at"]))
 
     def _collapsed(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         return collapse_per_load(self.by_week.place(rows), list(dict.fromkeys([*keys, *self.by_week.keys])))
@@ -91,9 +99,12 @@ class WeeklyJoin:
         by_week, stores = self.by_week, collapse_per_load(self.dated.stores, STORE_KEY)
         economics = self._collapsed(self.dated.economics.drop("isholiday"), STORE_WEEK)
         with_stores = by_week.lookup_coarser(sales, stores, [*STORE_KEY, "loaded_at"], self.dated.sales)
-        joined = by_week.lookup(with_stores, economics, [*STORE_WEEK, "loaded_at"])
-        renamed = joined.withColumnRenamed("weekly_sales", "store_weekly_sales")
-        return renamed.selectExpr(*dict.fromkeys([*FACT_KEY, *schemas.FACT_VALUES, "loaded_at", *by_week.keys]))
+        return _as_joined(by_week.lookup(with_stores, economics, [*STORE_WEEK, "loaded_at"]), *by_week.keys)
+
+
+def _as_joined(rows: DataFrame, *carried: str) -> DataFrame:
+    renamed = rows.withColumnRenamed("weekly_sales", "store_weekly_sales")
+    return renamed.selectExpr(*dict.fromkeys([*FACT_KEY, *schemas.FACT_VALUES, "loaded_at", *carried]))
 
 
 def _dated(loads: Loads) -> Loads:

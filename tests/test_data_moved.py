@@ -198,3 +198,20 @@ def test_the_joined_fact_of_a_refresh_shuffles_each_sale_once(large_scale_spark,
     with row_counts(large_scale_spark) as moved:
         joined = join_without_repeats(Loads.read(large_scale_spark, chain_dir)).toArrow()
     assert joined.num_rows == ROWS and moved["shuffled"] < 1.5 * ROWS
+
+
+def test_sales_without_a_department_move_only_the_economics_that_they_match(large_scale_spark, chain_dir):
+    loads = Loads.read(large_scale_spark, chain_dir)
+    sales = loads.sales.withColumn("dept_id", F.expr("if(store_id = 7 AND dept_id = 3, NULL, dept_id)"))
+    batch = FactBatch.of_loads(replace(loads, sales=sales))
+    with row_counts(large_scale_spark) as moved:
+        measures = batch.unkeyed.select(*ECONOMIC_MEASURES).toArrow()
+    assert_same_rows(measures, loads.economics.where("store_id = 7").select(*ECONOMIC_MEASURES).toArrow())
+    assert moved["shuffled"] < loads.economics.count() / 2
+
+
+def test_a_sale_without_a_date_finds_its_store_in_a_list_too_large_to_broadcast(large_scale_spark, chain_dir):
+    loads = Loads.read(large_scale_spark, chain_dir)
+    sales = loads.sales.withColumn("dt", F.expr("if(store_id = 7, NULL, dt)"))
+    unkeyed = FactBatch.of_loads(replace(loads, sales=sales)).unkeyed
+    assert unkeyed.groupBy("store_type", "store_size", "cpi").count().collect() == [("A", 7, None, ROWS / 50)]

@@ -48,13 +48,28 @@ def both_panels(dataset: DataFrame, by: Sequence[str] = (), groups: DataFrame |
     """The headline figures overall (``panel`` kpis) and per date (trend), from one read of the dataset.
 
     With ``by``, that is per group, and every row of ``groups`` gets a kpis row even if the dataset has none for it.
+    Distinct ids are counted exactly, as bits in words of 64, so that neighbouring ids share a row of the shuffle.
     """
     groups = dataset.sparkSession.range(1, numPartitions=1) if groups is None else groups
     rows = dataset.select(*by, "sales_date", *SERIES_KEY, F.col("store_weekly_sales").alias("sales"))
-    counted = rows.withColumns({"rows": F.lit(1), "amounts": F.col("sales").isNotNull().cast("int")})
-    padded, dated = counted.unionByName(groups.select(*by), allowMissingColumns=True), [*by, "sales_date"]
-    panel = F.when(F.grouping("sales_date") == 1, "kpis").otherwise("trend").alias("panel")
-    panels = padded.groupingSets([by, dated], *dated).agg(panel, *_figures())
+    padded = rows.withColumn("rows", F.lit(1)).unionByName(groups.select(*by), allowMissingColumns=True)
+    ids = padded.selectExpr("*", "stack(2, true, store_id, false, dept_id) AS (is_store, id)")
+    bits = ids.selectExpr("*", "shiftright(id, 6) AS word", "shiftleft(1L, int(id & 63)) AS bit")
+    overall, is_store = [*by, "is_store", "word"], F.col("is_store")
+    words = bits.groupingSets([overall, [*overall, "sales_date"]], *overall, "sales_date").agg(
+        F.when(F.grouping("sales_date") == 1, "kpis").otherwise("trend").alias("panel"),
+        F.bit_count(F.bit_or("bit")).alias("ids"),
+        F.count("rows").alias("rows"),
+        F.count("sales").alias("amounts"),
+        F.sum("sales").alias("sales"),
+    )
+    # Every row was counted with its store and again with its department.
+    once = words.withColumns({name: F.when(is_store, F.col(name)) for name in ("rows", "amounts", "sales")})
+    panels = once.groupBy(*by, "panel", "sales_date").agg(
+        *_sums(),
+        F.zeroifnull(F.sum(F.when(is_store, F.col("ids")))).alias("store_count"),
+        F.zeroifnull(F.sum(F.when(~is_store, F.col("ids")))).alias("dept_count"),
+    )
     shown = panels.where("panel = 'kpis' OR sales_date IS NOT NULL")
     return shown.select(*by, "panel", "sales_date", "row_count", *HEADLINE_FIGURES)
 
@@ -69,10 +84,13 @@ def sum_weeks(dataset: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _figures() -> list[Column]:
+    counts = [F.count_distinct("store_id").alias("store_count"), F.count_distinct("dept_id").alias("dept_count")]
+    return [*_sums(), *counts]
+
+
+def _sums() -> list[Column]:
     return [
         F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
         total("sales").alias("total_sales"),
         ratio(F.sum("sales"), F.sum("amounts")).alias("avg_weekly_sales"),
-        F.count_distinct("store_id").alias("store_count"),
-        F.count_distinct("dept_id").alias("dept_count"),
     ]

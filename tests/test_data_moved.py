@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import JOBS
+from tallyhouse.dashboard.figures import both_panels
 from tallyhouse.models.forecast import SeasonalForecast
 from tallyhouse.operators.placement import placed
 from tallyhouse.plans.silver import join_without_repeats
@@ -215,3 +216,20 @@ def test_a_sale_without_a_date_finds_its_store_in_a_list_too_large_to_broadcast(
     sales = loads.sales.withColumn("dt", F.expr("if(store_id = 7, NULL, dt)"))
     unkeyed = FactBatch.of_loads(replace(loads, sales=sales)).unkeyed
     assert unkeyed.groupBy("store_type", "store_size", "cpi").count().collect() == [("A", 7, None, ROWS / 50)]
+
+
+def test_both_panels_count_ids_exactly_without_a_shuffled_row_for_each(spark):
+    dataset = spark.range(0, ROWS, 1, 2).selectExpr(
+        "id div 2 - 5000 AS store_id",
+        "if(id < 2, 9223372036854775807, id div 2 % 130 - 65) AS dept_id",
+        "date_add(DATE '2023-01-06', int(id % 2 * 7)) AS sales_date",
+        "CAST(nullif(id % 2, 0) AS decimal(18, 2)) AS store_weekly_sales",
+    )
+    with row_counts(spark) as moved:
+        panels = sorted(both_panels(dataset).drop("sales_date").collect())
+    assert panels == [
+        ("kpis", ROWS, ROWS / 2, 1.0, ROWS / 2, 131),
+        ("trend", ROWS / 2, 0, None, ROWS / 2, 131),
+        ("trend", ROWS / 2, ROWS / 2, 1.0, ROWS / 2, 131),
+    ]
+    assert moved["shuffled"] < ROWS / 10

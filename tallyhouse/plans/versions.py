@@ -15,7 +15,7 @@ from tallyhouse.functions.dates import END_OF_TIME, date_key, date_of_key, momen
 from tallyhouse.functions.rows import all_present
 from tallyhouse.operators.dedup import collapse_per_load
 from tallyhouse.operators.history import chain_versions
-from tallyhouse.plans.lots import Lots
+from tallyhouse.plans.lots import LOT, Lots, in_lot
 from tallyhouse.plans.silver import DEFAULT_SOURCE_SYSTEM, WeeklyJoin, audit_labels
 from tallyhouse.schemas import CHECKED_MEASURES, FACT_KEY, FACT_KEY_BY_WEEK, SALES_KEY, SERIES_KEY
 from tallyhouse.sources.loads import Loads
@@ -108,7 +108,8 @@ def view_columns(end: str) -> list[str]:
 
 def versions_of_loads(loads: Loads) -> DataFrame:
     """The versioned fact's rows with a non-null key, derived from raw loads without storing anything."""
-    return chain_versions(as_open_versions(observations(loads)), FACT_KEY_BY_WEEK, CHECKED_MEASURES)
+    observed = as_open_versions(WeeklyJoin.in_lots(loads).keyed(), LOT)
+    return chain_versions(observed, in_lot(FACT_KEY_BY_WEEK), CHECKED_MEASURES).drop(LOT)
 
 
 def fact_view_of_loads(loads: Loads) -> DataFrame:

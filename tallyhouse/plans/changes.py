@@ -9,6 +9,7 @@ from tallyhouse.functions.rows import all_present, any_of, one_row_each_present,
 from tallyhouse.operators.dedup import collapse_per_load
 from tallyhouse.operators.history import chain_versions, differs_from_previous
 from tallyhouse.operators.totals import load_times_array, sum_counters
+from tallyhouse.plans.lots import LOT, in_lot
 from tallyhouse.plans.versions import observations
 from tallyhouse.schemas import CHECKED_MEASURES, ECONOMIC_MEASURES, FACT_KEY, SALES_KEY, STORE_KEY, VALIDITY
 from tallyhouse.sources.loads import Loads
@@ -21,7 +22,7 @@ MEASURES_BY_SOURCE = {"sales": ["store_weekly_sales"], "economics": ECONOMIC_MEA
 
 def changes_per_load(loads: Loads) -> DataFrame:
     """Per load, how many keys are new, changed, unchanged or absent, and how many rows have no full key."""
-    in_order = Window.partitionBy(*FACT_KEY).orderBy("loaded_at")
+    in_order = Window.partitionBy(*in_lot(FACT_KEY)).orderBy("loaded_at")
     is_new = F.lag("loaded_at").over(in_order).isNull()
     differs = differs_from_previous(CHECKED_MEASURES, in_order)
     compared = observations(loads).select("loaded_at", is_new.alias("is_new"), differs.alias("differs"))
@@ -73,8 +74,8 @@ def churn_by_cause(history: DataFrame, time: str = "valid_from") -> DataFrame:
 
 def _changed_states(history: DataFrame, time: str) -> DataFrame:
     """The states that differ from their key's previous one, with its measures as the struct ``old``."""
-    measures = F.struct(*CHECKED_MEASURES)
-    previous = F.lag(measures).over(Window.partitionBy(*FACT_KEY).orderBy(time))
+    measures, key = F.struct(*CHECKED_MEASURES), in_lot(FACT_KEY) if LOT in history.columns else FACT_KEY
+    previous = F.lag(measures).over(Window.partitionBy(*key).orderBy(time))
     states = history.where(all_present(FACT_KEY)).withColumns({"old": previous, "changed_at": F.col(time)})
     return states.where(F.col("old") != measures)
 

@@ -13,8 +13,7 @@ from tallyhouse.functions.dates import QUARTER_OF_DATE_ID, date_key, label_of, t
 from tallyhouse.functions.rows import all_present, count_true
 from tallyhouse.operators.dedup import collapse_per_load, collapse_to_latest, keep_greatest
 from tallyhouse.operators.joins import BloomFilter, lookup
-from tallyhouse.operators.placement import Placement
-from tallyhouse.plans.lots import LOT, Lots
+from tallyhouse.plans.lots import LOT, Lots, in_lot
 from tallyhouse.schemas import ECONOMICS_KEY, FACT_KEY, SALES_KEY, STORE_KEY, STORE_WEEK
 from tallyhouse.sources.loads import Loads
 
@@ -53,7 +52,7 @@ def join_without_repeats(loads: Loads) -> DataFrame:
 
     Repeated keys collapse to their column maxima before the join, so the result is never larger than the sales.
     """
-    join = WeeklyJoin.in_lots(loads)
+    join = WeeklyJoin.of(loads)
     return join.keyed().drop(LOT).union(join.unkeyed())
 
 
@@ -65,21 +64,20 @@ class WeeklyJoin:
     """
 
     dated: Loads
-    by_week: Placement
+    by_week: Lots
 
     @classmethod
     def of(cls, loads: Loads) -> WeeklyJoin:
-        dated = _dated(loads)
-        return cls(dated, Placement.of(STORE_WEEK, dated.sales, dated.economics))
-
-    @classmethod
-    def in_lots(cls, loads: Loads) -> WeeklyJoin:
-        dated = _dated(loads)
-        return cls(dated, Lots.sized_for(dated.sales, dated.economics))
+        both = [rows.withColumn("date_id", date_key("dt")).drop("dt") for rows in (loads.sales, loads.economics)]
+        return cls(Loads(*both, loads.stores), Lots.sized_for(*both))
 
     def keyed(self) -> DataFrame:
-        """One joined row per non-null key and load."""
-        return self._joined(self._collapsed(self.dated.sales.select(*SHUFFLED_SALES), FACT_KEY))
+        """One joined row per non-null key and load, with its ``lot``."""
+        by_week, stores = self.by_week, collapse_per_load(self.dated.stores, STORE_KEY)
+        sales = collapse_per_load(by_week.place(self.dated.sales.select(*SHUFFLED_SALES)), in_lot(FACT_KEY))
+        economics = collapse_per_load(by_week.place(self.dated.economics.drop("isholiday")), in_lot(STORE_WEEK))
+        with_stores = by_week.lookup_coarser(sales, stores, [*STORE_KEY, "loaded_at"], self.dated.sales)
+        return _as_joined(by_week.lookup(with_stores, economics, [*STORE_WEEK, "loaded_at"]), LOT)
 
     def unkeyed(self) -> DataFrame:
         """One joined row per sales row that has a null key field.
@@ -92,24 +90,10 @@ class WeeklyJoin:
         with_stores = lookup(sales, stores, [*STORE_KEY, "loaded_at"])
         return _as_joined(lookup(with_stores, collapse_per_load(wanted, STORE_WEEK), [*STORE_WEEK, "loaded_at"]))
 
-    def _collapsed(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        return collapse_per_load(self.by_week.place(rows), list(dict.fromkeys([*keys, *self.by_week.keys])))
-
-    def _joined(self, sales: DataFrame) -> DataFrame:
-        by_week, stores = self.by_week, collapse_per_load(self.dated.stores, STORE_KEY)
-        economics = self._collapsed(self.dated.economics.drop("isholiday"), STORE_WEEK)
-        with_stores = by_week.lookup_coarser(sales, stores, [*STORE_KEY, "loaded_at"], self.dated.sales)
-        return _as_joined(by_week.lookup(with_stores, economics, [*STORE_WEEK, "loaded_at"]), *by_week.keys)
-
 
 def _as_joined(rows: DataFrame, *carried: str) -> DataFrame:
     renamed = rows.withColumnRenamed("weekly_sales", "store_weekly_sales")
-    return renamed.selectExpr(*dict.fromkeys([*FACT_KEY, *schemas.FACT_VALUES, "loaded_at", *carried]))
-
-
-def _dated(loads: Loads) -> Loads:
-    both = (rows.withColumn("date_id", date_key("dt")).drop("dt") for rows in (loads.sales, loads.economics))
-    return Loads(*both, loads.stores)
+    return renamed.selectExpr(*FACT_KEY, *schemas.FACT_VALUES, "loaded_at", *carried)
 
 
 def audit_labels(run_time: datetime, source_system: str = DEFAULT_SOURCE_SYSTEM) -> dict[str, str]:

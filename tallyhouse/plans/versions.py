@@ -27,7 +27,7 @@ Sizes = dict[datetime, Counter[str | None]]
 
 
 def observations(loads: Loads) -> DataFrame:
-    """What each load says about each non-null key: one joined row per key and ``loaded_at``."""
+    """What each load says about each non-null key: one joined row per key and ``loaded_at``, in its ``lot``."""
     return WeeklyJoin.of(loads).keyed()
 
 
@@ -51,7 +51,7 @@ class FactBatch:
     def of_loads(cls, loads: Loads, source_system: str = DEFAULT_SOURCE_SYSTEM) -> FactBatch:
         """One batch for the loads that have sales. Economics and store lists of other loads are dropped early."""
         sizes = _sizes(loads.sales.withColumn("date_id", date_key("dt")))
-        join = WeeklyJoin.in_lots(replace(loads.at(*sizes), sales=loads.sales))
+        join = WeeklyJoin.of(replace(loads.at(*sizes), sales=loads.sales))
         unkeyed = join.unkeyed().where(_any_unkeyed(sizes))
         return cls(join.keyed(), unkeyed, _keys(join.dated.sales), join.by_week, sizes, source_system)
 
@@ -108,7 +108,7 @@ def view_columns(end: str) -> list[str]:
 
 def versions_of_loads(loads: Loads) -> DataFrame:
     """The versioned fact's rows with a non-null key, derived from raw loads without storing anything."""
-    observed = as_open_versions(WeeklyJoin.in_lots(loads).keyed(), LOT)
+    observed = as_open_versions(observations(loads), LOT)
     return chain_versions(observed, in_lot(FACT_KEY_BY_WEEK), CHECKED_MEASURES).drop(LOT)
 
 

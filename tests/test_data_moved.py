@@ -247,3 +247,7 @@ def test_a_rollback_writes_the_versions_where_it_reads_them(large_scale_spark, c
 
 def test_the_fact_as_of_a_time_copies_a_store_once_per_lot_and_not_once_per_week(large_scale_spark, chain_dir):
     assert moved_by("fact_as_of", large_scale_spark, chain_dir)["shuffled"] < 1.12 * ROWS
+
+
+def test_the_change_log_copies_a_store_once_per_lot_and_not_once_per_week(large_scale_spark, chain_dir):
+    assert moved_by("fact_change_log", large_scale_spark, chain_dir)["shuffled"] < 1.12 * ROWS
